@@ -7,7 +7,7 @@ or task retries.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corpusmill.functions.text import as_column
+from corpusmill.functions.columns import as_column
 
 PORTABLE_HASH_RANGE = 2**32
 

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corpusmill.functions.text import WHITE_SPACE, as_column, normalize_whitespace
+from corpusmill.functions.columns import as_column, once
+from corpusmill.functions.text import WHITE_SPACE
 from corpusmill.functions.unicode import decode_entities
 
 # The entities that strip_html decodes. The ampersand is last, so that none is decoded twice.
@@ -29,11 +30,17 @@ _BLOCK_ELEMENTS = """
 """.split()
 _CELL_ELEMENTS = "button img input td th".split()
 
-_MARKUP = (
-    r"(?is)<(?:!--.*?-->"
-    rf"|(script|style)(?=[{WHITE_SPACE}/>]).*?</\1[{WHITE_SPACE}]*+>"
-    r"|[a-z/!?][^>]*+>)"
+_NAME_END = f"(?=[{WHITE_SPACE}/>])"
+_CLOSE = f"[{WHITE_SPACE}]*+>"
+_MARKUP = rf"(?is)<(?:!--.*?-->|(script|style){_NAME_END}.*?</\1{_CLOSE}|[a-z/!?][^>]*+>)"
+
+# Each of these skips to the last closing of its kind, and then finds the openings after that.
+_UNCLOSED = (
+    r"(?s)(\A.*-->)|(<!)--++",
+    rf"(?is)(\A.*</script{_CLOSE})|(<s)cript{_NAME_END}",
+    rf"(?is)(\A.*</style{_CLOSE})|(<s)tyle{_NAME_END}",
 )
+_LONG_TEXT_BYTES = 16_384
 
 # A tag's attributes and its end. A ">" inside a quoted value does not end the tag.
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
@@ -52,7 +59,11 @@ def strip_html(text: Column | str) -> Column:
     A ``<`` that opens no tag stays, and so do tags that only appear through the decoding.
     """
     text = as_column(text)
-    stripped = F.when(text.contains(">"), F.regexp_replace(text, _MARKUP, " ")).otherwise(text)
+    stripped = (
+        F.when(~text.contains(">"), text)
+        .when(F.octet_length(text) > _LONG_TEXT_BYTES, _remove_markup_in_linear_time(text))
+        .otherwise(F.regexp_replace(text, _MARKUP, " "))
+    )
     decoded = stripped
     for entity, character in COMMON_ENTITIES.items():
         decoded = F.replace(decoded, F.lit(entity), F.lit(character))
@@ -76,11 +87,11 @@ def strip_html_repeatedly(text: Column | str) -> Column:
             return state(stripped, before.n_passes + (stripped != before.text).cast("int"))
 
         still_changing = before.n_passes == pass_no
-        stripped_once = F.transform(F.array(strip_html(before.text)), after)[0]
-        return F.when(still_changing, stripped_once).otherwise(before)
+        return F.when(still_changing, once(strip_html(before.text), after)).otherwise(before)
 
     semicolons = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(";")))
-    return F.aggregate(F.sequence(F.lit(0), semicolons), state(text, F.lit(0)), one_pass)
+    start = state(text, F.when(text.isNotNull(), 0))
+    return F.aggregate(F.sequence(F.lit(0), semicolons), start, one_pass)
 
 
 def visible_text(html: Column | str) -> Column:
@@ -93,9 +104,22 @@ def visible_text(html: Column | str) -> Column:
     # One left-to-right pass shrinks every piece of markup to "<!name>". It consumes each "<!" of
     # the source too, so the later passes cannot mistake text for markup.
     text = F.regexp_replace(html, _BROWSER_MARKUP, "<!$2>")
-    text = normalize_whitespace(text)
+    text = F.replace(text, F.lit("\n"), F.lit(" "))
     text = F.regexp_replace(text, f"(?i)<!(?:{'|'.join(_BLOCK_ELEMENTS)})>", "\n")
     text = F.regexp_replace(text, f"(?i)<!(?:{'|'.join(_CELL_ELEMENTS)})>", " ")
     text = decode_entities(F.regexp_replace(text, "<![^>]*+>", ""))
     text = F.regexp_replace(text, r"[\t\x0B-\r\x{85}\p{Z}]+", " ")
     return F.btrim(F.regexp_replace(text, " ?\n[ \n]*", "\n"), F.lit(" \n"))
+
+
+def _remove_markup_in_linear_time(text: Column) -> Column:
+    """Same result as the plain pattern, which searches to the text's end for each unclosed opening.
+
+    What follows the last ``>`` holds no markup and is set aside. In the rest, unclosed comments,
+    scripts and styles are first renamed to the ordinary tags that they count as.
+    """
+    tail = F.substring_index(text, ">", -1)
+    head = F.left(text, F.length(text) - F.length(tail))
+    for unclosed in _UNCLOSED:
+        head = F.regexp_replace(head, unclosed, "$1$2")
+    return F.concat(F.regexp_replace(head, _MARKUP, " "), tail)

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corpusmill.functions.text import RESERVED_TOKENS, as_column
+from corpusmill.functions.columns import once
+from corpusmill.functions.text import RESERVED_TOKENS
 
 PAD_ID, UNK_ID, BOS_ID, EOS_ID = range(len(RESERVED_TOKENS))
 
@@ -51,6 +52,4 @@ def sparse_counts(ids: Column | str) -> Column:
         counts = F.transform(runs, length)
         return F.struct(runs["id"].alias("token_ids"), counts.alias("token_counts"))
 
-    # Passing a value through a one-element array computes it once, however often it is used.
-    ordered = F.array(F.sort_array(F.coalesce(as_column(ids), F.array())))
-    return F.transform(F.transform(ordered, run_ends), counted)[0]
+    return once(once(F.sort_array(F.coalesce(ids, F.array())), run_ends), counted)

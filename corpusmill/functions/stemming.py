@@ -7,25 +7,25 @@ Hungarian languages" (SAC 2006): take off an inflection, then a common derivatio
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corpusmill.functions.text import as_column
+from corpusmill.functions.columns import as_column
 
 MIN_STEM_LENGTH = 3
 
-# Per language, the endings that each successive step may remove. They are patterns, and a step
-# removes the longest one that leaves a stem of the minimum length.
+# Per language, the endings that each successive step may remove. A step takes the longest entry
+# that fits and leaves a stem of the minimum length. Letters before a "|" must be there but stay.
 ENDINGS = {
     "en": (
-        "ies ied ings ing ed (?<=ss)es (?<![isu])s",
+        "ies ied ings ing ed ss|es s ss| us| is|",
         "ably ally fully ously ly able ible ful ous ward ness ment ation tion ize iz ity er",
-        "e y i (?<=b)b (?<=d)d (?<=g)g (?<=m)m (?<=n)n (?<=p)p (?<=t)t",
+        "e y i b|b d|d g|g m|m n|n p|p t|t",
     ),
     "fr": (
-        "ions ons (?<!eu)x s",
+        "ions ons s x eux|",
         "amment ement ment ation tion euse eux eur ible able age ité aient ait ant ent ez er ir",
         "ée é e",
     ),
     "de": (
-        "weise wärts chen ieren iert test ern ten em en er es te e",
+        "weise wärts ieren iert test ern ten ft|en it|en em en er es te e",
         "schaft heit keit lich isch ung bar ig",
     ),
     "es": (
@@ -43,11 +43,22 @@ ENDINGS = {
 
 def stem(word: Column | str, lang: Column | str) -> Column:
     """The stem of a lower-case word. A word of a language without rules stays as it is."""
-    stems = []
-    for code, steps in ENDINGS.items():
-        stemmed = as_column(word)
-        for endings in steps:
-            pattern = rf"(?<=.{{{MIN_STEM_LENGTH}}})(?:{'|'.join(endings.split())})\z"
-            stemmed = F.regexp_replace(stemmed, pattern, "")
-        stems.append(F.when(as_column(lang) == code, stemmed))
-    return F.coalesce(*stems, word)
+    stems = [
+        F.when(as_column(lang) == code, F.regexp_extract(F.reverse(word), _backwards(steps), 1))
+        for code, steps in ENDINGS.items()
+    ]
+    return F.coalesce(F.reverse(F.coalesce(*stems)), word)
+
+
+def _backwards(steps: tuple[str, ...]) -> str:
+    """A pattern that runs all steps in one sweep over the reversed word and captures the rest."""
+
+    def alternative(entry: str) -> str:
+        ending, _, context = entry[::-1].partition("|")
+        return f"{ending}(?={context})(?=.{{{MIN_STEM_LENGTH}}})"
+
+    def step(entries: str) -> str:
+        longest_first = sorted(entries.split(), key=lambda entry: -len(entry.replace("|", "")))
+        return f"(?:{'|'.join(map(alternative, longest_first))})?+"
+
+    return rf"(?s)\A{''.join(map(step, steps))}(.*)"

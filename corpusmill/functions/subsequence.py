@@ -1,10 +1,17 @@
 """Whether one string can be obtained from another by only deleting characters."""
 
+from collections.abc import Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The JVM's pattern matcher takes stack space for every element of a pattern.
-_MAX_NEEDLE_PER_PATTERN = 400
+from corpusmill.functions.columns import once
+
+# Longer needles would exceed the size limit of a compiled pattern.
+_MAX_COMPILED_LENGTH = 1000
 
 
 def is_subsequence(needle: Column | str, text: Column | str) -> Column:
@@ -19,15 +26,33 @@ def is_subsequence(needle: Column | str, text: Column | str) -> Column:
 
         return F.aggregate(F.split(text, ""), F.lit(0), advance)
 
-    # The one-element array keeps the needle from being split again for every character.
-    n_found = F.transform(F.array(F.split(needle, "")), count_found)[0]
-    too_long = F.length(needle) > F.length(text)
-    return F.when(too_long, False).otherwise(n_found >= F.length(needle))
+    all_found = once(F.split(needle, ""), count_found) >= F.length(needle)
+    return F.when(F.length(needle) > F.length(text), False).otherwise(all_found)
+
+
+def contained_needles(text: Column | str, needles: Sequence[str]) -> Column:
+    """The positions in ``needles`` of those that are subsequences of the text; none if it is null.
+
+    Arrow matches a whole batch of texts with a finite automaton, which is several times as fast
+    as the JVM's backtracking matcher.
+    """
+
+    @F.arrow_udf("array<int>")
+    def positions(texts: pa.Array) -> pa.Array:
+        hits = np.column_stack([_holds(texts, needle) for needle in needles])
+        offsets = np.concatenate([[0], hits.sum(axis=1).cumsum()]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, hits.nonzero()[1].astype(np.int32))
+
+    return positions(text)
+
+
+def _holds(texts: pa.Array, needle: str) -> np.ndarray:
+    if len(needle) > _MAX_COMPILED_LENGTH:
+        return np.array([text is not None and _walk(text, needle) for text in texts.to_pylist()])
+    pattern = "(?s)" + ".*".join(rf"\x{{{ord(character):x}}}" for character in needle)
+    return pc.match_substring_regex(texts, pattern).fill_null(False).to_numpy(zero_copy_only=False)
 
 
-def contains_subsequence(text: Column | str, needle: str) -> Column:
-    """``is_subsequence`` for a fixed needle, compiled to a pattern that never backtracks."""
-    if len(needle) > _MAX_NEEDLE_PER_PATTERN:
-        return is_subsequence(F.lit(needle), text)
-    characters = (rf"\x{{{ord(character):x}}}" for character in needle)
-    return F.regexp_like(text, F.lit(r"\A" + "".join(f"[^{c}]*+{c}" for c in characters)))
+def _walk(text: str, needle: str) -> bool:
+    unread = iter(text)
+    return all(character in unread for character in needle)

@@ -15,12 +15,7 @@ DIGIT = r"\p{Nd}"
 _NUMBER = f"{DIGIT}++(?:[.,]{DIGIT}++)*+"
 # The leading ASCII ranges add nothing to these classes, but spare most characters the slow tests.
 _SPACED_WORD = f"[!-~[^{WHITE_SPACE}]]+"
-_BARE_WORD = f"[a-z[^{WHITE_SPACE}{PUNCTUATION}{DIGIT}]]+"
-
-
-def as_column(column: Column | str) -> Column:
-    """Accept a column or its name, as Spark's own functions do."""
-    return F.col(column) if isinstance(column, str) else column
+_BARE_WORD = f"[a-z[^ -@[{WHITE_SPACE}{PUNCTUATION}{DIGIT}]]]+"
 
 
 def split_words(text: Column | str) -> Column:

@@ -1,7 +1,7 @@
 """Character normalization that Spark has no function for.
 
-These are the only cleaning steps that run Python. Only texts that a step could change are sent
-there, in Arrow batches.
+These are the only cleaning steps that run Python, and none of them is on by default. Texts travel
+in Arrow batches, and null text stays null.
 """
 
 import html
@@ -13,37 +13,31 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from corpusmill.functions.text import as_column
-
 _ENTITY = re.compile(r"&(?:#0*([0-9]+)|#[xX]0*([0-9a-fA-F]+)|[A-Za-z][A-Za-z0-9]*);?")
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 
 
 def nfkc(text: Column | str) -> Column:
     """Unicode form NFKC: decomposed, full-width and ligature spellings become the plain ones."""
-    return _rewrite(text, _has_non_ascii(text), _nfkc)
+    return _rewrite(text, _nfkc)
 
 
 def fold_accents(text: Column | str) -> Column:
     """Remove the nonspacing marks of every script, so that ``é`` becomes ``e``."""
-    return _rewrite(text, _has_non_ascii(text), _fold_accents)
+    return _rewrite(text, _fold_accents)
 
 
 def decode_entities(text: Column | str) -> Column:
     """Decode every named, decimal and hexadecimal entity once, as HTML5 does in running text."""
-    return _rewrite(text, as_column(text).contains("&"), _decode_entities)
-
-
-def _has_non_ascii(text: Column | str) -> Column:
-    return F.octet_length(text) != F.length(text)
+    return _rewrite(text, _decode_entities)
 
 
-def _rewrite(text: Column | str, is_affected: Column, change: Callable[[str], str]) -> Column:
+def _rewrite(text: Column | str, change: Callable[[str], str]) -> Column:
     @F.arrow_udf("string")
     def rewrite(texts: pa.Array) -> pa.Array:
         return pa.array([value and change(value) for value in texts.to_pylist()], texts.type)
 
-    return F.coalesce(rewrite(F.when(is_affected, as_column(text))), text)
+    return rewrite(text)
 
 
 def _nfkc(text: str) -> str:
@@ -51,6 +45,8 @@ def _nfkc(text: str) -> str:
 
 
 def _fold_accents(text: str) -> str:
+    if text.isascii():
+        return text
     text = unicodedata.normalize("NFD", text)
     for character in set(_NON_ASCII.findall(text)):
         if unicodedata.category(character) == "Mn":

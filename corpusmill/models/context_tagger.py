@@ -11,8 +11,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.lookup import Lookup
-from corpusmill.operators.tagging import UNKNOWN_TAG, SuffixLookup, look_up_word_then_ending
+from corpusmill.functions.columns import once
+from corpusmill.operators.lookup import Lookup, attach_first_found
+from corpusmill.operators.tagging import UNKNOWN_TAG, Endings
 from corpusmill.workspace import materialize
 
 # The universal tags of Petrov, Das and McDonald (LREC 2012). A class has one bit for each.
@@ -25,68 +26,64 @@ _SMOOTHING = 0.01
 _MODEL = "lang string, word_class int, next array<double>, own array<double>, prior array<double>"
 
 
-class WordClasses:
-    """The tags that each word may have. A word that no table covers may have any open tag."""
+def with_word_classes(
+    rows: DataFrame, words: str, lang: str, lexicon: DataFrame, suffix_rules: DataFrame
+) -> DataFrame:
+    """Add the ``classes`` of the lower-case words, with a class for the text's edge at both ends.
 
-    def __init__(self, lexicon: DataFrame, suffix_rules: DataFrame) -> None:
-        rules = suffix_rules.where(F.col("suffix") != "").select("lang", "suffix", "tag")
-        languages = lexicon.select("lang").union(rules.select("lang")).distinct()
-        any_ending = languages.select("lang", F.lit(""), F.explode(F.lit(list(OPEN_TAGS))))
-        self._by_word = Lookup(_classes(lexicon, "word"), ["word", "lang"], "word_class")
-        self._by_ending = SuffixLookup(_classes(rules.union(any_ending), "suffix"), "word_class")
-
-    def attach(self, rows: DataFrame, words: str, lang: str, into: str) -> DataFrame:
-        """Add the classes of the lower-case words, with a class for the text's edge at both ends."""
-        copied = rows.withColumn(into, F.col(words))
-        unknown = F.lit(1 << TAGS.index(UNKNOWN_TAG))
-        found = look_up_word_then_ending(copied, into, lang, self._by_word, self._by_ending, unknown)
-        edge = F.array(F.lit(_TEXT_EDGE))
-        return found.withColumn(into, F.concat(edge, into, edge))
+    A word that neither table covers may have any open tag, or only ``X`` in an unlisted language.
+    """
+    rules = suffix_rules.where(F.col("suffix") != "").select("lang", "suffix", "tag")
+    languages = lexicon.select("lang").union(rules.select("lang"))
+    any_ending = languages.select("lang", F.lit(""), F.explode(F.lit(list(OPEN_TAGS))))
+    listed = Lookup(_classes(lexicon, "word"), ["word", "lang"], "word_class")
+    endings = Endings(_classes(rules.union(any_ending), "suffix"), "word_class")
+    found = attach_first_found(
+        rows,
+        words,
+        lambda word: [(listed, [word, lang]), *endings.attempts(word, lang)],
+        "classes",
+        lambda word, bits: F.coalesce(bits, F.lit(1 << TAGS.index(UNKNOWN_TAG))),
+    )
+    edge = F.array(F.lit(_TEXT_EDGE))
+    return found.withColumn("classes", F.concat(edge, "classes", edge))
 
 
 class ContextTagger:
     """Picks the allowed tag that is likeliest between the word's two neighbours.
 
-    For each language and class, ``model`` has three weights per tag: for the tag of the ``next``
-    word, for the word's ``own`` tag and for the tag of the ``prior`` word.
+    It works on rows from ``with_word_classes``. For each language and class, ``model`` has three
+    weights per tag: for the ``next`` word's tag, the word's ``own`` and the ``prior`` word's.
     """
 
-    def __init__(self, classes: WordClasses, model: DataFrame) -> None:
-        self.classes = classes
+    def __init__(self, model: DataFrame) -> None:
         self.model = model
-        weights = F.struct("next", "own", "prior")
-        self._weights = Lookup(model, ["word_class", "lang"], weights)
+        self._weights = Lookup(model, ["word_class", "lang"], F.struct("next", "own", "prior"))
 
     @classmethod
-    def fit(
-        cls, rows: DataFrame, words: str, lang: str, classes: WordClasses, iterations: int = 20
-    ) -> "ContextTagger":
+    def fit(cls, rows: DataFrame, lang: str, iterations: int = 20) -> "ContextTagger":
         """Learn which tags follow which, by expectation maximization."""
-        classified = classes.attach(rows, words, lang, "_classes")
-        n_pairs = F.size("_classes") - 1
-        pairs = F.arrays_zip(F.slice("_classes", 1, n_pairs), F.slice("_classes", 2, n_pairs))
+        n_pairs = F.size("classes") - 1
+        pairs = F.arrays_zip(F.slice("classes", 1, n_pairs), F.slice("classes", 2, n_pairs))
         counts = (
-            classified.select(F.col(lang).alias("lang"), F.inline(pairs).alias("left", "right"))
+            rows.select(F.col(lang).alias("lang"), F.inline(pairs).alias("left", "right"))
             .groupBy("lang", "left", "right")
             .count()
         )
         model = counts.groupBy("lang").applyInArrow(lambda table: _fit(table, iterations), _MODEL)
-        return cls(classes, materialize(model, "context-tagger"))
+        return cls(materialize(model, "context-tagger"))
 
-    def tag(self, rows: DataFrame, words: str, lang: str, into: str) -> DataFrame:
-        """Add the tag of each lower-case word, and ``n_ambiguous``, the words that had a choice."""
-        classified = self.classes.attach(rows, words, lang, into).withColumn(
-            "n_ambiguous", F.array_size(F.filter(into, lambda bits: F.bit_count(bits) > 1))
-        )
+    def tag(self, rows: DataFrame, lang: str, into: str) -> DataFrame:
+        """Add the tag of each word, and ``n_ambiguous``, the number of words that had a choice."""
         weighted = self._weights.attach_each(
-            classified,
-            into,
-            lambda bits: [[bits, lang]],
+            rows,
+            "classes",
+            lambda bits: [bits, lang],
             into,
             lambda bits, weights: F.struct(bits.alias("bits"), weights.alias("weights")),
         )
-        # The one-element array keeps the lookups from being repeated for every word.
-        return weighted.withColumn(into, F.transform(F.array(into), _best_tags)[0])
+        n_ambiguous = F.array_size(F.filter("classes", lambda bits: F.bit_count(bits) > 1))
+        return weighted.withColumns({into: once(into, _best_tags), "n_ambiguous": n_ambiguous})
 
 
 def _classes(entries: DataFrame, column: str) -> DataFrame:

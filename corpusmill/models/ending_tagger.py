@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.operators.tagging import UNKNOWN_TAG, SuffixLookup, fit_suffix_rules
+from corpusmill.operators.lookup import attach_first_found
+from corpusmill.operators.tagging import UNKNOWN_TAG, Endings, fit_suffix_rules
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.workspace import materialize
 
@@ -20,7 +21,7 @@ class EndingTagger:
     def __init__(self, rules: DataFrame, default_tag: str) -> None:
         self.rules = rules
         self.default_tag = default_tag
-        self._by_ending = SuffixLookup(rules, "tag")
+        self._endings = Endings(rules, "tag")
 
     @classmethod
     def fit(cls, lexicon: DataFrame, max_length: int = 5, min_entries: int = 10) -> "EndingTagger":
@@ -35,8 +36,8 @@ class EndingTagger:
 
     def predict(self, rows: DataFrame, word: str, lang: str, into: str) -> DataFrame:
         """For a table with one lower-case word per row, add that word's tag."""
-        found = self._by_ending.attach_each(
-            rows, F.array(word), lambda item: self._by_ending.endings(item, lang), into
+        found = attach_first_found(
+            rows, F.array(word), lambda item: self._endings.attempts(item, lang), into
         )
         return found.withColumn(into, F.coalesce(F.col(into)[0], F.lit(self.default_tag)))
 

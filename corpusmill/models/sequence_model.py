@@ -6,7 +6,6 @@ every shard of batches trains a copy of the model, and Spark averages the copies
 
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -17,14 +16,9 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.sequences import PAD_ID
-from corpusmill.models.sequence_network import (
-    generate,
-    initial_weights,
-    losses,
-    n_weights,
-    train_step,
-)
+from corpusmill.functions.hashing import draw
+from corpusmill.functions.sequences import BOS_ID, PAD_ID
+from corpusmill.models.sequence_network import generate, losses, n_weights, train_step
 from corpusmill.operators.batching import unbatch
 from corpusmill.operators.tokenizer import Tokenizer
 from corpusmill.session import parallelism
@@ -34,6 +28,7 @@ from corpusmill.sources.stored_table import StoredTable
 # Every executor gets a copy of the weights, at four bytes each.
 MAX_WEIGHTS = 64 * 2**20
 
+_INITIAL_RANGE = 0.17
 _MIN_SHARDS = 4
 _PAIRS_PER_CALL = 128
 
@@ -104,13 +99,16 @@ def predict(batches: DataFrame, tokenizer: Tokenizer, model: StoredTable) -> Dat
 
 
 def _untrained(batches: DataFrame, n_tokens: int, settings: TrainingSettings) -> DataFrame:
-    wanted = F.flatten(F.transform("target_ids", lambda ids: F.slice(ids, 2, F.size(ids))))
-    tokens = batches.select(F.explode(F.array_remove(wanted, PAD_ID)).alias("token_id"))
-    seen = tokens.groupBy("token_id").count().toArrow()
-    counts = np.bincount(seen["token_id"], seen["count"], n_tokens)
-    weights = initial_weights(counts, settings.width, settings.seed)
-    table = pa.table({"token_id": np.arange(n_tokens, dtype=np.int32), "weights": list(weights)})
-    return batches.sparkSession.createDataFrame(table)
+    """Small random embeddings, and biases that predict each token by its frequency."""
+    targets = F.explode(F.array_remove(F.array_remove(F.flatten("target_ids"), PAD_ID), BOS_ID))
+    every_token = batches.sparkSession.range(n_tokens).select(F.col("id").cast("int"))
+    counts = batches.select(targets.alias("token_id")).union(every_token).groupBy("token_id").count()
+    embeddings = F.transform(
+        F.sequence(F.lit(1), F.lit(n_weights(settings.width) - 1)),
+        lambda place: draw(settings.seed, "weights", "token_id", place) * (_INITIAL_RANGE / 2**63),
+    )
+    weights = F.array_append(embeddings, F.log("count")).cast("array<float>")
+    return counts.select("token_id", weights.alias("weights"))
 
 
 def _train_epoch(
@@ -126,8 +124,8 @@ def _train_epoch(
             x, y = _matrix(inputs.values), _matrix(targets.values)
             train_step(weights, squares, x, y, rivals, settings.learning_rate)
         changed = np.flatnonzero(squares.any(axis=1)).astype(np.int32)
-        rows = pa.array(list(weights[changed]), pa.list_(pa.float32()))
-        return pa.table({"token_id": changed, "weights": rows})
+        rows = pa.FixedSizeListArray.from_arrays(weights[changed].ravel(), weights.shape[1])
+        return pa.table({"token_id": changed, "weights": rows.cast(pa.list_(pa.float32()))})
 
     copies = (
         batches.select("batch_id", "input_ids", "target_ids")

@@ -15,13 +15,6 @@ def n_weights(width: int) -> int:
     return 3 * width + 1
 
 
-def initial_weights(token_counts: np.ndarray, width: int, seed: int) -> np.ndarray:
-    """Small random embeddings, and biases that predict each token by its frequency."""
-    weights = np.random.default_rng(seed).normal(0, 0.1, (len(token_counts), n_weights(width)))
-    weights[:, -1] = np.log((token_counts + 1) / (token_counts + 1).sum())
-    return weights.astype(np.float32)
-
-
 def train_step(
     weights: np.ndarray,
     squares: np.ndarray,

@@ -6,7 +6,8 @@ Sampling is exact, and depends only on the seed and the keys, which must be uniq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.joins import with_group_size
+from corpusmill.functions.columns import div
+from corpusmill.operators.lookup import Lookup
 from corpusmill.operators.ordering import number_at_random
 from corpusmill.session import parallelism
 from corpusmill.settings import DEFAULT_SEED
@@ -19,7 +20,7 @@ def rebalance(
 ) -> DataFrame:
     """Balance by ``"under"``-sampling, ``"over"``-sampling or class ``"weights"``."""
     if method == "weights":
-        return with_class_weights(train, key, label)
+        return with_class_weights(train, label)
     if method == "under":
         return undersample(train, key, choose_kept(train, key, label, seed))
     if method == "over":
@@ -43,7 +44,7 @@ def choose_copies(train: DataFrame, key: str, label: str, seed: int = DEFAULT_SE
     """Key, label and ``n_copies``, which in each class sums to the size of the largest class."""
     largest = _class_sizes(train, label).select(F.max("count")).scalar()
     size, rank = F.col("_n"), F.col("_rank")
-    n_copies = F.call_function("div", largest + size - 1 - rank, size)
+    n_copies = div(largest + size - 1 - rank, size)
     return _rank_in_class(train, key, label, seed).select(key, label, n_copies.alias("n_copies"))
 
 
@@ -66,11 +67,12 @@ def oversample(train: DataFrame, key: str, choice: DataFrame) -> DataFrame:
     return blocks.withColumn("copy_no", F.explode(copies)).drop("_first", "n_copies")
 
 
-def with_class_weights(train: DataFrame, key: str, label: str) -> DataFrame:
+def with_class_weights(train: DataFrame, label: str) -> DataFrame:
     """Add a ``class_weight`` such that all classes weigh the same and the mean weight is 1."""
-    mean_size = _class_sizes(train, label).select(F.avg("count")).scalar()
-    sized = with_group_size(_labelled(train, label), label, [key], "_n")
-    return sized.withColumn("class_weight", mean_size / F.col("_n")).drop("_n")
+    sizes = _class_sizes(train, label)
+    mean_size = sizes.select(F.avg("count")).scalar()
+    weights = Lookup(sizes, [label], mean_size / F.col("count"))
+    return weights.attach(_labelled(train, label), [label], "class_weight")
 
 
 def _labelled(train: DataFrame, label: str) -> DataFrame:

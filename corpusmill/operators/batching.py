@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.functions.columns import div
 from corpusmill.operators.ordering import number_at_random, number_in_order
 from corpusmill.operators.shuffling import shuffle_through_buffer
 from corpusmill.settings import BatchSettings
@@ -21,11 +22,9 @@ def in_shuffled_order(
     rows: DataFrame, key: Sequence[str], settings: BatchSettings = BatchSettings()
 ) -> DataFrame:
     """Add a ``row_no`` that counts from 0 in a repeatable shuffled order of the unique ``key``."""
-    keys = rows.select(*key)
-    if settings.shuffle == "buffer":
-        numbers = shuffle_through_buffer(keys, key, (), settings.buffer_size, settings.seed)
-    else:
-        numbers = number_at_random(keys, key, "row_no", settings.seed, "shuffle")
+    if settings.shuffle == "full":
+        return number_at_random(rows, key, "row_no", settings.seed, "shuffle")
+    numbers = shuffle_through_buffer(rows, key, (), settings.buffer_size, settings.seed)
     return rows.join(numbers.select(*key, "row_no"), list(key))
 
 
@@ -36,7 +35,7 @@ def batch(rows: DataFrame, settings: BatchSettings = BatchSettings()) -> DataFra
     of the same name with its values in row order. Only the last batch can be short.
     """
     columns = ["row_no", *[name for name in rows.columns if name != "row_no"]]
-    batch_id = F.call_function("div", F.col("row_no"), F.lit(settings.batch_size))
+    batch_id = div(F.col("row_no"), settings.batch_size)
     # Collecting before the shuffle would save nothing, as a batch's rows lie scattered.
     grouped = (
         rows.withColumn("batch_id", batch_id)

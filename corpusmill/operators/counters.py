@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.functions.columns import div
 from corpusmill.operators.ordering import SlicedOrder, time_order
 from corpusmill.operators.requests import SAMPLE_SECONDS, counted_requests
 from corpusmill.operators.scrapes import POLL_ORDER, SLICE_SECONDS, poll_order
@@ -27,7 +28,7 @@ def increase_per_window(readings: DataFrame, window_seconds: int = 300) -> DataF
     window = F.window("scraped_at", f"{window_seconds} seconds")
     return (
         poll_order()
-        .previous(readings.distinct(), value, "before")
+        .previous(readings.dropDuplicates(["server_name", *POLL_ORDER]), value, "before")
         .groupBy("server_name", window["start"].alias("window_start"))
         .agg(
             F.count("*").alias("n_readings"),
@@ -50,9 +51,11 @@ def fleet_series(
     micros = F.unix_micros("scraped_at")
     next_instant = micros + F.pmod(-micros, F.lit(step_micros))
     step = F.col("step")
-    last_per_step = readings.groupBy(
-        "server_name", F.call_function("div", next_instant, F.lit(step_micros)).alias("step")
-    ).agg(F.max_by("value", F.struct(*POLL_ORDER)).alias("value"))
+    last_per_step = (
+        readings.withColumn("step", div(next_instant, step_micros))
+        .groupBy("server_name", step)
+        .agg(F.max_by("value", F.struct(*POLL_ORDER)).alias("value"))
+    )
 
     order = SlicedOrder(["server_name"], ["step"], F.floor(step / _STEPS_PER_SLICE))
     last_step = F.least("next_step", step + stale_after_steps) - 1

@@ -31,7 +31,7 @@ def with_group_size(rows: DataFrame, by: str, spread_by: Sequence[str], into: st
         .count()
         .select("_group", _SALT, F.sum("count").over(Window.partitionBy("_group")).alias(into))
     )
-    return salted.join(sizes, ["_group", _SALT]).drop("_group", _SALT)
+    return salted.join(sizes, ["_group", _SALT], "left").drop("_group", _SALT)
 
 
 def _salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.operators.lookup import Lookup
 from corpusmill.operators.ordering import number_in_order
-from corpusmill.workspace import collect_if_small, materialize
+from corpusmill.workspace import collect_if_small, materialize, small_frame
 
 UNSEEN = -1
 
@@ -22,7 +22,7 @@ def number_classes(train: DataFrame, label: str) -> DataFrame:
         numbered = number_in_order(labels, ["label"], "label_id")
         return materialize(numbered.withColumn("label_id", F.col("label_id").cast("int")), "labels")
     ids = pa.array(range(few.num_rows), pa.int32())
-    return train.sparkSession.createDataFrame(few.sort_by("label").append_column("label_id", ids))
+    return small_frame(train.sparkSession, few.sort_by("label").append_column("label_id", ids))
 
 
 class _ClassTable:

@@ -1,151 +1,176 @@
-"""Looking up words, labels and ids in a table of any size."""
+"""Looking up words, labels and ids in tables of any size.
+
+A table within the small-table bounds becomes a constant of the plan, and lookups happen inside
+the row, with no shuffle and no Python. A larger table is joined instead, salted against frequent
+keys. Both ways give the same result.
+"""
 
 import json
 import zlib
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.text import as_column
+from corpusmill.functions.columns import as_column
 from corpusmill.operators.joins import salted_join
 from corpusmill.workspace import collect_if_small, materialize
 
 Key = Sequence[Column | str]
+Attempts = Callable[[Column], Sequence[tuple["Lookup", Key]]]
+Result = Callable[[Column, Column], Column]
 
 _ENTRIES_PER_BUCKET = 8
 # Spark's JSON reader, which builds the constant, refuses longer member names.
 _MAX_KEY_BYTES = 50_000
 
 
+def _the_value(item: Column, value: Column) -> Column:
+    return value
+
+
 class Lookup:
     """A table with one value per key, applied to single values or to each element of an array.
 
-    A table within the small-table bounds becomes a constant of the plan, and lookups happen
-    inside the row with no shuffle and no Python. Spark searches a map entry by entry, so the
-    constant is an array of short maps that a checksum of the key selects from. A larger table
-    is joined instead, salted against frequent keys. Both ways give the same result.
-
-    The first key column should be the most selective. A null key part matches nothing.
+    The first key column should be the most selective. A key with a null part matches nothing.
     """
 
-    def __init__(self, entries: DataFrame, keys: Sequence[str], value: Column | str) -> None:
-        self._key_names = [f"_key{position}" for position in range(len(keys))]
-        columns = [*self._named(keys), as_column(value).alias("_value")]
-        self._entries = entries.select(columns).dropna()
+    def __init__(self, table: DataFrame, keys: Sequence[str], value: Column | str) -> None:
+        self.entries = table.select(*_named(keys), as_column(value).alias("_value")).dropna()
+
+    @cached_property
+    def small_entries(self) -> pa.Table | None:
+        """The key columns as strings and then the values, or None if there are too many."""
+        return collect_if_small(self.entries)
+
+    def is_inline(self) -> bool:
+        """Whether lookups happen inside the row. The first call fetches the table."""
+        return self._buckets is not None
 
     def count(self) -> int:
         """The number of entries."""
-        return self._entries.count() if self._small is None else self._small.num_rows
+        return self.entries.count() if self.small_entries is None else self.small_entries.num_rows
+
+    def get(self, key: Key) -> Column:
+        """A key's value, or null if it has none. Only for a table that ``is_inline``."""
+        buckets, n_buckets = self._buckets
+        first, *others = [as_column(part).cast("string") for part in key]
+        level = F.get(buckets, (F.crc32(first.cast("binary")) % n_buckets).cast("int"))
+        for part in others:
+            level = level[part]
+        return level[first]
 
     def attach(self, rows: DataFrame, key: Key, into: str) -> DataFrame:
         """Add each row's value as the column ``into``; null where the key has none."""
-        if self._constant is not None:
-            return rows.withColumn(into, self._get(key))
-        keyed = _with_row_ids(rows).select("*", *self._named(key))
-        joined = salted_join(keyed, self._entries, self._key_names, ["_row"])
-        return joined.withColumn(into, F.col("_value")).drop("_row", "_value", *self._key_names)
+        if self.is_inline():
+            return rows.withColumn(into, self.get(key))
+        names = self.entries.columns[:-1]
+        keyed = _with_row_ids(rows).select("*", *_named(key))
+        joined = salted_join(keyed, self.entries, names, ["_row"])
+        return joined.withColumn(into, F.col("_value")).drop("_row", "_value", *names)
 
     def attach_each(
         self,
         rows: DataFrame,
         items: Column | str,
-        keys: Callable[[Column], Sequence[Key]],
+        key: Callable[[Column], Key],
         into: str,
-        result: Callable[[Column, Column], Column] = lambda item, value: value,
+        result: Result = _the_value,
     ) -> DataFrame:
-        """Add an array with ``result(item, value)`` for each element of ``items``, in order.
-
-        ``keys`` lists the keys to try for an item. The first one with an entry gives the value,
-        and if there is none the value is null.
-        """
-        if self._constant is None:
-            return self._join_each(rows, items, keys, into, result)
-
-        def look_up(item: Column) -> Column:
-            return result(item, F.coalesce(*[self._get(key) for key in keys(item)]))
-
-        return rows.withColumn(into, F.transform(items, look_up))
+        """Add an array with ``result(item, value)`` for each element of ``items``, in order."""
+        return attach_first_found(rows, items, lambda item: [(self, key(item))], into, result)
 
     def drop_listed(self, rows: DataFrame, items: str, key: Callable[[Column], Key]) -> DataFrame:
         """Remove from the array column ``items`` the elements whose key has an entry."""
-        if self._constant is not None:
-            kept = F.filter(items, lambda item: self._get(key(item)).isNull())
-            return rows.withColumn(items, kept)
-
-        def if_unlisted(item: Column, value: Column) -> Column:
-            return F.when(value.isNull(), item)
-
-        blanked = self._join_each(rows, items, lambda item: [key(item)], items, if_unlisted)
+        if self.is_inline():
+            return rows.withColumn(items, F.filter(items, lambda item: self.get(key(item)).isNull()))
+        blanked = self.attach_each(
+            rows, items, key, items, lambda item, value: F.when(value.isNull(), item)
+        )
         return blanked.withColumn(items, F.array_compact(items))
 
     @cached_property
-    def _small(self) -> pa.Table | None:
-        return collect_if_small(self._entries)
+    def _buckets(self) -> tuple[Column, int] | None:
+        """The entries as a constant array of short maps, and its length.
 
-    @cached_property
-    def _constant(self) -> tuple[Column, int] | None:
-        """The buckets as a constant column, and their number; None if the table is too large."""
-        small = self._small
-        if small is None:
+        Spark searches a map entry by entry, so a checksum of the key picks the map to search.
+        """
+        if self.small_entries is None:
             return None
-        buckets = [{} for _ in range(small.num_rows // _ENTRIES_PER_BUCKET + 1)]
-        for *key, value in zip(*small.to_pydict().values()):
-            if len("".join(key).encode()) > _MAX_KEY_BYTES:
+        buckets = [{} for _ in range(self.small_entries.num_rows // _ENTRIES_PER_BUCKET + 1)]
+        for first, *others, value in zip(*self.small_entries.to_pydict().values()):
+            if len("".join([first, *others]).encode()) > _MAX_KEY_BYTES:
                 return None
-            level = buckets[zlib.crc32(key[0].encode()) % len(buckets)]
-            for part in key[1:]:
+            level = buckets[zlib.crc32(first.encode()) % len(buckets)]
+            for part in others:
                 level = level.setdefault(part, {})
-            level[key[0]] = value
-        kind = self._entries.schema["_value"].dataType.simpleString()
-        for _ in self._key_names:
+            level[first] = value
+        *key_columns, (_, kind) = self.entries.dtypes
+        for _ in key_columns:
             kind = f"map<string,{kind}>"
         text = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"), default=str)
         return F.from_json(F.lit(text), f"array<{kind}>", {"mode": "FAILFAST"}), len(buckets)
 
-    def _get(self, key: Key) -> Column:
-        buckets, n_buckets = self._constant
-        first, *others = [as_column(part).cast("string") for part in key]
-        level = F.get(buckets, (F.crc32(first.cast("binary")) % n_buckets).cast("int"))
-        for part in others:
-            level = level[part]
-        return level[first]
 
-    def _join_each(
-        self,
-        rows: DataFrame,
-        items: Column | str,
-        keys: Callable[[Column], Sequence[Key]],
-        into: str,
-        result: Callable[[Column, Column], Column],
-    ) -> DataFrame:
-        rows = _with_row_ids(rows.withColumn("_items", as_column(items)))
-        choices = F.array(*[F.struct(*self._named(key)) for key in keys(F.col("_item"))])
-        tries = rows.select("*", F.posexplode("_items").alias("_position", "_item")).select(
-            "_row", "_position", F.posexplode(choices).alias("_choice", "_key")
-        )
-        tries = tries.select("_row", "_position", "_choice", "_key.*")
-        values = (
-            salted_join(tries, self._entries, self._key_names, ["_row"])
-            .repartition("_row")
-            .groupBy("_row", "_position")
-            .agg(
-                F.min_by("_value", F.when(F.col("_value").isNotNull(), F.col("_choice"))).alias("v")
-            )
-            .groupBy("_row")
-            .agg(F.sort_array(F.collect_list(F.struct("_position", "v")))["v"].alias("_values"))
-        )
-        return (
-            rows.join(values, "_row", "left")
-            .withColumn(into, F.zip_with("_items", F.coalesce("_values", F.array()), result))
-            .drop("_row", "_items", "_values")
-        )
+def attach_first_found(
+    rows: DataFrame, items: Column | str, attempts: Attempts, into: str, result: Result = _the_value
+) -> DataFrame:
+    """Like ``Lookup.attach_each``, where ``attempts`` lists the tables and keys to try for an item.
 
-    def _named(self, key: Key) -> list[Column]:
-        parts = zip(key, self._key_names, strict=True)
-        return [as_column(part).cast("string").alias(name) for part, name in parts]
+    The first attempt that finds an entry gives the value. The tables must have the same shape.
+    """
+    lookups = list(dict.fromkeys(lookup for lookup, _ in attempts(F.lit(None))))
+    if not all(lookup.is_inline() for lookup in lookups):
+        return _join_first_found(rows, items, lookups, attempts, into, result)
+
+    def look_up(item: Column) -> Column:
+        return result(item, F.coalesce(*[lookup.get(key) for lookup, key in attempts(item)]))
+
+    return rows.withColumn(into, F.transform(items, look_up))
+
+
+def _join_first_found(
+    rows: DataFrame,
+    items: Column | str,
+    lookups: list[Lookup],
+    attempts: Attempts,
+    into: str,
+    result: Result,
+) -> DataFrame:
+    """Take the arrays apart, join every attempt, and put each row's values together again."""
+    tables = (one.entries.withColumn("_table", F.lit(no)) for no, one in enumerate(lookups))
+    entries = reduce(DataFrame.union, tables)
+    keys = [
+        F.struct(*_named(key), F.lit(lookups.index(lookup)).alias("_table"))
+        for lookup, key in attempts(F.col("_item"))
+    ]
+    rows = _with_row_ids(rows.withColumn("_items", as_column(items)))
+    tried = (
+        rows.select("*", F.posexplode("_items").alias("_position", "_item"))
+        .select("_row", "_position", F.posexplode(F.array(*keys)).alias("_attempt", "_key"))
+        .select("_row", "_position", "_attempt", "_key.*")
+    )
+    first_found = F.min_by("_value", F.when(F.col("_value").isNotNull(), F.col("_attempt")))
+    in_order = F.sort_array(F.collect_list(F.struct("_position", "_value")))["_value"]
+    values = (
+        salted_join(tried, entries, entries.drop("_value").columns, ["_row"])
+        .repartition("_row")
+        .groupBy("_row", "_position")
+        .agg(first_found.alias("_value"))
+        .groupBy("_row")
+        .agg(in_order.alias("_values"))
+    )
+    return (
+        rows.join(values, "_row", "left")
+        .withColumn(into, F.zip_with("_items", F.coalesce("_values", F.array()), result))
+        .drop("_row", "_items", "_values")
+    )
+
+
+def _named(key: Key) -> list[Column]:
+    return [as_column(part).cast("string").alias(f"_key{no}") for no, part in enumerate(key)]
 
 
 def _with_row_ids(rows: DataFrame) -> DataFrame:

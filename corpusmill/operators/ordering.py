@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from corpusmill.functions.columns import as_column
 from corpusmill.functions.hashing import draw
-from corpusmill.functions.text import as_column
 from corpusmill.session import parallelism
 from corpusmill.workspace import materialize
 
@@ -46,7 +46,7 @@ class SlicedOrder:
         in_slice = F.row_number().over(Window.partitionBy(_CELL).orderBy(*self.order))
         return (
             cells.withColumn(into, in_slice)
-            .join(offsets, _CELL)
+            .join(offsets, _CELL, "left")
             .withColumn(into, F.coalesce("_offset", F.lit(0)) + F.col(into) - 1)
             .drop(*_CELL, "_offset", "_size")
         )
@@ -97,7 +97,7 @@ class SlicedOrder:
         )
         return (
             cells.withColumn("_inside", aggregate("_value").over(earlier_rows))
-            .join(carried, _CELL)
+            .join(carried, _CELL, "left")
             .withColumn(into, merge(F.col("_inside"), F.col("_carried")))
             .drop(*_CELL, "_value", "_inside", "_carried")
         )

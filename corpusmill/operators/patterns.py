@@ -6,7 +6,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.subsequence import contains_subsequence
+from corpusmill.functions.subsequence import contained_needles
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.workspace import work_folder
 
@@ -35,9 +35,8 @@ def count_subsequence_matches(
 def _count_hits(
     texts: DataFrame, key: str, text: str, needles: Sequence[str], into: str
 ) -> DataFrame:
-    tests = [F.when(contains_subsequence(text, needle), no) for no, needle in enumerate(needles)]
     return (
-        texts.select(key, F.array_compact(F.array(*tests)).alias("_hits"))
+        texts.select(key, contained_needles(text, needles).alias("_hits"))
         .distinct()
         .select(key, F.explode_outer("_hits").alias("_needle_no"))
         .groupBy("_needle_no")

@@ -8,8 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.functions.columns import as_column, div
 from corpusmill.functions.hashing import PORTABLE_HASH_RANGE, portable_hash
-from corpusmill.functions.text import as_column
 from corpusmill.operators.ordering import number_at_random
 from corpusmill.settings import SplitSettings
 
@@ -103,4 +103,4 @@ def _exact(ratio: float) -> Fraction:
 
 def _share(count: Column, ratio: float) -> Column:
     exact = _exact(ratio)
-    return F.call_function("div", count * exact.numerator, F.lit(exact.denominator))
+    return div(count * exact.numerator, exact.denominator)

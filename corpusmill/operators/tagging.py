@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.lookup import Lookup
+from corpusmill.operators.lookup import Key, Lookup, attach_first_found
 
 UNKNOWN_TAG = "X"
 
@@ -20,6 +20,27 @@ def one_tag_each(entries: DataFrame, column: str = "word") -> DataFrame:
     )
 
 
+class Endings:
+    """A table keyed by ``suffix`` and ``lang``, in which a word's longest listed ending counts."""
+
+    def __init__(self, rules: DataFrame, value: str) -> None:
+        self._rules = rules
+        self._lookup = Lookup(rules, ["suffix", "lang"], value)
+
+    def attempts(self, word: Column, lang: str) -> list[tuple[Lookup, Key]]:
+        """What ``attach_first_found`` has to try for a word, longest ending first."""
+        return [(self._lookup, [F.right(word, F.lit(length)), lang]) for length in self._lengths]
+
+    @cached_property
+    def _lengths(self) -> list[int]:
+        few = self._lookup.small_entries
+        if few is None:
+            lengths = self._rules.select(F.collect_set(F.length("suffix"))).first()[0]
+        else:
+            lengths = {len(suffix) for suffix in few.column(0).to_pylist()}
+        return sorted(lengths, reverse=True) or [1]
+
+
 class Tagger:
     """Tags a word by its lexicon entry, else by its longest listed ending, else as unknown."""
 
@@ -27,63 +48,22 @@ class Tagger:
         """Take hand-kept tables of (lang, word, tag) and (lang, suffix, tag), in any case."""
         self.lexicon = one_tag_each(lexicon)
         self.suffix_rules = one_tag_each(suffix_rules.where(F.col("suffix") != ""), "suffix")
-        self._by_word = Lookup(self.lexicon, ["word", "lang"], "tag")
-        self._by_ending = SuffixLookup(self.suffix_rules, "tag")
+        self._words = Lookup(self.lexicon, ["word", "lang"], "tag")
+        self._endings = Endings(self.suffix_rules, "tag")
 
     def tag(
         self, rows: DataFrame, words: str, lang: str, into: str, lowered: bool = False
     ) -> DataFrame:
         """Add an array with the tag of each word. Say if the words are ``lowered`` already."""
-        return look_up_word_then_ending(
-            rows.withColumn(into, F.col(words) if lowered else F.transform(words, F.lower)),
+        return attach_first_found(
+            rows,
+            words if lowered else F.transform(words, F.lower),
+            lambda word: [(self._words, [word, lang]), *self._endings.attempts(word, lang)],
             into,
-            lang,
-            self._by_word,
-            self._by_ending,
-            F.lit(UNKNOWN_TAG),
+            lambda word, tag: F.coalesce(tag, F.lit(UNKNOWN_TAG)),
         )
 
 
-class SuffixLookup(Lookup):
-    """A table keyed by ``suffix`` and ``lang``, in which a word's longest ending counts."""
-
-    def __init__(self, rules: DataFrame, value: str) -> None:
-        super().__init__(rules, ["suffix", "lang"], value)
-        self._rules = rules
-
-    def endings(self, word: Column, lang: str) -> list[list[Column | str]]:
-        """The keys to try for a word, longest first."""
-        return [[F.right(word, F.lit(length)), lang] for length in self._lengths]
-
-    @cached_property
-    def _lengths(self) -> list[int]:
-        lengths = self._rules.select(F.collect_set(F.length("suffix"))).first()[0]
-        return sorted(lengths, reverse=True) or [1]
-
-
-def look_up_word_then_ending(
-    rows: DataFrame,
-    words: str,
-    lang: str,
-    by_word: Lookup,
-    by_ending: SuffixLookup,
-    default: Column,
-) -> DataFrame:
-    """Replace each lower-case word with its own value, else its ending's, else ``default``."""
-
-    def with_own_value(word: Column, value: Column) -> Column:
-        return F.struct(word.alias("word"), value.alias("own"))
-
-    listed = by_word.attach_each(rows, words, lambda word: [[word, lang]], words, with_own_value)
-    return by_ending.attach_each(
-        listed,
-        words,
-        lambda item: by_ending.endings(item["word"], lang),
-        words,
-        lambda item, value: F.coalesce(item["own"], value, default),
-    )
-
-
 def attach_tags(words: Column | str, tags: Column | str) -> Column:
     """Each word followed by a slash and its tag."""
     return F.zip_with(words, tags, lambda word, tag: F.concat(word, F.lit("/"), tag))

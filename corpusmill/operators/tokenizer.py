@@ -28,6 +28,7 @@ from corpusmill.operators.lookup import Lookup
 from corpusmill.operators.word_counts import count_occurrences, most_frequent
 from corpusmill.settings import TokenizerSettings
 from corpusmill.sources.stored_table import StoredTable
+from corpusmill.workspace import small_frame
 
 
 class Tokenizer:
@@ -73,12 +74,12 @@ class Tokenizer:
                 "n_occurrences": pa.array(occurrences, pa.int64()),
             }
         )
-        return cls(counts.sparkSession.createDataFrame(vocabulary), settings)
+        return cls(small_frame(counts.sparkSession, vocabulary), settings)
 
     def save(self, folder: str) -> None:
         """Save the vocabulary, the reserved tokens and the settings in one step."""
         notes = {"reserved_tokens": RESERVED_TOKENS, "settings": asdict(self.settings)}
-        StoredTable(self.vocabulary.sparkSession, folder).replace(self.vocabulary.coalesce(1), notes)
+        StoredTable(self.vocabulary.sparkSession, folder).replace(self.vocabulary, notes)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Tokenizer":
@@ -127,7 +128,7 @@ class Tokenizer:
         decoded = self._tokens.attach_each(
             rows,
             F.filter(ids, lambda token_id: ~token_id.isin(PAD_ID, BOS_ID, EOS_ID)),
-            lambda token_id: [[token_id]],
+            lambda token_id: [token_id],
             into,
             lambda token_id, token: F.coalesce(token, F.lit(UNK)),
         )
@@ -137,7 +138,7 @@ class Tokenizer:
         return self._ids.attach_each(
             rows,
             words,
-            lambda word: [[word]],
+            lambda word: [word],
             into,
             lambda word, token_id: F.coalesce(token_id, F.lit(UNK_ID)),
         )

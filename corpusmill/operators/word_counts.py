@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from corpusmill.functions.text import as_column
+from corpusmill.functions.columns import as_column
 
 _HLL_LOG2_REGISTERS = 15
 # A frequent-items sketch of k slots overcounts by at most this many times (occurrences / k).

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from corpusmill.functions.stemming import stem
 from corpusmill.operators.lookup import Lookup
 from corpusmill.operators.word_counts import count_occurrences, most_frequent
-from corpusmill.workspace import materialize
+from corpusmill.workspace import materialize, small_frame
 
 
 class StopWords:
@@ -24,7 +24,7 @@ class StopWords:
 
     def remove(self, rows: DataFrame, words: str, lang: str, lowered: bool = False) -> DataFrame:
         """Drop the stop words of each row's language. Say if the words are ``lowered`` already."""
-        return self._listed.drop_listed(rows, words, lambda word: [match_case(word, lowered), lang])
+        return self._listed.drop_listed(rows, words, lambda word: [_match_case(word, lowered), lang])
 
     def flag(self, rows: DataFrame, word: str, lang: str, into: str) -> DataFrame:
         """For a table with one word per row, add whether that word is a stop word."""
@@ -45,11 +45,11 @@ class FrequentWords:
     ) -> "FrequentWords":
         """Find the ``count`` lower-cased words that occur most, all languages together."""
         counted = count_occurrences(train, words if lowered else F.transform(words, F.lower))
-        return cls(train.sparkSession.createDataFrame(most_frequent(counted, count).toArrow()))
+        return cls(small_frame(train.sparkSession, most_frequent(counted, count).toArrow()))
 
     def remove(self, rows: DataFrame, words: str, lowered: bool = False) -> DataFrame:
         """Drop the frequent words, whatever their case."""
-        return self._listed.drop_listed(rows, words, lambda word: [match_case(word, lowered)])
+        return self._listed.drop_listed(rows, words, lambda word: [_match_case(word, lowered)])
 
 
 class WordForms:
@@ -79,7 +79,7 @@ class WordForms:
         return self._replacements.attach_each(
             rows,
             words,
-            lambda word: [[match_case(word, lowered), lang]],
+            lambda word: [_match_case(word, lowered), lang],
             into,
             lambda word, replacement: F.coalesce(replacement, word),
         )
@@ -89,7 +89,7 @@ class WordForms:
         return self._replacements.attach_each(
             rows,
             words,
-            lambda word: [[word, lang]],
+            lambda word: [word, lang],
             into,
             lambda word, replacement: F.coalesce(replacement, stem(word, lang)),
         )
@@ -127,7 +127,7 @@ class WordForms:
         )
 
 
-def match_case(word: Column, lowered: bool) -> Column:
+def _match_case(word: Column, lowered: bool) -> Column:
     """A word as the tables spell it: in lower case, which it may be in already."""
     return word if lowered else F.lower(word)
 

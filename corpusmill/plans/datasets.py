@@ -14,7 +14,7 @@ from corpusmill.operators.batching import batch, in_key_order, in_shuffled_order
 from corpusmill.operators.shuffling import shuffle_into_shards
 from corpusmill.operators.splitting import TRAIN, VAL, stack
 from corpusmill.operators.tokenizer import Tokenizer
-from corpusmill.plans.prepare import get_or_prepare
+from corpusmill.plans.prepare import get_or_prepare, split_raw_data
 from corpusmill.session import together
 from corpusmill.settings import DEFAULT_SEED, BatchSettings, Folders, Settings, TokenizerSettings
 from corpusmill.sources.stored_table import StoredTable
@@ -62,6 +62,7 @@ def tokenize_splits(
     def write_batches(split: str, rows: DataFrame) -> DataFrame:
         for text, ids, length in sides:
             rows = tokenizer.encode_framed(rows, text, ids, length).drop(text)
+        rows = materialize(rows, "token-ids")
         rows = in_shuffled_order(rows, key, batching) if split == TRAIN else in_key_order(rows, key)
         batches = batch(rows, batching)
         for _, ids, length in sides:
@@ -81,6 +82,23 @@ def tokenize_splits(
     return Datasets(tokenizer, train_batches, val_batches)
 
 
+def pairs_to_batches(pairs: DataFrame, settings: Settings) -> Datasets:
+    """Split pairs of input and target texts, and ``tokenize_splits``. Test is never tokenized."""
+    columns = settings.columns
+    needed = (columns.key, columns.text, columns.target)
+    splits = split_raw_data(pairs, settings)
+    return tokenize_splits(
+        splits.train.select(*needed),
+        splits.val.select(*needed),
+        settings.folders,
+        [columns.key],
+        input_text=columns.text,
+        target_text=columns.target,
+        tokenizing=settings.tokenizer,
+        batching=settings.batching,
+    )
+
+
 def corpus_to_batches(spark: SparkSession, settings: Settings, force: bool = False) -> Datasets:
     """Clean and tokenize a labelled corpus into batches for a classifier.
 
@@ -101,7 +119,7 @@ def corpus_to_batches(spark: SparkSession, settings: Settings, force: bool = Fal
         return usable.select(*key, remove_special_tokens("clean_text").alias("text"), "label_id")
 
     return tokenize_splits(
-        with_class_weights(examples(splits.train), key[0], "label_id"),
+        with_class_weights(examples(splits.train), "label_id"),
         examples(val),
         settings.folders,
         key,

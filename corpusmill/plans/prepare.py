@@ -12,6 +12,7 @@ from corpusmill.operators.splitting import Splits, split_rows
 from corpusmill.settings import Settings, WordTablePaths
 from corpusmill.sources.corpus import read_corpus
 from corpusmill.sources.splits import SplitsFolder
+from corpusmill.sources.tables import spread_if_narrow
 
 _log = logging.getLogger(__name__)
 
@@ -30,10 +31,7 @@ def get_or_prepare(spark: SparkSession, settings: Settings, force: bool = False)
 
 def prepare_splits(spark: SparkSession, settings: Settings) -> Splits:
     """Read the raw corpus that the settings name, and ``prepare`` it."""
-    raw = settings.raw_data
-    return prepare(
-        read_corpus(spark, raw.path, raw.file_format, raw.schema, settings.columns), settings
-    )
+    return prepare(read_raw_data(spark, settings), settings)
 
 
 def prepare(corpus: DataFrame, settings: Settings) -> Splits:
@@ -45,9 +43,7 @@ def prepare(corpus: DataFrame, settings: Settings) -> Splits:
     spark, columns, steps = corpus.sparkSession, settings.columns, settings.cleaning
     if steps.rebalance and not settings.raw_data.drop_repeats:
         raise ValueError("Rebalancing needs unique keys; switch drop_repeats on.")
-    if settings.raw_data.drop_repeats:
-        corpus = corpus.dropDuplicates([columns.key])
-    raw = split_rows(corpus, columns.key, settings.split)
+    raw = split_raw_data(corpus, settings)
 
     _log.info("Fitting the cleaner on train")
     tables = read_word_tables(spark, settings.word_tables)
@@ -62,6 +58,23 @@ def prepare(corpus: DataFrame, settings: Settings) -> Splits:
     return saved.load()
 
 
+def read_raw_data(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The raw corpus that the settings name, under its declared schema."""
+    raw = settings.raw_data
+    corpus = read_corpus(spark, raw.path, raw.file_format, raw.schema, settings.columns)
+    if raw.file_format == "parquet":
+        return spread_if_narrow(corpus, raw.path, settings.columns.key)
+    return corpus
+
+
+def split_raw_data(corpus: DataFrame, settings: Settings) -> Splits:
+    """Split a raw corpus. Repeats are dropped afterwards, so each split shuffles only its own."""
+    splits = split_rows(corpus, settings.columns.split_key, settings.split)
+    if not settings.raw_data.drop_repeats:
+        return splits
+    return Splits(*(rows.dropDuplicates([settings.columns.key]) for rows in splits))
+
+
 def read_word_tables(spark: SparkSession, paths: WordTablePaths) -> WordTables:
     """Open the word tables that have a path."""
     given = {name: path for name, path in asdict(paths).items() if path}

@@ -85,7 +85,7 @@ def rebalance_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weight for each train document with a quality label, such that all classes count alike."""
     labels = split_rows(read_table(spark, data_dir, "labels"), "doc_id").train
     documented = labels.join(read_table(spark, data_dir, "documents"), "doc_id", "left_semi")
-    return balancing.with_class_weights(documented.select("doc_id", "quality"), "doc_id", "quality")
+    return balancing.with_class_weights(documented.select("doc_id", "quality"), "quality")
 
 
 def shuffle_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions.text import join_words, plain_words, split_words
-from corpusmill.models.context_tagger import ContextTagger, WordClasses
+from corpusmill.models.context_tagger import ContextTagger, with_word_classes
 from corpusmill.models.ending_tagger import EndingTagger
 from corpusmill.models.scoring import accuracy
 from corpusmill.operators.lookup import Lookup
@@ -21,7 +21,7 @@ from corpusmill.operators.word_counts import count_occurrences
 from corpusmill.queries.inputs import save
 from corpusmill.session import together
 from corpusmill.sources.tables import read_distinct, read_spread, read_table
-from corpusmill.workspace import work_folder
+from corpusmill.workspace import materialize, work_folder
 
 CONTENT_TAGS = ("NOUN", "VERB", "ADJ")
 
@@ -81,8 +81,10 @@ def pos_tagger_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 def pos_tag_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct text's plain words with classes, the ambiguous ones decided by neighbours."""
     texts = read_distinct(spark, data_dir, "raw_texts").withColumn("words", plain_words("raw_text"))
-    tagger = ContextTagger.fit(texts, "words", "lang", WordClasses(*_tag_tables(spark, data_dir)))
-    return tagger.tag(texts, "words", "lang", "tags").select(
+    texts = with_word_classes(texts, "words", "lang", *_tag_tables(spark, data_dir))
+    texts = materialize(texts.select("text_id", "lang", "words", "classes"), "word-classes")
+    tagged = ContextTagger.fit(texts, "lang").tag(texts, "lang", "tags")
+    return tagged.select(
         "text_id", join_words(attach_tags("words", "tags")).alias("tagged_text"), "n_ambiguous"
     )
 

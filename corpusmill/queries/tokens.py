@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusmill import schemas
 from corpusmill.functions.sequences import count_unknown, pad, padding_mask
 from corpusmill.models import sequence_model
 from corpusmill.operators.conversations import reply_pairs
 from corpusmill.operators.splitting import TEST, split_of, split_rows
 from corpusmill.plans import datasets
+from corpusmill.plans.prepare import read_raw_data
 from corpusmill.queries.inputs import PAIR_TEXTS, pair_tokenizer, saved_tokenizer
-from corpusmill.settings import Folders, TokenizerSettings
+from corpusmill.settings import Columns, Folders, RawData, Settings, TokenizerSettings
 from corpusmill.sources.stored_table import StoredTable
-from corpusmill.sources.tables import read_distinct, read_spread, read_table
+from corpusmill.sources.tables import read_distinct, read_spread, read_table, table_path
 from corpusmill.sources.vocabulary_files import load_vocabulary, save_vocabulary
 from corpusmill.workspace import materialize, work_folder
 
 _EXAMPLE_COLUMNS = ("split", "input_ids", "target_ids", "row_no", "batch_id")
+_PLAIN_WORDS = TokenizerSettings(plain_words=True)
 
 
 def vocab_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +81,9 @@ def tokenize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save padded train and val batches of user turns and their replies; give each as saved."""
     turns = read_table(spark, data_dir, "conversations").where(split_of("conv_id") != TEST)
-    key = ["conv_id", "turn"]
-    saved = _datasets(materialize(reply_pairs(turns), "pairs"), "conv_id", key)
+    train, val, _ = split_rows(materialize(reply_pairs(turns), "pairs"), "conv_id")
+    key, folders = ["conv_id", "turn"], Folders(work_folder(spark, "replies"))
+    saved = datasets.tokenize_splits(train, val, folders, key, tokenizing=_PLAIN_WORDS)
     return saved.rows().select(*key, *_EXAMPLE_COLUMNS)
 
 
@@ -93,14 +97,10 @@ def sequence_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _thread_datasets(spark: SparkSession, data_dir: str) -> datasets.Datasets:
-    pairs = read_table(spark, data_dir, "text_pairs").dropDuplicates(["pair_id", "thread_id"])
-    return _datasets(pairs, "thread_id", ["pair_id"])
-
-
-def _datasets(pairs: DataFrame, split_key: str, key: list[str]) -> datasets.Datasets:
-    train, val, _ = (
-        rows.select(*key, *PAIR_TEXTS.values()) for rows in split_rows(pairs, split_key)
+    settings = Settings(
+        raw_data=RawData(table_path(data_dir, "text_pairs"), schema=schemas.TABLES["text_pairs"]),
+        folders=Folders(work_folder(spark, "pairs")),
+        columns=Columns(key="pair_id", text="input_text", group="thread_id"),
+        tokenizer=_PLAIN_WORDS,
     )
-    folders = Folders(work_folder(pairs.sparkSession, "pairs"))
-    settings = TokenizerSettings(plain_words=True)
-    return datasets.tokenize_splits(train, val, folders, key, tokenizing=settings)
+    return datasets.pairs_to_batches(read_raw_data(spark, settings), settings)

@@ -36,12 +36,23 @@ class RawData:
 
 @dataclass(frozen=True)
 class Columns:
-    """What the corpus calls its key, text, language and label columns."""
+    """What the corpus calls its columns.
+
+    ``target`` is the second text of a pair. Rows that share the optional ``group``, such as a
+    thread, always land in the same split.
+    """
 
     key: str = "text_id"
     text: str = "raw_text"
     lang: str = "lang"
     label: str = "class_label"
+    target: str = "target_text"
+    group: str | None = None
+
+    @property
+    def split_key(self) -> str:
+        """The column that decides a row's split."""
+        return self.group or self.key
 
 
 @dataclass(frozen=True)

@@ -47,9 +47,9 @@ def parse_json_lines(files: DataFrame, schema: str = schemas.CORPUS_RECORD) -> D
 
     # from_json ignores whatever follows the first value. So the line goes into an array, before
     # a seal that it cannot forge, and is whole only if the seal comes out as the second element.
-    seal = F.xxhash64("record")
+    seal = F.xxhash64("record").cast("string")
     sealed = F.format_string('{"items":[%s,{"_seal":%s}]}', "record", seal)
-    item = StructType(list(fields)).add("_seal", "long")
+    item = StructType(list(fields)).add("_seal", "string")
     envelope = StructType().add("items", ArrayType(item)).add("_damage", "string")
     parsed = lines.where(F.trim("record") != "").withColumn(
         "_parsed", F.from_json(sealed, envelope, _STRICT_JSON)

@@ -1,6 +1,7 @@
 """Small control files, reached through the same Hadoop file systems that Spark reads from."""
 
 import uuid
+from itertools import islice
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,10 +21,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def row_group_sizes(spark: SparkSession, path: str, limit: int) -> list[int]:
+    """The bytes in each of a Parquet file's first ``limit`` row groups; none for a folder."""
     system, target = _open(spark, path)
-    return system.getContentSummary(target).getLength()
+    if not system.getFileStatus(target).isFile():
+        return []
+    parquet = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    row_groups = parquet.readFooter(system.getConf(), target).getBlocks()
+    return [row_group.getCompressedSize() for row_group in islice(row_groups, limit)]
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:

@@ -13,10 +13,10 @@ from pyspark.sql.types import StructType
 from corpusmill.sources import files
 
 DELETED = "_deleted"
+MAX_CHANGE_SETS = 16
 
 _MANIFEST = "manifest.json"
 _DATA_PREFIX = "data-"
-_MAX_CHANGE_SETS = 16
 
 
 @dataclass
@@ -100,7 +100,7 @@ class StoredTable:
         manifest.key = list(key)
         manifest.notes.update(notes or {})
         manifest.change_sets.append(self._write(changes))
-        if len(manifest.change_sets) > _MAX_CHANGE_SETS:
+        if len(manifest.change_sets) > MAX_CHANGE_SETS:
             manifest.change_sets = [self._write(self._latest_changes(manifest))]
         self._commit(manifest)
 

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from corpusmill import schemas
 from corpusmill.sources import files
 
-_SPREAD_ABOVE_BYTES = 2**20
-_SPREAD_BELOW_BYTES_PER_CORE = 32 * 2**20
+_WORTH_SPREADING_BYTES = 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -19,6 +18,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Every row of a table that is about to get costly row-by-row work."""
+    return spread_if_narrow(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
 def read_distinct(spark: SparkSession, data_dir: str, name: str, *only: str) -> DataFrame:
     """A table delivered at least once, with one row for each id in its first column.
 
@@ -26,18 +30,20 @@ def read_distinct(spark: SparkSession, data_dir: str, name: str, *only: str) ->
     """
     rows = read_table(spark, data_dir, name)
     key = rows.columns[0]
-    return rows.select(key, *only).distinct() if only else rows.dropDuplicates([key])
+    if only:
+        return rows.select(key, *only).distinct()
+    return spread_if_narrow(rows, table_path(data_dir, name), key).dropDuplicates([key])
 
 
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Every row of a table that is about to get costly row-by-row work.
+def spread_if_narrow(rows: DataFrame, parquet_path: str, *key: str) -> DataFrame:
+    """Deal out the rows of a Parquet file that would leave most cores idle, by ``key`` if given.
 
-    A table with fewer Parquet row groups than the cluster has cores would leave most cores idle,
-    so a small one is dealt out first. A large one is scanned as it lies, without a shuffle.
+    A row group is read by a single task, so this concerns a lone file with few of them. A larger
+    file or a folder of files is scanned as it lies, without a shuffle.
     """
-    rows = read_table(spark, data_dir, name)
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    n_bytes = files.size(spark, table_path(data_dir, name))
-    if _SPREAD_ABOVE_BYTES < n_bytes < cores * _SPREAD_BELOW_BYTES_PER_CORE:
-        return rows.repartition(cores)
+    row_groups = files.row_group_sizes(spark, parquet_path, limit=cores)
+    if 2 * len(row_groups) <= cores and sum(row_groups) > _WORTH_SPREADING_BYTES:
+        return rows.repartition(cores, *key)
     return rows

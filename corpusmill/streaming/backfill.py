@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.functions.columns import div
 from corpusmill.sources import files
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.streaming.runner import StreamOutput
@@ -39,5 +40,5 @@ def _instalment(rows: DataFrame, time: str, instalments: int) -> Column:
     first, last = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
     if first is None:
         return F.lit(0)
-    period = F.lit((last - first) // instalments + 1)
-    return F.coalesce(F.call_function("div", F.unix_micros(time) - first, period), F.lit(0))
+    period = (last - first) // instalments + 1
+    return F.coalesce(div(F.unix_micros(time) - first, period), F.lit(0))

@@ -37,6 +37,11 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
     return head if is_small else None
 
 
+def small_frame(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """A fetched table as a DataFrame again, in one partition so that it is saved as one file."""
+    return spark.createDataFrame(table).coalesce(1)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

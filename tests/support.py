@@ -1,13 +1,16 @@
-"""Helpers for reading test tables and comparing results."""
+"""Helpers for building test tables, stopping jobs and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -60,6 +63,49 @@ def evaluate(spark: SparkSession, function, values: list, kind: str = "string")
     return [result for _, result in tuples(rows.select("position", function("value").alias("r")))]
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: type, method: str, folder: str | None = None, afterwards: bool = False):
+    """Raise ``Stop`` before or after a method runs, if need be only for the table in ``folder``."""
+    original = getattr(owner, method)
+
+    def stopping(*arguments):
+        if folder and arguments[0].folder != folder:
+            return original(*arguments)
+        if afterwards:
+            original(*arguments)
+        raise Stop
+
+    with patch.object(owner, method, stopping):
+        yield
+
+
+@contextmanager
+def session_options(spark: SparkSession, options: dict[str, str]):
+    """Change session options for the length of a block."""
+    before = {name: spark.conf.get(name) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same table, except that the tasks that compute it fail."""
+    return rows.coalesce(1).where(F.assert_true(F.spark_partition_id() < 0).isNull())
+
+
+def file_states(folder: str) -> dict[Path, int]:
+    """Every file under a folder, with the time at which it was last written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()
