@@ -1,10 +1,14 @@
 """Small helpers for writing column expressions."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_LONGEST_LITERAL = 20_000
+
 
 def as_column(column: Column | str) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
@@ -23,3 +27,24 @@ def once(value: Column | str, use: Callable[[Column], Column]) -> Column:
 def div(dividend: Column, divisor: Column | int) -> Column:
     """Exact integer division toward zero."""
     return F.call_function("div", dividend, F.lit(divisor))
+
+
+@contextmanager
+def json_constant(spark: SparkSession, text: str, kind: str) -> Iterator[Column]:
+    """A JSON value as a constant of the given type, for DataFrames built inside the block.
+
+    A long value goes through a session variable. It is then parsed only once, reaches the tasks
+    as packed bytes, and is not spelled out in every plan and event log entry.
+    """
+    value = F.from_json(F.lit(text), kind, {"mode": "FAILFAST"})
+    if len(text) <= _LONGEST_LITERAL:
+        yield value
+        return
+    name = f"constant_{uuid.uuid4().hex}"
+    spark.sql(f"DECLARE VARIABLE {name} {kind}")
+    try:
+        row = spark.sql("VALUES (1)").select(value.alias("value"))
+        spark.sql(f"SET VARIABLE ({name}) = (SELECT value FROM {{row}})", row=row)
+        yield F.col(name)
+    finally:
+        spark.sql(f"DROP TEMPORARY VARIABLE {name}")

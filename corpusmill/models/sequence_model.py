@@ -102,13 +102,13 @@ def _untrained(batches: DataFrame, n_tokens: int, settings: TrainingSettings) ->
     """Small random embeddings, and biases that predict each token by its frequency."""
     targets = F.explode(F.array_remove(F.array_remove(F.flatten("target_ids"), PAD_ID), BOS_ID))
     every_token = batches.sparkSession.range(n_tokens).select(F.col("id").cast("int"))
-    counts = batches.select(targets.alias("token_id")).union(every_token).groupBy("token_id").count()
+    tokens = batches.select(targets.alias("token_id")).union(every_token)
     embeddings = F.transform(
         F.sequence(F.lit(1), F.lit(n_weights(settings.width) - 1)),
         lambda place: draw(settings.seed, "weights", "token_id", place) * (_INITIAL_RANGE / 2**63),
     )
     weights = F.array_append(embeddings, F.log("count")).cast("array<float>")
-    return counts.select("token_id", weights.alias("weights"))
+    return tokens.groupBy("token_id").count().select("token_id", weights.alias("weights"))
 
 
 def _train_epoch(

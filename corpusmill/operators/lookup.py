@@ -7,14 +7,16 @@ keys. Both ways give the same result.
 
 import json
 import zlib
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from functools import cached_property, reduce
+from operator import getitem
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.functions.columns import as_column
+from corpusmill.functions.columns import as_column, json_constant
 from corpusmill.operators.joins import salted_join
 from corpusmill.workspace import collect_if_small, materialize
 
@@ -22,7 +24,6 @@ Key = Sequence[Column | str]
 Attempts = Callable[[Column], Sequence[tuple["Lookup", Key]]]
 Result = Callable[[Column, Column], Column]
 
-_ENTRIES_PER_BUCKET = 8
 # Spark's JSON reader, which builds the constant, refuses longer member names.
 _MAX_KEY_BYTES = 50_000
 
@@ -53,19 +54,24 @@ class Lookup:
         """The number of entries."""
         return self.entries.count() if self.small_entries is None else self.small_entries.num_rows
 
-    def get(self, key: Key) -> Column:
-        """A key's value, or null if it has none. Only for a table that ``is_inline``."""
-        buckets, n_buckets = self._buckets
-        first, *others = [as_column(part).cast("string") for part in key]
-        level = F.get(buckets, (F.crc32(first.cast("binary")) % n_buckets).cast("int"))
-        for part in others:
-            level = level[part]
-        return level[first]
+    @contextmanager
+    def inlined(self, spark: SparkSession) -> Iterator[Callable[[Key], Column]]:
+        """A function from key to value, for DataFrames built in the block. Needs ``is_inline``."""
+        text, kind, n_buckets = self._buckets
+        with json_constant(spark, text, kind) as buckets:
+
+            def get(key: Key) -> Column:
+                parts = [as_column(part).cast("string") for part in key]
+                bucket = F.get(buckets, (F.crc32(parts[0].cast("binary")) % n_buckets).cast("int"))
+                return reduce(getitem, parts, bucket)
+
+            yield get
 
     def attach(self, rows: DataFrame, key: Key, into: str) -> DataFrame:
         """Add each row's value as the column ``into``; null where the key has none."""
         if self.is_inline():
-            return rows.withColumn(into, self.get(key))
+            with self.inlined(rows.sparkSession) as get:
+                return rows.withColumn(into, get(key))
         names = self.entries.columns[:-1]
         keyed = _with_row_ids(rows).select("*", *_named(key))
         joined = salted_join(keyed, self.entries, names, ["_row"])
@@ -85,33 +91,34 @@ class Lookup:
     def drop_listed(self, rows: DataFrame, items: str, key: Callable[[Column], Key]) -> DataFrame:
         """Remove from the array column ``items`` the elements whose key has an entry."""
         if self.is_inline():
-            return rows.withColumn(items, F.filter(items, lambda item: self.get(key(item)).isNull()))
+            with self.inlined(rows.sparkSession) as get:
+                return rows.withColumn(items, F.filter(items, lambda item: get(key(item)).isNull()))
         blanked = self.attach_each(
             rows, items, key, items, lambda item, value: F.when(value.isNull(), item)
         )
         return blanked.withColumn(items, F.array_compact(items))
 
     @cached_property
-    def _buckets(self) -> tuple[Column, int] | None:
-        """The entries as a constant array of short maps, and its length.
+    def _buckets(self) -> tuple[str, str, int] | None:
+        """The entries as an array of short maps: its JSON text, its type and its length.
 
         Spark searches a map entry by entry, so a checksum of the key picks the map to search.
         """
         if self.small_entries is None:
             return None
-        buckets = [{} for _ in range(self.small_entries.num_rows // _ENTRIES_PER_BUCKET + 1)]
-        for first, *others, value in zip(*self.small_entries.to_pydict().values()):
-            if len("".join([first, *others]).encode()) > _MAX_KEY_BYTES:
+        buckets = [{} for _ in range(self.small_entries.num_rows + 1)]
+        for *key, value in zip(*self.small_entries.to_pydict().values()):
+            if len("".join(key).encode()) > _MAX_KEY_BYTES:
                 return None
-            level = buckets[zlib.crc32(first.encode()) % len(buckets)]
-            for part in others:
+            level = buckets[zlib.crc32(key[0].encode()) % len(buckets)]
+            for part in key[:-1]:
                 level = level.setdefault(part, {})
-            level[first] = value
+            level[key[-1]] = value
         *key_columns, (_, kind) = self.entries.dtypes
         for _ in key_columns:
             kind = f"map<string,{kind}>"
         text = json.dumps(buckets, ensure_ascii=False, separators=(",", ":"), default=str)
-        return F.from_json(F.lit(text), f"array<{kind}>", {"mode": "FAILFAST"}), len(buckets)
+        return text, f"array<{kind}>", len(buckets)
 
 
 def attach_first_found(
@@ -124,11 +131,13 @@ def attach_first_found(
     lookups = list(dict.fromkeys(lookup for lookup, _ in attempts(F.lit(None))))
     if not all(lookup.is_inline() for lookup in lookups):
         return _join_first_found(rows, items, lookups, attempts, into, result)
+    with ExitStack() as stack:
+        get = {lookup: stack.enter_context(lookup.inlined(rows.sparkSession)) for lookup in lookups}
 
-    def look_up(item: Column) -> Column:
-        return result(item, F.coalesce(*[lookup.get(key) for lookup, key in attempts(item)]))
+        def look_up(item: Column) -> Column:
+            return result(item, F.coalesce(*[get[lookup](key) for lookup, key in attempts(item)]))
 
-    return rows.withColumn(into, F.transform(items, look_up))
+        return rows.withColumn(into, F.transform(items, look_up))
 
 
 def _join_first_found(

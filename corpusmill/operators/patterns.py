@@ -28,8 +28,9 @@ def count_subsequence_matches(
     needles = (row[needle] for row in distinct.toLocalIterator())
     for scan_no, some in enumerate(batched(needles, NEEDLES_PER_SCAN)):
         counts.append(_count_hits(texts, key, text, some, needle), f"scan-{scan_no}")
-    hits = counts.read() if counts.exists() else _count_hits(texts.limit(0), key, text, [""], needle)
-    return patterns.join(hits, needle, "left").fillna({"n_texts": 0})
+    if not counts.exists():
+        counts.replace(_count_hits(texts.limit(0), key, text, [""], needle))
+    return patterns.join(counts.read(), needle, "left").fillna({"n_texts": 0})
 
 
 def _count_hits(

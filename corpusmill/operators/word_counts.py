@@ -102,4 +102,5 @@ def estimate_distinct(rows: DataFrame, words: Column | str, by: str) -> DataFram
     both = groups.withColumn("is_total", F.lit(False)).unionByName(
         total.withColumn("is_total", F.lit(True)), allowMissingColumns=True
     )
-    return both.select("is_total", by, "n_words", F.hll_sketch_estimate("sketch").alias("n_distinct"))
+    n_distinct = F.hll_sketch_estimate("sketch").alias("n_distinct")
+    return both.select("is_total", by, "n_words", n_distinct)

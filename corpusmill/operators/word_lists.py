@@ -1,12 +1,12 @@
 """Dropping and replacing words by table. Each operator rewrites an array column of words."""
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.stemming import stem
 from corpusmill.operators.lookup import Lookup
 from corpusmill.operators.word_counts import count_occurrences, most_frequent
-from corpusmill.workspace import materialize, small_frame
+from corpusmill.workspace import materialize_and_count, small_frame
 
 
 class StopWords:
@@ -24,7 +24,9 @@ class StopWords:
 
     def remove(self, rows: DataFrame, words: str, lang: str, lowered: bool = False) -> DataFrame:
         """Drop the stop words of each row's language. Say if the words are ``lowered`` already."""
-        return self._listed.drop_listed(rows, words, lambda word: [_match_case(word, lowered), lang])
+        return self._listed.drop_listed(
+            rows, words, lambda word: [_match_case(word, lowered), lang]
+        )
 
     def flag(self, rows: DataFrame, word: str, lang: str, into: str) -> DataFrame:
         """For a table with one word per row, add whether that word is a stop word."""
@@ -108,16 +110,12 @@ class WordForms:
             F.lit(1).cast("bigint").alias("n_hops"),
             F.lit(False).alias("finished"),
         )
-        n_open_before = None
+        finished, n_open_before = F.col("finished"), None
         while True:
-            progress = Observation()
-            jumped = _jump(paths).observe(progress, F.count_if(~F.col("finished")).alias("n_open"))
-            paths = materialize(jumped, "word-chains")
-            n_open = progress.get["n_open"]
+            paths, n_open = materialize_and_count(_jump(paths), ~finished, "word-chains")
             if n_open in (0, n_open_before):
                 break
             n_open_before = n_open
-        finished = F.col("finished")
         return paths.select(
             "lang",
             "word",

@@ -7,8 +7,9 @@ from corpusmill.functions.object_names import OBJECT_KEY, is_valid_object
 from corpusmill.operators.joins import salted_join
 from corpusmill.operators.object_log import is_valid_upload, latest_uploads, reconcile
 from corpusmill.session import together
-from corpusmill.sources.object_store import ObjectStore, ScratchStore
+from corpusmill.sources.object_store import ObjectStore
 from corpusmill.sources.object_tasks import REFUSED
+from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.workspace import materialize
 
@@ -47,6 +48,14 @@ def answer_downloads(store: ObjectStore, calls: DataFrame) -> DataFrame:
     return _answer(calls, fetched).select("call_id", "found", "n_bytes", "sha256_hex")
 
 
+def mirror(source: ObjectStore, target: ObjectStore) -> DataFrame:
+    """Copy to ``target`` the objects that it lacks or has with other bytes, and tell which.
+
+    Any folder of folders is a store, so this also uploads files to a store or downloads them.
+    """
+    return target.sync(source.download(source.list_objects()))
+
+
 def audit(store: ObjectStore, wanted: DataFrame, folder: str) -> DataFrame:
     """Save the tables ``missing`` and ``unused`` in ``folder``, and sum them up per bucket."""
     spark = store.spark
@@ -107,10 +116,13 @@ def run_lifecycle(
     store.create_buckets(uploads.where(is_valid_upload()))
     written = fill(store, uploads)
     upload_report = StoredTable(spark, folder, "uploads")
-    downloaded, stored, _ = together(
+    accepted = written.where(F.col("action") != REFUSED)
+    unconfirmed = accepted.join(store.stat(accepted), list(OBJECT_KEY), "left_anti")
+    downloaded, stored, *_ = together(
         spark,
-        lambda: _verify_stored(store, uploads, written.where(F.col("action") != REFUSED)),
+        lambda: _verify_bytes(store, uploads, accepted),
         store.list_objects,
+        lambda: _require_none(unconfirmed, "was not stored"),
         lambda: upload_report.replace(upload_statuses(uploads, written)),
     )
 
@@ -136,12 +148,12 @@ def run_lifecycle(
     )
 
 
-def _verify_stored(store: ObjectStore, uploads: DataFrame, written: DataFrame) -> DataFrame:
-    """Check that each written object exists with its upload's bytes; give the sizes read."""
+def _verify_bytes(store: ObjectStore, uploads: DataFrame, written: DataFrame) -> DataFrame:
+    """Check that each written object has its upload's bytes, and give the sizes read."""
     key = list(OBJECT_KEY)
     downloaded = materialize(store.download(written).select(*key, "n_bytes", _digest()), "digests")
     sent = latest_uploads(uploads, _digest()).join(written, key, "left_semi")
-    _require_none(sent.join(downloaded, [*key, "sha256_hex"], "left_anti"), "is missing or altered")
+    _require_none(sent.join(downloaded, [*key, "sha256_hex"], "left_anti"), "was altered")
     return downloaded
 
 

@@ -60,7 +60,7 @@ def merge_into_splits(updates: DataFrame, settings: Settings) -> SplitsFolder:
     if settings.cleaning.rebalance:
         raise ValueError("Edits would unbalance a rebalanced train set; prepare it anew instead.")
     if settings.columns.group:
-        raise ValueError("An edit could move a text to another group's split; prepare anew instead.")
+        raise ValueError("An edit could move a text to another group; prepare the splits anew.")
     cleaner = Cleaner.load(spark, settings.folders)
     raw_schema = saved.table(TEST).read().schema
     edits = _as_rows_of(raw_schema, _admit(updates, key, saved.folder, save_id))

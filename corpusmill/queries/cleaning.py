@@ -142,7 +142,8 @@ def clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_text(spark: SparkSession, data_dir: str, **columns: Column) -> DataFrame:
-    return read_spread(spark, data_dir, "raw_texts").withColumns(columns).select("text_id", *columns)
+    texts = read_spread(spark, data_dir, "raw_texts")
+    return texts.withColumns(columns).select("text_id", *columns)
 
 
 def _with_plain_words(spark: SparkSession, data_dir: str) -> DataFrame:

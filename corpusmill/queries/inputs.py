@@ -7,7 +7,7 @@ from corpusmill.operators.splitting import Splits, split_rows
 from corpusmill.operators.tokenizer import Tokenizer
 from corpusmill.plans.storage import fill
 from corpusmill.settings import Folders, RawData, Settings, WordTablePaths
-from corpusmill.sources.object_store import ScratchStore
+from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.tables import read_distinct, read_table, table_path
 from corpusmill.workspace import work_folder

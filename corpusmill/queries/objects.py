@@ -9,8 +9,8 @@ from corpusmill.operators import object_log
 from corpusmill.operators.object_log import latest_uploads
 from corpusmill.plans import storage
 from corpusmill.queries.inputs import filled_store
-from corpusmill.sources.object_store import ScratchStore
 from corpusmill.sources.object_tasks import REFUSED
+from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.tables import read_table
 from corpusmill.workspace import work_folder
@@ -71,6 +71,14 @@ def objects_sync(spark: SparkSession, data_dir: str, last_sync: datetime = LAST_
     )
 
 
+def objects_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Download the whole store to a folder, and give the objects and bytes copied per bucket."""
+    copied = storage.mirror(filled_store(spark, data_dir), ScratchStore(spark))
+    return copied.groupBy("bucket_name").agg(
+        F.count("*").alias("n_objects"), F.sum("n_bytes").alias("n_bytes")
+    )
+
+
 def object_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bucket, what was stored, downloaded, deleted and left in the store's whole cycle."""
     return storage.run_lifecycle(

@@ -73,6 +73,11 @@ SELECT {_KEY},
 FROM store LEFT JOIN earlier USING ({_KEY})
 """
 
+MIRRORED_PER_BUCKET = f"""
+WITH {STORE}
+SELECT bucket_name, count(*) AS n_objects, sum(n_bytes)::BIGINT AS n_bytes FROM store GROUP BY ALL
+"""
+
 BUCKET_LIFECYCLES = f"""
 WITH {STORE}, deletes AS (
     SELECT DISTINCT {_KEY}, true AS is_deleted FROM object_calls WHERE call_type = 'delete'

@@ -84,5 +84,6 @@ WITH {TEXTS}, ranked AS (
 ), listed AS (
     SELECT DISTINCT lang, {lower("word")} AS word, true AS is_listed FROM stop_words
 )
-SELECT ranked.*, is_listed IS NOT NULL AS is_stop_word FROM ranked LEFT JOIN listed USING (lang, word)
+SELECT ranked.*, is_listed IS NOT NULL AS is_stop_word
+FROM ranked LEFT JOIN listed USING (lang, word)
 """

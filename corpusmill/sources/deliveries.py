@@ -92,7 +92,7 @@ def parse_documents(files: DataFrame) -> DataFrame:
     A file without a payload is ``unreadable``, and one that does not decode is ``not_utf8``.
     """
     text = _unchecked_text()
-    unmarked = F.when(text.startswith("﻿"), F.substr(text, F.lit(2))).otherwise(text)
+    unmarked = F.when(text.startswith("\ufeff"), F.substr(text, F.lit(2))).otherwise(text)
     status = F.when(text.isNull(), "unreadable").when(is_utf8(), OK).otherwise("not_utf8")
     return files.withColumns(
         {

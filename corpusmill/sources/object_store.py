@@ -1,10 +1,10 @@
 """Bulk work on an object store, given and answered as tables of objects."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,12 +12,11 @@ from pyspark.sql.types import StructType
 from corpusmill.functions.object_names import OBJECT_KEY, is_valid_bucket, is_valid_object
 from corpusmill.session import parallelism
 from corpusmill.sources import files
-from corpusmill.sources.object_tasks import StoreConnection
-from corpusmill.workspace import materialize, work_folder
+from corpusmill.sources.object_tasks import Action, StoreConnection
+from corpusmill.workspace import materialize, materialize_and_count
 
-FOLDERS_PER_WALK = 256
-
-_OBJECT = "bucket_name string, object_name string, n_bytes bigint"
+REQUESTS_PER_WALK = 2048
+OBJECT_COLUMNS = "bucket_name string, object_name string, n_bytes bigint"
 
 
 class ObjectStore:
@@ -31,7 +30,7 @@ class ObjectStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root if "://" in root.removeprefix("file:") else files.qualified(spark, root)
+        self.root = root if "://" in root else files.qualified(spark, root)
 
     def create_buckets(self, names: DataFrame) -> DataFrame:
         """Create the valid buckets named in ``names``, and tell for each if it was ``created``."""
@@ -40,7 +39,7 @@ class ObjectStore:
         return materialize(self._each(buckets, StoreConnection.create_bucket, schema), "buckets")
 
     def upload(self, objects: DataFrame) -> DataFrame:
-        """Store each row's ``payload``; names must not repeat. An object appears whole or not at all.
+        """Store each row's ``payload``, whole or not at all. Names must not repeat.
 
         Gives ``n_bytes`` and the ``action`` taken: ``stored``, or ``refused`` for a name that the
         file system cannot hold, such as that of another object's folder.
@@ -53,11 +52,12 @@ class ObjectStore:
 
     def stat(self, names: DataFrame) -> DataFrame:
         """``n_bytes`` of each distinct named object that exists. No content is read."""
-        return self._each(self._requests(names), StoreConnection.stat, _OBJECT)
+        return self._each(self._requests(names), StoreConnection.stat, OBJECT_COLUMNS)
 
     def download(self, names: DataFrame) -> DataFrame:
         """``n_bytes`` and ``payload`` of each distinct named object that exists."""
-        return self._each(self._requests(names), StoreConnection.get, f"{_OBJECT}, payload binary")
+        schema = f"{OBJECT_COLUMNS}, payload binary"
+        return self._each(self._requests(names), StoreConnection.get, schema)
 
     def list_buckets(self) -> DataFrame:
         """The ``bucket_name`` of every bucket."""
@@ -66,30 +66,31 @@ class ObjectStore:
 
     def list_top_level(self) -> DataFrame:
         """Every bucket's outermost entries. A folder's name ends in ``/`` and its size is null."""
-        return self._each(self._spread(self.list_buckets()), StoreConnection.top_level, _OBJECT)
+        buckets = self._spread(self.list_buckets())
+        entries = self._each(buckets, StoreConnection.top_level, OBJECT_COLUMNS)
+        return self._each(self._spread(entries), StoreConnection.confirm, OBJECT_COLUMNS)
 
     def list_objects(self) -> DataFrame:
         """The inventory as of now: every object with its ``n_bytes``. No content is read.
 
-        A task opens a bounded number of folders and hands back those that it did not reach. They
-        are dealt out again, so the listing of a large bucket fans out over the cluster.
+        A walk makes a bounded number of requests and hands back the names that it did not get to.
+        They are dealt out again, so the listing of a large bucket fans out over the cluster.
         """
-        walk = partial(StoreConnection.walk, max_folders=FOLDERS_PER_WALK)
-        is_folder = F.col("n_bytes").isNull()
-        folders = self.list_buckets().withColumn("object_name", F.lit(""))
+        walk = partial(StoreConnection.walk, max_requests=REQUESTS_PER_WALK)
+        is_pending = F.col("n_bytes").isNull()
+        pending = self.list_buckets().withColumn("object_name", F.lit(""))
         found = []
         while True:
-            left = Observation()
-            entries = self._each(self._spread(folders), walk, _OBJECT)
-            entries = materialize(entries.observe(left, F.count_if(is_folder).alias("n")), "listing")
-            found.append(entries.where(~is_folder))
-            if not left.get["n"]:
+            walked = self._each(self._spread(pending), walk, OBJECT_COLUMNS)
+            entries, n_pending = materialize_and_count(walked, is_pending, "listing")
+            found.append(entries.where(~is_pending))
+            if not n_pending:
                 return reduce(DataFrame.union, found)
-            folders = entries.where(is_folder).select(*OBJECT_KEY)
+            pending = entries.where(is_pending).select(*OBJECT_KEY)
 
-    def _write(self, objects: DataFrame, action: Callable) -> DataFrame:
-        valid = objects.select(*OBJECT_KEY, "payload").where(is_valid_object())
-        return materialize(self._each(valid, action, f"{_OBJECT}, action string"), "writes")
+    def _write(self, objects: DataFrame, action: Action) -> DataFrame:
+        valid = objects.select(*OBJECT_KEY, "payload").dropna().where(is_valid_object())
+        return materialize(self._each(valid, action, f"{OBJECT_COLUMNS}, action string"), "writes")
 
     def _requests(self, names: DataFrame) -> DataFrame:
         return self._spread(names.select(*OBJECT_KEY).where(is_valid_object()).distinct())
@@ -98,34 +99,10 @@ class ObjectStore:
         """Use every task: the rows are small, but each one costs a request."""
         return rows.repartition(parallelism(self.spark), *rows.columns)
 
-    def _each(self, rows: DataFrame, action: Callable, schema: str) -> DataFrame:
+    def _each(self, rows: DataFrame, action: Action, schema: str) -> DataFrame:
         root, arrow_schema = self.root, to_arrow_schema(StructType.fromDDL(schema))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return StoreConnection(root).run(action, batches, arrow_schema)
 
         return rows.mapInArrow(run, schema)
-
-
-class ScratchStore(ObjectStore):
-    """A new, empty store in a work folder of this application.
-
-    It is the only kind of store that can delete, because the library never removes what it did
-    not create in the same run. For any other store, ``plans.storage.plan_purge`` lists what
-    would go, for that store's own retention tools.
-    """
-
-    def __init__(self, spark: SparkSession) -> None:
-        super().__init__(spark, work_folder(spark, "store"))
-
-    def delete(self, names: DataFrame) -> None:
-        """Remove those of the store's own listed objects that ``names`` selects."""
-        selected = self.list_objects().join(names, list(OBJECT_KEY), "left_semi")
-        removal = self._each(self._spread(selected.drop("n_bytes")), StoreConnection.delete, _OBJECT)
-        removal.count()
-
-    def remove_empty_buckets(self) -> DataFrame:
-        """Remove each bucket without objects, and tell for every bucket if it was ``removed``."""
-        buckets = self._spread(materialize(self.list_buckets(), "buckets"))
-        schema = "bucket_name string, removed boolean"
-        return materialize(self._each(buckets, StoreConnection.remove_if_empty, schema), "buckets")

@@ -1,18 +1,21 @@
 """What a task does to a single object or folder of a store. ``object_store`` spreads the work."""
 
 import errno
+import os
 import re
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 
 from corpusmill.functions.object_names import BUCKET_NAME
 
+Action = Callable[..., Iterable[dict]]
+
 REFUSED = "refused"
 
 # Not a valid bucket name, so that no listing or request ever reaches a half-written file.
@@ -25,31 +28,33 @@ _IMPOSSIBLE_NAME = (errno.ENOTDIR, errno.EISDIR, errno.EEXIST, errno.ENAMETOOLON
 
 
 class StoreConnection:
-    """One task's access to a store. Its actions take a row's columns and return result rows.
+    """One task's access to a store. Its actions take a row's columns and give result rows.
 
     Only absence is an answer. Any other error, such as denied access, fails the task, and every
     action is safe for Spark to repeat.
     """
 
     def __init__(self, root: str) -> None:
-        if root.startswith("file:"):
-            self.system, self.root = LocalFileSystem(), root.removeprefix("file:")
+        self.is_mounted = root.startswith("file:")
+        if self.is_mounted:
+            self.system, self.root = LocalFileSystem(), re.sub("^file:/*", "/", root)
         else:
             self.system, self.root = FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
         self.has_folders = self.system.type_name in ("local", "hdfs")
+        self._known_folders = set()
 
     def run(
-        self, action: Callable[..., list[dict]], batches: Iterator[pa.RecordBatch], schema: pa.Schema
+        self, action: Action, batches: Iterator[pa.RecordBatch], schema: pa.Schema
     ) -> Iterator[pa.RecordBatch]:
         """Apply an action to each row, several at a time if the store is remote."""
+        rows = (row for batch in batches for row in batch.to_pylist())
         results, n_bytes = [], 0
         with ThreadPoolExecutor(_REMOTE_REQUESTS_IN_FLIGHT) as pool:
-            apply = map if self.system.type_name == "local" else pool.map
-            rows = (row for batch in batches for row in batch.to_pylist())
+            apply = map if self.is_mounted else pool.map
             for some in batched(rows, _REMOTE_REQUESTS_IN_FLIGHT):
-                for found in apply(lambda row: action(self, **row), some):
-                    results += found
-                    n_bytes += sum(len(row.get("payload") or b"") for row in found)
+                for result in chain.from_iterable(apply(lambda row: action(self, **row), some)):
+                    results.append(result)
+                    n_bytes += len(result.get("payload", b""))
                     if n_bytes >= _BYTES_PER_BATCH or len(results) >= _ROWS_PER_BATCH:
                         yield pa.RecordBatch.from_pylist(results, schema)
                         results, n_bytes = [], 0
@@ -58,17 +63,15 @@ class StoreConnection:
 
     def create_bucket(self, bucket_name: str) -> list[dict]:
         """Create a bucket unless it exists."""
-        is_new = self._info(bucket_name).type == FileType.NotFound
+        is_new = self.info(bucket_name).type == FileType.NotFound
         if is_new:
-            self.system.create_dir(self._path(bucket_name))
+            self._ensure_folder(bucket_name)
         return [{"bucket_name": bucket_name, "created": is_new}]
 
     def stat(self, bucket_name: str, object_name: str) -> list[dict]:
         """An object's size, without reading it; no row if it is absent."""
-        info = self._info(bucket_name, object_name)
-        if not info.is_file:
-            return []
-        return [{"bucket_name": bucket_name, "object_name": object_name, "n_bytes": info.size}]
+        info = self.info(bucket_name, object_name)
+        return [_row(bucket_name, object_name, info.size)] if info.is_file else []
 
     def get(self, bucket_name: str, object_name: str) -> list[dict]:
         """An object's bytes; no row if it is absent."""
@@ -87,101 +90,108 @@ class StoreConnection:
                 return [{**row, "action": "unchanged"}]
         return self._write(bucket_name, object_name, payload, "updated" if found else "added")
 
-    def delete(self, bucket_name: str, object_name: str) -> list[dict]:
-        """Remove an object if it is still there."""
-        if self.stat(bucket_name, object_name):
-            self.system.delete_file(self._path(bucket_name, object_name))
-        return []
+    def buckets(self) -> Iterator[dict]:
+        """The name of every bucket."""
+        for name, _ in self._entries():
+            if re.fullmatch(f"{BUCKET_NAME}/", name):
+                yield {"bucket_name": name.removesuffix("/")}
+
+    def top_level(self, bucket_name: str) -> Iterator[dict]:
+        """A bucket's outermost objects and folders, as yet unchecked and perhaps without sizes."""
+        return (_row(bucket_name, name, size) for name, size in self._entries(bucket_name))
+
+    def confirm(self, bucket_name: str, object_name: str, n_bytes: int | None) -> list[dict]:
+        """A listed object with its size, or a listed folder if there is an object under it."""
+        listed = [_row(bucket_name, object_name, n_bytes)]
+        if object_name.endswith("/"):
+            return listed if self.holds_object(bucket_name, object_name) else []
+        return self.stat(bucket_name, object_name) if n_bytes is None else listed
+
+    def walk(self, bucket_name: str, object_name: str, max_requests: int) -> Iterator[dict]:
+        """The objects at or under a name. What would take more requests comes back without size."""
+        pending, n_requests = deque([object_name]), 1
+        while pending:
+            name = pending.popleft()
+            if name and not name.endswith("/"):
+                yield from self.stat(bucket_name, name)
+                continue
+            for entry, size in self._entries(bucket_name, name):
+                if size is None and n_requests < max_requests:
+                    pending.append(name + entry)
+                    n_requests += 1
+                else:
+                    yield _row(bucket_name, name + entry, size)
+
+    def holds_object(self, bucket_name: str, folder: str = "") -> bool:
+        """Whether there is an object anywhere under a folder."""
+        unopened = [folder]
+        while unopened:
+            folder = unopened.pop()
+            for entry, _ in self._entries(bucket_name, folder):
+                if not entry.endswith("/"):
+                    return True
+                unopened.append(folder + entry)
+        return False
 
-    def remove_if_empty(self, bucket_name: str) -> list[dict]:
-        """Remove a bucket that holds no object."""
-        is_empty = not self._holds_object(self._path(bucket_name))
-        if is_empty and self._info(bucket_name).type == FileType.Directory:
-            self.system.delete_dir(self._path(bucket_name))
-        return [{"bucket_name": bucket_name, "removed": is_empty}]
+    def info(self, *names: str) -> FileInfo:
+        """What the file system knows about a bucket or an object."""
+        path = self.path(*names)
+        try:
+            return self.system.get_file_info(path)
+        except (OSError, pa.ArrowInvalid) as error:
+            if not _is_impossible_name(path, error):
+                raise
+            return FileInfo(path, FileType.NotFound)
 
-    def buckets(self) -> list[dict]:
-        """The name of every bucket."""
-        return [
-            {"bucket_name": entry.base_name}
-            for entry in self._entries(self.root)
-            if not entry.is_file and re.fullmatch(BUCKET_NAME, entry.base_name)
-        ]
-
-    def top_level(self, bucket_name: str) -> list[dict]:
-        """A bucket's outermost objects, and its outermost folders that hold an object."""
-        return [
-            _listed(bucket_name, "", entry)
-            for entry in self._entries(self._path(bucket_name))
-            if entry.is_file or self._holds_object(entry.path)
-        ]
-
-    def walk(self, bucket_name: str, object_name: str, max_folders: int) -> list[dict]:
-        """The objects under a folder. Folders beyond ``max_folders`` come back unopened."""
-        found, unopened = [], deque([{"bucket_name": bucket_name, "object_name": object_name}])
-        for _ in range(max_folders):
-            if not unopened:
-                break
-            folder = unopened.popleft()["object_name"]
-            for entry in self._entries(self._path(bucket_name, folder)):
-                (found if entry.is_file else unopened).append(_listed(bucket_name, folder, entry))
-        return [*found, *unopened]
+    def path(self, *names: str) -> str:
+        """Where a bucket, folder or object lies in the file system."""
+        return "/".join(name.removesuffix("/") for name in (self.root, *names) if name)
 
     def _write(self, bucket_name: str, object_name: str, payload: bytes, action: str) -> list[dict]:
-        key = {"bucket_name": bucket_name, "object_name": object_name}
-        path = self._path(bucket_name, object_name)
+        path = self.path(bucket_name, object_name)
         try:
             if self.has_folders:
-                draft = self._path(_DRAFTS, uuid.uuid4().hex)
-                self.system.create_dir(path.rpartition("/")[0])
-                self.system.create_dir(self._path(_DRAFTS))
+                draft = self.path(_DRAFTS, uuid.uuid4().hex)
+                self._ensure_folder(bucket_name, object_name.rpartition("/")[0])
+                self._ensure_folder(_DRAFTS)
                 self._create(draft, payload)
                 self.system.move(draft, path)
             else:
+                self._ensure_folder(bucket_name)
                 self._create(path, payload)
         except (OSError, pa.ArrowInvalid) as error:
             if not _is_impossible_name(path, error):
                 raise
-            return [{**key, "action": REFUSED}]
-        return [{**key, "n_bytes": len(payload), "action": action}]
+            return [{**_row(bucket_name, object_name, None), "action": REFUSED}]
+        return [{**_row(bucket_name, object_name, len(payload)), "action": action}]
+
+    def _ensure_folder(self, *names: str) -> None:
+        if names not in self._known_folders:
+            self.system.create_dir(self.path(*names))
+            self._known_folders.add(names)
 
     def _create(self, path: str, payload: bytes) -> None:
         with self.system.open_output_stream(path, compression=None) as stream:
             stream.write(payload)
 
     def _read(self, *names: str) -> bytes:
-        with self.system.open_input_stream(self._path(*names), compression=None) as stream:
+        with self.system.open_input_stream(self.path(*names), compression=None) as stream:
             return stream.read()
 
-    def _info(self, *names: str) -> FileInfo:
-        path = self._path(*names)
-        try:
-            return self.system.get_file_info(path)
-        except (OSError, pa.ArrowInvalid) as error:
-            if not _is_impossible_name(path, error):
-                raise
-            return FileInfo(path, FileType.NotFound)
-
-    def _entries(self, folder: str) -> list[FileInfo]:
-        return self.system.get_file_info(FileSelector(folder.rstrip("/"), allow_not_found=True))
-
-    def _holds_object(self, folder: str) -> bool:
-        unopened = [folder]
-        while unopened:
-            entries = self._entries(unopened.pop())
-            if any(entry.is_file for entry in entries):
-                return True
-            unopened += [entry.path for entry in entries]
-        return False
-
-    def _path(self, *names: str) -> str:
-        return "/".join([self.root, *names] if self.root else names)
+    def _entries(self, *names: str) -> Iterator[tuple[str, int | None]]:
+        """A folder's entries, with ``/`` after a folder and the size where it comes for free."""
+        folder = self.path(*names)
+        if not self.is_mounted:
+            for info in self.system.get_file_info(FileSelector(folder, allow_not_found=True)):
+                yield (info.base_name, info.size) if info.is_file else (f"{info.base_name}/", None)
+        elif os.path.isdir(folder):
+            with os.scandir(folder) as entries:
+                for entry in entries:
+                    yield entry.name + ("/" if entry.is_dir(follow_symlinks=False) else ""), None
 
 
-def _listed(bucket_name: str, folder: str, entry: FileInfo) -> dict:
-    name = folder + entry.base_name + ("" if entry.is_file else "/")
-    size = entry.size if entry.is_file else None
-    return {"bucket_name": bucket_name, "object_name": name, "n_bytes": size}
+def _row(bucket_name: str, object_name: str, n_bytes: int | None) -> dict:
+    return {"bucket_name": bucket_name, "object_name": object_name, "n_bytes": n_bytes}
 
 
 def _is_impossible_name(path: str, error: Exception) -> bool:

@@ -12,12 +12,15 @@ RATE_SECONDS = 300
 RATE_REFRESH_SECONDS = 60
 
 
-def keep_totals(log: DataFrame, output: StreamOutput, horizon: Horizon | None = None) -> StoredTable:
+def keep_totals(
+    log: DataFrame, output: StreamOutput, horizon: Horizon | None = None
+) -> StoredTable:
     """Keep every server's ``n_requests`` in the table ``request_totals``."""
+    flagged = log.withColumn("counts", is_counted())
     totals = (
-        first_deliveries(log, "request_id", horizon)
+        first_deliveries(flagged, "request_id", ["server_name", "counts"], horizon)
         .groupBy("server_name")
-        .agg(F.count_if(is_counted()).alias("n_requests"))
+        .agg(F.count_if("counts").alias("n_requests"))
     )
     return output.upsert("request_totals", totals, ["server_name"])
 
@@ -25,8 +28,9 @@ def keep_totals(log: DataFrame, output: StreamOutput, horizon: Horizon | None =
 def keep_rates(log: DataFrame, output: StreamOutput, horizon: Horizon | None = None) -> StoredTable:
     """Keep every server's five-minute rate, for each minute, in the table ``request_rates``."""
     window = F.window("requested_at", f"{RATE_SECONDS} seconds", f"{RATE_REFRESH_SECONDS} seconds")
+    counted = log.where(is_counted())
     rates = (
-        first_deliveries(log.where(is_counted()), "request_id", horizon)
+        first_deliveries(counted, "request_id", ["server_name", "requested_at"], horizon)
         .groupBy("server_name", window["start"].alias("window_start"))
         .agg(F.count("*").alias("n_requests"))
         .withColumn("per_second", F.col("n_requests") / RATE_SECONDS)
@@ -44,13 +48,14 @@ def keep_windows(
     """
     counted = log.where(is_counted())
     stragglers = counted.where(F.col("requested_at").isNull() | _is_late())
-    output.append("stragglers", first_deliveries(stragglers, "request_id", horizon))
+    output.append("stragglers", first_deliveries(stragglers, "request_id", log.columns, horizon))
 
     window = F.window("requested_at", f"{SAMPLE_SECONDS} seconds")
+    flagged = counted.withColumn("late", _is_late())
     counts = (
-        first_deliveries(counted, "request_id", horizon)
+        first_deliveries(flagged, "request_id", ["server_name", "requested_at", "late"], horizon)
         .groupBy("server_name", window["end"].alias("window_end"))
-        .agg(F.count_if(~_is_late()).alias("n_on_time"), F.count_if(_is_late()).alias("n_late"))
+        .agg(F.count_if(~F.col("late")).alias("n_on_time"), F.count_if("late").alias("n_late"))
     )
     return output.upsert("request_windows", counts, ["server_name", "window_end"])
 

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -83,16 +85,28 @@ class Horizon:
     delay: str
 
 
-def first_deliveries(rows: DataFrame, key: str, horizon: Horizon | None = None) -> DataFrame:
-    """Each id's first row in a stream that delivers at least once.
+def first_deliveries(
+    rows: DataFrame, key: str, columns: Sequence[str], horizon: Horizon | None = None
+) -> DataFrame:
+    """The key and the given columns of each id's first row, in a stream that may repeat rows.
 
     Without a horizon every id is remembered, on disk, and the result is exact however late a row
     or its copy comes. With one the state stays bounded, and rows later than it are dropped.
+
+    On a stream Spark drops no copy before the shuffle, so a flood of copies of one row would all
+    go to one task. Each task therefore thins out its own rows first.
     """
+
+    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    needed = dict.fromkeys([key, *columns, *([horizon.time] if horizon else [])])
+    narrow = rows.select(*needed)
+    thinned = narrow.mapInArrow(without_copies, narrow.schema)
     if horizon is None:
-        return rows.dropDuplicates([key])
-    watched = rows.withWatermark(horizon.time, horizon.delay)
-    return watched.dropDuplicatesWithinWatermark([key])
+        return thinned.dropDuplicates([key])
+    return thinned.withWatermark(horizon.time, horizon.delay).dropDuplicatesWithinWatermark([key])
 
 
 @contextmanager

@@ -15,7 +15,7 @@ def clean_updates(
     updates: DataFrame, output: StreamOutput, cleaner: Cleaner, horizon: Horizon | None = None
 ) -> StoredTable:
     """Append each put once to ``clean_texts``, cleaned and label-encoded exactly as val was."""
-    puts = first_deliveries(updates.where(is_put()), "update_id", horizon)
+    puts = first_deliveries(updates.where(is_put()), "update_id", updates.columns, horizon)
     return output.append("clean_texts", puts, cleaner.transform)
 
 
@@ -33,8 +33,9 @@ def keep_word_counts(
     updates: DataFrame, output: StreamOutput, horizon: Horizon | None = None
 ) -> StoredTable:
     """Keep ``n_occurrences`` and ``first_seen_at`` per language and word in ``word_counts``."""
+    puts = updates.where(is_put())
     counts = (
-        first_deliveries(updates.where(is_put()), "update_id", horizon)
+        first_deliveries(puts, "update_id", ["lang", "changed_at", "raw_text"], horizon)
         .select("lang", "changed_at", F.explode(plain_words("raw_text")).alias("word"))
         .groupBy("lang", "word")
         .agg(F.count("*").alias("n_occurrences"), F.min("changed_at").alias("first_seen_at"))

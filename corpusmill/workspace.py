@@ -4,7 +4,8 @@ import tempfile
 import uuid
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from corpusmill.sources import files
 
@@ -30,6 +31,15 @@ def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_count(
+    rows: DataFrame, condition: Column, purpose: str = "table"
+) -> tuple[DataFrame, int]:
+    """``materialize``, also counting in the same pass the rows that meet a condition."""
+    tally = Observation()
+    written = materialize(rows.observe(tally, F.count_if(condition).alias("n")), purpose)
+    return written, tally.get["n"]
+
+
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """Fetch a table that is within the small-table bounds; give None for a larger one."""
     head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()

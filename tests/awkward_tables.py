@@ -27,7 +27,7 @@ MARKUP = [
     "</style\n>",
     '<a title="x>y">',
 ]
-SPACES = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\r", "\x85", "\xa0", " ", "　"]
+SPACES = [" ", " ", " ", "  ", "\t", "\n", "\r\n", "\r", "\x85", "\xa0", "\u2028", "\u3000"]
 LANGS = ["en", "en", "en", "fr", "EN", "", None]
 LABELS = ["a", "a", "a", "b", "B", "", "é", "ｚ", "𐐀", None]
 BUCKETS = ["main", "main", "main", "a.b-c", "tiny", "ab", "Bad", "..", "main\n", "", None]
@@ -69,7 +69,7 @@ JSON_LINES = [
 METRIC_LINES = [
     *["# note", "", "up 1", "up +1.5e-3 1741390000000", 'q{a="x} 1",b="}"} -2', "q{} NaN"],
     *["a:b +Inf", "a -Inf 1", "a Inf", "a 1 12345678901234", "9a 1", "a  1", "a 1\r", " # x"],
-    *["server_request_counter_created 5", "server_request_counter -1", "server_request_counter 3 4"],
+    *[f"server_request_counter{rest}" for rest in ("_created 5", " -1", " 3 4")],
 ]
 
 
@@ -93,7 +93,7 @@ def write_empty_tables(folder: Path) -> str:
 
 
 def awkward_text(random: Random, pieces: list[str] = WORDS + MARKUP) -> str | None:
-    """Mostly a short jumble of odd words and spaces; sometimes null, blank or of critical length."""
+    """A jumble of odd words and spaces; sometimes null, blank or of a critical length."""
     if random.random() < 0.1:
         return random.choice([None, "", " \n", "?!"])
     length = random.choice([1, 2, 3, 5, 8, 13, 13, 48, 49, 148, 149])
@@ -166,11 +166,12 @@ def _store_tables(random: Random) -> dict[str, list[tuple]]:
         names = ("text_id", "lang", "class_label", "raw_text")
         sound = [json.dumps(dict(zip(names, record())), ensure_ascii=n < 4) for n in range(8)]
         text = pick(["\n", "\r\n"]).join(sound + JSON_LINES + sound[:1])
-        return text.encode() + b'\n{"text_id": 19, "raw_text": "\xff \xe2\x82"}' + pick([b"", b"\n"])
+        undecodable = b'\n{"text_id": 19, "raw_text": "\xff \xe2\x82"}'
+        return text.encode() + undecodable + pick([b"", b"\n"])
 
     def csv_file() -> bytes:
         ids = [" 1", "1.0", "+2", "-3", "", "١", 2**63, "1\n"]
-        odd = [[], [""], [1, "en"], [*record(), ""], [4, "﻿", "\\", "\0￿"]]
+        odd = [[], [""], [1, "en"], [*record(), ""], [4, "\ufeff", "\\", "\0\uffff"]]
         rows = [record() for _ in range(8)] + odd + [[n, "en", "a", "b"] for n in ids]
         text = io.StringIO()
         writer = csv.writer(
@@ -182,13 +183,13 @@ def _store_tables(random: Random) -> dict[str, list[tuple]]:
         return text.getvalue().encode() + pick([b"", b"5,,,"])
 
     documents = [b"", b"a\r\nb", b"\xef\xbb\xbf" * 2, b"\xff", b"\xed\xa0\x80", b"\xc0\x80", None]
-    vocabularies = [b"a\r\nA\n\"\n#\nnull", b"a\rb\n \n\r", b"a\n\n", b"\n", b"a\na\r\n", *documents]
+    vocabularies = [b"a\r\nA\n\"\n#\nnull", b"a\rb\n \n\r", b"a\n\n", b"\n", b"a\na\r\n"]
     files = [
         *[(pick(BUCKETS), pick(NAMES), pick([b"", b"a", b"b", b"abc", None])) for _ in range(160)],
         *[(pick(["main", "Bad"]), f"in/{n % 5}.jsonl", json_file()) for n in range(8)],
         *[("main", f"in/{n}.csv", csv_file()) for n in range(6)],
         *[("main", f"{n}.txt", payload) for n, payload in enumerate(documents)],
-        *[("main", f"v{n}/vocab.txt", payload) for n, payload in enumerate(vocabularies)],
+        *[("main", f"v{n}/vocab.txt", data) for n, data in enumerate(vocabularies + documents)],
         *[("main", f"none.{kind}", data) for kind in ("csv", "jsonl") for data in (b"", None)],
         ("emptied", "only/one", b"1"),
     ]

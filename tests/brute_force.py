@@ -88,8 +88,9 @@ def csv_records(payload: bytes) -> list[tuple]:
     """The status and fields of every record after the header."""
 
     def parse(fields: list[str]) -> tuple:
-        if len(fields) == 4 and regex.fullmatch("[+-]?[0-9]+", fields[0]) and _is_id(int(fields[0])):
-            return "ok", int(fields[0]), *[field or None for field in fields[1:]]
+        key, *texts = fields
+        if len(texts) == 3 and regex.fullmatch("[+-]?[0-9]+", key) and _is_id(int(key)):
+            return "ok", int(key), *[text or None for text in texts]
         return BAD_RECORD
 
     csv.field_size_limit(max(len(payload), csv.field_size_limit()))

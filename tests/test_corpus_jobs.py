@@ -22,7 +22,6 @@ from corpusmill.settings import (
     Settings,
     SplitSettings,
 )
-from corpusmill.sources.splits import SplitsFolder
 from corpusmill.sources.stored_table import StoredTable
 from tests.brute_force import split_of
 from tests.support import Stop, arrow_table, at, file_states, frame, stop_at, tuples
@@ -144,7 +143,7 @@ def test_the_newest_edit_wins_across_merges(spark, folder):
     newer = [edit(10, 0, "new", 5), edit(11, 1, None, 5), edit(12, 2, "odd", kind="rename")]
     expected = [(0, "new", 10), (2, TEXTS[2][4], None)]
     assert merge(*newer) == merge(*newer) == expected
-    late = [edit(9, 0, "same instant", 5), edit(13, 1, "before the delete", 4), edit(14, 7, "added")]
+    late = [edit(9, 0, "same instant", 5), edit(13, 1, "overtaken", 4), edit(14, 7, "added")]
     assert merge(*late) == [*expected, (7, "added", 14)]
     assert tuples(StoredTable(spark, folder, updates.IGNORED_UPDATES).read()) == [newer[2]]
 
@@ -189,9 +188,9 @@ def test_the_command_line_prepares_updates_and_batches_a_corpus(spark, settings,
     cli.main(["prepare", settings_file])
     cli.main(["update", settings_file, edits_file])
     cli.main(["batch-corpus", settings_file])
-    batches = tuples(StoredTable(spark, settings.folders.datasets, "train").read().select("text_id"))
+    batches = StoredTable(spark, settings.folders.datasets, "train").read().select("text_id")
     train_ids = [row[0] for row in TEXTS if split_of(row[0]) == "train" and row[0] != TRAIN_ID]
-    assert sorted(key for (keys,) in batches for key in keys) == train_ids
+    assert sorted(key for (keys,) in tuples(batches) for key in keys) == train_ids
 
 
 def test_the_command_line_batches_pairs(spark, awkward_dir, tmp_path, folder):

@@ -96,7 +96,8 @@ def test_a_training_step_follows_the_gradient_of_the_loss():
     for place in np.ndindex(weights.shape):
         nudge = np.zeros_like(weights)
         nudge[place] = 1e-6
-        up, down = (sequence_network.losses(weights + n, inputs, targets)[0] for n in (nudge, -nudge))
+        (up,) = sequence_network.losses(weights + nudge, inputs, targets)
+        (down,) = sequence_network.losses(weights - nudge, inputs, targets)
         numeric[place] = 4 * (up - down) / 2e-6
     trained = weights.copy()
     sequence_network.train_step(trained, np.zeros_like(weights), inputs, targets, np.arange(8), 1.0)
@@ -116,7 +117,7 @@ def test_the_sequence_model_learns_replies_and_resumes_where_it_stopped(spark, f
     tokenizer, train, val = tokenize_splits(
         rows.where("id >= 40"), rows.where("id < 40"), Folders(folder), ["id"], tokenizing=short
     )
-    straight, resumed = StoredTable(spark, folder, "straight"), StoredTable(spark, folder, "resumed")
+    straight, resumed = (StoredTable(spark, folder, name) for name in ("straight", "resumed"))
     sequence_model.train(train, tokenizer, straight, epochs=3)
     predicted = sequence_model.predict(val, tokenizer, straight).select("id", "predicted_text")
     assert tuples(predicted) == [(n, reply) for n, _, reply in pairs[:40]]

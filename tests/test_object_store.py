@@ -2,13 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 from corpusmill.plans import storage
 from corpusmill.sources import object_store
-from corpusmill.sources.object_store import ObjectStore, ScratchStore
+from corpusmill.sources.object_store import ObjectStore
+from corpusmill.sources.object_tasks import StoreConnection
+from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
-from tests.support import at, frame, tuples
+from tests.support import arrow_table, at, frame, tuples
 
 OBJECTS = "bucket_name string, object_name string, payload binary"
 NAMES = "bucket_name string, object_name string"
@@ -28,7 +31,8 @@ def on_disk(store):
 
 
 def delete_calls(spark, *names):
-    return frame(spark, [(n, "delete", *name, at(0)) for n, name in enumerate(names)], "object_calls")
+    calls = [(n, "delete", *name, at(0)) for n, name in enumerate(names)]
+    return frame(spark, calls, "object_calls")
 
 
 @pytest.fixture
@@ -78,7 +82,7 @@ def test_creating_an_existing_bucket_is_no_error(spark, store):
 
 
 def test_a_listing_that_fans_out_misses_nothing(store, monkeypatch):
-    monkeypatch.setattr(object_store, "FOLDERS_PER_WALK", 1)
+    monkeypatch.setattr(object_store, "REQUESTS_PER_WALK", 1)
     assert [row[:2] for row in tuples(store.list_objects())] == [row[:2] for row in CONTENT]
 
 
@@ -90,11 +94,32 @@ def test_sync_writes_only_what_differs(spark, store):
     before = file_ids()
     assert [row[-1] for row in tuples(store.sync(wanted))] == ["updated", "unchanged", "added"]
     after = file_ids()
-    assert {key for key in after if after[key] != before.get(key)} == {("one", ".h"), ("one", "new")}
+    assert {key[1] for key in after if after[key] != before.get(key)} == {".h", "new"}
     assert {row[-1] for row in tuples(store.sync(wanted))} == {"unchanged"}
     assert file_ids() == after
 
 
+def test_a_folder_is_uploaded_and_downloaded_by_mirroring(spark, store, tmp_path):
+    folder = ObjectStore(spark, tmp_path.as_uri())
+    storage.mirror(store, folder)
+    assert (tmp_path / "two/a/b/c/d").read_bytes() == b"deep"
+    (tmp_path / "two/a/b/c/d").write_bytes(b"edited")
+    changed = storage.mirror(folder, store).where("action <> 'unchanged'")
+    assert tuples(changed) == [("two", "a/b/c/d", 6, "updated")]
+
+
+def test_a_store_that_is_not_a_mounted_folder_is_reached_through_its_uri():
+    in_memory = StoreConnection("mock:///root")
+    objects = arrow_table([("one", f"{n}.bin", b"x" * n) for n in range(40)], OBJECTS)
+    names = objects.select(["bucket_name", "object_name"])
+    for row in objects.to_pylist():
+        in_memory.put(**row)
+    fetched = in_memory.run(StoreConnection.get, names.to_batches(), objects.schema)
+    assert pa.Table.from_batches(fetched) == objects
+    assert list(in_memory.buckets()) == [{"bucket_name": "one"}]
+    assert sorted(row["n_bytes"] for row in in_memory.walk("one", "", 1)) == list(range(40))
+
+
 def test_a_purge_takes_names_literally_and_can_be_repeated(spark, store, folder):
     calls = delete_calls(spark, ("one", "*"), ("one", ".h"), ("one", "config"), ("one", "x/../_u"))
     statuses = storage.purge(store, calls, StoredTable(spark, folder))

@@ -25,8 +25,8 @@ def labelled(spark, **sizes):
 
 def test_sliced_windows_equal_plain_windows(spark):
     random = Random(2)
-    values = [None] * 30 + [1, 2, 3]
-    made = [(random.choice(["hot"] * 5 + ["a", None]), n, random.choice(values)) for n in range(900)]
+    groups, values = ["hot"] * 5 + ["a", None], [None] * 30 + [1, 2, 3]
+    made = [(random.choice(groups), n, random.choice(values)) for n in range(900)]
     sliced, order = slice_by_range(frame(spark, made, "g string, n int, v int"), ["g"], ["n"])
     window = Window.partitionBy("g").orderBy("n")
     before = window.rowsBetween(Window.unboundedPreceding, -1)

@@ -127,7 +127,8 @@ def test_length_percentiles_are_within_half_a_percent(spark, data_dir):
             if (text := pair[f"{side}_text"]) is not None:
                 lengths.setdefault((pair["lang"], side), []).append(len(plain_words(text)))
     result = tuples(reports.length_quantiles_approx(spark, data_dir))
-    assert [row[:3] for row in result] == ordered((*g, p) for g in lengths for p in (50, 90, 95, 99))
+    expected = [(*group, percent) for group in lengths for percent in (50, 90, 95, 99)]
+    assert [row[:3] for row in result] == ordered(expected)
     for lang, side, percent, n_texts, n_words in result:
         found = np.array(lengths[lang, side])
         assert n_texts == len(found) and n_words in found
@@ -161,7 +162,8 @@ def test_learned_tagger_covers_unlisted_words_and_holds_up_on_held_out_entries(s
         if text["lang"] in languages and (text["lang"], word) not in entries
     }
     result = tuples(tagging.pos_tagger_learned(spark, data_dir))
-    assert [row[:3] for row in result] == ordered((*e, e in held_out) for e in {*held_out, *unlisted})
+    expected = [(*entry, entry in held_out) for entry in [*held_out, *unlisted]]
+    assert [row[:3] for row in result] == ordered(expected)
     assert {row[3] for row in result} <= set(training.values())
 
     if len(held_out) >= 1000:

@@ -41,10 +41,11 @@ def run_with_a_crash(spark, data_dir, folder, job, table_names):
     """
     output = StreamOutput(spark, folder)
     tables = {name: pq.read_table(Path(data_dir, f"{name}.parquet")) for name in table_names}
-    streams = [deliver(spark, folder, name, rows[: len(rows) // 2]) for name, rows in tables.items()]
+    halves = {name: (t[: len(t) // 2], t[len(t) // 2 :]) for name, t in tables.items()}
+    streams = [deliver(spark, folder, name, first) for name, (first, _) in halves.items()]
     result = job(*streams, output)
     output.wait()
-    streams = [deliver(spark, folder, name, rows[len(rows) // 2 :]) for name, rows in tables.items()]
+    streams = [deliver(spark, folder, name, second) for name, (_, second) in halves.items()]
     with stop_at(StoredTable, "_commit", folder=result.folder, afterwards=True):
         job(*streams, output)
         with pytest.raises(StreamingQueryException, match="Stop"):

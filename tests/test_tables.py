@@ -21,7 +21,7 @@ CHANGES = f"{ROWS}, {DELETED} boolean"
 @pytest.mark.parametrize("file_format", RECORD_FORMATS)
 def test_every_value_survives_every_format(spark, awkward_dir, folder, file_format):
     values = [None, "", "null", " a ", '""', "\\", '\\"', "#", ",", "\r", "\r\n", "\n\r", "a\0b"]
-    values += ['"\0', "﻿"]
+    values += ['"\0', "\ufeff"]
     rows = [(n, value, value, value, value, at(-0.000001)) for n, value in enumerate(values)]
     corpus = read_table(spark, awkward_dir, "raw_texts").union(frame(spark, rows, "raw_texts"))
     write_corpus(corpus, folder, file_format)
@@ -37,7 +37,7 @@ def test_csv_with_windows_line_endings_is_read(spark, tmp_path):
 def test_plain_text_gives_one_keyed_text_per_line(spark, tmp_path):
     (tmp_path / "a.txt").write_text("one\ntwo\none\n")
     corpus = read_corpus(spark, str(tmp_path), "text")
-    assert tuples(corpus.select("raw_text", "lang")) == [("one", None), ("one", None), ("two", None)]
+    assert tuples(corpus.select("raw_text", "lang")) == [("one", None)] * 2 + [("two", None)]
     assert corpus.select("text_id").dropna().distinct().count() == 2
 
 

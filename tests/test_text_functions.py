@@ -14,9 +14,9 @@ from tests import brute_force
 from tests.support import evaluate, frame, tuples
 
 EXAMPLES = {
-    text.split_words: {" a,b\xa0C​d\r\n": ["a,b", "C​d"], "": [], "\x1c": ["\x1c"]},
+    text.split_words: {" a,b\xa0C\u200bd\r\n": ["a,b", "C\u200bd"], "": [], "\x1c": ["\x1c"]},
     text.plain_words: {"It's 2B½ ΟΔΟΣ🫠x": ["it", "s", "b½", "οδος", "x"], "?!": []},
-    text.normalize_whitespace: {" a\t\xa0b\n\nc　": "a b c", " \x85 ": ""},
+    text.normalize_whitespace: {" a\t\xa0b\n\nc\u3000": "a b c", " \x85 ": ""},
     text.remove_punctuation: {"well-known, ¿qué? $5🙂_": "well known   qué   5  "},
     text.remove_numbers: {"1,234.50 a1b 2025-02-03 1..2 ½ ٣": "  a b  - -   ..  ½  "},
     text.mask_numbers: {"-5.": "- num ."},
