@@ -4,11 +4,12 @@ from functools import cached_property
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.operators.lookup import Lookup
 from corpusmill.operators.ordering import number_in_order
+from corpusmill.sources.stored_table import StoredTable
 from corpusmill.workspace import collect_if_small, materialize, small_frame
 
 UNSEEN = -1
@@ -37,6 +38,15 @@ class _ClassTable:
         """Learn the classes of train."""
         return cls(number_classes(train, label))
 
+    def save(self, folder: str) -> None:
+        """Save the classes, in place of any saved there before."""
+        StoredTable(self.classes.sparkSession, folder).replace(self.classes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Restore an encoder that was saved on its own or as part of a cleaner."""
+        return cls(StoredTable(spark, folder).read())
+
     @cached_property
     def n_classes(self) -> int:
         """How many classes train had."""

@@ -49,7 +49,7 @@ def split_label_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of every put update as a number of train's saved encoder, and decoded again."""
     encoder = LabelEncoder.fit(_train_rows(spark, data_dir), "class_label")
-    save(encoder.classes, "label-encoder")
+    encoder.save(work_folder(spark, "label-encoder"))
     updates = read_table(spark, data_dir, "text_updates")
     puts = updates.where(is_put()).select("update_id", "class_label").distinct()
     decoded = encoder.decode(encoder.encode(puts, "class_label"), "label_id", "decoded_label")
@@ -59,7 +59,7 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label of every train and val text as an indicator array over train's saved classes."""
     encoder = OneHotEncoder.fit(_train_rows(spark, data_dir), "class_label")
-    save(encoder.classes, "one-hot-encoder")
+    encoder.save(work_folder(spark, "one-hot-encoder"))
     texts = _labels(spark, data_dir).withColumn("split", split_of("text_id"))
     encoded = encoder.encode(texts.where(F.col("split") != TEST), "class_label")
     return encoded.select("text_id", "split", "one_hot")

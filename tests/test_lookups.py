@@ -47,10 +47,11 @@ class TestEitherWay:
         assert tags == ["NOUN", "ADV", "ADJ", "ADJ", "X"]
 
     @pytest.mark.parametrize(("kind", "a", "b", "z"), [("string", "ｚ", "𐐀", ""), ("int", 9, 10, 0)])
-    def test_labels_are_numbered_in_ascending_order(self, spark, kind, a, b, z):
+    def test_labels_are_numbered_in_ascending_order(self, spark, folder, kind, a, b, z):
         train = frame(spark, [(b,), (a,), (b,), (None,)], f"label {kind}")
         rows = frame(spark, list(enumerate([a, b, z, None])), f"n int, label {kind}")
-        encoder = LabelEncoder.fit(train, "label")
+        LabelEncoder.fit(train, "label").save(folder)
+        encoder = LabelEncoder.load(spark, folder)
         rows = encoder.decode(encoder.encode(rows, "label"), "label_id", "decoded")
         assert tuples(OneHotEncoder.fit(train, "label").encode(rows, "label")) == [
             (0, a, 0, a, [1, 0]),
