@@ -50,7 +50,7 @@ def train(
     batches: DataFrame,
     tokenizer: Tokenizer,
     model: StoredTable,
-    epochs: int = 3,
+    epochs: int = 2,
     settings: TrainingSettings = TrainingSettings(),
 ) -> None:
     """Train until ``model`` has seen ``epochs`` epochs, saving it after each.

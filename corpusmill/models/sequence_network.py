@@ -1,18 +1,21 @@
 """The arithmetic that one task does on one batch of the sequence model.
 
 The encoder is the mean embedding of the input's tokens. The decoder predicts each target token
-from that and from the token before it. All weights belong to a token and stand in its row of one
-matrix: three embeddings (as input, as previous token, as output) and an output bias.
+from that, from the token before it and from its position. All weights belong to a token and stand
+in its row of one matrix: three embeddings (as input, as previous token, as output), a weight for
+the position and an output bias.
 """
 
 import numpy as np
 
-from corpusmill.functions.sequences import BOS_ID, EOS_ID, PAD_ID
+from corpusmill.functions.sequences import BOS_ID, EOS_ID, PAD_ID, UNK_ID
+
+_POSITION_SCALE = 4
 
 
 def n_weights(width: int) -> int:
     """The length of a token's row for embeddings of the given width."""
-    return 3 * width + 1
+    return 3 * width + 2
 
 
 def train_step(
@@ -27,7 +30,7 @@ def train_step(
     source, previous, output = _parts(weights)
     rows, steps = np.nonzero(targets[:, 1:] != PAD_ID)
     before, wanted = targets[rows, steps], targets[rows, steps + 1]
-    hidden = _hidden(_encode(source, inputs)[rows], previous[before])
+    hidden = _hidden(_encode(source, inputs)[rows], previous[before], steps)
 
     present, truth = np.unique(wanted, return_inverse=True)
     rivals = np.setdiff1d(rivals, present)
@@ -38,7 +41,7 @@ def train_step(
     error = np.exp(scores - _log_sum_exp(scores)[:, None])
     error[np.arange(len(truth)), truth] -= 1
 
-    to_hidden = (error @ output[candidates] * (1 - hidden**2))[:, :-1]
+    to_hidden = (error @ output[candidates] * (1 - hidden**2))[:, :-2]
     to_context = _sum_by(rows, to_hidden, len(inputs)) / _lengths(inputs)
     holders, places = np.nonzero(inputs != PAD_ID)
     gradients = (
@@ -59,22 +62,28 @@ def losses(weights: np.ndarray, inputs: np.ndarray, targets: np.ndarray) -> np.n
     result = np.empty(len(inputs))
     for row, (context, target) in enumerate(zip(_encode(source, inputs), targets)):
         (steps,) = np.nonzero(target[1:] != PAD_ID)
-        scores = _hidden(context, previous[target[steps]]) @ output.T
+        scores = _hidden(context, previous[target[steps]], steps) @ output.T
         right = scores[np.arange(len(steps)), target[steps + 1]]
         result[row] = (_log_sum_exp(scores) - right).mean()
     return result
 
 
 def generate(weights: np.ndarray, inputs: np.ndarray, length: int) -> np.ndarray:
-    """For each input, the likeliest next token again and again until the end marker, padded."""
+    """For each input, the likeliest next token again and again until the end marker, padded.
+
+    Unknown words are never proposed, and no pair of tokens comes twice, which rules out loops.
+    """
     source, previous, output = _parts(weights)
     context = _encode(source, inputs)
     ids = np.full((len(inputs), length), PAD_ID, np.int32)
     ids[:, 0] = BOS_ID
     unfinished = np.arange(len(inputs))
     for step in range(1, length):
-        scores = _hidden(context[unfinished], previous[ids[unfinished, step - 1]]) @ output.T
-        scores[:, [PAD_ID, BOS_ID]] = -np.inf
+        so_far = ids[unfinished, :step]
+        scores = _hidden(context[unfinished], previous[so_far[:, -1]], step - 1) @ output.T
+        scores[:, [PAD_ID, UNK_ID, BOS_ID]] = -np.inf
+        rows, places = np.nonzero(so_far[:, :-1] == so_far[:, -1:])
+        scores[rows, so_far[rows, places + 1]] = -np.inf
         ids[unfinished, step] = scores.argmax(axis=1)
         unfinished = unfinished[ids[unfinished, step] != EOS_ID]
     return ids
@@ -93,9 +102,11 @@ def _encode(source: np.ndarray, inputs: np.ndarray) -> np.ndarray:
     return source[inputs].sum(axis=1, where=(inputs != PAD_ID)[:, :, None]) / _lengths(inputs)
 
 
-def _hidden(context: np.ndarray, previous: np.ndarray) -> np.ndarray:
-    """The decoder's state, with a last column of ones that picks up the output bias."""
-    return np.pad(np.tanh(context + previous), ((0, 0), (0, 1)), constant_values=1)
+def _hidden(context: np.ndarray, previous: np.ndarray, position: np.ndarray | int) -> np.ndarray:
+    """The decoder's state, then the position, then a column of ones that picks up the bias."""
+    hidden = np.pad(np.tanh(context + previous), ((0, 0), (0, 2)), constant_values=1)
+    hidden[:, -2] = np.log1p(position) / _POSITION_SCALE
+    return hidden
 
 
 def _log_sum_exp(scores: np.ndarray) -> np.ndarray:

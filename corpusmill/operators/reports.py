@@ -25,12 +25,14 @@ def cleaning_loss(
     texts: DataFrame, key: str, text: str, lang: str, by: str, stop_words: StopWords
 ) -> DataFrame:
     """Per group, the words left after each cleaning stage and the texts that end up empty."""
-    unmarked = texts.withColumn("_unmarked", strip_html(text))
+    n_raw, n_unmarked = count_words(split_words(text)), count_words(split_words("_unmarked"))
+    unmarked = texts.withColumns({"_n_raw": n_raw, "_unmarked": strip_html(text)})
+    had_markup = F.col("_unmarked") != F.col(text)
     cut = unmarked.withColumn("_words", plain_words("_unmarked"))
     kept = stop_words.remove(cut.withColumn("_n_cut", count_words("_words")), "_words", lang, True)
     stages = {
-        "words_raw": count_words(split_words(text)),
-        "words_unmarked": count_words(split_words("_unmarked")),
+        "words_raw": F.col("_n_raw"),
+        "words_unmarked": F.when(had_markup, n_unmarked).otherwise(F.col("_n_raw")),
         "words_cut": F.col("_n_cut"),
         "words_kept": count_words("_words"),
     }

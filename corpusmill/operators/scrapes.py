@@ -40,21 +40,21 @@ def poll_order() -> SlicedOrder:
 
 def samples(scrapes: DataFrame) -> DataFrame:
     """One row per well-formed line of each successful poll. NaN and infinities give null."""
-
-    def part(number: int) -> Column:
-        return F.regexp_extract("line", _SAMPLE, number)
-
-    own_time = F.timestamp_millis(F.nullif(part(4), F.lit("")).cast("bigint"))
+    # No line holds a line feed, so one match can hand over all four parts with it between them.
+    parts = F.split(F.regexp_replace("line", _SAMPLE, "$1\n$2\n$3\n$4"), "\n")
+    name, labels, value, millis = (F.col("parts")[position] for position in range(4))
+    own_time = F.timestamp_millis(F.nullif(millis, F.lit("")).cast("bigint"))
     return (
         _content_lines(scrapes)
         .where(F.col("line").rlike(_SAMPLE))
+        .withColumn("parts", parts)
         .select(
             "scrape_id",
             "line_no",
             "server_name",
-            part(1).alias("metric_name"),
-            part(2).alias("label_text"),
-            F.nullif(part(3), F.lit("")).cast("double").alias("sample_value"),
+            name.alias("metric_name"),
+            labels.alias("label_text"),
+            F.nullif(value, F.lit("")).cast("double").alias("sample_value"),
             F.coalesce(own_time, "scraped_at").alias("sampled_at"),
         )
     )

@@ -62,24 +62,18 @@ def estimate_frequent(
         F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_merge"),
         F.explode(as_column(words)).alias("word"),
     )
-    # Merging needs at least one sketch, even if the corpus has no words.
-    no_word = rows.sparkSession.range(1, numPartitions=1).select("id", F.lit(None).cast("string"))
-    sketches = (
-        occurrences.union(no_word)
-        .groupBy("_merge")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(word, {n_slots})").alias("sketch"),
-            F.count("word").alias("n"),
-        )
+    sketches = occurrences.groupBy("_merge").agg(
+        F.expr(f"approx_top_k_accumulate(word, {n_slots})").alias("sketch"),
+        F.count("word").alias("n"),
     )
-    merged = sketches.select(
+    # Without a grouping, Spark would also run the merge on tasks that have no sketch, and fail.
+    merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {n_slots})").alias("sketch"),
         F.sum("n").alias("n_total"),
     )
-    candidates = F.expr(f"approx_top_k_estimate(sketch, {n_candidates + 1})")
-    return merged.select(F.inline(candidates).alias("word", "n_estimate"), "n_total").where(
-        F.col("word").isNotNull() & (F.col("n_estimate") / min_share >= F.col("n_total") - 0.5)
-    )
+    candidates = F.expr(f"approx_top_k_estimate(sketch, {n_candidates})")
+    estimates = merged.select(F.inline(candidates).alias("word", "n_estimate"), "n_total")
+    return estimates.where(F.col("n_estimate") / F.col("n_total") >= min_share)
 
 
 def estimate_distinct(rows: DataFrame, words: Column | str, by: str) -> DataFrame:

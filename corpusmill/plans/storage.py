@@ -19,20 +19,22 @@ class StoreMismatch(RuntimeError):
 
 
 def fill(store: ObjectStore, uploads: DataFrame) -> DataFrame:
-    """Store the latest valid upload of every name, creating buckets as needed. Safe to repeat."""
-    return store.upload(latest_uploads(uploads, "payload"))
+    """Store the latest valid upload of every name, creating buckets as needed. Safe to repeat.
+
+    Gives what was written, with the ``upload_id`` and the ``sha256_hex`` of what was sent.
+    """
+    return store.upload(latest_uploads(uploads, "upload_id", "payload").select("*", _digest()))
 
 
 def upload_statuses(uploads: DataFrame, written: DataFrame) -> DataFrame:
     """Given what ``fill`` returned, each upload's ``status``: stored, replaced or rejected."""
-    winners = latest_uploads(uploads, "upload_id").join(written, list(OBJECT_KEY))
     judged = uploads.select("upload_id", is_valid_upload().alias("is_valid")).distinct()
     status = (
         F.when(~F.col("is_valid") | (F.col("action") == REFUSED), "rejected")
         .when(F.col("action").isNull(), "replaced")
         .otherwise("stored")
     )
-    return judged.join(winners, "upload_id", "left").select(
+    return judged.join(written, "upload_id", "left").select(
         "upload_id", status.alias("status"), "n_bytes"
     )
 
@@ -120,7 +122,7 @@ def run_lifecycle(
     unconfirmed = accepted.join(store.stat(accepted), list(OBJECT_KEY), "left_anti")
     downloaded, stored, *_ = together(
         spark,
-        lambda: _verify_bytes(store, uploads, accepted),
+        lambda: _verify_bytes(store, accepted),
         store.list_objects,
         lambda: _require_none(unconfirmed, "was not stored"),
         lambda: upload_report.replace(upload_statuses(uploads, written)),
@@ -148,12 +150,11 @@ def run_lifecycle(
     )
 
 
-def _verify_bytes(store: ObjectStore, uploads: DataFrame, written: DataFrame) -> DataFrame:
+def _verify_bytes(store: ObjectStore, written: DataFrame) -> DataFrame:
     """Check that each written object has its upload's bytes, and give the sizes read."""
     key = list(OBJECT_KEY)
     downloaded = materialize(store.download(written).select(*key, "n_bytes", _digest()), "digests")
-    sent = latest_uploads(uploads, _digest()).join(written, key, "left_semi")
-    _require_none(sent.join(downloaded, [*key, "sha256_hex"], "left_anti"), "was altered")
+    _require_none(written.join(downloaded, [*key, "sha256_hex"], "left_anti"), "was altered")
     return downloaded
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.functions.markup import strip_html
 from corpusmill.functions.text import join_words, plain_words, split_words
 from corpusmill.models.context_tagger import ContextTagger, with_word_classes
 from corpusmill.models.ending_tagger import EndingTagger
@@ -79,8 +80,9 @@ def pos_tagger_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pos_tag_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct text's plain words with classes, the ambiguous ones decided by neighbours."""
-    texts = read_distinct(spark, data_dir, "raw_texts").withColumn("words", plain_words("raw_text"))
+    """The plain words of each distinct text's prose, with classes decided by their neighbours."""
+    words = plain_words(strip_html("raw_text"))
+    texts = read_distinct(spark, data_dir, "raw_texts").withColumn("words", words)
     texts = with_word_classes(texts, "words", "lang", *_tag_tables(spark, data_dir))
     texts = materialize(texts.select("text_id", "lang", "words", "classes"), "word-classes")
     tagged = ContextTagger.fit(texts, "lang").tag(texts, "lang", "tags")

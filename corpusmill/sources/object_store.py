@@ -41,8 +41,8 @@ class ObjectStore:
     def upload(self, objects: DataFrame) -> DataFrame:
         """Store each row's ``payload``, whole or not at all. Names must not repeat.
 
-        Gives ``n_bytes`` and the ``action`` taken: ``stored``, or ``refused`` for a name that the
-        file system cannot hold, such as that of another object's folder.
+        The payload gives way to ``n_bytes`` and the ``action`` taken: ``stored``, or ``refused``
+        for a name that the file system cannot hold, such as that of another object's folder.
         """
         return self._write(objects, StoreConnection.put)
 
@@ -89,8 +89,14 @@ class ObjectStore:
             pending = entries.where(is_pending).select(*OBJECT_KEY)
 
     def _write(self, objects: DataFrame, action: Action) -> DataFrame:
-        valid = objects.select(*OBJECT_KEY, "payload").dropna().where(is_valid_object())
-        return materialize(self._each(valid, action, f"{OBJECT_COLUMNS}, action string"), "writes")
+        def write(store: StoreConnection, /, payload: bytes, **row: object) -> list[dict]:
+            (outcome,) = action(store, row["bucket_name"], row["object_name"], payload)
+            return [row | outcome]
+
+        valid = objects.where(is_valid_object() & F.col("payload").isNotNull())
+        kept = valid.drop("payload", "n_bytes", "action").schema.toDDL()
+        outcomes = self._each(valid, write, f"{kept}, n_bytes bigint, action string")
+        return materialize(outcomes, "writes")
 
     def _requests(self, names: DataFrame) -> DataFrame:
         return self._spread(names.select(*OBJECT_KEY).where(is_valid_object()).distinct())

@@ -16,7 +16,7 @@ from corpusmill.operators.word_counts import estimate_distinct, estimate_frequen
 from corpusmill.plans.datasets import tokenize_splits
 from corpusmill.settings import Folders, TokenizerSettings
 from corpusmill.sources.stored_table import StoredTable
-from tests.support import file_states, frame, tuples
+from tests.support import file_states, frame, session_options, tuples
 
 LABELLED = "label string, clean_text string"
 
@@ -132,7 +132,8 @@ def test_the_sequence_model_learns_replies_and_resumes_where_it_stopped(spark, f
     assert file_states(resumed.folder) == finished
 
 
-def test_sketches_keep_their_bounds_when_the_words_far_outnumber_their_slots(spark):
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+def test_sketches_keep_their_bounds_when_the_words_far_outnumber_their_slots(spark, adaptive):
     size, number = 1_000_000, F.col("id") % 10_000
     word = (
         F.when(number < 3000, "hot")
@@ -141,10 +142,12 @@ def test_sketches_keep_their_bounds_when_the_words_far_outnumber_their_slots(spa
         .otherwise(F.col("id").cast("string"))
     )
     rows = spark.range(size, numPartitions=8).select(F.lit("en").alias("lang"), word.alias("word"))
-    found = tuples(estimate_frequent(rows, F.array("word")))
+    with session_options(spark, {"spark.sql.adaptive.enabled": adaptive}):
+        found = tuples(estimate_frequent(rows, F.array("word")))
+        distinct = tuples(estimate_distinct(rows, F.array("word"), "lang"))
     assert found == [
         ("hot", pytest.approx(300_000, abs=200), size),
         ("just-frequent", pytest.approx(1000, abs=200), size),
     ]
-    for _, _, n_words, n_distinct in tuples(estimate_distinct(rows, F.array("word"), "lang")):
+    for _, _, n_words, n_distinct in distinct:
         assert (n_words, n_distinct) == (size, pytest.approx(698_303, rel=0.05))

@@ -16,7 +16,7 @@ from corpusmill.queries import (
     tokens,
     tokens_sql,
 )
-from tests.brute_force import first_values, plain_words, split_of
+from tests.brute_force import first_values, plain_words, split_of, strip_html
 from tests.support import assert_matches_sql, distinct_records, ordered, records, tuples
 
 DATASETS = [
@@ -185,7 +185,7 @@ def test_context_tagger_keeps_the_words_and_respects_the_lexicon(spark, data_dir
     for text, (key, tagged_text, _) in zip(texts, result, strict=True):
         assert (key, tagged_text is None) == (text["text_id"], text["raw_text"] is None)
         tagged = [piece.split("/") for piece in (tagged_text or "").split(" ") if piece]
-        assert [word for word, _ in tagged] == plain_words(text["raw_text"])
+        assert [word for word, _ in tagged] == plain_words(strip_html(text["raw_text"] or ""))
         assert all(tag in allowed.get((text["lang"], word), {tag}) for word, tag in tagged)
 
 
@@ -220,7 +220,7 @@ def test_sequence_model_scores_every_val_pair_better_than_chance(spark, data_dir
         if split_of(pair["thread_id"]) == "train"
         for word in plain_words(pair["input_text"]) + plain_words(pair["target_text"])
     }
-    assert {word for _, text, _ in result for word in text.split(" ")} <= known | {"<unk>", ""}
+    assert {word for _, text, _ in result for word in text.split(" ")} <= known | {""}
     assert np.mean([loss for _, _, loss in result]) < math.log(len(known) + 4)
 
 
