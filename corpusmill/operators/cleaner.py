@@ -19,7 +19,7 @@ from corpusmill.settings import CleaningSteps, Columns, Folders
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.workspace import materialize
 
-_WORDS = "_words"
+_TEXT, _WORDS = "_text", "_words"
 
 
 @dataclass(frozen=True)
@@ -108,13 +108,13 @@ class Cleaner:
         """Restore a saved cleaner. Fails if a part is missing or stems from another fit."""
         anchor = StoredTable(spark, folders.stop_words)
         if not anchor.exists():
-            raise FileNotFoundError(f"The cleaner's stop_words are not saved in {anchor.folder}.")
+            raise FileNotFoundError(f"The cleaner's table stop_words is not in {anchor.folder}.")
         notes = anchor.notes()
         steps = CleaningSteps(**notes["steps"])
         state = {}
         for name, table in _state_tables(spark, folders, steps).items():
             if not table.exists():
-                raise FileNotFoundError(f"The cleaner's {name} are not saved in {table.folder}.")
+                raise FileNotFoundError(f"The cleaner's table {name} is not in {table.folder}.")
             if table.notes() != notes:
                 raise ValueError(f"{table.folder} and {anchor.folder} stem from different fits.")
             state[name] = table.read()
@@ -164,15 +164,12 @@ class Cleaner:
     def _to_words(self, rows: DataFrame) -> DataFrame:
         """Run the steps that need nothing from train."""
         steps, lang, lowered = self.steps, self.columns.lang, self.steps.lower_case
-        text = self.columns.text
+        rows = rows.withColumnRenamed(self.columns.text, _TEXT)
         if steps.strip_html:
-            rows = rows.withColumn(text, strip_html(text))
-        rows = _normalize_letters(rows, text, steps)
-        if self._keeps_spacing():
-            rows = rows.withColumn("clean_text", _blank_non_words(text, steps))
-        rows = rows.withColumn(_WORDS, _words_of(text, steps))
-        if not (self._keeps_spacing() and text == "clean_text"):
-            rows = rows.drop(text)
+            rows = rows.withColumn(_TEXT, strip_html(_TEXT))
+        rows = _normalize_letters(rows, _TEXT, steps).withColumn(_WORDS, _words_of(_TEXT, steps))
+        if not self._keeps_spacing():
+            rows = rows.drop(_TEXT)
         if self.tagger:
             rows = self.tagger.tag(rows, _WORDS, lang, "_tags", lowered)
             kept = keep_tagged(_WORDS, "_tags", steps.keep_tags)
@@ -189,7 +186,7 @@ class Cleaner:
         if self.frequent_words:
             rows = self.frequent_words.remove(rows, _WORDS, self.steps.lower_case)
         cleaned = {"clean_text": self._final_text(), "n_words": F.array_size(_WORDS)}
-        rows = rows.withColumns(cleaned).drop(_WORDS)
+        rows = rows.withColumns(cleaned).drop(_TEXT, _WORDS)
         if self.label_encoder:
             rows = self.label_encoder.encode(rows, self.columns.label)
         if self.one_hot_encoder:
@@ -200,7 +197,7 @@ class Cleaner:
         marked = self.steps.add_special_tokens
         if not self._keeps_spacing():
             return join_words(mark_ends(_WORDS) if marked else _WORDS)
-        text = F.col("clean_text")
+        text = _blank_non_words(_TEXT, self.steps)
         return F.concat(F.lit(f"{BOS} "), text, F.lit(f" {EOS}")) if marked else text
 
     def _keeps_spacing(self) -> bool:

@@ -128,55 +128,51 @@ def attach_first_found(
 
     The first attempt that finds an entry gives the value. The tables must have the same shape.
     """
-    lookups = list(dict.fromkeys(lookup for lookup, _ in attempts(F.lit(None))))
-    if not all(lookup.is_inline() for lookup in lookups):
-        return _join_first_found(rows, items, lookups, attempts, into, result)
+    lookups = dict.fromkeys(lookup for lookup, _ in attempts(F.lit(None)))
     with ExitStack() as stack:
-        get = {lookup: stack.enter_context(lookup.inlined(rows.sparkSession)) for lookup in lookups}
-
-        def look_up(item: Column) -> Column:
-            return result(item, F.coalesce(*[get[lookup](key) for lookup, key in attempts(item)]))
-
-        return rows.withColumn(into, F.transform(items, look_up))
-
-
-def _join_first_found(
-    rows: DataFrame,
-    items: Column | str,
-    lookups: list[Lookup],
-    attempts: Attempts,
-    into: str,
-    result: Result,
-) -> DataFrame:
-    """Take the arrays apart, join every attempt, and put each row's values together again."""
-    tables = (one.entries.withColumn("_table", F.lit(no)) for no, one in enumerate(lookups))
-    entries = reduce(DataFrame.union, tables)
-    keys = [
-        F.struct(*_named(key), F.lit(lookups.index(lookup)).alias("_table"))
-        for lookup, key in attempts(F.col("_item"))
-    ]
-    rows = _with_row_ids(rows.withColumn("_items", as_column(items)))
-    tried = (
-        rows.select("*", F.posexplode("_items").alias("_position", "_item"))
-        .select("_row", "_position", F.posexplode(F.array(*keys)).alias("_attempt", "_key"))
-        .select("_row", "_position", "_attempt", "_key.*")
-    )
-    first_found = F.min_by("_value", F.when(F.col("_value").isNotNull(), F.col("_attempt")))
-    in_order = F.sort_array(F.collect_list(F.struct("_position", "_value")))["_value"]
-    values = (
+        small = [lookup for lookup in lookups if lookup.is_inline()]
+        get = {lookup: stack.enter_context(lookup.inlined(rows.sparkSession)) for lookup in small}
+
+        def settle(item: Column, joined: Column | None) -> Column:
+            values = [
+                get[lookup](key) if lookup in get else F.when(joined["no"] == no, joined["_value"])
+                for no, (lookup, key) in enumerate(attempts(item))
+            ]
+            return result(item, F.coalesce(*values))
+
+        if len(small) == len(lookups):
+            return rows.withColumn(into, F.transform(items, lambda item: settle(item, None)))
+        rows = _join_large_tables(rows.withColumn("_items", as_column(items)), attempts)
+        return rows.withColumn(into, F.zip_with("_items", "_hits", settle)).drop("_items", "_hits")
+
+
+def _join_large_tables(rows: DataFrame, attempts: Attempts) -> DataFrame:
+    """Add ``_hits``: for each of ``_items``, the ``no`` and ``_value`` of its first joined hit."""
+    rows = _with_row_ids(rows)
+    tables, keys = {}, []
+    for no, (lookup, key) in enumerate(attempts(F.col("_item"))):
+        if not lookup.is_inline():
+            table = tables.setdefault(lookup, F.lit(no).alias("_table"))
+            keys.append(F.struct(F.lit(no).alias("no"), table, *_named(key)))
+    entries = reduce(DataFrame.union, [one.entries.select("*", no) for one, no in tables.items()])
+
+    each_item = rows.select("*", F.posexplode("_items").alias("_position", "_item"))
+    tried = each_item.select("_row", "_position", F.inline(F.array(*keys)))
+    outcomes = F.sort_array(F.collect_list(F.struct("_position", "no", "_value")))
+    per_row = (
         salted_join(tried, entries, entries.drop("_value").columns, ["_row"])
         .repartition("_row")
-        .groupBy("_row", "_position")
-        .agg(first_found.alias("_value"))
         .groupBy("_row")
-        .agg(in_order.alias("_values"))
-    )
-    return (
-        rows.join(values, "_row", "left")
-        .withColumn(into, F.zip_with("_items", F.coalesce("_values", F.array()), result))
-        .drop("_row", "_items", "_values")
+        .agg(outcomes.alias("_outcomes"))
     )
 
+    def first_hit(_: Column, position: Column) -> Column:
+        of_item = [F.get("_outcomes", position * len(keys) + n) for n in range(len(keys))]
+        return F.coalesce(*[F.when(outcome["_value"].isNotNull(), outcome) for outcome in of_item])
+
+    joined = rows.join(per_row, "_row", "left")
+    return joined.withColumn("_hits", F.transform("_items", first_hit)).drop("_row", "_outcomes")
+
 
 def _named(key: Key) -> list[Column]:
     return [as_column(part).cast("string").alias(f"_key{no}") for no, part in enumerate(key)]

@@ -131,7 +131,10 @@ def _match_case(word: Column, lowered: bool) -> Column:
 
 
 def _jump(paths: DataFrame) -> DataFrame:
-    """Extend every open path by the path that starts at its target."""
+    """Extend every open path by the path that starts at its target.
+
+    Both sides of the join are plain scans, so Spark splits up a target that very many words share.
+    """
     onward = paths.toDF("lang", "target", "next_target", "next_hops", "next_finished")
     extended = (
         paths.where(~F.col("finished"))

@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 from corpusmill.functions.object_names import OBJECT_KEY, is_valid_bucket, is_valid_object
 from corpusmill.session import parallelism
 from corpusmill.sources import files
-from corpusmill.sources.object_tasks import Action, StoreConnection
+from corpusmill.sources.object_tasks import REFUSED, Action, StoreConnection
 from corpusmill.workspace import materialize, materialize_and_count
 
 REQUESTS_PER_WALK = 2048
 OBJECT_COLUMNS = "bucket_name string, object_name string, n_bytes bigint"
 
+_OUTCOME = "n_bytes bigint, action string"
+
 
 class ObjectStore:
     """Buckets of objects under a root: a shared folder, or a URI that ``pyarrow.fs`` can open.
@@ -32,11 +34,10 @@ class ObjectStore:
         self.spark = spark
         self.root = root if "://" in root else files.qualified(spark, root)
 
-    def create_buckets(self, names: DataFrame) -> DataFrame:
-        """Create the valid buckets named in ``names``, and tell for each if it was ``created``."""
+    def create_buckets(self, names: DataFrame) -> None:
+        """Create those of the valid buckets named in ``names`` that are missing."""
         buckets = names.select("bucket_name").where(is_valid_bucket()).distinct()
-        schema = "bucket_name string, created boolean"
-        return materialize(self._each(buckets, StoreConnection.create_bucket, schema), "buckets")
+        self._each(buckets, StoreConnection.create_bucket, "bucket_name string").count()
 
     def upload(self, objects: DataFrame) -> DataFrame:
         """Store each row's ``payload``, whole or not at all. Names must not repeat.
@@ -44,11 +45,19 @@ class ObjectStore:
         The payload gives way to ``n_bytes`` and the ``action`` taken: ``stored``, or ``refused``
         for a name that the file system cannot hold, such as that of another object's folder.
         """
-        return self._write(objects, StoreConnection.put)
+        return self._send(objects, StoreConnection.put, _OUTCOME)
 
     def sync(self, objects: DataFrame) -> DataFrame:
-        """Like ``upload``, but write only what is ``added`` or ``updated``, not ``unchanged``."""
-        return self._write(objects, StoreConnection.sync)
+        """Like ``upload``, but write only what is ``added`` or ``updated``, not ``unchanged``.
+
+        All comparing is done before any writing, so a retried task cannot take its own earlier
+        write for an unchanged object.
+        """
+        planned = self._send(objects, StoreConnection.compare, f"{_OUTCOME}, payload binary")
+        written = self.upload(planned.withColumnRenamed("action", "_planned"))
+        action = F.when(F.col("action") == REFUSED, REFUSED).otherwise(F.col("_planned"))
+        unchanged = planned.where(F.col("action") == "unchanged").drop("payload")
+        return unchanged.unionByName(written.withColumn("action", action).drop("_planned"))
 
     def stat(self, names: DataFrame) -> DataFrame:
         """``n_bytes`` of each distinct named object that exists. No content is read."""
@@ -88,15 +97,16 @@ class ObjectStore:
                 return reduce(DataFrame.union, found)
             pending = entries.where(is_pending).select(*OBJECT_KEY)
 
-    def _write(self, objects: DataFrame, action: Action) -> DataFrame:
-        def write(store: StoreConnection, /, payload: bytes, **row: object) -> list[dict]:
-            (outcome,) = action(store, row["bucket_name"], row["object_name"], payload)
-            return [row | outcome]
+    def _send(self, objects: DataFrame, action: Action, outcome: str) -> DataFrame:
+        """Apply an action to each valid object's payload now, and keep all other columns."""
+
+        def send(store: StoreConnection, /, payload: bytes, **row: object) -> list[dict]:
+            (result,) = action(store, row["bucket_name"], row["object_name"], payload)
+            return [row | result]
 
         valid = objects.where(is_valid_object() & F.col("payload").isNotNull())
         kept = valid.drop("payload", "n_bytes", "action").schema.toDDL()
-        outcomes = self._each(valid, write, f"{kept}, n_bytes bigint, action string")
-        return materialize(outcomes, "writes")
+        return materialize(self._each(valid, send, f"{kept}, {outcome}"), "writes")
 
     def _requests(self, names: DataFrame) -> DataFrame:
         return self._spread(names.select(*OBJECT_KEY).where(is_valid_object()).distinct())

@@ -63,10 +63,8 @@ class StoreConnection:
 
     def create_bucket(self, bucket_name: str) -> list[dict]:
         """Create a bucket unless it exists."""
-        is_new = self.info(bucket_name).type == FileType.NotFound
-        if is_new:
-            self._ensure_folder(bucket_name)
-        return [{"bucket_name": bucket_name, "created": is_new}]
+        self._ensure_folder(bucket_name)
+        return []
 
     def stat(self, bucket_name: str, object_name: str) -> list[dict]:
         """An object's size, without reading it; no row if it is absent."""
@@ -79,16 +77,28 @@ class StoreConnection:
         return [{**row, "payload": self._read(bucket_name, object_name)} for row in found]
 
     def put(self, bucket_name: str, object_name: str, payload: bytes) -> list[dict]:
-        """Store an object, whatever was there before."""
-        return self._write(bucket_name, object_name, payload, "stored")
+        """Store an object, whatever was there before. Its bucket is created if it is missing."""
+        path = self.path(bucket_name, object_name)
+        try:
+            if self.has_folders:
+                self._ensure_folder(bucket_name, object_name.rpartition("/")[0])
+                self._create_through_draft(path, payload)
+            else:
+                self._ensure_folder(bucket_name)
+                self._create(path, payload)
+        except (OSError, pa.ArrowInvalid) as error:
+            if not _is_impossible_name(path, error):
+                raise
+            return [{**_row(bucket_name, object_name, None), "action": REFUSED}]
+        return [{**_row(bucket_name, object_name, len(payload)), "action": "stored"}]
 
-    def sync(self, bucket_name: str, object_name: str, payload: bytes) -> list[dict]:
-        """Store an object unless it has these bytes already. Only an equal size needs a read."""
+    def compare(self, bucket_name: str, object_name: str, payload: bytes) -> list[dict]:
+        """What storing the payload would change; the payload is handed on only if it is needed."""
+        row = _row(bucket_name, object_name, len(payload))
         found = self.stat(bucket_name, object_name)
-        for row in found:
-            if row["n_bytes"] == len(payload) and self._read(bucket_name, object_name) == payload:
-                return [{**row, "action": "unchanged"}]
-        return self._write(bucket_name, object_name, payload, "updated" if found else "added")
+        if found == [row] and self._read(bucket_name, object_name) == payload:
+            return [{**row, "action": "unchanged"}]
+        return [{**row, "action": "updated" if found else "added", "payload": payload}]
 
     def buckets(self) -> Iterator[dict]:
         """The name of every bucket."""
@@ -147,29 +157,17 @@ class StoreConnection:
         """Where a bucket, folder or object lies in the file system."""
         return "/".join(name.removesuffix("/") for name in (self.root, *names) if name)
 
-    def _write(self, bucket_name: str, object_name: str, payload: bytes, action: str) -> list[dict]:
-        path = self.path(bucket_name, object_name)
-        try:
-            if self.has_folders:
-                draft = self.path(_DRAFTS, uuid.uuid4().hex)
-                self._ensure_folder(bucket_name, object_name.rpartition("/")[0])
-                self._ensure_folder(_DRAFTS)
-                self._create(draft, payload)
-                self.system.move(draft, path)
-            else:
-                self._ensure_folder(bucket_name)
-                self._create(path, payload)
-        except (OSError, pa.ArrowInvalid) as error:
-            if not _is_impossible_name(path, error):
-                raise
-            return [{**_row(bucket_name, object_name, None), "action": REFUSED}]
-        return [{**_row(bucket_name, object_name, len(payload)), "action": action}]
-
     def _ensure_folder(self, *names: str) -> None:
         if names not in self._known_folders:
             self.system.create_dir(self.path(*names))
             self._known_folders.add(names)
 
+    def _create_through_draft(self, path: str, payload: bytes) -> None:
+        draft = self.path(_DRAFTS, uuid.uuid4().hex)
+        self._ensure_folder(_DRAFTS)
+        self._create(draft, payload)
+        self.system.move(draft, path)
+
     def _create(self, path: str, payload: bytes) -> None:
         with self.system.open_output_stream(path, compression=None) as stream:
             stream.write(payload)

@@ -20,11 +20,11 @@ class ScratchStore(ObjectStore):
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, work_folder(spark, "store"))
 
-    def delete(self, names: DataFrame) -> int:
-        """Remove those of the listed objects that ``names`` selects, and tell how many went."""
+    def delete(self, names: DataFrame) -> None:
+        """Remove those of the listed objects that ``names`` selects."""
         listed = self.list_objects().select(*OBJECT_KEY)
         selected = listed.join(names, list(OBJECT_KEY), "left_semi")
-        return self._each(self._spread(selected), _remove_object, OBJECT_COLUMNS).count()
+        self._each(self._spread(selected), _remove_object, OBJECT_COLUMNS).count()
 
     def remove_empty_buckets(self) -> DataFrame:
         """Remove each bucket without objects, and tell for every bucket if it was ``removed``."""
@@ -34,10 +34,9 @@ class ScratchStore(ObjectStore):
 
 
 def _remove_object(store: StoreConnection, bucket_name: str, object_name: str) -> list[dict]:
-    found = store.stat(bucket_name, object_name)
-    if found:
+    if store.stat(bucket_name, object_name):
         store.system.delete_file(store.path(bucket_name, object_name))
-    return found
+    return []
 
 
 def _remove_bucket_if_empty(store: StoreConnection, bucket_name: str) -> list[dict]:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from corpusmill.sources import files
 
 # The largest table that may be copied into query plans, and so to every executor.
-SMALL_TABLE_ROWS = 100_000
-SMALL_TABLE_BYTES = 8 * 2**20
+SMALL_TABLE_ROWS = 500_000
+SMALL_TABLE_BYTES = 32 * 2**20
 
 _RUN_NAME = f"corpusmill-{uuid.uuid4().hex}"
 

@@ -61,6 +61,14 @@ class TestEitherWay:
         ]
 
 
+def test_a_large_lexicon_is_joined_while_its_few_suffix_rules_are_inlined(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", 1)
+    lexicon = frame(spark, [("fly", "en", "NOUN"), ("go", "en", "VERB")], "lexicon")
+    tagger = Tagger(lexicon, frame(spark, [("ly", "en", "ADV")], "suffix_rules"))
+    rows = frame(spark, [("en", ["fly", "slowly", "zz", "go"] * 20_000)], WORD_LISTS)
+    assert tagger.tag(rows, "words", "lang", "t").first().t == ["NOUN", "ADV", "X", "VERB"] * 20_000
+
+
 def test_only_tables_within_the_bounds_are_inlined(spark):
     def is_inline(n_rows, key_length):
         key = F.lpad(F.col("id").cast("string"), key_length, "0").alias("key")
@@ -73,10 +81,11 @@ def test_only_tables_within_the_bounds_are_inlined(spark):
     assert not is_inline(1, 60_000)
 
 
-def test_an_inlined_lookup_needs_no_shuffle_and_no_python(spark):
-    lookup = Lookup(spark.range(1000), ["id"], F.col("id") + 1)
+def test_an_inlined_lookup_gives_a_short_plan_without_shuffle_or_python(spark):
+    lookup = Lookup(spark.range(10_000), ["id"], F.col("id") + 1)
     plan = plan_of(lookup.attach(spark.range(5), ["id"], "next"))
     assert "Exchange" not in plan and "Python" not in plan
+    assert len(plan) < 1000
 
 
 def test_salted_joins_keep_every_row_of_a_hot_key(spark):

@@ -77,7 +77,8 @@ def test_a_name_that_the_file_system_cannot_hold_does_not_stop_the_rest(spark, s
 
 def test_creating_an_existing_bucket_is_no_error(spark, store):
     names = frame(spark, [("one",), ("new",), ("new",), ("In valid",)], "bucket_name string")
-    assert tuples(store.create_buckets(names)) == [("new", True), ("one", False)]
+    store.create_buckets(names)
+    assert len(on_disk(store)) == len(CONTENT)
     assert tuples(store.list_buckets()) == [("new",), ("one",), ("two",)]
 
 
