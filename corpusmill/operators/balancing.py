@@ -70,8 +70,8 @@ def oversample(train: DataFrame, key: str, choice: DataFrame) -> DataFrame:
 def with_class_weights(train: DataFrame, label: str) -> DataFrame:
     """Add a ``class_weight`` such that all classes weigh the same and the mean weight is 1."""
     sizes = _class_sizes(train, label)
-    mean_size = sizes.select(F.avg("count")).scalar()
-    weights = Lookup(sizes, [label], mean_size / F.col("count"))
+    n_rows, n_classes = (sizes.select(total).scalar() for total in (F.sum("count"), F.count("*")))
+    weights = Lookup(sizes, [label], n_rows / (n_classes * F.col("count")))
     return weights.attach(_labelled(train, label), [label], "class_weight")
 
 

@@ -7,6 +7,13 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default type, this one lets readers skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.ui.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -15,8 +22,7 @@ def build_session(
     builder = SparkSession.builder.appName("corpusmill")
     if master:
         builder = builder.master(master)
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return builder.config(map={**defaults, **(options or {})}).getOrCreate()
+    return builder.config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
 
 
 def parallelism(spark: SparkSession) -> int:

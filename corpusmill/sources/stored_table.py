@@ -68,10 +68,10 @@ class StoredTable:
         untouched = rows.join(changes.select(key.alias("_key")), key == F.col("_key"), "left_anti")
         return untouched.unionByName(changed)
 
-    def read_load(self, load: str) -> DataFrame:
-        """The rows that one load appended."""
+    def read_loads(self, *loads: str) -> DataFrame:
+        """The rows that the named loads appended."""
         manifest = self._manifest()
-        return self._scan(StructType.fromJson(manifest.schema), manifest.loads[load])
+        return self._scan(StructType.fromJson(manifest.schema), *[manifest.loads[n] for n in loads])
 
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make ``rows`` and ``notes`` the table's whole content, creating its folder if needed."""

@@ -24,12 +24,12 @@ def keep_counter_totals(scrapes: DataFrame, output: StreamOutput) -> StoredTable
 
     def absorb(batch: DataFrame, batch_no: int) -> None:
         load = f"batch-{batch_no}"
-        history.append(batch, load)
-        touched = history.read_load(load).select(_SLICE).distinct()
-        first, last = touched.select(F.min("slice_no"), F.max("slice_no")).first()
-        nearby = history.read().where(F.col("slice_no").between(first, last))
+        history.append(batch.withColumn("load", F.lit(load)), load)
+        touched = history.read_loads(load).select(_SLICE).distinct()
+        nearby = history.read_loads(*{load, *_loads_holding(touched, summaries)})
         summaries.upsert(_summarize(nearby.join(touched, _SLICE, "left_semi")), _SLICE)
-        of_touched_servers = summaries.read().join(touched, "server_name", "left_semi")
+        servers = touched.select("server_name").distinct()
+        of_touched_servers = summaries.read().join(servers, "server_name", "left_semi")
         totals.upsert(_chain(of_touched_servers), ["server_name"])
 
     slice_no = F.floor(F.unix_seconds("scraped_at") / SLICE_SECONDS)
@@ -37,11 +37,19 @@ def keep_counter_totals(scrapes: DataFrame, output: StreamOutput) -> StoredTable
     return totals
 
 
-def _summarize(readings: DataFrame) -> DataFrame:
-    """What happened within each slice, and the values at its two ends."""
+def _loads_holding(slices: DataFrame, summaries: StoredTable) -> list[str]:
+    if not summaries.exists():
+        return []
+    known = summaries.read().join(slices, _SLICE, "left_semi")
+    return known.select(F.explode("loads").alias("load")).select(F.collect_set("load")).first()[0]
+
+
+def _summarize(stored: DataFrame) -> DataFrame:
+    """What happened within each slice, the values at its two ends and where its readings lie."""
     value, before = F.col("value"), F.col("before")
     return (
-        readings.distinct()
+        stored.groupBy(*_SLICE, *POLL_ORDER, value)
+        .agg(F.min("load").alias("load"))
         .withColumn("before", F.lag(value).over(Window.partitionBy(_SLICE).orderBy(*POLL_ORDER)))
         .groupBy(_SLICE)
         .agg(
@@ -50,6 +58,7 @@ def _summarize(readings: DataFrame) -> DataFrame:
             F.sum(gain(value, before)).alias("increase"),
             F.min_by(value, F.struct(*POLL_ORDER)).alias("first"),
             F.max_by(value, F.struct(*POLL_ORDER)).alias("last"),
+            F.collect_set("load").alias("loads"),
         )
     )
 
