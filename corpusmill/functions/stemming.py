@@ -55,10 +55,12 @@ def _backwards(steps: tuple[str, ...]) -> str:
 
     def alternative(entry: str) -> str:
         ending, _, context = entry[::-1].partition("|")
-        return f"{ending}(?={context})(?=.{{{MIN_STEM_LENGTH}}})"
+        return f"{ending}(?={context})" if context else ending
 
     def step(entries: str) -> str:
         longest_first = sorted(entries.split(), key=lambda entry: -len(entry.replace("|", "")))
-        return f"(?:{'|'.join(map(alternative, longest_first))})?+"
+        last_letters = "".join(sorted({entry.rstrip("|")[-1] for entry in longest_first}))
+        choices = "|".join(map(alternative, longest_first))
+        return f"(?:(?=[{last_letters}])(?:{choices})(?=.{{{MIN_STEM_LENGTH}}}))?+"
 
     return rf"(?s)\A{''.join(map(step, steps))}(.*)"

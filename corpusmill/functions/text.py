@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from corpusmill.functions.columns import as_column
+
 # The reserved tokens. Each one's position is its token id.
 RESERVED_TOKENS = PAD, UNK, BOS, EOS = "<pad>", "<unk>", "<bos>", "<eos>"
 
@@ -38,6 +40,11 @@ def join_words(words: Column | str) -> Column:
     return F.array_join(words, " ")
 
 
+def unjoin_words(text: Column | str) -> Column:
+    """The words that ``join_words`` joined. Much cheaper than cutting an arbitrary text."""
+    return F.when(as_column(text) == "", F.array()).otherwise(F.split(text, " "))
+
+
 def count_words(words: Column | str) -> Column:
     """The length of a word array, where a null text has no words."""
     return F.coalesce(F.array_size(words), F.lit(0))

@@ -11,7 +11,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.columns import once
 from corpusmill.operators.lookup import Lookup, attach_first_found
 from corpusmill.operators.tagging import UNKNOWN_TAG, Endings
 from corpusmill.workspace import materialize
@@ -22,6 +21,8 @@ OPEN_TAGS = ("NOUN", "VERB", "ADJ", "ADV")
 
 _N_STATES = len(TAGS) + 1
 _TEXT_EDGE = 1 << len(TAGS)
+# The bit of a context at which the class starts that supplies each kind of weights.
+_PLACES = {"own": 0, "next": _N_STATES, "prior": 2 * _N_STATES}
 _SMOOTHING = 0.01
 _MODEL = "lang string, word_class int, next array<double>, own array<double>, prior array<double>"
 
@@ -58,7 +59,6 @@ class ContextTagger:
 
     def __init__(self, model: DataFrame) -> None:
         self.model = model
-        self._weights = Lookup(model, ["word_class", "lang"], F.struct("next", "own", "prior"))
 
     @classmethod
     def fit(cls, rows: DataFrame, lang: str, iterations: int = 20) -> "ContextTagger":
@@ -74,16 +74,36 @@ class ContextTagger:
         return cls(materialize(model, "context-tagger"))
 
     def tag(self, rows: DataFrame, lang: str, into: str) -> DataFrame:
-        """Add the tag of each word, and ``n_ambiguous``, the number of words that had a choice."""
-        weighted = self._weights.attach_each(
-            rows,
-            "classes",
-            lambda bits: [bits, lang],
-            into,
-            lambda bits, weights: F.struct(bits.alias("bits"), weights.alias("weights")),
-        )
+        """Add the tag of each word, and ``n_ambiguous``, the number of words that had a choice.
+
+        A corpus has far fewer distinct contexts than words, so each is decided once and looked up.
+        """
         n_ambiguous = F.array_size(F.filter("classes", lambda bits: F.bit_count(bits) > 1))
-        return weighted.withColumns({into: once(into, _best_tags), "n_ambiguous": n_ambiguous})
+        rows = rows.withColumns({into: _contexts(F.col("classes")), "n_ambiguous": n_ambiguous})
+        seen = rows.select(F.col(lang).alias("lang"), F.explode_outer(into).alias("context"))
+        with_choice = seen.distinct().where(F.bit_count(_class_at("context", "own")) > 1)
+        decided = Lookup(self._decide(with_choice), ["context", "lang"], "state")
+
+        def tag_name(context: Column, state: Column) -> Column:
+            only_state = F.bit_count(context - 1)
+            return F.get(F.lit(list(TAGS)), F.coalesce(state, only_state))
+
+        return decided.attach_each(rows, into, lambda context: [context, lang], into, tag_name)
+
+    def _decide(self, contexts: DataFrame) -> DataFrame:
+        """The likeliest allowed ``state`` of each context. A class not seen in training is mute."""
+        state, likelihood = F.col("state"), F.lit(1.0)
+        for weights in _PLACES:
+            known = self.model.select("lang", "word_class", weights)
+            contexts = contexts.withColumn("word_class", _class_at("context", weights))
+            contexts = contexts.join(known, ["lang", "word_class"], "left")
+            likelihood *= F.coalesce(F.col(weights)[state], F.lit(1.0))
+        return (
+            contexts.withColumn("state", F.explode(F.lit(list(range(len(TAGS))))))
+            .where(F.getbit("context", state) == 1)
+            .groupBy("lang", "context")
+            .agg(F.min_by(state, F.struct(-likelihood, state)).alias("state"))
+        )
 
 
 def _classes(entries: DataFrame, column: str) -> DataFrame:
@@ -96,22 +116,19 @@ def _classes(entries: DataFrame, column: str) -> DataFrame:
     )
 
 
-def _best_tags(items: Column) -> Column:
-    def best_tag(item: Column, position: Column) -> Column:
-        before, after = items[position]["weights"], items[position + 2]["weights"]
+def _contexts(classes: Column) -> Column:
+    """For each word, its class and, if that leaves a choice, its neighbours', in one number."""
+
+    def context(own: Column, position: Column) -> Column:
+        before = F.shiftleft(classes[position].cast("bigint"), _PLACES["next"])
+        after = F.shiftleft(classes[position + 2].cast("bigint"), _PLACES["prior"])
+        return own + F.when(F.bit_count(own) > 1, before + after).otherwise(0)
 
-        def scored(state: Column) -> Column:
-            factors = (before["next"], item["weights"]["own"], after["prior"])
-            a, b, c = (F.coalesce(factor[state], F.lit(1.0)) for factor in factors)
-            choice = F.struct((-a * b * c).alias("cost"), state.alias("state"))
-            return F.when(F.getbit(item["bits"], state) == 1, choice)
+    return F.transform(F.slice(classes, 2, F.size(classes) - 2), context)
 
-        likeliest = F.array_min(F.transform(F.lit(list(range(len(TAGS)))), scored))["state"]
-        only = F.bit_count(item["bits"] - 1)
-        state = F.when(F.bit_count(item["bits"]) == 1, only).otherwise(likeliest)
-        return F.get(F.lit(list(TAGS)), state)
 
-    return F.transform(F.slice(items, 2, F.size(items) - 2), best_tag)
+def _class_at(context: str, weights: str) -> Column:
+    return F.shiftright(context, _PLACES[weights]).bitwiseAND(2**_N_STATES - 1)
 
 
 def _fit(counts: pa.Table, iterations: int) -> pa.Table:

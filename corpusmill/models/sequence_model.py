@@ -129,8 +129,8 @@ def _train_epoch(
 
     copies = (
         batches.select("batch_id", "input_ids", "target_ids")
-        .withColumn("shard", F.pmod("batch_id", F.lit(n_shards)))
-        .repartition(n_shards, "shard")
+        .withColumn("shard", F.pmod("batch_id", F.lit(n_shards)).cast("int"))
+        .repartitionById(n_shards, "shard")
         .groupBy("shard")
         .applyInArrow(train_shard, "token_id int, weights array<float>")
     )

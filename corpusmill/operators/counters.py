@@ -71,25 +71,26 @@ def compare_with_log(readings: DataFrame, log: DataFrame) -> DataFrame:
     """Per server and UTC hour, the counter's gains against the requests logged in between.
 
     Requests and readings go on one timeline and are grouped by the reading that follows them.
-    Such a group is an interval: the reading that opens it, and the requests inside it.
+    Such a group is an interval: the reading that opens it, and the requests inside it. The
+    requests of one instant make a single entry, so no burst can overfill a slice of the timeline.
     """
-    requests = counted_requests(log, "server_name", "requested_at").select(
-        "server_name",
-        F.col("requested_at").alias("at"),
-        F.lit(False).alias("is_reading"),
-        F.col("request_id").alias("id"),
-        F.lit(None).cast("double").alias("value"),
+    requests = (
+        counted_requests(log, "server_name", "requested_at")
+        .where(F.col("requested_at").isNotNull())
+        .groupBy("server_name", F.col("requested_at").alias("at"))
+        .agg(F.count("*").alias("n_logged"))
     )
-    polls = readings.distinct().select(
-        "server_name", "scraped_at", F.lit(True), "scrape_id", "value"
+    polls = readings.distinct().withColumnRenamed("scraped_at", "at")
+    timeline = requests.unionByName(
+        polls.withColumn("n_logged", F.lit(0)), allowMissingColumns=True
     )
-    timeline = requests.where(F.col("at").isNotNull()).union(polls)
-    order = time_order(["server_name"], "at", "is_reading", "id", slice_seconds=SLICE_SECONDS)
-    reading = F.when(F.col("is_reading"), F.struct("at", "id", "value"))
+    # Requests have no scrape_id, which puts them before a reading of the same instant.
+    order = time_order(["server_name"], "at", "scrape_id", slice_seconds=SLICE_SECONDS)
+    reading = F.when(F.col("scrape_id").isNotNull(), F.struct("at", "scrape_id", "value"))
     intervals = (
         order.following(timeline, reading, "closing")
         .groupBy("server_name", "closing")
-        .agg(F.max("value").alias("opening"), F.count_if(~F.col("is_reading")).alias("n_logged"))
+        .agg(F.max("value").alias("opening"), F.sum("n_logged").alias("n_logged"))
         .where(F.col("opening").isNotNull() & F.col("closing").isNotNull())
         .withColumn("gain", gain(F.col("closing.value"), F.col("opening")))
     )

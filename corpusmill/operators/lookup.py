@@ -6,7 +6,6 @@ keys. Both ways give the same result.
 """
 
 import json
-import zlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import cached_property, reduce
@@ -43,8 +42,8 @@ class Lookup:
 
     @cached_property
     def small_entries(self) -> pa.Table | None:
-        """The key columns as strings and then the values, or None if there are too many."""
-        return collect_if_small(self.entries)
+        """The key columns as strings, the values and the keys' hashes; None if there are many."""
+        return collect_if_small(self.entries.withColumn("_hash", F.hash("_key0")))
 
     def is_inline(self) -> bool:
         """Whether lookups happen inside the row. The first call fetches the table."""
@@ -62,7 +61,7 @@ class Lookup:
 
             def get(key: Key) -> Column:
                 parts = [as_column(part).cast("string") for part in key]
-                bucket = F.get(buckets, (F.crc32(parts[0].cast("binary")) % n_buckets).cast("int"))
+                bucket = F.get(buckets, F.pmod(F.hash(parts[0]), n_buckets))
                 return reduce(getitem, parts, bucket)
 
             yield get
@@ -102,15 +101,15 @@ class Lookup:
     def _buckets(self) -> tuple[str, str, int] | None:
         """The entries as an array of short maps: its JSON text, its type and its length.
 
-        Spark searches a map entry by entry, so a checksum of the key picks the map to search.
+        Spark searches a map entry by entry, so a hash of the key picks the map to search.
         """
         if self.small_entries is None:
             return None
         buckets = [{} for _ in range(self.small_entries.num_rows + 1)]
-        for *key, value in zip(*self.small_entries.to_pydict().values()):
+        for *key, value, key_hash in zip(*self.small_entries.to_pydict().values()):
             if len("".join(key).encode()) > _MAX_KEY_BYTES:
                 return None
-            level = buckets[zlib.crc32(key[0].encode()) % len(buckets)]
+            level = buckets[key_hash % len(buckets)]
             for part in key[:-1]:
                 level = level.setdefault(part, {})
             level[key[-1]] = value

@@ -16,7 +16,8 @@ from corpusmill.functions.hashing import draw
 from corpusmill.session import parallelism
 from corpusmill.workspace import materialize
 
-_CELL = ["_group", "_slice"]
+# The slice comes first because Spark sorts fastest on a leading number.
+_CELL = ["_slice", "_group"]
 _SLICES_PER_TASK = 8
 
 
@@ -53,42 +54,45 @@ class SlicedOrder:
 
     def running_sum(self, rows: DataFrame, value: str, into: str) -> DataFrame:
         """Add the sum of ``value`` over each row and all earlier rows of its group."""
-
-        def add(*terms: Column) -> Column:
-            return sum(F.coalesce(term, F.lit(0)) for term in (*terms, F.col(value)))
-
-        return self._fold(rows, F.col(value), F.sum, add, F.asc, into)
+        folded = self._fold(rows, F.col(value), F.sum("_value"), F.sum("_value"), F.asc)
+        total = sum(F.coalesce(term, F.lit(0)) for term in ("_inside", "_carried", value))
+        return folded.withColumn(into, total).drop("_inside", "_carried")
 
     def previous(self, rows: DataFrame, value: Column | str, into: str) -> DataFrame:
         """Add the nearest non-null ``value`` among the earlier rows of the group."""
-        return self._nearest(rows, as_column(value), F.max, F.asc, into)
+        return self._nearest(rows, as_column(value), F.max_by, F.asc, into)
 
     def following(self, rows: DataFrame, value: Column | str, into: str) -> DataFrame:
         """Add the nearest non-null ``value`` among the later rows of the group."""
-        return self._nearest(rows, as_column(value), F.min, F.desc, into)
+        return self._nearest(rows, as_column(value), F.min_by, F.desc, into)
 
     def _nearest(
-        self, rows: DataFrame, value: Column, extreme: Callable, direction: Callable, into: str
+        self, rows: DataFrame, value: Column, pick: Callable, direction: Callable, into: str
     ) -> DataFrame:
-        placed = F.when(value.isNotNull(), F.struct(*self.order, value.alias("_payload")))
-        folded = self._fold(rows, placed, extreme, F.coalesce, direction, into)
-        return folded.withColumn(into, F.col(into)["_payload"])
+        place = F.when(F.col("_value").isNotNull(), F.struct(*self.order))
+        nearest = F.last("_value", ignorenulls=True)
+        folded = self._fold(rows, value, pick("_value", place), nearest, direction)
+        found = F.coalesce("_inside", "_carried")
+        return folded.withColumn(into, found).drop("_inside", "_carried")
 
     def _fold(
         self,
         rows: DataFrame,
         value: Column,
-        aggregate: Callable[[str], Column],
-        merge: Callable[[Column, Column], Column],
+        summary: Column,
+        running: Column,
         direction: Callable[[Column | str], Column],
-        into: str,
     ) -> DataFrame:
-        """Aggregate over the rows before each row: those of its slice, then all other slices."""
+        """Add ``running`` over the earlier rows ``_inside`` the slice, and ``_carried`` into it.
+
+        ``summary`` and ``running`` are aggregates of the column ``_value``. The first boils a
+        slice down to one value, and the second runs over rows and over those values alike.
+        """
         cells = self._with_cells(rows).withColumn("_value", value)
         carried = (
             cells.groupBy(_CELL)
-            .agg(aggregate("_value").alias("_value"))
-            .select(*_CELL, aggregate("_value").over(_earlier_slices(direction)).alias("_carried"))
+            .agg(summary.alias("_value"))
+            .select(*_CELL, running.over(_earlier_slices(direction)).alias("_carried"))
         )
         earlier_rows = (
             Window.partitionBy(_CELL)
@@ -96,10 +100,9 @@ class SlicedOrder:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         return (
-            cells.withColumn("_inside", aggregate("_value").over(earlier_rows))
+            cells.withColumn("_inside", running.over(earlier_rows))
             .join(carried, _CELL, "left")
-            .withColumn(into, merge(F.col("_inside"), F.col("_carried")))
-            .drop(*_CELL, "_value", "_inside", "_carried")
+            .drop(*_CELL, "_value")
         )
 
     def _with_cells(self, rows: DataFrame) -> DataFrame:

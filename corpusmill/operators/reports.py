@@ -14,11 +14,11 @@ from corpusmill.functions.sequences import count_unknown
 from corpusmill.functions.text import RESERVED_TOKENS, count_words, plain_words, split_words
 from corpusmill.operators.splitting import TRAIN, VAL
 from corpusmill.operators.tokenizer import Tokenizer
+from corpusmill.operators.word_counts import most_frequent
 from corpusmill.operators.word_lists import StopWords
 from corpusmill.workspace import materialize
 
 _N_MARKERS = 2
-_QUANTILE_ACCURACY = 2000
 
 
 def cleaning_loss(
@@ -76,14 +76,10 @@ def vocabulary_coverage(rows: DataFrame, words: Column, sizes: Sequence[int]) ->
     by_split = [F.count_if(F.col("split") == split).alias(split) for split in splits]
     counts = materialize(occurrences.groupBy("word").agg(*by_split), "word-counts")
 
-    by_frequency = (F.desc(TRAIN), F.asc("word"))
-    smallest_size = F.row_number().over(Window.orderBy(*by_frequency)) + len(RESERVED_TOKENS)
-    ranked = (
-        counts.where(F.col(TRAIN) > 0)
-        .orderBy(*by_frequency)
-        .limit(max(sizes))
-        .withColumn("smallest_size", smallest_size)
-    )
+    seen_in_train = counts.where(F.col(TRAIN) > 0).withColumn("n_occurrences", F.col(TRAIN))
+    rank = F.row_number().over(Window.orderBy(F.desc("n_occurrences"), "word"))
+    largest = most_frequent(seen_in_train, max(sizes))
+    ranked = largest.select(*splits, (rank + len(RESERVED_TOKENS)).alias("smallest_size"))
 
     def total(split: str, condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col(split))), F.lit(0))
@@ -129,14 +125,18 @@ def padding_loss(lengths: DataFrame, by: str, limits: Mapping[str, int]) -> Data
 
 
 def length_quantiles(lengths: DataFrame, by: str, percents: Sequence[int]) -> DataFrame:
-    """From ``word_lengths``: estimated percentiles per group and side, off by 0.05% in rank."""
-    shares = [percent / 100 for percent in percents]
+    """From ``word_lengths``: per group and side, the least length that ``pct`` percent keep to.
+
+    The texts are first counted by length. That histogram is smaller than a quantile sketch per
+    task would be, is merged by many tasks, and loses nothing.
+    """
+    histogram = lengths.dropna(subset="n_words").groupBy(by, "side", "n_words").count()
+    texts = Window.partitionBy(by, "side")
     return (
-        lengths.groupBy(by, "side")
-        .agg(
-            F.count("n_words").alias("n_texts"),
-            F.percentile_approx("n_words", shares, _QUANTILE_ACCURACY).alias("_quantiles"),
-        )
-        .select(by, "side", "n_texts", F.posexplode("_quantiles").alias("_no", "n_words"))
-        .select(by, "side", F.get(F.lit(list(percents)), "_no").alias("pct"), "n_texts", "n_words")
+        histogram.withColumn("_no_longer", F.sum("count").over(texts.orderBy("n_words")))
+        .withColumn("n_texts", F.sum("count").over(texts))
+        .withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(F.col("_no_longer") * 100 >= F.col("n_texts") * F.col("pct"))
+        .groupBy(by, "side", "pct", "n_texts")
+        .agg(F.min("n_words").alias("n_words"))
     )

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.functions.columns import as_column
+from corpusmill.session import parallelism
+
+# The most words that the one task which settles a ranking should have to read.
+MAX_CONTENDERS = 2_000_000
 
 _HLL_LOG2_REGISTERS = 15
 # A frequent-items sketch of k slots overcounts by at most this many times (occurrences / k).
@@ -25,8 +29,17 @@ def count_occurrences(rows: DataFrame, words: Column | str, by: Sequence[str] =
 
 
 def most_frequent(counts: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` words by occurrences descending, then in code point order."""
-    return counts.orderBy(F.desc("n_occurrences"), "word").limit(limit)
+    """The first ``limit`` words by occurrences descending, then in code point order.
+
+    Every partition sends its own best words to one final task, which on a large cluster is too
+    many. There, words below the ``limit`` highest distinct counts are left out first: each of
+    those counts belongs to some word, so no such word can make the list.
+    """
+    count = F.col("n_occurrences")
+    if parallelism(counts.sparkSession) * limit > MAX_CONTENDERS:
+        highest = counts.select(count).distinct().orderBy(count.desc()).limit(limit)
+        counts = counts.where(count >= highest.select(F.min(count)).scalar())
+    return counts.orderBy(count.desc(), "word").limit(limit)
 
 
 def most_frequent_by(rows: DataFrame, words: Column | str, by: str, limit: int) -> DataFrame:
@@ -58,10 +71,7 @@ def estimate_frequent(
     """
     n_slots = math.ceil(_FREQUENT_ITEMS_ERROR / error_share)
     n_candidates = math.ceil(1 / (min_share - error_share))
-    occurrences = rows.select(
-        F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_merge"),
-        F.explode(as_column(words)).alias("word"),
-    )
+    occurrences = rows.select(_first_merge(), F.explode(as_column(words)).alias("word"))
     sketches = occurrences.groupBy("_merge").agg(
         F.expr(f"approx_top_k_accumulate(word, {n_slots})").alias("sketch"),
         F.count("word").alias("n"),
@@ -79,15 +89,18 @@ def estimate_frequent(
 def estimate_distinct(rows: DataFrame, words: Column | str, by: str) -> DataFrame:
     """Exact ``n_words`` and estimated ``n_distinct`` per group and, with ``is_total``, overall.
 
-    The estimates come from HyperLogLog sketches with a standard error of about 0.6 percent.
+    The estimates come from HyperLogLog sketches with a standard error of about 0.6 percent. They
+    are merged in two steps, so that no task has to read all those of a large group.
     """
     groups = (
-        rows.select(by, F.explode_outer(words).alias("word"))
-        .groupBy(by)
+        rows.select(by, _first_merge(), F.explode_outer(words).alias("word"))
+        .groupBy(by, "_merge")
         .agg(
             F.count("word").alias("n_words"),
             F.hll_sketch_agg("word", _HLL_LOG2_REGISTERS).alias("sketch"),
         )
+        .groupBy(by)
+        .agg(F.sum("n_words").alias("n_words"), F.hll_union_agg("sketch").alias("sketch"))
     )
     total = groups.select(
         F.coalesce(F.sum("n_words"), F.lit(0)).alias("n_words"),
@@ -98,3 +111,8 @@ def estimate_distinct(rows: DataFrame, words: Column | str, by: str) -> DataFram
     )
     n_distinct = F.hll_sketch_estimate("sketch").alias("n_distinct")
     return both.select("is_total", by, "n_words", n_distinct)
+
+
+def _first_merge() -> Column:
+    """The column ``_merge``, which a bounded number of neighbouring tasks share."""
+    return F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE).alias("_merge")

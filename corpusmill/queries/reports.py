@@ -44,7 +44,7 @@ def padding_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def length_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per language and side, estimated percentiles of the texts' lengths in words."""
+    """Per language and side, percentiles of the texts' lengths in words."""
     lengths = reports.word_lengths(read_spread(spark, data_dir, "text_pairs"), PAIR_TEXTS, "lang")
     return reports.length_quantiles(lengths, "lang", LENGTH_PERCENTILES)
 

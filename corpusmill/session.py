@@ -11,6 +11,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike Spark's default type, this one lets readers skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Noting the Python line behind every expression takes longer than building the plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from corpusmill.operators import word_counts
 from corpusmill.operators.tokenizer import Tokenizer
 from corpusmill.settings import TokenizerSettings
 from corpusmill.sources.stored_table import StoredTable
@@ -31,6 +32,13 @@ def test_reserved_tokens_come_first_and_words_follow_by_count(spark):
     assert words_of(fit(spark, "c b a b", vocab_size=4)) == reserved
 
 
+@pytest.mark.parametrize("n_words", [0, 1, 2, 4, 9])
+def test_thinning_the_contenders_on_a_large_cluster_loses_no_word(spark, monkeypatch, n_words):
+    monkeypatch.setattr(word_counts, "MAX_CONTENDERS", -1)
+    tokenizer = fit(spark, "f e d d c c b b b a a a", vocab_size=4 + n_words)
+    assert words_of(tokenizer)[4:] == list("abcdef")[:n_words]
+
+
 @pytest.mark.usefixtures("either_lookup")
 def test_decoding_undoes_encoding_for_known_words(spark):
     tokenizer = fit(spark, "b a b c")
