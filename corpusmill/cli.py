@@ -1,54 +1,235 @@
-"""The command line: ``python -m corpusmill <job> <settings file>``."""
+"""The command line: ``python -m corpusmill <job> <arguments>``.
+
+Each job is a function below. Its docstring is its help, and its parameters are its arguments.
+"""
 
 import argparse
+import importlib
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill import schemas
-from corpusmill.plans.datasets import corpus_to_batches, pairs_to_batches
+from corpusmill.plans import datasets, monitoring, storage, training
+from corpusmill.plans.ingest import ingest_from_store
 from corpusmill.plans.prepare import get_or_prepare, read_raw_data
 from corpusmill.plans.updates import merge_into_splits
 from corpusmill.session import build_session
 from corpusmill.settings import Settings
 from corpusmill.sources.corpus import RECORD_FORMATS, read_corpus
+from corpusmill.sources.object_store import ObjectStore
+from corpusmill.sources.stored_table import StoredTable
+from corpusmill.sources.transfers import download_files, upload_files
+from corpusmill.streaming.jobs import JOBS, start_job
+from corpusmill.streaming.runner import StreamOutput
+
+_ARGUMENTS = {
+    "settings": {"help": "a JSON, TOML or YAML settings file"},
+    "source": {"help": "the path of the input"},
+    "out": {"help": "the folder for the results"},
+    "store": {"help": "the root of an object store: a shared folder or a URI"},
+    "target": {"help": "the root of the object store to copy to"},
+    "manifest": {"help": "a table of bucket_name, object_name and file_path"},
+    "folder": {"help": "the folder to which each file_path is relative"},
+    "table": {"help": "the folder of a stored table"},
+    "data_dir": {"help": "the folder of the standard tables, each in <name>.parquet"},
+    "name": {"help": "a query as <module>.<function>, such as reports.vocab_coverage"},
+    "job": {"choices": JOBS},
+    "ending": {"choices": (".jsonl", ".csv", ".txt"), "help": "which objects to parse"},
+    "load": {"help": "a name for this delivery; an earlier one of that name is replaced"},
+    "force": {"action": "store_true", "help": "clean even if the splits are saved"},
+    "epochs": {"type": int, "help": "how many epochs the model should have seen in all"},
+    "format": {"choices": RECORD_FORMATS, "help": "the file format of the input"},
+    "schema": {"help": "the columns of the input, as Spark DDL"},
+    "every": {"help": "keep running at this interval, such as '1 minute'; else catch up and end"},
+}
+
+_log = logging.getLogger(__name__)
+
+
+def prepare(spark: SparkSession, settings: Settings, force: bool = False) -> None:
+    """Split and clean the raw corpus, unless its splits are saved."""
+    get_or_prepare(spark, settings, force)
+
+
+def update(
+    spark: SparkSession,
+    settings: Settings,
+    source: str,
+    format: str = "parquet",
+    schema: str = schemas.TABLES["text_updates"],
+) -> None:
+    """Merge a table of edited, new and deleted texts into the saved splits."""
+    merge_into_splits(read_corpus(spark, source, format, schema), settings)
+
+
+def batch_corpus(spark: SparkSession, settings: Settings, force: bool = False) -> None:
+    """Prepare, then write weighted batches for a classifier."""
+    datasets.corpus_to_batches(spark, settings, force)
+
+
+def batch_pairs(spark: SparkSession, settings: Settings) -> None:
+    """Split pairs of texts and write batches for a sequence model."""
+    datasets.pairs_to_batches(read_raw_data(spark, settings), settings)
+
+
+def train_classifier(spark: SparkSession, settings: Settings, force: bool = False) -> None:
+    """Prepare, then train a baseline classifier and report its accuracy on val."""
+    training.train_classifier(spark, settings, force)
+
+
+def score_classifier(spark: SparkSession, settings: Settings) -> None:
+    """Report the accuracy of the saved cleaner and classifier on the raw test split."""
+    training.score_on_test(spark, settings)
+
+
+def classify(spark: SparkSession, settings: Settings, source: str, out: str) -> None:
+    """Predict a label for other raw texts, which are stored like the raw corpus."""
+    raw = settings.raw_data
+    texts = read_corpus(spark, source, raw.file_format, raw.schema, settings.columns)
+    _save(training.classify(texts, settings.folders), out)
+
+
+def train_sequence_model(spark: SparkSession, settings: Settings, epochs: int = 2) -> None:
+    """Train a sequence model on the saved batches, or go on training it, and predict val."""
+    training.train_sequence_model(spark, settings.folders, epochs)
+
+
+def upload(
+    spark: SparkSession, store: str, manifest: str, folder: str, out: str, format: str = "parquet"
+) -> None:
+    """Store the files that a manifest lists, and report what came of each."""
+    listed = read_corpus(spark, manifest, format, schemas.FILE_MANIFEST)
+    _save(upload_files(ObjectStore(spark, store), listed, folder), out)
+
+
+def download(
+    spark: SparkSession, store: str, manifest: str, folder: str, out: str, format: str = "parquet"
+) -> None:
+    """Save the objects that a manifest lists as files, and report what came of each."""
+    listed = read_corpus(spark, manifest, format, schemas.FILE_MANIFEST)
+    _save(download_files(ObjectStore(spark, store), listed, folder), out)
+
+
+def mirror(spark: SparkSession, store: str, target: str, out: str) -> None:
+    """Copy the new and changed objects of one store to another, and report each object."""
+    _save(storage.mirror(ObjectStore(spark, store), ObjectStore(spark, target)), out)
+
+
+def list_objects(spark: SparkSession, store: str, out: str) -> None:
+    """Save the inventory of a store."""
+    _save(ObjectStore(spark, store).list_objects(), out)
+
+
+def ingest(
+    spark: SparkSession,
+    store: str,
+    ending: str,
+    load: str,
+    out: str,
+    schema: str = schemas.CORPUS_RECORD,
+) -> None:
+    """Parse a store's corpus files into a corpus table, and quarantine what is damaged."""
+    ingest_from_store(ObjectStore(spark, store), ending, out, load, schema)
+
+
+def load_requests(spark: SparkSession, source: str, out: str, format: str = "parquet") -> None:
+    """Merge the days of a request log that are not loaded yet into the hourly counts."""
+    log = read_corpus(spark, source, format, schemas.TABLES["http_requests"])
+    monitoring.load_request_log(log, out)
+
+
+def load_scrapes(spark: SparkSession, source: str, out: str, format: str = "parquet") -> None:
+    """Parse the metrics polls that are not loaded yet into samples."""
+    polls = read_corpus(spark, source, format, schemas.TABLES["metric_scrapes"])
+    monitoring.ingest_scrapes(polls, out)
+
+
+def stream(
+    spark: SparkSession,
+    job: str,
+    data_dir: str,
+    out: str,
+    every: str | None = None,
+    settings: Settings | None = None,
+) -> None:
+    """Run a streaming job on the files that arrive in its tables, from where it last stopped."""
+    output = StreamOutput(spark, out, every)
+    start_job(job, data_dir, output, settings)
+    output.wait()
+
+
+def query(spark: SparkSession, name: str, data_dir: str, out: str) -> None:
+    """Save the result of a ready-made query."""
+    module, _, function = name.partition(".")
+    run = getattr(importlib.import_module(f"corpusmill.queries.{module}"), function)
+    _save(run(spark, data_dir), out)
+
+
+def compact(spark: SparkSession, table: str) -> None:
+    """Rewrite a stored table after many merges, and print the folders that it no longer needs."""
+    stored = StoredTable(spark, table)
+    stored.compact()
+    print(*stored.superseded(), sep="\n")
+
+
+COMMANDS = (
+    prepare,
+    update,
+    batch_corpus,
+    batch_pairs,
+    train_classifier,
+    score_classifier,
+    classify,
+    train_sequence_model,
+    upload,
+    download,
+    mirror,
+    list_objects,
+    ingest,
+    load_requests,
+    load_scrapes,
+    stream,
+    query,
+    compact,
+)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = _parser().parse_args(arguments)
+    options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("corpusmill").setLevel(logging.INFO)
-    spark = build_session(options.master)
-    settings = Settings.load(spark, options.settings)
-    match options.job:
-        case "prepare":
-            get_or_prepare(spark, settings, options.force)
-        case "batch-corpus":
-            corpus_to_batches(spark, settings, options.force)
-        case "batch-pairs":
-            pairs_to_batches(read_raw_data(spark, settings), settings)
-        case "update":
-            updates = read_corpus(spark, options.updates, options.format, options.schema)
-            merge_into_splits(updates, settings)
+    command, spark = options.pop("command"), build_session(options.pop("master"))
+    if options.get("settings"):
+        options["settings"] = Settings.load(spark, options["settings"])
+    command(spark, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("corpusmill", description="Turn raw text into datasets.")
     parser.add_argument("--master", help="the Spark master, if spark-submit does not set it")
-    jobs = parser.add_subparsers(dest="job", required=True)
-
-    def job(name: str, purpose: str) -> argparse.ArgumentParser:
-        added = jobs.add_parser(name, help=purpose, description=purpose)
-        added.add_argument("settings", help="a JSON, TOML or YAML settings file")
-        return added
-
-    prepare = job("prepare", "split and clean the raw corpus, unless its splits are saved")
-    batch_corpus = job("batch-corpus", "prepare, then write weighted batches for a classifier")
-    for reusing in (prepare, batch_corpus):
-        reusing.add_argument("--force", action="store_true", help="clean even if splits are saved")
-    job("batch-pairs", "split pairs of texts and write batches for a sequence model")
-    update = job("update", "merge edited, new and deleted texts into the saved splits")
-    update.add_argument("updates", help="the path of the table of updates")
-    update.add_argument("--format", choices=RECORD_FORMATS, default="parquet")
-    update.add_argument("--schema", default=schemas.TABLES["text_updates"], help="as Spark DDL")
+    jobs = parser.add_subparsers(metavar="job", required=True)
+    for command in COMMANDS:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        _add_arguments(jobs.add_parser(name, help=purpose, description=purpose), command)
     return parser
+
+
+def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
+    """Parameters after the session become arguments, or options where they have a default."""
+    parser.set_defaults(command=command)
+    _, *parameters = inspect.signature(command).parameters.values()
+    for parameter in parameters:
+        details = _ARGUMENTS[parameter.name]
+        if parameter.default is parameter.empty:
+            parser.add_argument(parameter.name, **details)
+        else:
+            parser.add_argument(f"--{parameter.name}", default=parameter.default, **details)
+
+
+def _save(rows: DataFrame, folder: str) -> None:
+    StoredTable(rows.sparkSession, folder).replace(rows)
+    _log.info("The result is in %s", folder)

@@ -14,13 +14,22 @@ def is_valid_bucket(bucket: Column | str = "bucket_name") -> Column:
     return F.coalesce(F.regexp_like(bucket, F.lit(rf"\A{BUCKET_NAME}\z")), F.lit(False))
 
 
+def is_valid_path(path: Column | str) -> Column:
+    """Whether each piece of a relative path is a proper file name. Never null."""
+
+    def is_file_name(piece: Column) -> Column:
+        return F.octet_length(piece).between(1, MAX_PIECE_BYTES) & ~piece.isin(".", "..")
+
+    return F.coalesce(F.forall(F.split(path, "/"), is_file_name), F.lit(False))
+
+
 def is_valid_object(
     bucket: Column | str = "bucket_name", name: Column | str = "object_name"
 ) -> Column:
-    """Whether the bucket is valid and each piece of the name is a proper file name. Never null."""
+    """Whether an object may have this bucket and name. Never null."""
+    return is_valid_bucket(bucket) & is_valid_path(name)
 
-    def is_file_name(piece: Column) -> Column:
-        return F.octet_length(piece).between(1, MAX_PIECE_BYTES) & ~piece.isin(".", "..")
 
-    pieces_are_valid = F.coalesce(F.forall(F.split(name, "/"), is_file_name), F.lit(False))
-    return is_valid_bucket(bucket) & pieces_are_valid
+def object_path() -> Column:
+    """Where an object lies under the root of its store: ``<bucket_name>/<object_name>``."""
+    return F.concat("bucket_name", F.lit("/"), "object_name")

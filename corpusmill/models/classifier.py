@@ -62,20 +62,28 @@ class TextClassifier:
         scored = scored.withColumn("_prediction", F.col("_prediction").cast("int"))
         return self._labels.decode(scored, "_prediction", into).drop("_prediction")
 
-    def save(self, folder: str) -> None:
-        """Save the vectorizer, the weights and the classes, in place of an earlier model."""
+    def save(self, folder: str, cleaner_id: str | None = None) -> None:
+        """Save the vectorizer, the weights and the classes, in place of an earlier model.
+
+        ``cleaner_id`` names the fit of the cleaner whose output the model was trained on.
+        """
         name = None
         if self._model is not None:
             name = f"model-{uuid.uuid4().hex}"
             self._model.save(files.join(folder, name))
-        classes = self._labels.classes
-        StoredTable(classes.sparkSession, folder).replace(classes, {"model": name})
+        classes, notes = self._labels.classes, {"model": name, "cleaner_id": cleaner_id}
+        StoredTable(classes.sparkSession, folder).replace(classes, notes)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TextClassifier":
-        """Restore a saved classifier."""
+    def load(
+        cls, spark: SparkSession, folder: str, cleaner_id: str | None = None
+    ) -> "TextClassifier":
+        """Restore a saved classifier. Given a ``cleaner_id``, it must be the one saved with it."""
         saved = StoredTable(spark, folder)
-        labels, name = LabelEncoder(saved.read()), saved.notes()["model"]
+        labels, notes = LabelEncoder(saved.read()), saved.notes()
+        if cleaner_id and cleaner_id != notes["cleaner_id"]:
+            raise ValueError(f"The classifier in {folder} is older than the cleaner; retrain it.")
+        name = notes["model"]
         return cls(PipelineModel.load(files.join(folder, name)) if name else None, labels)
 
 

@@ -80,7 +80,7 @@ class Cleaner:
         unfitted = cls._from_tables(tables, steps, columns)
         words = unfitted._to_words(train)
         if steps.frequent_words:
-            words = materialize(words, "train-words")
+            words = _materialize_words(words)
         cleaner = unfitted._fitted_on(words)
         return cleaner, cleaner._finish(words)
 
@@ -88,6 +88,10 @@ class Cleaner:
         """Clean rows as train was cleaned. They never affect what was learned."""
         return self._finish(self._to_words(rows))
 
+    def without_encoders(self) -> "Cleaner":
+        """The same cleaner for rows that have no label."""
+        return replace(self, label_encoder=None, one_hot_encoder=None)
+
     def save(self, spark: SparkSession, folders: Folders) -> None:
         """Save the state, one table per part, so that later data can be cleaned without train."""
         notes = {
@@ -106,17 +110,12 @@ class Cleaner:
     @classmethod
     def load(cls, spark: SparkSession, folders: Folders) -> "Cleaner":
         """Restore a saved cleaner. Fails if a part is missing or stems from another fit."""
-        anchor = StoredTable(spark, folders.stop_words)
-        if not anchor.exists():
-            raise FileNotFoundError(f"The cleaner's table stop_words is not in {anchor.folder}.")
-        notes = anchor.notes()
+        notes = _saved_notes("stop_words", StoredTable(spark, folders.stop_words))
         steps = CleaningSteps(**notes["steps"])
         state = {}
         for name, table in _state_tables(spark, folders, steps).items():
-            if not table.exists():
-                raise FileNotFoundError(f"The cleaner's table {name} is not in {table.folder}.")
-            if table.notes() != notes:
-                raise ValueError(f"{table.folder} and {anchor.folder} stem from different fits.")
+            if _saved_notes(name, table) != notes:
+                raise ValueError(f"{table.folder} and the stop words stem from different fits.")
             state[name] = table.read()
         return cls(
             steps,
@@ -129,6 +128,11 @@ class Cleaner:
             OneHotEncoder(state["one_hot_encoder"]) if steps.one_hot else None,
         )
 
+    @staticmethod
+    def saved_fit_id(spark: SparkSession, folders: Folders) -> str:
+        """An id that changes whenever a cleaner is saved to these folders."""
+        return _saved_notes("stop_words", StoredTable(spark, folders.stop_words))["fit_id"]
+
     @classmethod
     def _from_tables(cls, tables: WordTables, steps: CleaningSteps, columns: Columns) -> "Cleaner":
         parts = {}
@@ -202,13 +206,7 @@ class Cleaner:
 
     def _keeps_spacing(self) -> bool:
         steps = self.steps
-        word_steps = (
-            steps.keep_tags,
-            steps.remove_stop_words,
-            steps.replace_words,
-            steps.frequent_words,
-        )
-        return not (steps.normalize_whitespace or any(word_steps))
+        return not (steps.normalize_whitespace or steps.word_tables() or steps.frequent_words)
 
     def _state(self) -> dict[str, DataFrame]:
         state = {}
@@ -234,6 +232,12 @@ def stop_words_for(stop_list: DataFrame, steps: CleaningSteps = CleaningSteps())
     return StopWords.from_list(pieces)
 
 
+def _materialize_words(rows: DataFrame) -> DataFrame:
+    """Write each text's words as one string, which Parquet handles much faster than an array."""
+    written = materialize(rows.withColumn(_WORDS, join_words(_WORDS)), "train-words")
+    return written.withColumn(_WORDS, text_functions.unjoin_words(_WORDS))
+
+
 def _normalize_letters(rows: DataFrame, text: str, steps: CleaningSteps) -> DataFrame:
     switches = ((steps.nfkc, nfkc), (steps.lower_case, F.lower), (steps.fold_accents, fold_accents))
     for is_on, step in switches:
@@ -264,13 +268,12 @@ def _state_tables(
 ) -> dict[str, StoredTable]:
     """The four tables that every cleaner saves, and those that only some steps need."""
     names = ("stop_words", "frequent_words", "label_encoder", "one_hot_encoder")
-    tables = {name: StoredTable(spark, getattr(folders, name)) for name in names}
-    optional = {
-        "lexicon": steps.keep_tags,
-        "suffix_rules": steps.keep_tags,
-        "word_forms": steps.replace_words,
-    }
-    for name, is_needed in optional.items():
-        if is_needed:
-            tables[name] = StoredTable(spark, folders.word_tables, name)
-    return tables
+    optional = {name: StoredTable(spark, folders.word_tables, name) for name in steps.word_tables()}
+    return optional | {name: StoredTable(spark, getattr(folders, name)) for name in names}
+
+
+def _saved_notes(name: str, table: StoredTable) -> dict:
+    notes = table.notes()
+    if not notes:
+        raise FileNotFoundError(f"The cleaner's table {name} is not in {table.folder}.")
+    return notes

@@ -76,9 +76,9 @@ class Tokenizer:
         )
         return cls(small_frame(counts.sparkSession, vocabulary), settings)
 
-    def save(self, folder: str) -> None:
-        """Save the vocabulary, the reserved tokens and the settings in one step."""
-        notes = {"reserved_tokens": RESERVED_TOKENS, "settings": asdict(self.settings)}
+    def save(self, folder: str, **notes: object) -> None:
+        """Save the vocabulary, the reserved tokens, the settings and any notes in one step."""
+        notes |= {"reserved_tokens": RESERVED_TOKENS, "settings": asdict(self.settings)}
         StoredTable(self.vocabulary.sparkSession, folder).replace(self.vocabulary, notes)
 
     @classmethod

@@ -1,6 +1,8 @@
 """Dropping and replacing words by table. Each operator rewrites an array column of words."""
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions.stemming import stem
@@ -8,6 +10,34 @@ from corpusmill.operators.lookup import Lookup
 from corpusmill.operators.word_counts import count_occurrences, most_frequent
 from corpusmill.workspace import materialize_and_count, small_frame
 
+# The languages for which Spark ships a stop list, by their ISO 639-1 codes.
+BUILT_IN_LANGUAGES = {
+    "da": "danish",
+    "de": "german",
+    "en": "english",
+    "es": "spanish",
+    "fi": "finnish",
+    "fr": "french",
+    "hu": "hungarian",
+    "it": "italian",
+    "nl": "dutch",
+    "no": "norwegian",
+    "pt": "portuguese",
+    "ru": "russian",
+    "sv": "swedish",
+    "tr": "turkish",
+}
+
+
+def built_in_stop_list(spark: SparkSession) -> DataFrame:
+    """The stop lists that come with Spark, as a table of ``lang`` and ``word``."""
+    entries = [
+        {"lang": code, "word": word}
+        for code, language in BUILT_IN_LANGUAGES.items()
+        for word in StopWordsRemover.loadDefaultStopWords(language)
+    ]
+    return small_frame(spark, pa.Table.from_pylist(entries))
+
 
 class StopWords:
     """Words to drop, per language. Its state is ``entries``: distinct lower-case (lang, word)."""

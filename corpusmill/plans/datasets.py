@@ -1,6 +1,7 @@
 """From train and val texts to saved batches of token ids."""
 
 import logging
+import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -58,6 +59,7 @@ def tokenize_splits(
 
     _log.info("Fitting the tokenizer on train")
     tokenizer = Tokenizer.fit(train, [text for text, _, _ in sides], tokenizing)
+    fit_id = uuid.uuid4().hex
 
     def write_batches(split: str, rows: DataFrame) -> DataFrame:
         for text, ids, length in sides:
@@ -68,7 +70,7 @@ def tokenize_splits(
         for _, ids, length in sides:
             batches = batches.withColumn(ids, _pad_each(ids, length))
         table = StoredTable(spark, folders.datasets, split)
-        table.replace(batches)
+        table.replace(batches, {"fit_id": fit_id})
         return table.read()
 
     _log.info("Saving the batches in %s", folders.datasets)
@@ -76,12 +78,22 @@ def tokenize_splits(
         spark,
         lambda: write_batches(TRAIN, train),
         lambda: write_batches(VAL, val),
-        lambda: tokenizer.save(folders.vectorizer),
+        lambda: tokenizer.save(folders.vectorizer, fit_id=fit_id),
         lambda: save_vocabulary(tokenizer.vocabulary, folders.vocabulary),
     )
     return Datasets(tokenizer, train_batches, val_batches)
 
 
+def load_datasets(spark: SparkSession, folders: Folders) -> Datasets:
+    """What ``tokenize_splits`` saved. Fails if a stop left ids beside another tokenizer's."""
+    train, val = (StoredTable(spark, folders.datasets, split) for split in (TRAIN, VAL))
+    saved = Datasets(Tokenizer.load(spark, folders.vectorizer), train.read(), val.read())
+    parts = (train, val, StoredTable(spark, folders.vectorizer))
+    if len({part.notes().get("fit_id") for part in parts}) > 1:
+        raise ValueError(f"{folders.datasets} and the tokenizer stem from different fits.")
+    return saved
+
+
 def pairs_to_batches(pairs: DataFrame, settings: Settings) -> Datasets:
     """Split pairs of input and target texts, and ``tokenize_splits``. Test is never tokenized."""
     columns = settings.columns

@@ -4,14 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from corpusmill import schemas
 from corpusmill.operators.splitting import Splits
 from corpusmill.plans.prepare import prepare
 from corpusmill.session import together
 from corpusmill.settings import Settings
-from corpusmill.sources.deliveries import OK, parse_json_lines
+from corpusmill.sources.deliveries import OK, parse_csv, parse_documents, parse_json_lines
 from corpusmill.sources.object_store import ObjectStore
 from corpusmill.sources.stored_table import StoredTable
-from corpusmill.sources.vocabulary_files import check_vocabularies, vocabulary_entries
+from corpusmill.sources.vocabulary_files import FILE_NAME, check_vocabularies, vocabulary_entries
 from corpusmill.workspace import materialize
 
 CORPUS, QUARANTINE = "corpus", "quarantine"
@@ -33,6 +34,16 @@ def ingest(parsed: DataFrame, folder: str, load: str, evidence: str = "record")
     return rows
 
 
+def ingest_from_store(
+    store: ObjectStore, ending: str, folder: str, load: str, schema: str = schemas.CORPUS_RECORD
+) -> DataFrame:
+    """``ingest`` a store's ``.jsonl`` or ``.csv`` objects as records, or its ``.txt`` as texts."""
+    if ending == ".txt":
+        return ingest(parse_documents(_corpus_files(store, ending)), folder, load, "payload")
+    parse = {".jsonl": parse_json_lines, ".csv": parse_csv}[ending]
+    return ingest(parse(_corpus_files(store, ending), schema), folder, load)
+
+
 def ingest_vocabularies(delivered: DataFrame, folder: str, load: str) -> DataFrame:
     """The entries of the sound vocabulary files. The others are listed in ``quarantine``."""
     checked = materialize(check_vocabularies(delivered), "vocabularies")
@@ -47,9 +58,8 @@ def prepare_from_store(store: ObjectStore, settings: Settings) -> Splits:
     Bad lines go to ``quarantine`` under the root folder, with their object's name. To publish
     the splits and the cleaner, let that root be a bucket of the store.
     """
-    corpus_files = store.list_objects().where(F.col("object_name").endswith(".jsonl"))
     schema = settings.raw_data.schema
-    parsed = parse_json_lines(store.download(corpus_files).drop("n_bytes"), schema)
+    parsed = parse_json_lines(_corpus_files(store, ".jsonl"), schema)
     _, sound, damaged = _sort_out(parsed, "record")
     splits, _ = together(
         store.spark,
@@ -59,6 +69,12 @@ def prepare_from_store(store: ObjectStore, settings: Settings) -> Splits:
     return splits
 
 
+def _corpus_files(store: ObjectStore, ending: str) -> DataFrame:
+    name = F.col("object_name")
+    wanted = store.list_objects().where(name.endswith(ending) & ~name.endswith(FILE_NAME))
+    return store.download(wanted).drop("n_bytes")
+
+
 def _sort_out(parsed: DataFrame, evidence: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse once, and give all rows, the sound ones and the damaged ones."""
     is_sound = F.col("status") == OK

@@ -12,6 +12,8 @@ from corpusmill.session import together
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.workspace import materialize
 
+SAMPLES = "samples"
+
 _HOURLY_KEY = ("hour_start", "url_path")
 _EPOCH = date(1970, 1, 1)
 
@@ -23,7 +25,7 @@ def load_request_log(log: DataFrame, folder: str) -> StoredTable:
 
     A day is loaded once, so pass only days whose log is complete. The table itself notes its
     days, in the same step as their counts, which lets a stopped job resume without counting
-    anything twice. Requests without a time go to the table ``quarantine``.
+    anything twice. Requests without a time are quarantined in the table ``untimed_requests``.
     """
     spark = log.sparkSession
     counts = StoredTable(spark, folder, "hourly_counts")
@@ -33,7 +35,7 @@ def load_request_log(log: DataFrame, folder: str) -> StoredTable:
     for day in days:
         if day.isoformat() not in counts.notes().get("days", []):
             _log.info("Loading the requests logged on %s", day)
-            _load_day(log, day, counts, StoredTable(spark, folder, "quarantine"))
+            _load_day(log, day, counts, StoredTable(spark, folder, "untimed_requests"))
     return counts
 
 
@@ -45,7 +47,7 @@ def ingest_scrapes(scrapes: DataFrame, folder: str) -> StoredTable:
     """
     spark = scrapes.sparkSession
     seen = StoredTable(spark, folder, "scrapes")
-    sample_table = StoredTable(spark, folder, "samples")
+    sample_table = StoredTable(spark, folder, SAMPLES)
     load = f"load-{len(seen.loads())}"
     new = scrapes.dropDuplicates(["scrape_id"])
     if seen.exists():

@@ -9,10 +9,10 @@ from corpusmill import schemas
 from corpusmill.operators.balancing import rebalance
 from corpusmill.operators.cleaner import Cleaner, WordTables
 from corpusmill.operators.splitting import Splits, split_rows
-from corpusmill.settings import Settings, WordTablePaths
+from corpusmill.operators.word_lists import built_in_stop_list
+from corpusmill.settings import Settings
 from corpusmill.sources.corpus import read_corpus
 from corpusmill.sources.splits import SplitsFolder
-from corpusmill.sources.tables import spread_if_narrow
 
 _log = logging.getLogger(__name__)
 
@@ -46,7 +46,7 @@ def prepare(corpus: DataFrame, settings: Settings) -> Splits:
     raw = split_raw_data(corpus, settings)
 
     _log.info("Fitting the cleaner on train")
-    tables = read_word_tables(spark, settings.word_tables)
+    tables = read_word_tables(spark, settings)
     cleaner, train = Cleaner.fit_transform(raw.train, tables, steps, columns)
     if steps.rebalance:
         train = rebalance(train, columns.key, columns.label, steps.rebalance, settings.split.seed)
@@ -61,10 +61,7 @@ def prepare(corpus: DataFrame, settings: Settings) -> Splits:
 def read_raw_data(spark: SparkSession, settings: Settings) -> DataFrame:
     """The raw corpus that the settings name, under its declared schema."""
     raw = settings.raw_data
-    corpus = read_corpus(spark, raw.path, raw.file_format, raw.schema, settings.columns)
-    if raw.file_format == "parquet":
-        return spread_if_narrow(corpus, raw.path, settings.columns.key)
-    return corpus
+    return read_corpus(spark, raw.path, raw.file_format, raw.schema, settings.columns)
 
 
 def split_raw_data(corpus: DataFrame, settings: Settings) -> Splits:
@@ -75,12 +72,15 @@ def split_raw_data(corpus: DataFrame, settings: Settings) -> Splits:
     return Splits(*(rows.dropDuplicates([settings.columns.key]) for rows in splits))
 
 
-def read_word_tables(spark: SparkSession, paths: WordTablePaths) -> WordTables:
-    """Open the word tables that have a path."""
-    given = {name: path for name, path in asdict(paths).items() if path}
-    return WordTables(
-        **{name: spark.read.schema(schemas.TABLES[name]).parquet(given[name]) for name in given}
-    )
+def read_word_tables(spark: SparkSession, settings: Settings) -> WordTables:
+    """Open the word tables that the cleaning steps need, as far as the settings name them."""
+    tables = {}
+    for name in settings.cleaning.word_tables():
+        if path := getattr(settings.word_tables, name):
+            tables[name] = read_corpus(spark, path, schema=schemas.TABLES[name])
+        elif name == "stop_words":
+            tables[name] = built_in_stop_list(spark)
+    return WordTables(**tables)
 
 
 def recipe(settings: Settings) -> dict:

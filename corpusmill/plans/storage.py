@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.object_names import OBJECT_KEY, is_valid_object
+from corpusmill.functions.object_names import OBJECT_KEY, is_valid_object, object_path
 from corpusmill.operators.joins import salted_join
 from corpusmill.operators.object_log import is_valid_upload, latest_uploads, reconcile
 from corpusmill.session import together
@@ -11,6 +11,7 @@ from corpusmill.sources.object_store import ObjectStore
 from corpusmill.sources.object_tasks import REFUSED
 from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
+from corpusmill.sources.transfers import upload_files
 from corpusmill.workspace import materialize
 
 
@@ -51,11 +52,9 @@ def answer_downloads(store: ObjectStore, calls: DataFrame) -> DataFrame:
 
 
 def mirror(source: ObjectStore, target: ObjectStore) -> DataFrame:
-    """Copy to ``target`` the objects that it lacks or has with other bytes, and tell which.
-
-    Any folder of folders is a store, so this also uploads files to a store or downloads them.
-    """
-    return target.sync(source.download(source.list_objects()))
+    """Copy to ``target`` the objects that it lacks or has with other bytes, and tell which."""
+    manifest = source.list_objects().withColumn("file_path", object_path())
+    return upload_files(target, manifest, source.root).drop("file_path")
 
 
 def audit(store: ObjectStore, wanted: DataFrame, folder: str) -> DataFrame:
@@ -159,7 +158,7 @@ def _verify_bytes(store: ObjectStore, written: DataFrame) -> DataFrame:
 
 
 def _require_none(objects: DataFrame, fault: str) -> None:
-    example = objects.select(F.min(F.concat_ws("/", *OBJECT_KEY))).first()[0]
+    example = objects.select(F.min(object_path())).first()[0]
     if example is not None:
         raise StoreMismatch(f"The object {example} {fault}.")
 

@@ -18,6 +18,7 @@ from corpusmill.operators.splitting import TEST, split_rows
 from corpusmill.plans.prepare import recipe
 from corpusmill.session import together
 from corpusmill.settings import Settings
+from corpusmill.sources.corpus import conform
 from corpusmill.sources.splits import SplitsFolder
 from corpusmill.sources.stored_table import DELETED, StoredTable
 from corpusmill.workspace import materialize
@@ -95,8 +96,4 @@ def _admit(updates: DataFrame, key: str, folder: str, save_id: str) -> DataFrame
 
 def _as_rows_of(schema: StructType, edits: DataFrame) -> DataFrame:
     """The edits as changes to a table. A column that edits don't carry is null."""
-    columns = [
-        (F.col(c.name) if c.name in edits.columns else F.lit(None)).cast(c.dataType).alias(c.name)
-        for c in schema
-    ]
-    return edits.select(*columns, (~is_put()).alias(DELETED))
+    return conform(edits, schema, (~is_put()).alias(DELETED))

@@ -1,18 +1,15 @@
 """The whole jobs on the labelled corpus: preparing, updating, batching and a trial model."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.models.classifier import TextClassifier
-from corpusmill.models.scoring import accuracy
-from corpusmill.operators.cleaner import Cleaner
 from corpusmill.operators.splitting import Splits, stack
-from corpusmill.plans import datasets, prepare, updates
+from corpusmill.plans import datasets, prepare, training, updates
 from corpusmill.queries.inputs import corpus_settings, saved_cleaner
-from corpusmill.session import together
-from corpusmill.settings import Settings
+from corpusmill.settings import CleaningSteps, Settings
 from corpusmill.sources import files
-from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.tables import read_table
 from corpusmill.workspace import work_folder
 
@@ -25,6 +22,18 @@ def prepare_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     return saved_texts(prepare.prepare_splits(spark, Settings.load(spark, settings_file)))
 
 
+def rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepare the splits with oversampling on; give the saved rows and texts per split and label.
+
+    Only train is evened out. Val and test keep the shares that a model will meet later.
+    """
+    settings = replace(corpus_settings(spark, data_dir), cleaning=CleaningSteps(rebalance="over"))
+    saved = stack(**prepare.prepare_splits(spark, settings)._asdict())
+    return saved.groupBy("split", "class_label").agg(
+        F.count("*").alias("n_rows"), F.count_distinct("text_id").alias("n_texts")
+    )
+
+
 def splits_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text of the saved splits after the updates were merged in, without a refit."""
     settings = corpus_settings(spark, data_dir)
@@ -71,18 +80,14 @@ def label_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model and its accuracy on val, overall and per label, are saved beside the cleaner.
     """
+    return training.train_classifier(spark, corpus_settings(spark, data_dir))
+
+
+def classify_raw_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw test text's label beside that given by the saved cleaner and saved classifier."""
     settings = corpus_settings(spark, data_dir)
-    folders = settings.folders
-    splits = prepare.prepare_splits(spark, settings)
-    classifier = TextClassifier.fit(splits.train, Cleaner.load(spark, folders).label_encoder)
-    predictions = classifier.predict(splits.val).select("text_id", "class_label", "predicted_label")
-    report = accuracy(predictions, "class_label", "predicted_label", by="class_label")
-    together(
-        spark,
-        lambda: classifier.save(files.join(folders.root, "classifier")),
-        lambda: StoredTable(spark, folders.root, "val_accuracy").replace(report),
-    )
-    return predictions
+    training.train_classifier(spark, settings)
+    return training.score_on_test(spark, settings)
 
 
 def saved_texts(splits: Splits) -> DataFrame:

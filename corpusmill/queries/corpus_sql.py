@@ -52,6 +52,16 @@ FITTED_CLEANER = f"""{TEXTS}, {CUT_STOP_WORDS}, {CLASSES}, frequent AS (
 
 PREPARED_SPLITS = f"WITH {FITTED_CLEANER} {_as_saved('texts')}"
 
+OVERSAMPLED_CLASS_SIZES = f"""
+WITH {TEXTS}, sizes AS (
+    SELECT split, class_label, count(*) AS n_texts
+    FROM texts WHERE split <> 'train' OR class_label IS NOT NULL GROUP BY ALL
+)
+SELECT split, class_label,
+       if(split = 'train', max(n_texts) OVER (PARTITION BY split), n_texts) AS n_rows, n_texts
+FROM sizes
+"""
+
 UPDATED_CORPUS = """
 WITH edits AS (
     SELECT DISTINCT ON (text_id) * FROM text_updates WHERE change_type IN ('put', 'delete')

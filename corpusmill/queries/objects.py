@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.functions.object_names import object_path
 from corpusmill.operators import object_log
 from corpusmill.operators.object_log import latest_uploads
 from corpusmill.plans import storage
@@ -13,6 +14,7 @@ from corpusmill.sources.object_tasks import REFUSED
 from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.tables import read_table
+from corpusmill.sources.transfers import download_files
 from corpusmill.workspace import work_folder
 
 LAST_SYNC = datetime(2025, 3, 8, tzinfo=UTC)
@@ -72,13 +74,19 @@ def objects_sync(spark: SparkSession, data_dir: str, last_sync: datetime = LAST_
 
 
 def objects_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Download the whole store to a folder, and give the objects and bytes copied per bucket."""
+    """Copy the whole store to a second one, and give the objects and bytes copied per bucket."""
     copied = storage.mirror(filled_store(spark, data_dir), ScratchStore(spark))
     return copied.groupBy("bucket_name").agg(
         F.count("*").alias("n_objects"), F.sum("n_bytes").alias("n_bytes")
     )
 
 
+def objects_to_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each object that a download call names as a file, and tell what came of each name."""
+    wanted = _calls(spark, data_dir, "download").withColumn("file_path", object_path())
+    return download_files(filled_store(spark, data_dir), wanted, work_folder(spark, "downloads"))
+
+
 def object_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per bucket, what was stored, downloaded, deleted and left in the store's whole cycle."""
     return storage.run_lifecycle(

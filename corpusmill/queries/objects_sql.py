@@ -78,6 +78,13 @@ WITH {STORE}
 SELECT bucket_name, count(*) AS n_objects, sum(n_bytes)::BIGINT AS n_bytes FROM store GROUP BY ALL
 """
 
+DOWNLOADED_FILES = f"""
+WITH {STORE}
+SELECT DISTINCT {_KEY}, bucket_name || '/' || object_name AS file_path, n_bytes,
+       if({VALID_NAME}, if(n_bytes IS NULL, 'missing', 'added'), 'refused') AS action
+FROM object_calls LEFT JOIN store USING ({_KEY}) WHERE call_type = 'download'
+"""
+
 BUCKET_LIFECYCLES = f"""
 WITH {STORE}, deletes AS (
     SELECT DISTINCT {_KEY}, true AS is_deleted FROM object_calls WHERE call_type = 'delete'

@@ -1,12 +1,16 @@
 """The final tables of the streaming jobs. Each job is stopped midway and resumed."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusmill.queries.inputs import saved_cleaner, saved_tokenizer
+from corpusmill.plans.prepare import prepare_splits
+from corpusmill.queries.corpus import saved_texts
+from corpusmill.queries.inputs import corpus_settings, saved_cleaner, saved_tokenizer
+from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.tables import read_table
-from corpusmill.streaming import counters, inventory, requests, texts
+from corpusmill.streaming import counters, inventory, loads, requests, texts
 from corpusmill.streaming.backfill import backfill
 
 # The column of each table that tells when a row arrived.
@@ -21,45 +25,64 @@ _ARRIVAL = {
 
 def request_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's running request counter."""
-    return backfill(requests.keep_totals, _history(spark, data_dir, "http_requests"))
+    return _final_table(requests.keep_totals, spark, data_dir, "http_requests")
 
 
 def request_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's five-minute request rate, for every minute."""
-    return backfill(requests.keep_rates, _history(spark, data_dir, "http_requests"))
+    return _final_table(requests.keep_rates, spark, data_dir, "http_requests")
 
 
 def request_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's punctual and late requests in 15-second windows."""
-    return backfill(requests.keep_windows, _history(spark, data_dir, "http_requests"))
+    return _final_table(requests.keep_windows, spark, data_dir, "http_requests")
+
+
+def scrape_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of all polls, each poll parsed once as it arrives."""
+    return _final_table(loads.keep_samples, spark, data_dir, "metric_scrapes")
 
 
 def counter_total_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's request total across its restarts, by its polled counter."""
-    return backfill(counters.keep_counter_totals, _history(spark, data_dir, "metric_scrapes"))
+    return _final_table(counters.keep_counter_totals, spark, data_dir, "metric_scrapes")
 
 
 def objects_state_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects that are live after all uploads and deletes."""
-    return backfill(inventory.keep_inventory, _history(spark, data_dir, "uploads", "object_calls"))
+    return _final_table(inventory.keep_inventory, spark, data_dir, "uploads", "object_calls")
 
 
 def clean_text_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving text, cleaned and label-encoded by the saved cleaner."""
     job = partial(texts.clean_updates, cleaner=saved_cleaner(spark, data_dir))
-    cleaned = backfill(job, _history(spark, data_dir, "text_updates"))
+    cleaned = _final_table(job, spark, data_dir, "text_updates")
     return cleaned.select("update_id", "text_id", "clean_text", "label_id")
 
 
 def tokenize_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arriving text as padded ids of the saved tokenizer, and whether it was cut."""
     job = partial(texts.encode_updates, tokenizer=saved_tokenizer(spark, data_dir))
-    return backfill(job, _history(spark, data_dir, "text_updates"))
+    return _final_table(job, spark, data_dir, "text_updates")
 
 
 def word_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running count of every word of the arriving texts, per language."""
-    return backfill(texts.keep_word_counts, _history(spark, data_dir, "text_updates"))
+    return _final_table(texts.keep_word_counts, spark, data_dir, "text_updates")
+
+
+def splits_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text of the saved splits, after each edit was merged in as it arrived."""
+    settings = corpus_settings(spark, data_dir)
+    prepare_splits(spark, settings)
+    job = partial(loads.keep_splits_current, settings=settings)
+    return saved_texts(backfill(job, _history(spark, data_dir, "text_updates")).load())
+
+
+def _final_table(
+    job: Callable[..., StoredTable], spark: SparkSession, data_dir: str, *tables: str
+) -> DataFrame:
+    return backfill(job, _history(spark, data_dir, *tables)).read()
 
 
 def _history(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:

@@ -6,21 +6,18 @@ from pyspark.sql import functions as F
 from corpusmill.functions.markup import strip_html
 from corpusmill.functions.text import join_words, plain_words, split_words
 from corpusmill.models.context_tagger import ContextTagger, with_word_classes
-from corpusmill.models.ending_tagger import EndingTagger
-from corpusmill.models.scoring import accuracy
 from corpusmill.operators.lookup import Lookup
-from corpusmill.operators.splitting import TEST, split_of
 from corpusmill.operators.tagging import (
     UNKNOWN_TAG,
     Tagger,
     attach_tags,
     fit_suffix_rules,
     keep_tagged,
-    one_tag_each,
 )
 from corpusmill.operators.word_counts import count_occurrences
+from corpusmill.plans.training import train_ending_tagger
 from corpusmill.queries.inputs import save
-from corpusmill.session import together
+from corpusmill.settings import Folders
 from corpusmill.sources.tables import read_distinct, read_spread, read_table
 from corpusmill.workspace import materialize, work_folder
 
@@ -57,25 +54,15 @@ def pos_tagger_learned(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is saved, and so is its accuracy on the held-out fifth of the lexicon, per language.
     """
-    entries = one_tag_each(read_table(spark, data_dir, "lexicon"))
-    is_held_out = split_of("word") == TEST
-    training, held_out = entries.where(~is_held_out), entries.where(is_held_out)
-    model = EndingTagger.fit(training)
-    checked = model.predict(held_out, "word", "lang", "predicted_tag")
-    together(
-        spark,
-        lambda: model.save(work_folder(spark, "ending-tagger")),
-        lambda: save(accuracy(checked, "tag", "predicted_tag", "lang"), "tagger-accuracy"),
-    )
-
-    languages = Lookup(training.select("lang").distinct(), ["lang"], F.lit(True))
+    lexicon = read_table(spark, data_dir, "lexicon")
+    model, entries = train_ending_tagger(lexicon, Folders(work_folder(spark, "tagger")))
+    languages = entries.where("NOT held_out").select("lang").distinct()
     texts = read_spread(spark, data_dir, "raw_texts").select("lang", "raw_text")
-    texts = languages.attach(texts, ["lang"], "is_learned").where("is_learned")
-    corpus_words = count_occurrences(texts, plain_words("raw_text"), ["lang"])
+    texts = Lookup(languages, ["lang"], F.lit(True)).attach(texts, ["lang"], "is_learned")
+    corpus_words = count_occurrences(texts.where("is_learned"), plain_words("raw_text"), ["lang"])
     unlisted = corpus_words.join(entries, ["lang", "word"], "left_anti")
-    words = held_out.select("lang", "word", F.lit(True).alias("held_out")).union(
-        unlisted.select("lang", "word", F.lit(False))
-    )
+    held_out = entries.where("held_out").select("lang", "word", "held_out")
+    words = held_out.union(unlisted.select("lang", "word", F.lit(False)))
     return model.predict(words, "word", "lang", "predicted_tag")
 
 

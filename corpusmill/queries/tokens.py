@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill import schemas
 from corpusmill.functions.sequences import count_unknown, pad, padding_mask
-from corpusmill.models import sequence_model
 from corpusmill.operators.conversations import reply_pairs
 from corpusmill.operators.splitting import TEST, split_of, split_rows
-from corpusmill.plans import datasets
+from corpusmill.plans import datasets, training
 from corpusmill.plans.prepare import read_raw_data
 from corpusmill.queries.inputs import PAIR_TEXTS, pair_tokenizer, saved_tokenizer
 from corpusmill.settings import Columns, Folders, RawData, Settings, TokenizerSettings
-from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.tables import read_distinct, read_spread, read_table, table_path
 from corpusmill.sources.vocabulary_files import load_vocabulary, save_vocabulary
 from corpusmill.workspace import materialize, work_folder
@@ -75,7 +73,8 @@ def tokenizer_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save padded train and val batches of the pairs, split by thread; give each pair as saved."""
-    return _thread_datasets(spark, data_dir).rows().select("pair_id", *_EXAMPLE_COLUMNS)
+    saved = _thread_datasets(spark, data_dir, Folders(work_folder(spark, "pairs")))
+    return saved.rows().select("pair_id", *_EXAMPLE_COLUMNS)
 
 
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,17 +88,15 @@ def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a sequence model on the train batches; give its text and loss for each val pair."""
-    saved = _thread_datasets(spark, data_dir)
-    model = StoredTable(spark, work_folder(spark, "sequence-model"))
-    sequence_model.train(saved.train, saved.tokenizer, model)
-    predictions = sequence_model.predict(saved.val, saved.tokenizer, model)
-    return predictions.select("pair_id", "predicted_text", "loss")
+    folders = Folders(work_folder(spark, "pairs"))
+    _thread_datasets(spark, data_dir, folders)
+    return training.train_sequence_model(spark, folders).select("pair_id", "predicted_text", "loss")
 
 
-def _thread_datasets(spark: SparkSession, data_dir: str) -> datasets.Datasets:
+def _thread_datasets(spark: SparkSession, data_dir: str, folders: Folders) -> datasets.Datasets:
     settings = Settings(
         raw_data=RawData(table_path(data_dir, "text_pairs"), schema=schemas.TABLES["text_pairs"]),
-        folders=Folders(work_folder(spark, "pairs")),
+        folders=folders,
         columns=Columns(key="pair_id", text="input_text", group="thread_id"),
         tokenizer=_PLAIN_WORDS,
     )

@@ -5,6 +5,7 @@ RAW_TEXTS = (
     " created_at timestamp"
 )
 CORPUS_RECORD = "text_id bigint, lang string, class_label string, raw_text string"
+FILE_MANIFEST = "bucket_name string, object_name string, file_path string"
 
 TABLES = {
     "raw_texts": RAW_TEXTS,

@@ -57,7 +57,10 @@ class Columns:
 
 @dataclass(frozen=True)
 class WordTablePaths:
-    """Parquet tables of hand-kept word knowledge. Each is needed only by the step that uses it."""
+    """Parquet or stored tables of word knowledge. Each is needed only by the step that uses it.
+
+    Without ``stop_words``, the stop lists that come with Spark are used.
+    """
 
     stop_words: str | None = None
     lexicon: str | None = None
@@ -79,6 +82,8 @@ class Folders:
     vocabulary: str = ""
     vectorizer: str = ""
     datasets: str = ""
+    models: str = ""
+    reports: str = ""
 
     def __post_init__(self) -> None:
         if not self.root:
@@ -132,6 +137,16 @@ class CleaningSteps:
         _require_choice("rebalance", self.rebalance, (None, "under", "over", "weights"))
         _require_range("frequent_words", self.frequent_words, 0, MAX_VOCAB_SIZE)
 
+    def word_tables(self) -> list[str]:
+        """The names of the word tables that these steps draw on."""
+        is_needed = {
+            "lexicon": self.keep_tags,
+            "suffix_rules": self.keep_tags,
+            "stop_words": self.remove_stop_words,
+            "word_forms": self.replace_words,
+        }
+        return [name for name in is_needed if is_needed[name]]
+
 
 @dataclass(frozen=True)
 class TokenizerSettings:

@@ -2,13 +2,14 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpusmill import schemas
 from corpusmill.settings import Columns
 from corpusmill.sources import files
+from corpusmill.sources.stored_table import StoredTable
 
 RECORD_FORMATS = ("parquet", "csv", "jsonl")
 
@@ -25,14 +26,18 @@ def read_corpus(
 ) -> DataFrame:
     """Load a corpus under a declared schema. A record that does not fit it fails the job.
 
-    In CSV an empty field is null and a quoted empty field is the empty string. With the format
+    The format ``"parquet"`` also takes a stored table, so one job's output can feed the next. In
+    CSV an empty field is null and a quoted empty field is the empty string. With the format
     ``"text"`` each line is a text, its key is a hash of the line and all other columns are null.
     """
     _require_format(file_format, (*RECORD_FORMATS, "text"))
     if not files.exists(spark, path):
-        raise FileNotFoundError(f"There is no raw corpus at {path}.")
+        raise FileNotFoundError(f"There is no raw corpus or other table at {path}.")
     if file_format == "text":
-        return _lines_as_texts(spark.read.text(path), StructType.fromDDL(schema), columns)
+        lines = spark.read.text(path).select(F.xxhash64("value"), "value")
+        return conform(lines.toDF(columns.key, columns.text), StructType.fromDDL(schema))
+    if file_format == "parquet" and StoredTable(spark, path).exists():
+        return conform(StoredTable(spark, path).read(), StructType.fromDDL(schema))
     reader = spark.read.schema(schema)
     if file_format == "parquet":
         return reader.parquet(path)
@@ -60,11 +65,13 @@ def write_corpus(rows: DataFrame, path: str, file_format: str = "parquet") -> No
         )
 
 
-def _lines_as_texts(lines: DataFrame, schema: StructType, columns: Columns) -> DataFrame:
-    known = {columns.key: F.xxhash64("value"), columns.text: F.col("value")}
-    return lines.select(
-        [known.get(c.name, F.lit(None)).cast(c.dataType).alias(c.name) for c in schema]
-    )
+def conform(rows: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
+    """The rows under a schema, followed by any ``extra`` columns. A column they lack is null."""
+
+    def value(name: str) -> Column:
+        return F.col(name) if name in rows.columns else F.lit(None)
+
+    return rows.select(*[value(c.name).cast(c.dataType).alias(c.name) for c in schema], *extra)
 
 
 def _require_format(file_format: str, known: tuple[str, ...]) -> None:

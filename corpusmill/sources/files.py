@@ -39,6 +39,8 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its scheme, as Spark resolves it against the default file system."""
+    if "://" in path:
+        return path
     system, target = _open(spark, path)
     return system.makeQualified(target).toString()
 

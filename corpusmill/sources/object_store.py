@@ -1,6 +1,6 @@
 """Bulk work on an object store, given and answered as tables of objects."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -32,7 +32,7 @@ class ObjectStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.root = root if "://" in root else files.qualified(spark, root)
+        self.root = files.qualified(spark, root)
 
     def create_buckets(self, names: DataFrame) -> None:
         """Create those of the valid buckets named in ``names`` that are missing."""
@@ -75,9 +75,9 @@ class ObjectStore:
 
     def list_top_level(self) -> DataFrame:
         """Every bucket's outermost entries. A folder's name ends in ``/`` and its size is null."""
-        buckets = self._spread(self.list_buckets())
+        buckets = spread_requests(self.list_buckets())
         entries = self._each(buckets, StoreConnection.top_level, OBJECT_COLUMNS)
-        return self._each(self._spread(entries), StoreConnection.confirm, OBJECT_COLUMNS)
+        return self._each(spread_requests(entries), StoreConnection.confirm, OBJECT_COLUMNS)
 
     def list_objects(self) -> DataFrame:
         """The inventory as of now: every object with its ``n_bytes``. No content is read.
@@ -90,7 +90,7 @@ class ObjectStore:
         pending = self.list_buckets().withColumn("object_name", F.lit(""))
         found = []
         while True:
-            walked = self._each(self._spread(pending), walk, OBJECT_COLUMNS)
+            walked = self._each(spread_requests(pending), walk, OBJECT_COLUMNS)
             entries, n_pending = materialize_and_count(walked, is_pending, "listing")
             found.append(entries.where(~is_pending))
             if not n_pending:
@@ -109,16 +109,26 @@ class ObjectStore:
         return materialize(self._each(valid, send, f"{kept}, {outcome}"), "writes")
 
     def _requests(self, names: DataFrame) -> DataFrame:
-        return self._spread(names.select(*OBJECT_KEY).where(is_valid_object()).distinct())
-
-    def _spread(self, rows: DataFrame) -> DataFrame:
-        """Use every task: the rows are small, but each one costs a request."""
-        return rows.repartition(parallelism(self.spark), *rows.columns)
+        return spread_requests(names.select(*OBJECT_KEY).where(is_valid_object()).distinct())
 
     def _each(self, rows: DataFrame, action: Action, schema: str) -> DataFrame:
-        root, arrow_schema = self.root, to_arrow_schema(StructType.fromDDL(schema))
+        return make_requests(rows, partial(StoreConnection, self.root), action, schema)
+
+
+def spread_requests(rows: DataFrame) -> DataFrame:
+    """Use every task: the rows are small, but each one costs a request.
+
+    The rows are dealt by their hash and not by their columns. After a ``distinct`` Spark would
+    take the latter for done, and then merge the partitions because they hold so few bytes.
+    """
+    return rows.repartition(parallelism(rows.sparkSession), F.xxhash64(*rows.columns))
+
+
+def make_requests(rows: DataFrame, connect: Callable, action: Action, schema: str) -> DataFrame:
+    """Have each task ``connect`` once and run the action on every row; gives the result rows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return StoreConnection(root).run(action, batches, arrow_schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return connect().run(action, batches, arrow_schema)
 
-        return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)

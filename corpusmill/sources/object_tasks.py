@@ -17,6 +17,7 @@ from corpusmill.functions.object_names import BUCKET_NAME
 Action = Callable[..., Iterable[dict]]
 
 REFUSED = "refused"
+BYTES_PER_CHUNK = 8 * 2**20
 
 # Not a valid bucket name, so that no listing or request ever reaches a half-written file.
 _DRAFTS = "_drafts"
@@ -78,19 +79,9 @@ class StoreConnection:
 
     def put(self, bucket_name: str, object_name: str, payload: bytes) -> list[dict]:
         """Store an object, whatever was there before. Its bucket is created if it is missing."""
-        path = self.path(bucket_name, object_name)
-        try:
-            if self.has_folders:
-                self._ensure_folder(bucket_name, object_name.rpartition("/")[0])
-                self._create_through_draft(path, payload)
-            else:
-                self._ensure_folder(bucket_name)
-                self._create(path, payload)
-        except (OSError, pa.ArrowInvalid) as error:
-            if not _is_impossible_name(path, error):
-                raise
-            return [{**_row(bucket_name, object_name, None), "action": REFUSED}]
-        return [{**_row(bucket_name, object_name, len(payload)), "action": "stored"}]
+        if self.write(f"{bucket_name}/{object_name}", [payload], len(payload)):
+            return [{**_row(bucket_name, object_name, len(payload)), "action": "stored"}]
+        return [{**_row(bucket_name, object_name, None), "action": REFUSED}]
 
     def compare(self, bucket_name: str, object_name: str, payload: bytes) -> list[dict]:
         """What storing the payload would change; the payload is handed on only if it is needed."""
@@ -143,6 +134,32 @@ class StoreConnection:
                 unopened.append(folder + entry)
         return False
 
+    def read(self, name: str) -> Iterator[bytes]:
+        """The bytes of a file under the root, in chunks of a fixed size."""
+        with self.system.open_input_file(self.path(name)) as file:
+            size = file.size()
+            for start in range(0, size, BYTES_PER_CHUNK):
+                yield file.read_at(min(BYTES_PER_CHUNK, size - start), start)
+
+    def write(self, name: str, chunks: Iterable[bytes], n_bytes: int) -> bool:
+        """Write a file under the root, whole or not at all. False if it cannot have that name.
+
+        A store without folders shows a file only once it is closed, and moves it by copying. A
+        small file needs no draft there, provided that all its bytes are at hand beforehand.
+        """
+        path, folder = self.path(name), name.rpartition("/")[0]
+        try:
+            self._ensure_folder(folder if self.has_folders else folder.partition("/")[0])
+            if self.has_folders or n_bytes > BYTES_PER_CHUNK:
+                self._create_through_draft(path, chunks)
+            else:
+                self._create(path, list(chunks))
+        except (OSError, pa.ArrowInvalid) as error:
+            if not _is_impossible_name(path, error):
+                raise
+            return False
+        return True
+
     def info(self, *names: str) -> FileInfo:
         """What the file system knows about a bucket or an object."""
         path = self.path(*names)
@@ -157,24 +174,24 @@ class StoreConnection:
         """Where a bucket, folder or object lies in the file system."""
         return "/".join(name.removesuffix("/") for name in (self.root, *names) if name)
 
-    def _ensure_folder(self, *names: str) -> None:
-        if names not in self._known_folders:
-            self.system.create_dir(self.path(*names))
-            self._known_folders.add(names)
+    def _ensure_folder(self, folder: str) -> None:
+        if folder not in self._known_folders:
+            self.system.create_dir(self.path(folder))
+            self._known_folders.add(folder)
 
-    def _create_through_draft(self, path: str, payload: bytes) -> None:
+    def _create_through_draft(self, path: str, chunks: Iterable[bytes]) -> None:
         draft = self.path(_DRAFTS, uuid.uuid4().hex)
         self._ensure_folder(_DRAFTS)
-        self._create(draft, payload)
+        self._create(draft, chunks)
         self.system.move(draft, path)
 
-    def _create(self, path: str, payload: bytes) -> None:
+    def _create(self, path: str, chunks: Iterable[bytes]) -> None:
         with self.system.open_output_stream(path, compression=None) as stream:
-            stream.write(payload)
+            for chunk in chunks:
+                stream.write(chunk)
 
-    def _read(self, *names: str) -> bytes:
-        with self.system.open_input_stream(self.path(*names), compression=None) as stream:
-            return stream.read()
+    def _read(self, bucket_name: str, object_name: str) -> bytes:
+        return b"".join(self.read(f"{bucket_name}/{object_name}"))
 
     def _entries(self, *names: str) -> Iterator[tuple[str, int | None]]:
         """A folder's entries, with ``/`` after a folder and the size where it comes for free."""

@@ -4,7 +4,7 @@ from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill.functions.object_names import OBJECT_KEY
-from corpusmill.sources.object_store import OBJECT_COLUMNS, ObjectStore
+from corpusmill.sources.object_store import OBJECT_COLUMNS, ObjectStore, spread_requests
 from corpusmill.sources.object_tasks import StoreConnection
 from corpusmill.workspace import materialize, work_folder
 
@@ -24,11 +24,11 @@ class ScratchStore(ObjectStore):
         """Remove those of the listed objects that ``names`` selects."""
         listed = self.list_objects().select(*OBJECT_KEY)
         selected = listed.join(names, list(OBJECT_KEY), "left_semi")
-        self._each(self._spread(selected), _remove_object, OBJECT_COLUMNS).count()
+        self._each(spread_requests(selected), _remove_object, OBJECT_COLUMNS).count()
 
     def remove_empty_buckets(self) -> DataFrame:
         """Remove each bucket without objects, and tell for every bucket if it was ``removed``."""
-        buckets = self._spread(materialize(self.list_buckets(), "buckets"))
+        buckets = spread_requests(materialize(self.list_buckets(), "buckets"))
         schema = "bucket_name string, removed boolean"
         return materialize(self._each(buckets, _remove_bucket_if_empty, schema), "buckets")
 

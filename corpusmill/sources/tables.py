@@ -26,17 +26,16 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_distinct(spark: SparkSession, data_dir: str, name: str, *only: str) -> DataFrame:
     """A table delivered at least once, with one row for each id in its first column.
 
+    Each task drops the copies that it sees before the shuffle, so a flood of them overloads none.
     Name ``only`` a few short columns to get just those beside the id, without a sort.
     """
     rows = read_table(spark, data_dir, name)
     key = rows.columns[0]
-    if only:
-        return rows.select(key, *only).distinct()
-    return spread_if_narrow(rows, table_path(data_dir, name), key).dropDuplicates([key])
+    return rows.select(key, *only).distinct() if only else rows.dropDuplicates([key])
 
 
-def spread_if_narrow(rows: DataFrame, parquet_path: str, *key: str) -> DataFrame:
-    """Deal out the rows of a Parquet file that would leave most cores idle, by ``key`` if given.
+def spread_if_narrow(rows: DataFrame, parquet_path: str) -> DataFrame:
+    """Deal out the rows of a Parquet file that would leave most cores idle.
 
     A row group is read by a single task, so this concerns a lone file with few of them. A larger
     file or a folder of files is scanned as it lies, without a shuffle.
@@ -45,5 +44,5 @@ def spread_if_narrow(rows: DataFrame, parquet_path: str, *key: str) -> DataFrame
     cores = spark.sparkContext.defaultParallelism
     row_groups = files.row_group_sizes(spark, parquet_path, limit=cores)
     if 2 * len(row_groups) <= cores and sum(row_groups) > _WORTH_SPREADING_BYTES:
-        return rows.repartition(cores, *key)
+        return rows.repartition(cores)
     return rows

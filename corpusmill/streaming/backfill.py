@@ -1,21 +1,20 @@
 """Running a streaming job over history that is already stored in tables."""
 
 from collections.abc import Callable, Mapping
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.columns import div
 from corpusmill.sources import files
-from corpusmill.sources.stored_table import StoredTable
 from corpusmill.streaming.runner import StreamOutput
 from corpusmill.workspace import work_folder
 
 
-def backfill(
-    job: Callable[..., StoredTable], histories: Mapping[str, DataFrame], instalments: int = 2
-) -> DataFrame:
-    """The table that ``job(*streams, output)`` holds once all of the histories have arrived.
+def backfill[Kept](
+    job: Callable[..., Kept], histories: Mapping[str, DataFrame], instalments: int = 2
+) -> Kept:
+    """What ``job(*streams, output)`` keeps, once all of the histories have arrived.
 
     ``histories`` has one table per stream, under the name of its column of arrival times. Every
     row is delivered unchanged, in instalments of arrival time. After each instalment the job
@@ -23,22 +22,24 @@ def backfill(
     """
     spark = next(iter(histories.values())).sparkSession
     output = StreamOutput(spark, work_folder(spark, "stream"))
-    due = {time: _instalment(rows, time, instalments) for time, rows in histories.items()}
+    due = {time: _periods(rows, time, instalments) for time, rows in histories.items()}
     for number in range(instalments):
         streams = []
         for time, rows in histories.items():
             inbox = files.join(output.folder, "inbox", time)
-            rows.where(due[time] == number).write.mode("append").parquet(inbox)
+            rows.where(due[time][number]).write.mode("append").parquet(inbox)
             streams.append(spark.readStream.schema(rows.schema).parquet(inbox))
-        table = job(*streams, output)
+        kept = job(*streams, output)
         output.wait()
-    return table.read()
-
-
-def _instalment(rows: DataFrame, time: str, instalments: int) -> Column:
-    """Which of several equally long periods a row arrived in."""
-    first, last = rows.select(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    if first is None:
-        return F.lit(0)
-    period = (last - first) // instalments + 1
-    return F.coalesce(div(F.unix_micros(time) - first, period), F.lit(0))
+    return kept
+
+
+def _periods(rows: DataFrame, time: str, count: int) -> list[Column]:
+    """Conditions that cut the arrival times into equally long periods, for the scans to skip by."""
+    arrival = F.col(time)
+    ends = (F.coalesce(F.unix_micros(end(arrival)), F.lit(0)) for end in (F.min, F.max))
+    first, last = rows.select(*ends).first()
+    length = (last - first) // count + 1
+    starts = [F.timestamp_micros(F.lit(first + number * length)) for number in range(count + 1)]
+    periods = [(arrival >= start) & (arrival < end) for start, end in pairwise(starts)]
+    return [periods[0] | arrival.isNull(), *periods[1:]]

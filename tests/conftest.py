@@ -15,10 +15,10 @@ def spark():
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", options)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", options)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -63,6 +63,21 @@ def test_nothing_is_learned_from_val_or_test(spark, settings):
     assert tuples(cleaner.one_hot_encoder.classes) == [("a", 0), ("b", 1)]
 
 
+def test_without_a_stop_list_each_language_gets_the_one_that_comes_with_spark(spark, settings):
+    texts = [(TRAIN_ID, "s", lang, "a", "I'll die, the Hund", None) for lang in ("de", "en", "xx")]
+    chosen = replace(
+        settings,
+        raw_data=replace(settings.raw_data, drop_repeats=False),
+        cleaning=CleaningSteps(frequent_words=0, add_special_tokens=False),
+    )
+    train = prepare(frame(spark, texts, "raw_texts"), chosen).train
+    assert tuples(train.select("lang", "clean_text")) == [
+        ("de", "i ll the hund"),
+        ("en", "die hund"),
+        ("xx", "i ll die the hund"),
+    ]
+
+
 def test_a_null_key_fails_the_job(spark, settings):
     with pytest.raises(SparkRuntimeException, match="null key"):
         prepare(frame(spark, [(None, *TEXTS[0][1:])], "raw_texts"), settings)
@@ -108,6 +123,15 @@ def test_a_restart_between_the_stages_reuses_the_splits(spark, settings):
     assert Tokenizer.load(spark, settings.folders.vectorizer).vocabulary.count() == 5
 
 
+def test_batches_are_never_loaded_with_another_fits_tokenizer(spark, settings):
+    saved = datasets.corpus_to_batches(spark, settings)
+    assert tuples(datasets.load_datasets(spark, settings.folders).rows()) == tuples(saved.rows())
+    with stop_at(StoredTable, "_commit", folder=settings.folders.vectorizer), pytest.raises(Stop):
+        datasets.corpus_to_batches(spark, settings)
+    with pytest.raises(ValueError, match="different fits"):
+        datasets.load_datasets(spark, settings.folders)
+
+
 def test_only_train_is_rebalanced_and_shuffled(spark, settings):
     chosen = replace(
         settings,

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from corpusmill.plans import storage
 from corpusmill.sources import object_store
@@ -87,6 +88,14 @@ def test_a_listing_that_fans_out_misses_nothing(store, monkeypatch):
     assert [row[:2] for row in tuples(store.list_objects())] == [row[:2] for row in CONTENT]
 
 
+def test_the_requests_for_one_bucket_are_shared_by_all_tasks(spark, store):
+    objects = frame(spark, [("hot", str(n), b"") for n in range(400)], OBJECTS)
+    store.upload(objects)
+    for answers in (store.stat(objects), store.download(objects)):
+        per_task = answers.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert all(25 < count < 75 for _, count in tuples(per_task))
+
+
 def test_sync_writes_only_what_differs(spark, store):
     def file_ids():
         return {key: path.stat().st_ino for key, path in on_disk(store).items()}

@@ -24,6 +24,7 @@ DATASETS = [
     (tokens.build_dataset, tokens_sql.ENCODED_REPLY_PAIRS, ["conv_id", "turn"]),
     (corpus.corpus_to_batches, corpus_sql.WEIGHTED_EXAMPLES, ["text_id"]),
 ]
+CLASSIFIERS = {"val": corpus.label_classifier, "test": corpus.classify_raw_test}
 
 
 @pytest.mark.parametrize(
@@ -136,15 +137,17 @@ def test_length_percentiles_are_within_half_a_percent(spark, data_dir):
         assert 100 * (found <= n_words).mean() >= percent - 0.5
 
 
-def test_classifier_gives_every_val_text_a_train_label(spark, awkward_dir):
-    result = tuples(corpus.label_classifier(spark, awkward_dir))
-    val = [t for t in distinct_records(awkward_dir, "raw_texts") if split_of(t["text_id"]) == "val"]
-    assert [row[:2] for row in result] == ordered((t["text_id"], t["class_label"]) for t in val)
+@pytest.mark.parametrize("split", CLASSIFIERS)
+def test_classifier_gives_every_held_out_text_a_train_label(spark, awkward_dir, split):
+    result = tuples(CLASSIFIERS[split](spark, awkward_dir))
+    texts = [(t["text_id"], t["class_label"]) for t in distinct_records(awkward_dir, "raw_texts")]
+    assert [row[:2] for row in result] == ordered(t for t in texts if split_of(t[0]) == split)
     assert {row[2] for row in result} <= {label for _, label in _labelled_train(awkward_dir)}
 
 
-def test_classifier_clearly_beats_guessing_the_commonest_label(spark, sample_dir):
-    scored = [row for row in tuples(corpus.label_classifier(spark, sample_dir)) if row[1]]
+@pytest.mark.parametrize("split", CLASSIFIERS)
+def test_classifier_clearly_beats_guessing_the_commonest_label(spark, sample_dir, split):
+    scored = [row for row in tuples(CLASSIFIERS[split](spark, sample_dir)) if row[1]]
     commonest, _ = Counter(label for _, label in _labelled_train(sample_dir)).most_common(1)[0]
     baseline = np.mean([label == commonest for _, label, _ in scored])
     assert np.mean([label == predicted for _, label, predicted in scored]) >= baseline + 0.10

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from corpusmill import schemas
-from corpusmill.queries import streams_sql
+from corpusmill.queries import monitoring_sql, streams_sql
 from corpusmill.queries.inputs import saved_cleaner, saved_tokenizer
 from corpusmill.sources.stored_table import StoredTable
-from corpusmill.streaming import counters, inventory, requests, texts
+from corpusmill.streaming import counters, inventory, loads, requests, texts
 from corpusmill.streaming.runner import Horizon, StreamOutput
 from tests.support import arrow_table, assert_matches_sql, at, stop_at, tuples
 
@@ -20,6 +20,7 @@ JOBS = [
     (requests.keep_rates, ["http_requests"], streams_sql.REQUEST_RATES),
     (requests.keep_windows, ["http_requests"], streams_sql.REQUEST_WINDOWS),
     (counters.keep_counter_totals, ["metric_scrapes"], streams_sql.COUNTER_TOTALS),
+    (loads.keep_samples, ["metric_scrapes"], monitoring_sql.SAMPLES),
     (inventory.keep_inventory, ["uploads", "object_calls"], streams_sql.LIVE_OBJECTS),
     (texts.keep_word_counts, ["text_updates"], streams_sql.UPDATE_WORD_COUNTS),
 ]
