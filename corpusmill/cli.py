@@ -40,7 +40,7 @@ _ARGUMENTS = {
     "ending": {"choices": (".jsonl", ".csv", ".txt"), "help": "which objects to parse"},
     "load": {"help": "a name for this delivery; an earlier one of that name is replaced"},
     "force": {"action": "store_true", "help": "clean even if the splits are saved"},
-    "epochs": {"type": int, "help": "how many epochs the model should have seen in all"},
+    "epochs": {"type": int, "help": "how many passes over train there are in all"},
     "format": {"choices": RECORD_FORMATS, "help": "the file format of the input"},
     "schema": {"help": "the columns of the input, as Spark DDL"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else catch up and end"},
@@ -75,6 +75,11 @@ def batch_pairs(spark: SparkSession, settings: Settings) -> None:
     datasets.pairs_to_batches(read_raw_data(spark, settings), settings)
 
 
+def shuffle(spark: SparkSession, settings: Settings, out: str, epochs: int = 1) -> None:
+    """Prepare, then write train to a new folder as shards, in another order for each epoch."""
+    datasets.shuffle_train(spark, settings, out, epochs)
+
+
 def train_classifier(spark: SparkSession, settings: Settings, force: bool = False) -> None:
     """Prepare, then train a baseline classifier and report its accuracy on val."""
     training.train_classifier(spark, settings, force)
@@ -180,6 +185,7 @@ COMMANDS = (
     update,
     batch_corpus,
     batch_pairs,
+    shuffle,
     train_classifier,
     score_classifier,
     classify,

@@ -20,7 +20,7 @@ from corpusmill.session import together
 from corpusmill.settings import DEFAULT_SEED, BatchSettings, Folders, Settings, TokenizerSettings
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.vocabulary_files import save_vocabulary
-from corpusmill.workspace import materialize
+from corpusmill.workspace import materialize, tidying_up
 
 _log = logging.getLogger(__name__)
 
@@ -74,13 +74,14 @@ def tokenize_splits(
         return table.read()
 
     _log.info("Saving the batches in %s", folders.datasets)
-    train_batches, val_batches, *_ = together(
-        spark,
-        lambda: write_batches(TRAIN, train),
-        lambda: write_batches(VAL, val),
-        lambda: tokenizer.save(folders.vectorizer, fit_id=fit_id),
-        lambda: save_vocabulary(tokenizer.vocabulary, folders.vocabulary),
-    )
+    with tidying_up(spark):
+        train_batches, val_batches, *_ = together(
+            spark,
+            lambda: write_batches(TRAIN, train),
+            lambda: write_batches(VAL, val),
+            lambda: tokenizer.save(folders.vectorizer, fit_id=fit_id),
+            lambda: save_vocabulary(tokenizer.vocabulary, folders.vocabulary),
+        )
     return Datasets(tokenizer, train_batches, val_batches)
 
 
@@ -120,10 +121,8 @@ def corpus_to_batches(spark: SparkSession, settings: Settings, force: bool = Fal
     if not settings.cleaning.encode_labels:
         raise ValueError("Batches for a classifier need the cleaning step encode_labels.")
     splits = get_or_prepare(spark, settings, force)
-    key = [settings.columns.key]
-    val = splits.val
-    if settings.cleaning.rebalance == "over":
-        key.append("copy_no")
+    key, val = settings.train_key, splits.val
+    if "copy_no" in key:
         val = val.withColumn("copy_no", F.lit(0).cast("bigint"))
 
     def examples(rows: DataFrame) -> DataFrame:
@@ -142,12 +141,20 @@ def corpus_to_batches(spark: SparkSession, settings: Settings, force: bool = Fal
     )
 
 
+def shuffle_train(spark: SparkSession, settings: Settings, folder: str, epochs: int) -> DataFrame:
+    """Write the prepared train split as shuffled shards, for the epochs from 1 to ``epochs``."""
+    train, batching = get_or_prepare(spark, settings).train, settings.batching
+    return write_shuffled_epochs(
+        train, settings.train_key, folder, range(1, epochs + 1), batching.n_shards, batching.seed
+    )
+
+
 def write_shuffled_epochs(
     rows: DataFrame,
     key: Sequence[str],
     folder: str,
     epochs: Sequence[int],
-    n_shards: int = 8,
+    n_shards: int = BatchSettings.n_shards,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write the rows once per epoch to ``epoch=<n>/shard=<n>`` in a new folder, and read them back.

@@ -1,7 +1,7 @@
 """Incremental loads of the request log and of the metrics polls."""
 
 import logging
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from corpusmill.workspace import materialize
 SAMPLES = "samples"
 
 _HOURLY_KEY = ("hour_start", "url_path")
-_EPOCH = date(1970, 1, 1)
+_SECONDS_PER_DAY = 86_400
 
 _log = logging.getLogger(__name__)
 
@@ -23,19 +23,27 @@ _log = logging.getLogger(__name__)
 def load_request_log(log: DataFrame, folder: str) -> StoredTable:
     """Merge each UTC day of ``logged_at``, oldest first, into the table ``hourly_counts``.
 
-    A day is loaded once, so pass only days whose log is complete. The table itself notes its
-    days, in the same step as their counts, which lets a stopped job resume without counting
-    anything twice. Requests without a time are quarantined in the table ``untimed_requests``.
+    The table notes how far each day is loaded, in the same step as its counts. So a stopped job
+    resumes without counting anything twice, and a day that was still going on is completed by the
+    next run. Requests without a time are quarantined in the table ``untimed_requests``.
     """
     spark = log.sparkSession
     counts = StoredTable(spark, folder, "hourly_counts")
-    days = _logged_days(log)
-    if not days and not counts.exists():
+    untimed = StoredTable(spark, folder, "untimed_requests")
+    logged_at, loaded = F.col("logged_at"), counts.notes().get("loaded_until", {})
+    for day, last in _last_arrival_per_day(log):
+        before_midnight = int(datetime.combine(day, time(), UTC).timestamp()) * 10**6 - 1
+        done = loaded.get(day.isoformat(), before_midnight)
+        if last <= done:
+            continue
+        _log.info("Loading the requests logged on %s", day)
+        after, until = (F.timestamp_micros(F.lit(micros)) for micros in (done, last))
+        load = log.where((logged_at > after) & (logged_at <= until))
+        untimed.append(load.where(F.col("requested_at").isNull()).distinct(), f"{day}-after-{done}")
+        loaded[day.isoformat()] = last
+        counts.upsert(_added_to(counts, hourly_counts(load)), _HOURLY_KEY, {"loaded_until": loaded})
+    if not counts.exists():
         counts.upsert(hourly_counts(log), _HOURLY_KEY)
-    for day in days:
-        if day.isoformat() not in counts.notes().get("days", []):
-            _log.info("Loading the requests logged on %s", day)
-            _load_day(log, day, counts, StoredTable(spark, folder, "untimed_requests"))
     return counts
 
 
@@ -64,29 +72,22 @@ def ingest_scrapes(scrapes: DataFrame, folder: str) -> StoredTable:
     return sample_table
 
 
-def _logged_days(log: DataFrame) -> list[date]:
-    day_no = F.floor(F.unix_seconds("logged_at") / timedelta(days=1).total_seconds())
-    day_numbers = log.select(F.collect_set(day_no)).first()[0]
-    return [_EPOCH + timedelta(days=number) for number in sorted(day_numbers)]
-
-
-def _load_day(log: DataFrame, day: date, counts: StoredTable, quarantine: StoredTable) -> None:
-    """Copies of a request share their ``logged_at``, so no request is counted on two days."""
-    start = datetime.combine(day, time(), UTC)
-    logged_at = F.col("logged_at")
-    load = log.where((logged_at >= start) & (logged_at < start + timedelta(days=1)))
-    untimed = load.where(F.col("requested_at").isNull()).distinct()
-    quarantine.append(untimed, day.isoformat())
-
-    merged = hourly_counts(load)
-    if counts.exists():
-        key = F.struct(*_HOURLY_KEY)
-        earlier = counts.read().select(
-            key.alias("_key"), F.struct("n_requests", "last_logged_at").alias("earlier")
-        )
-        merged = merged.join(earlier, key == F.col("_key"), "left").select(
-            *_HOURLY_KEY,
-            (F.col("n_requests") + F.coalesce("earlier.n_requests", F.lit(0))).alias("n_requests"),
-            F.greatest("last_logged_at", "earlier.last_logged_at").alias("last_logged_at"),
-        )
-    counts.upsert(merged, _HOURLY_KEY, {"days": [*counts.notes().get("days", []), day.isoformat()]})
+def _last_arrival_per_day(log: DataFrame) -> list[tuple[date, int]]:
+    """Each UTC day of the log with its last ``logged_at`` in epoch microseconds, oldest first."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / _SECONDS_PER_DAY))
+    return sorted(log.groupBy(day).agg(F.unix_micros(F.max("logged_at"))).collect())
+
+
+def _added_to(counts: StoredTable, new: DataFrame) -> DataFrame:
+    """Copies of a request share their ``logged_at``, so no request is counted in two loads."""
+    if not counts.exists():
+        return new
+    key = F.struct(*_HOURLY_KEY)
+    earlier = counts.read().select(
+        key.alias("_key"), F.struct("n_requests", "last_logged_at").alias("earlier")
+    )
+    return new.join(earlier, key == F.col("_key"), "left").select(
+        *_HOURLY_KEY,
+        (F.col("n_requests") + F.coalesce("earlier.n_requests", F.lit(0))).alias("n_requests"),
+        F.greatest("last_logged_at", "earlier.last_logged_at").alias("last_logged_at"),
+    )

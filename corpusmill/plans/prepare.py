@@ -13,6 +13,7 @@ from corpusmill.operators.word_lists import built_in_stop_list
 from corpusmill.settings import Settings
 from corpusmill.sources.corpus import read_corpus
 from corpusmill.sources.splits import SplitsFolder
+from corpusmill.workspace import tidying_up
 
 _log = logging.getLogger(__name__)
 
@@ -43,18 +44,18 @@ def prepare(corpus: DataFrame, settings: Settings) -> Splits:
     spark, columns, steps = corpus.sparkSession, settings.columns, settings.cleaning
     if steps.rebalance and not settings.raw_data.drop_repeats:
         raise ValueError("Rebalancing needs unique keys; switch drop_repeats on.")
-    raw = split_raw_data(corpus, settings)
-
-    _log.info("Fitting the cleaner on train")
-    tables = read_word_tables(spark, settings)
-    cleaner, train = Cleaner.fit_transform(raw.train, tables, steps, columns)
-    if steps.rebalance:
-        train = rebalance(train, columns.key, columns.label, steps.rebalance, settings.split.seed)
-    splits = Splits(train, cleaner.transform(raw.val), raw.test)
-
+    raw, tables = split_raw_data(corpus, settings), read_word_tables(spark, settings)
     saved = SplitsFolder(spark, settings.folders.clean_data)
-    _log.info("Saving the splits in %s", saved.folder)
-    saved.save(splits, recipe(settings), along_with=lambda: cleaner.save(spark, settings.folders))
+    with tidying_up(spark):
+        _log.info("Fitting the cleaner on train")
+        cleaner, train = Cleaner.fit_transform(raw.train, tables, steps, columns)
+        if steps.rebalance:
+            seed = settings.split.seed
+            train = rebalance(train, columns.key, columns.label, steps.rebalance, seed)
+        splits = Splits(train, cleaner.transform(raw.val), raw.test)
+
+        _log.info("Saving the splits in %s", saved.folder)
+        saved.save(splits, recipe(settings), lambda: cleaner.save(spark, settings.folders))
     return saved.load()
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Noting the Python line behind every expression takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default cache holds, and streams repeat them.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 
@@ -39,5 +42,8 @@ def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     Returns their results in order. If one fails, the others finish before the error is raised.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in running]

@@ -171,17 +171,22 @@ class TokenizerSettings:
 
 @dataclass(frozen=True)
 class BatchSettings:
-    """Train is shuffled in ``"full"``, or only as far as a ``"buffer"`` of ``buffer_size`` rows."""
+    """Train is shuffled in ``"full"``, or only as far as a ``"buffer"`` of ``buffer_size`` rows.
+
+    ``n_shards`` applies where train is written once per epoch, for that many parallel loaders.
+    """
 
     batch_size: int = 32
     buffer_size: int = 64
     shuffle: str = "full"
     drop_remainder: bool = False
+    n_shards: int = 8
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
         _require_range("batch_size", self.batch_size, 1)
         _require_range("buffer_size", self.buffer_size, 1)
+        _require_range("n_shards", self.n_shards, 1)
         _require_choice("shuffle", self.shuffle, ("full", "buffer"))
 
 
@@ -198,6 +203,11 @@ class Settings:
     tokenizer: TokenizerSettings = TokenizerSettings()
     batching: BatchSettings = BatchSettings()
 
+    @property
+    def train_key(self) -> list[str]:
+        """The columns that tell the rows of prepared train apart, copies from oversampling too."""
+        return [self.columns.key, *(["copy_no"] if self.cleaning.rebalance == "over" else [])]
+
     @classmethod
     def from_dict(cls, sections: Mapping[str, Mapping]) -> "Settings":
         """Build settings from nested mappings. A misspelt name is an error, not a default."""

@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 # Stores on which a file appears whole when it is closed, and on which a rename is a copy.
 _OBJECT_STORE_SCHEMES = ("s3", "s3a", "gs")
 
+# The folders that this process has named itself. No other can be discarded.
+_own_folders: set[str] = set()
+
 
 def join(folder: str, *names: str) -> str:
     """Extend a path or URI by further names."""
@@ -45,6 +48,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def new_folder(parent: str, prefix: str) -> str:
+    """Name a folder under ``parent`` that has never been used."""
+    folder = join(parent, f"{prefix}-{uuid.uuid4().hex}")
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this process got from ``new_folder``. Any other is left alone."""
+    if folder in _own_folders:
+        system, target = _open(spark, folder)
+        system.delete(target, True)
+        _own_folders.discard(folder)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away with the application. An existing folder is left alone."""
     system, target = _open(spark, path)

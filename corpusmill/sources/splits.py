@@ -38,12 +38,15 @@ class SplitsFolder:
         """Replace the saved splits, creating the folder if needed.
 
         ``recipe`` records how they were made. ``along_with`` saves whatever must be in place
-        before they count as complete.
+        before they count as complete. The files of an earlier save by this run are then removed.
         """
         self.invalidate()
         writes = [partial(self.table(name).replace, rows) for name, rows in splits.items()]
         together(self.spark, along_with, *writes)
         self._write_record({"save_id": uuid.uuid4().hex, "recipe": recipe})
+        for name in SPLIT_NAMES:
+            for folder in self.table(name).superseded():
+                files.discard(self.spark, folder)
 
     def invalidate(self) -> None:
         """Mark the splits as incomplete until the next save has finished."""

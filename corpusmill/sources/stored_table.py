@@ -1,7 +1,6 @@
 """A Parquet table whose writes take effect all at once or not at all."""
 
 import json
-import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import reduce
@@ -16,7 +15,7 @@ DELETED = "_deleted"
 MAX_CHANGE_SETS = 16
 
 _MANIFEST = "manifest.json"
-_DATA_PREFIX = "data-"
+_DATA_PREFIX = "data"
 
 
 @dataclass
@@ -34,8 +33,8 @@ class StoredTable:
     """A folder of write-once Parquet folders, with a manifest that names the current ones.
 
     Every write fills a new folder and then swaps the manifest. A job that stops halfway thus
-    leaves the table as it was, and a reader keeps the version that it opened. Nothing is ever
-    deleted; ``superseded`` tells a retention job what may go. A table has one writer at a time.
+    leaves the table as it was, and a reader keeps the version that it opened. No write deletes
+    anything; ``superseded`` tells a retention job what may go. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *names: str) -> None:
@@ -105,8 +104,12 @@ class StoredTable:
         self._commit(manifest)
 
     def compact(self) -> None:
-        """Rewrite the table as a single folder, so that reading it is a plain scan again."""
-        self.replace(self.read(), self.notes())
+        """Fold the upserts into the rows, so that reading the table is a plain scan again.
+
+        A table without any is left alone, so that its loads keep the names that retries go by.
+        """
+        if self._manifest().change_sets:
+            self.replace(self.read(), self.notes())
 
     def superseded(self) -> list[str]:
         """The data folders that the current version does not use. Ask between writes."""
@@ -115,7 +118,7 @@ class StoredTable:
         return [
             files.join(self.folder, name)
             for name in files.names_in(self.spark, self.folder)
-            if name.startswith(_DATA_PREFIX) and name not in in_use
+            if name.startswith(f"{_DATA_PREFIX}-") and name not in in_use
         ]
 
     def _latest_changes(self, manifest: _Manifest) -> DataFrame:
@@ -139,9 +142,9 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*[files.join(self.folder, n) for n in names])
 
     def _write(self, rows: DataFrame) -> str:
-        name = f"{_DATA_PREFIX}{uuid.uuid4().hex}"
-        rows.write.parquet(files.join(self.folder, name))
-        return name
+        folder = files.new_folder(self.folder, _DATA_PREFIX)
+        rows.write.parquet(folder)
+        return folder.rpartition("/")[2]
 
     def _manifest(self) -> _Manifest:
         try:

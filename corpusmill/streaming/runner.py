@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -12,9 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from corpusmill.session import parallelism
 from corpusmill.sources import files
 from corpusmill.sources.stored_table import StoredTable
+from corpusmill.workspace import tidying_up
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Starting a query changes the session's options for a moment.
+_starting = Lock()
+
 
 class StreamOutput:
     """The folder in which a streaming job keeps its tables and its progress.
@@ -58,10 +63,19 @@ class StreamOutput:
         mode: str = "append",
     ) -> None:
         """Start handing numbered batches to ``write``, which must be safe to repeat."""
-        checkpoint = files.join(self.folder, "progress", name)
-        writer = rows.writeStream.outputMode(mode).trigger(**self._trigger).foreachBatch(write)
-        with _state_defaults(rows.sparkSession):
-            self.queries.append(writer.option("checkpointLocation", checkpoint).start())
+
+        def write_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
+            with tidying_up(self.spark):
+                write(batch, batch_no)
+
+        writer = (
+            rows.writeStream.outputMode(mode)
+            .trigger(**self._trigger)
+            .option("checkpointLocation", files.join(self.folder, "progress", name))
+            .foreachBatch(write_and_tidy_up)
+        )
+        with _starting, _state_defaults(rows.sparkSession):
+            self.queries.append(writer.start())
 
     def wait(self) -> None:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -14,13 +17,31 @@ SMALL_TABLE_ROWS = 500_000
 SMALL_TABLE_BYTES = 32 * 2**20
 
 _RUN_NAME = f"corpusmill-{uuid.uuid4().hex}"
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under ``spark.checkpoint.dir``. It lasts until the application ends."""
-    run_folder = files.join(_shared_folder(spark), _RUN_NAME)
-    files.make_temporary_folder(spark, run_folder)
-    return files.join(run_folder, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    """Name a new folder under ``spark.checkpoint.dir``.
+
+    It lasts until the end of the enclosing ``tidying_up`` block, or else of the application.
+    """
+    parent = _step_folder.get()
+    if parent is None:
+        parent = files.join(_shared_folder(spark), _RUN_NAME)
+        files.make_temporary_folder(spark, parent)
+    return files.new_folder(parent, purpose)
+
+
+@contextmanager
+def tidying_up(spark: SparkSession) -> Iterator[None]:
+    """Free the work folders of a block when it ends. Only what the block saved outlives it."""
+    folder = work_folder(spark, "step")
+    outer = _step_folder.set(folder)
+    try:
+        yield
+    finally:
+        _step_folder.reset(outer)
+        files.discard(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:

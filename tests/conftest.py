@@ -1,6 +1,8 @@
 """The Spark session and the folders of tables that the tests share."""
 
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -51,3 +53,34 @@ def either_lookup(request, monkeypatch):
     """Runs a test as it is, and again as if every table were too large to copy to the executors."""
     if request.param == "joined":
         monkeypatch.setattr(workspace, "SMALL_TABLE_ROWS", 0)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(request):
+    """Runs the module's tests that use this fixture in threads, as each mostly waits for Spark.
+
+    Such a test may take its parameters, ``data_dir`` and fixtures of the session, and must change
+    nothing that other tests share. It is still reported on its own.
+    """
+
+    def argument(test, name):
+        parameters = test.callspec.params if hasattr(test, "callspec") else {}
+        if name == "data_dir":
+            return request.getfixturevalue(f"{parameters[name]}_dir")
+        return parameters[name] if name in parameters else request.getfixturevalue(name)
+
+    arguments = {
+        test: [argument(test, name) for name in inspect.signature(test.function).parameters]
+        for test in request.session.items
+        if test.module is request.module and "side_by_side" in test.fixturenames
+    }
+    with ThreadPoolExecutor(5) as pool:
+        return {test: pool.submit(test.function, *arguments[test]) for test in arguments}
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has already run side by side with others."""
+    if "side_by_side" not in pyfuncitem.funcargs:
+        return None
+    pyfuncitem.funcargs["side_by_side"][pyfuncitem].result()
+    return True

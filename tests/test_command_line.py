@@ -88,6 +88,15 @@ def test_a_sequence_model_is_trained_from_the_saved_batches(spark, awkward_dir,
     assert {split_of(pair_id) for (pair_id,) in predicted} == {"val"}
 
 
+def test_train_is_written_in_as_many_shards_as_the_settings_say(spark, awkward_dir, tmp_path):
+    raw_data = {"path": f"{awkward_dir}/raw_texts.parquet"}
+    settings = write_settings(tmp_path, raw_data=raw_data, batching={"n_shards": 3})
+    run("shuffle", settings, tmp_path / "epochs", "--epochs", 2)
+    assert len(list(tmp_path.glob("epochs/epoch=*/shard=*"))) == 6
+    second = spark.read.parquet(str(tmp_path / "epochs" / "epoch=2")).select("text_id")
+    assert tuples(second) == stored(spark, tmp_path / "out/clean_data/train", "text_id")
+
+
 def test_a_store_is_mirrored_listed_and_downloaded_from(spark, tmp_path):
     store, copy, report = tmp_path / "store", tmp_path / "copy", tmp_path / "report"
     (store / "one").mkdir(parents=True)

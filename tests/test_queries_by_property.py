@@ -19,6 +19,8 @@ from corpusmill.queries import (
 from tests.brute_force import first_values, plain_words, split_of, strip_html
 from tests.support import assert_matches_sql, distinct_records, ordered, records, tuples
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 DATASETS = [
     (tokens.tokenize_splits, tokens_sql.ENCODED_THREAD_PAIRS, ["pair_id"]),
     (tokens.build_dataset, tokens_sql.ENCODED_REPLY_PAIRS, ["conv_id", "turn"]),

@@ -7,7 +7,8 @@ import pytest
 
 from corpusmill.session import together
 from corpusmill.settings import Settings
-from corpusmill.workspace import materialize, work_folder
+from corpusmill.sources import files
+from corpusmill.workspace import materialize, tidying_up, work_folder
 
 FILES = {
     "s.json": '{"raw_data": {"path": "in"}, "folders": {"root": "out", "vocabulary": "v"}}',
@@ -61,6 +62,24 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert written and all(shared.removeprefix("file:") in path for path in written)
 
 
+def test_a_block_frees_its_own_intermediate_tables_and_no_others(spark):
+    def on_disk(rows):
+        return [files.exists(spark, path) for path in rows.inputFiles()]
+
+    row = spark.range(1, numPartitions=1)
+    before = materialize(row)
+    with tidying_up(spark):
+        inside = [materialize(row), *together(spark, lambda: materialize(row))]
+        assert list(map(on_disk, inside)) == [[True], [True]]
+    assert list(map(on_disk, inside)) == [[False], [False]]
+    assert on_disk(before) == on_disk(materialize(row)) == [True]
+
+
+def test_a_folder_that_the_library_did_not_name_is_never_discarded(spark, tmp_path):
+    files.discard(spark, str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

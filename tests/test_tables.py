@@ -82,6 +82,7 @@ def test_appending_a_load_again_replaces_it(spark, folder):
     table = StoredTable(spark, folder)
     for key, load in (("a", "first"), ("b", "second"), ("c", "second")):
         table.append(frame(spark, [(key, 1)], ROWS), load)
+        table.compact()
     assert (tuples(table.read()), table.loads()) == ([("a", 1), ("c", 1)], ["first", "second"])
     with pytest.raises(ValueError, match="holds"):
         table.append(spark.range(1), "third")
@@ -121,6 +122,15 @@ def test_splits_keep_their_own_schemas_and_replace_an_earlier_save(spark, folder
         assert (loaded.dtypes, tuples(loaded)) == (original.dtypes, tuples(original))
 
 
+def test_a_save_removes_this_runs_earlier_files_and_only_lists_another_runs(spark, folder):
+    saved, splits = SplitsFolder(spark, folder), Splits(*[spark.range(2)] * 3)
+    foreign = Path(folder, "train", "data-of-another-run")
+    foreign.mkdir(parents=True)
+    saved.save(splits)
+    saved.save(splits)
+    assert [saved.table(name).superseded() for name in Splits._fields] == [[str(foreign)], [], []]
+
+
 def test_incomplete_splits_are_never_served(spark, folder):
     saved, rows = SplitsFolder(spark, folder), spark.range(2)
     with pytest.raises(SparkRuntimeException):
