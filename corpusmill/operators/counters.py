@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.columns import div
-from corpusmill.operators.ordering import SlicedOrder, time_order
+from corpusmill.operators.ordering import SlicedOrder, slice_by_range
 from corpusmill.operators.requests import SAMPLE_SECONDS, counted_requests
-from corpusmill.operators.scrapes import POLL_ORDER, SLICE_SECONDS, poll_order
+from corpusmill.operators.scrapes import POLL_ORDER
 
 _STEPS_PER_SLICE = 240
 
@@ -26,9 +26,9 @@ def increase_per_window(readings: DataFrame, window_seconds: int = 300) -> DataF
     """Per server and window: its readings, its resets, the counter's ``increase`` and the rate."""
     value, before = F.col("value"), F.col("before")
     window = F.window("scraped_at", f"{window_seconds} seconds")
+    readings, order = slice_by_range(readings.distinct(), ["server_name"], POLL_ORDER)
     return (
-        poll_order()
-        .previous(readings.dropDuplicates(["server_name", *POLL_ORDER]), value, "before")
+        order.previous(readings, value, "before")
         .groupBy("server_name", window["start"].alias("window_start"))
         .agg(
             F.count("*").alias("n_readings"),
@@ -71,26 +71,19 @@ def compare_with_log(readings: DataFrame, log: DataFrame) -> DataFrame:
     """Per server and UTC hour, the counter's gains against the requests logged in between.
 
     Requests and readings go on one timeline and are grouped by the reading that follows them.
-    Such a group is an interval: the reading that opens it, and the requests inside it. The
-    requests of one instant make a single entry, so no burst can overfill a slice of the timeline.
+    Such a group is an interval: the reading that opens it, and the requests inside it.
     """
-    requests = (
-        counted_requests(log, "server_name", "requested_at")
-        .where(F.col("requested_at").isNotNull())
-        .groupBy("server_name", F.col("requested_at").alias("at"))
-        .agg(F.count("*").alias("n_logged"))
-    )
-    polls = readings.distinct().withColumnRenamed("scraped_at", "at")
-    timeline = requests.unionByName(
-        polls.withColumn("n_logged", F.lit(0)), allowMissingColumns=True
+    requests = counted_requests(log, "server_name", "requested_at").dropna(subset="requested_at")
+    timeline = requests.withColumnRenamed("requested_at", "at").unionByName(
+        readings.distinct().withColumnRenamed("scraped_at", "at"), allowMissingColumns=True
     )
     # Requests have no scrape_id, which puts them before a reading of the same instant.
-    order = time_order(["server_name"], "at", "scrape_id", slice_seconds=SLICE_SECONDS)
+    timeline, order = slice_by_range(timeline, ["server_name"], ["at", "scrape_id", "request_id"])
     reading = F.when(F.col("scrape_id").isNotNull(), F.struct("at", "scrape_id", "value"))
     intervals = (
         order.following(timeline, reading, "closing")
         .groupBy("server_name", "closing")
-        .agg(F.max("value").alias("opening"), F.sum("n_logged").alias("n_logged"))
+        .agg(F.max("value").alias("opening"), F.count("request_id").alias("n_logged"))
         .where(F.col("opening").isNotNull() & F.col("closing").isNotNull())
         .withColumn("gain", gain(F.col("closing.value"), F.col("opening")))
     )

@@ -111,11 +111,6 @@ class SlicedOrder:
         return rows.withColumns({"_group": group, "_slice": self.slice_no})
 
 
-def time_order(by: Sequence[str], time: str, *ties: str, slice_seconds: int) -> SlicedOrder:
-    """Order by a timestamp and then by ``ties``, in slices of a fixed duration."""
-    return SlicedOrder(by, [time, *ties], F.floor(F.unix_seconds(time) / slice_seconds))
-
-
 def slice_by_range(
     rows: DataFrame, by: Sequence[str], order: Sequence[str]
 ) -> tuple[DataFrame, SlicedOrder]:

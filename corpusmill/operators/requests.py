@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.ordering import time_order
+from corpusmill.operators.ordering import SlicedOrder
 
 METRICS_PATH = "/metrics"
 SAMPLE_SECONDS = 15
 
-_SERIES_SLICE_SECONDS = 6 * 3600
+_WINDOWS_PER_SLICE = 1440
 
 
 def is_counted() -> Column:
@@ -50,7 +50,8 @@ def count_series(
         .groupBy(*by, window["end"].alias("window_end"))
         .agg(F.count("*").alias("n_requests"))
     )
-    order = time_order(by, "window_end", slice_seconds=_SERIES_SLICE_SECONDS)
+    slice_no = F.floor(F.unix_seconds("window_end") / (step_seconds * _WINDOWS_PER_SLICE))
+    order = SlicedOrder(by, ["window_end"], slice_no)
     return order.running_sum(counts, "n_requests", "running_total")
 
 

@@ -3,12 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.operators.ordering import SlicedOrder, time_order
+from corpusmill.operators.ordering import slice_by_range
 
 TIMEOUT_MS = 10_000
 REQUEST_COUNTER = "server_request_counter"
 POLL_ORDER = ("scraped_at", "scrape_id")
-SLICE_SECONDS = 600
 
 _UNSIGNED = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 # A line of a metrics page: name, labels if any, value, and epoch milliseconds if any.
@@ -33,11 +32,6 @@ def outcome() -> Column:
     return F.when(succeeded(), "ok").when(timed_out(), "timeout").otherwise("failed")
 
 
-def poll_order() -> SlicedOrder:
-    """The order of each server's polls."""
-    return time_order(["server_name"], *POLL_ORDER, slice_seconds=SLICE_SECONDS)
-
-
 def samples(scrapes: DataFrame) -> DataFrame:
     """One row per well-formed line of each successful poll. NaN and infinities give null."""
     # No line holds a line feed, so one match can hand over all four parts with it between them.
@@ -82,10 +76,10 @@ def outages(scrapes: DataFrame) -> DataFrame:
     polls = scrapes.select(
         "server_name", *POLL_ORDER, succeeded().alias("ok"), timed_out().alias("timed_out")
     ).distinct()
+    polls, order = slice_by_range(polls, ["server_name"], POLL_ORDER)
     success = F.when(F.col("ok"), F.struct(*POLL_ORDER))
     runs = (
-        poll_order()
-        .following(polls, success, "recovery")
+        order.following(polls, success, "recovery")
         .where(~F.col("ok"))
         .groupBy("server_name", "recovery")
         .agg(

@@ -57,6 +57,19 @@ SELECT lang, side, count(*) AS n_texts, count(*) FILTER (n > room) AS n_cut,
 FROM lengths GROUP BY lang, side, room
 """
 
+LENGTH_PERCENTILES = f"""
+WITH texts AS (
+    SELECT lang, unnest(['input', 'target']) AS side, unnest([input_text, target_text]) AS text
+    FROM text_pairs
+), sides AS (
+    SELECT lang, side, list_sort(list(len({plain_words("text")}))) AS lengths
+    FROM texts WHERE text IS NOT NULL GROUP BY lang, side
+)
+SELECT lang, side, pct, len(lengths) AS n_texts,
+       lengths[(len(lengths) * pct + 99) // 100]::INT AS n_words
+FROM (SELECT *, unnest([50, 90, 95, 99]) AS pct FROM sides)
+"""
+
 WORDS_LEFT_PER_SITE = f"""
 WITH {TEXTS}, {CUT_STOP_WORDS}, stages AS (
     SELECT site, {split_words("raw_text")} AS raw,

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.operators.counters import gain, is_reset
-from corpusmill.operators.scrapes import POLL_ORDER, SLICE_SECONDS, readings
+from corpusmill.operators.scrapes import POLL_ORDER, readings
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.streaming.runner import StreamOutput
 
 _SLICE = ["server_name", "slice_no"]
+_SLICE_SECONDS = 600
 
 
 def keep_counter_totals(scrapes: DataFrame, output: StreamOutput) -> StoredTable:
@@ -32,7 +33,7 @@ def keep_counter_totals(scrapes: DataFrame, output: StreamOutput) -> StoredTable
         of_touched_servers = summaries.read().join(servers, "server_name", "left_semi")
         totals.upsert(_chain(of_touched_servers), ["server_name"])
 
-    slice_no = F.floor(F.unix_seconds("scraped_at") / SLICE_SECONDS)
+    slice_no = F.floor(F.unix_seconds("scraped_at") / _SLICE_SECONDS)
     output.start("counter_totals", readings(scrapes).withColumn("slice_no", slice_no), absorb)
     return totals
 
