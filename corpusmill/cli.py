@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill import schemas
 from corpusmill.plans import datasets, monitoring, storage, training
-from corpusmill.plans.ingest import ingest_from_store
+from corpusmill.plans import ingest as ingesting
 from corpusmill.plans.prepare import get_or_prepare, read_raw_data
 from corpusmill.plans.updates import merge_into_splits
 from corpusmill.session import build_session
@@ -41,8 +41,10 @@ _ARGUMENTS = {
     "load": {"help": "a name for this delivery; an earlier one of that name is replaced"},
     "force": {"action": "store_true", "help": "clean even if the splits are saved"},
     "epochs": {"type": int, "help": "how many passes over train there are in all"},
-    "format": {"choices": RECORD_FORMATS, "help": "the file format of the input"},
+    "file_format": {"choices": RECORD_FORMATS, "help": "the file format of the input"},
     "schema": {"help": "the columns of the input, as Spark DDL"},
+    "under": {"help": "only this bucket, or this bucket/folder"},
+    "horizon": {"help": "forget row ids, and drop rows, that lag this far, such as '6 hours'"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else catch up and end"},
 }
 
@@ -58,11 +60,11 @@ def update(
     spark: SparkSession,
     settings: Settings,
     source: str,
-    format: str = "parquet",
+    file_format: str = "parquet",
     schema: str = schemas.TABLES["text_updates"],
 ) -> None:
     """Merge a table of edited, new and deleted texts into the saved splits."""
-    merge_into_splits(read_corpus(spark, source, format, schema), settings)
+    merge_into_splits(read_corpus(spark, source, file_format, schema), settings)
 
 
 def batch_corpus(spark: SparkSession, settings: Settings, force: bool = False) -> None:
@@ -103,18 +105,28 @@ def train_sequence_model(spark: SparkSession, settings: Settings, epochs: int =
 
 
 def upload(
-    spark: SparkSession, store: str, manifest: str, folder: str, out: str, format: str = "parquet"
+    spark: SparkSession,
+    store: str,
+    manifest: str,
+    folder: str,
+    out: str,
+    file_format: str = "parquet",
 ) -> None:
     """Store the files that a manifest lists, and report what came of each."""
-    listed = read_corpus(spark, manifest, format, schemas.FILE_MANIFEST)
+    listed = read_corpus(spark, manifest, file_format, schemas.FILE_MANIFEST)
     _save(upload_files(ObjectStore(spark, store), listed, folder), out)
 
 
 def download(
-    spark: SparkSession, store: str, manifest: str, folder: str, out: str, format: str = "parquet"
+    spark: SparkSession,
+    store: str,
+    manifest: str,
+    folder: str,
+    out: str,
+    file_format: str = "parquet",
 ) -> None:
     """Save the objects that a manifest lists as files, and report what came of each."""
-    listed = read_corpus(spark, manifest, format, schemas.FILE_MANIFEST)
+    listed = read_corpus(spark, manifest, file_format, schemas.FILE_MANIFEST)
     _save(download_files(ObjectStore(spark, store), listed, folder), out)
 
 
@@ -123,9 +135,9 @@ def mirror(spark: SparkSession, store: str, target: str, out: str) -> None:
     _save(storage.mirror(ObjectStore(spark, store), ObjectStore(spark, target)), out)
 
 
-def list_objects(spark: SparkSession, store: str, out: str) -> None:
+def list_objects(spark: SparkSession, store: str, out: str, under: str = "") -> None:
     """Save the inventory of a store."""
-    _save(ObjectStore(spark, store).list_objects(), out)
+    _save(ObjectStore(spark, store).list_objects(under), out)
 
 
 def ingest(
@@ -134,21 +146,23 @@ def ingest(
     ending: str,
     load: str,
     out: str,
+    under: str = "",
     schema: str = schemas.CORPUS_RECORD,
 ) -> None:
     """Parse a store's corpus files into a corpus table, and quarantine what is damaged."""
-    ingest_from_store(ObjectStore(spark, store), ending, out, load, schema)
+    parsed, evidence = ingesting.parse_objects(ObjectStore(spark, store), ending, schema, under)
+    ingesting.ingest(parsed, out, load, evidence)
 
 
-def load_requests(spark: SparkSession, source: str, out: str, format: str = "parquet") -> None:
+def load_requests(spark: SparkSession, source: str, out: str, file_format: str = "parquet") -> None:
     """Merge the days of a request log that are not loaded yet into the hourly counts."""
-    log = read_corpus(spark, source, format, schemas.TABLES["http_requests"])
+    log = read_corpus(spark, source, file_format, schemas.TABLES["http_requests"])
     monitoring.load_request_log(log, out)
 
 
-def load_scrapes(spark: SparkSession, source: str, out: str, format: str = "parquet") -> None:
+def load_scrapes(spark: SparkSession, source: str, out: str, file_format: str = "parquet") -> None:
     """Parse the metrics polls that are not loaded yet into samples."""
-    polls = read_corpus(spark, source, format, schemas.TABLES["metric_scrapes"])
+    polls = read_corpus(spark, source, file_format, schemas.TABLES["metric_scrapes"])
     monitoring.ingest_scrapes(polls, out)
 
 
@@ -159,10 +173,11 @@ def stream(
     out: str,
     every: str | None = None,
     settings: Settings | None = None,
+    horizon: str | None = None,
 ) -> None:
     """Run a streaming job on the files that arrive in its tables, from where it last stopped."""
     output = StreamOutput(spark, out, every)
-    start_job(job, data_dir, output, settings)
+    start_job(job, data_dir, output, settings, horizon)
     output.wait()
 
 
@@ -233,7 +248,8 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, **details)
         else:
-            parser.add_argument(f"--{parameter.name}", default=parameter.default, **details)
+            option = f"--{parameter.name.replace('_', '-')}"
+            parser.add_argument(option, default=parameter.default, **details)
 
 
 def _save(rows: DataFrame, folder: str) -> None:

@@ -34,14 +34,21 @@ def ingest(parsed: DataFrame, folder: str, load: str, evidence: str = "record")
     return rows
 
 
-def ingest_from_store(
-    store: ObjectStore, ending: str, folder: str, load: str, schema: str = schemas.CORPUS_RECORD
-) -> DataFrame:
-    """``ingest`` a store's ``.jsonl`` or ``.csv`` objects as records, or its ``.txt`` as texts."""
+def parse_objects(
+    store: ObjectStore, ending: str, schema: str = schemas.CORPUS_RECORD, under: str = ""
+) -> tuple[DataFrame, str]:
+    """Parse a store's ``.jsonl`` or ``.csv`` objects as records, or its ``.txt`` as documents.
+
+    Looks only ``under`` a bucket or folder if one is given. Returns the rows for ``ingest``, and
+    the name of their evidence column.
+    """
+    name = F.col("object_name")
+    wanted = store.list_objects(under).where(name.endswith(ending) & ~name.endswith(FILE_NAME))
+    delivered = store.download(wanted).drop("n_bytes")
     if ending == ".txt":
-        return ingest(parse_documents(_corpus_files(store, ending)), folder, load, "payload")
+        return parse_documents(delivered), "payload"
     parse = {".jsonl": parse_json_lines, ".csv": parse_csv}[ending]
-    return ingest(parse(_corpus_files(store, ending), schema), folder, load)
+    return parse(delivered, schema), "record"
 
 
 def ingest_vocabularies(delivered: DataFrame, folder: str, load: str) -> DataFrame:
@@ -59,8 +66,7 @@ def prepare_from_store(store: ObjectStore, settings: Settings) -> Splits:
     the splits and the cleaner, let that root be a bucket of the store.
     """
     schema = settings.raw_data.schema
-    parsed = parse_json_lines(_corpus_files(store, ".jsonl"), schema)
-    _, sound, damaged = _sort_out(parsed, "record")
+    _, sound, damaged = _sort_out(*parse_objects(store, ".jsonl", schema))
     splits, _ = together(
         store.spark,
         lambda: prepare(sound.select(StructType.fromDDL(schema).names), settings),
@@ -69,12 +75,6 @@ def prepare_from_store(store: ObjectStore, settings: Settings) -> Splits:
     return splits
 
 
-def _corpus_files(store: ObjectStore, ending: str) -> DataFrame:
-    name = F.col("object_name")
-    wanted = store.list_objects().where(name.endswith(ending) & ~name.endswith(FILE_NAME))
-    return store.download(wanted).drop("n_bytes")
-
-
 def _sort_out(parsed: DataFrame, evidence: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Parse once, and give all rows, the sound ones and the damaged ones."""
     is_sound = F.col("status") == OK

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusmill import schemas
 from corpusmill.plans.prepare import prepare_splits
 from corpusmill.queries.corpus import saved_texts
 from corpusmill.queries.inputs import corpus_settings, saved_cleaner, saved_tokenizer
@@ -13,15 +14,6 @@ from corpusmill.sources.tables import read_table
 from corpusmill.streaming import counters, inventory, loads, requests, texts
 from corpusmill.streaming.backfill import backfill
 
-# The column of each table that tells when a row arrived.
-_ARRIVAL = {
-    "http_requests": "logged_at",
-    "metric_scrapes": "scraped_at",
-    "object_calls": "called_at",
-    "text_updates": "received_at",
-    "uploads": "uploaded_at",
-}
-
 
 def request_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each server's running request counter."""
@@ -86,4 +78,4 @@ def _final_table(
 
 
 def _history(spark: SparkSession, data_dir: str, *tables: str) -> dict[str, DataFrame]:
-    return {_ARRIVAL[name]: read_table(spark, data_dir, name) for name in tables}
+    return {schemas.ARRIVAL_TIMES[name]: read_table(spark, data_dir, name) for name in tables}

@@ -43,3 +43,12 @@ TABLES = {
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
+
+# The column of each streamed table that tells when a row arrived.
+ARRIVAL_TIMES = {
+    "http_requests": "logged_at",
+    "metric_scrapes": "scraped_at",
+    "object_calls": "called_at",
+    "text_updates": "received_at",
+    "uploads": "uploaded_at",
+}

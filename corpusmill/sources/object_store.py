@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from corpusmill.functions.object_names import OBJECT_KEY, is_valid_bucket, is_valid_object
+from corpusmill.functions.object_names import (
+    OBJECT_KEY,
+    is_valid_bucket,
+    is_valid_object,
+    is_valid_path,
+)
 from corpusmill.session import parallelism
 from corpusmill.sources import files
 from corpusmill.sources.object_tasks import REFUSED, Action, StoreConnection
@@ -73,22 +78,22 @@ class ObjectStore:
         once = self.spark.range(1, numPartitions=1)
         return self._each(once, lambda store, **_: store.buckets(), "bucket_name string")
 
-    def list_top_level(self) -> DataFrame:
-        """Every bucket's outermost entries. A folder's name ends in ``/`` and its size is null."""
-        buckets = spread_requests(self.list_buckets())
+    def list_top_level(self, bucket: str = "") -> DataFrame:
+        """The outermost entries of a bucket, or of all. A folder ends in ``/`` and has no size."""
+        buckets = spread_requests(self._folders(bucket).select("bucket_name"))
         entries = self._each(buckets, StoreConnection.top_level, OBJECT_COLUMNS)
         return self._each(spread_requests(entries), StoreConnection.confirm, OBJECT_COLUMNS)
 
-    def list_objects(self) -> DataFrame:
-        """The inventory as of now: every object with its ``n_bytes``. No content is read.
+    def list_objects(self, under: str = "") -> DataFrame:
+        """Every object with its ``n_bytes``, or those ``under`` a ``bucket`` or ``bucket/folder``.
 
-        A walk makes a bounded number of requests and hands back the names that it did not get to.
-        They are dealt out again, so the listing of a large bucket fans out over the cluster.
+        The listing is made now, and no content is read. A walk makes a bounded number of requests
+        and hands back the names that it did not get to. They are dealt out again, so the listing
+        of a large bucket fans out over the cluster.
         """
         walk = partial(StoreConnection.walk, max_requests=REQUESTS_PER_WALK)
         is_pending = F.col("n_bytes").isNull()
-        pending = self.list_buckets().withColumn("object_name", F.lit(""))
-        found = []
+        pending, found = self._folders(under), []
         while True:
             walked = self._each(spread_requests(pending), walk, OBJECT_COLUMNS)
             entries, n_pending = materialize_and_count(walked, is_pending, "listing")
@@ -97,6 +102,15 @@ class ObjectStore:
                 return reduce(DataFrame.union, found)
             pending = entries.where(is_pending).select(*OBJECT_KEY)
 
+    def _folders(self, path: str) -> DataFrame:
+        """Where a listing starts: the folder at a valid path, or with no path every bucket."""
+        if not path:
+            return self.list_buckets().withColumn("object_name", F.lit(""))
+        path = path.removesuffix("/")
+        bucket, _, folder = f"{path}/".partition("/")
+        start = self.spark.range(1, numPartitions=1).select(F.lit(bucket), F.lit(folder))
+        return start.toDF(*OBJECT_KEY).where(is_valid_bucket() & is_valid_path(F.lit(path)))
+
     def _send(self, objects: DataFrame, action: Action, outcome: str) -> DataFrame:
         """Apply an action to each valid object's payload now, and keep all other columns."""
 

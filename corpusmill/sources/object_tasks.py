@@ -7,6 +7,7 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -182,8 +183,13 @@ class StoreConnection:
     def _create_through_draft(self, path: str, chunks: Iterable[bytes]) -> None:
         draft = self.path(_DRAFTS, uuid.uuid4().hex)
         self._ensure_folder(_DRAFTS)
-        self._create(draft, chunks)
-        self.system.move(draft, path)
+        try:
+            self._create(draft, chunks)
+            self.system.move(draft, path)
+        except (OSError, pa.ArrowInvalid):
+            with suppress(OSError):
+                self.system.delete_file(draft)
+            raise
 
     def _create(self, path: str, chunks: Iterable[bytes]) -> None:
         with self.system.open_output_stream(path, compression=None) as stream:

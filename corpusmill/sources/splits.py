@@ -45,8 +45,7 @@ class SplitsFolder:
         together(self.spark, along_with, *writes)
         self._write_record({"save_id": uuid.uuid4().hex, "recipe": recipe})
         for name in SPLIT_NAMES:
-            for folder in self.table(name).superseded():
-                files.discard(self.spark, folder)
+            self.table(name).discard_superseded()
 
     def invalidate(self) -> None:
         """Mark the splits as incomplete until the next save has finished."""

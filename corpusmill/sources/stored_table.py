@@ -33,8 +33,9 @@ class StoredTable:
     """A folder of write-once Parquet folders, with a manifest that names the current ones.
 
     Every write fills a new folder and then swaps the manifest. A job that stops halfway thus
-    leaves the table as it was, and a reader keeps the version that it opened. No write deletes
-    anything; ``superseded`` tells a retention job what may go. A table has one writer at a time.
+    leaves the table as it was, and a reader keeps the version that it opened. Spark's own
+    overwrite mode gives neither, as it deletes first. ``superseded`` tells a retention job what
+    may go. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *names: str) -> None:
@@ -89,7 +90,8 @@ class StoredTable:
         """Insert or replace rows by ``key``, and delete those flagged in a ``DELETED`` column.
 
         ``changes`` holds at most one row per key, null being a value like any other. Only the
-        changes are written, so the cost does not depend on the size of the table.
+        changes are written, so the cost does not depend on the size of the table. Now and then
+        they are merged, and what the merge before that replaced is freed if this run wrote it.
         """
         manifest = self._manifest_for(changes.drop(DELETED))
         if manifest.change_sets and manifest.key != list(key):
@@ -98,9 +100,10 @@ class StoredTable:
             changes = changes.withColumn(DELETED, F.lit(False))
         manifest.key = list(key)
         manifest.notes.update(notes or {})
-        manifest.change_sets.append(self._write(changes))
-        if len(manifest.change_sets) > MAX_CHANGE_SETS:
+        if len(manifest.change_sets) >= MAX_CHANGE_SETS:
+            self.discard_superseded()
             manifest.change_sets = [self._write(self._latest_changes(manifest))]
+        manifest.change_sets.append(self._write(changes))
         self._commit(manifest)
 
     def compact(self) -> None:
@@ -121,6 +124,11 @@ class StoredTable:
             if name.startswith(f"{_DATA_PREFIX}-") and name not in in_use
         ]
 
+    def discard_superseded(self) -> None:
+        """Remove those of the ``superseded`` folders that this run wrote."""
+        for folder in self.superseded():
+            files.discard(self.spark, folder)
+
     def _latest_changes(self, manifest: _Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add(DELETED, "boolean")
         change_sets = [self._scan(schema, name) for name in manifest.change_sets]

@@ -1,5 +1,6 @@
 """The streaming jobs by name, attached to folders into which Parquet files keep arriving."""
 
+import inspect
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -11,7 +12,7 @@ from corpusmill.operators.tokenizer import Tokenizer
 from corpusmill.settings import Settings
 from corpusmill.sources.tables import table_path
 from corpusmill.streaming import counters, inventory, loads, requests, texts
-from corpusmill.streaming.runner import StreamOutput
+from corpusmill.streaming.runner import Horizon, StreamOutput
 
 # A backlog is worked off in batches of about this size, so that a stop loses little.
 BYTES_PER_BATCH = 64 * 2**30
@@ -53,17 +54,28 @@ JOBS = {
 
 
 def start_job(
-    name: str, data_dir: str, output: StreamOutput, settings: Settings | None = None
+    name: str,
+    data_dir: str,
+    output: StreamOutput,
+    settings: Settings | None = None,
+    max_delay: str | None = None,
 ) -> None:
-    """Start one of the ``JOBS`` on the folders ``<table>.parquet`` of ``data_dir``."""
+    """Start one of the ``JOBS`` on the folders ``<table>.parquet`` of ``data_dir``.
+
+    ``max_delay`` sets a ``Horizon`` on the arrival times, for the jobs that remember row ids.
+    """
     spark, job = output.spark, JOBS[name]
     if job.saved_state and not settings:
         raise ValueError(f"The job {name} needs the settings under which its state was saved.")
-    state = [job.saved_state(spark, settings)] if job.saved_state else []
+    extras = [job.saved_state(spark, settings)] if job.saved_state else []
+    if max_delay:
+        if "horizon" not in inspect.signature(job.start).parameters:
+            raise ValueError(f"The job {name} remembers no row ids, so it takes no horizon.")
+        extras.append(Horizon(schemas.ARRIVAL_TIMES[job.tables[0]], max_delay))
     streams = [
         spark.readStream.schema(schemas.TABLES[table])
         .option("maxBytesPerTrigger", BYTES_PER_BATCH)
         .parquet(table_path(data_dir, table))
         for table in job.tables
     ]
-    job.start(*streams, output, *state)
+    job.start(*streams, output, *extras)

@@ -45,7 +45,7 @@ def test_from_delivered_files_to_a_classifier_for_new_texts(spark, tmp_path):
     (tmp_path / "day.jsonl").write_text("\n".join([*map(json.dumps, records), "{damaged"]))
     (tmp_path / "files.csv").write_text("bucket,object,file\ninbox,2025/day.jsonl,day.jsonl\n")
     store, report = tmp_path / "store", tmp_path / "report"
-    run("upload", store, tmp_path / "files.csv", tmp_path, report, "--format", "csv")
+    run("upload", store, tmp_path / "files.csv", tmp_path, report, "--file-format", "csv")
     run("ingest", store, ".jsonl", "monday", tmp_path / "ingested")
     assert stored(spark, tmp_path / "ingested" / "quarantine", "record") == [("{damaged",)]
 
@@ -115,12 +115,13 @@ def test_a_store_is_mirrored_listed_and_downloaded_from(spark, tmp_path):
 )
 def test_only_corpus_files_of_the_chosen_kind_are_ingested(spark, tmp_path, ending, content, text):
     bucket = tmp_path / "store" / "inbox"
-    bucket.mkdir(parents=True)
-    for name in (f"a{ending}", "a.bin", "vocab.txt"):
-        (bucket / name).write_text(content)
-    run("ingest", bucket.parent, ending, "monday", tmp_path / "out")
+    for day in ("sunday", "monday"):
+        (bucket / day).mkdir(parents=True)
+        for name in (f"a{ending}", "a.bin", "vocab.txt"):
+            (bucket / day / name).write_text(content)
+    run("ingest", bucket.parent, ending, "monday", tmp_path / "out", "--under", "inbox/monday")
     found = stored(spark, tmp_path / "out" / "corpus", "object_name", "raw_text")
-    assert found == [(f"a{ending}", text)]
+    assert found == [(f"monday/a{ending}", text)]
 
 
 def test_logs_are_loaded_and_their_table_compacted(spark, awkward_dir, folder, capsys):
@@ -135,11 +136,12 @@ def test_logs_are_loaded_and_their_table_compacted(spark, awkward_dir, folder, c
     assert capsys.readouterr().out.split() == counts.superseded() != []
 
 
-def test_a_scheduled_stream_goes_on_where_it_ended(spark, tmp_path):
+@pytest.mark.parametrize("options", [[], ["--horizon", "1 hour"]], ids=["exact", "bounded"])
+def test_a_scheduled_stream_goes_on_where_it_ended(spark, tmp_path, options):
     for request_ids, total in (([1, 2], 2), ([2, 3], 3)):
         log = [(n, "a", "GET", "/", at(n), at(n)) for n in request_ids]
         deliver(tmp_path, "http_requests", log)
-        run("stream", "request-totals", tmp_path, tmp_path / "out")
+        run("stream", "request-totals", tmp_path, tmp_path / "out", *options)
         assert stored(spark, tmp_path / "out" / "request_totals", "*") == [("a", total)]
 
 

@@ -73,7 +73,7 @@ def test_a_name_that_the_file_system_cannot_hold_does_not_stop_the_rest(spark, s
     uploads = frame(spark, uploads, "uploads")
     statuses = storage.upload_statuses(uploads, storage.fill(store, uploads))
     assert tuples(statuses) == [*[(n, "rejected", None) for n in range(3)], (3, "stored", 1)]
-    assert store.list_objects().count() == len(CONTENT) + 1
+    assert store.list_objects().count() == len(on_disk(store)) == len(CONTENT) + 1
 
 
 def test_creating_an_existing_bucket_is_no_error(spark, store):
@@ -83,6 +83,14 @@ def test_creating_an_existing_bucket_is_no_error(spark, store):
     assert tuples(store.list_buckets()) == [("new",), ("one",), ("two",)]
 
 
+def test_a_listing_can_keep_to_one_bucket_or_folder(store):
+    assert tuples(store.list_top_level("two")) == [("two", "a/", None)]
+    assert tuples(store.list_objects("two")) == [("two", "a/b/c/d", 4)]
+    assert tuples(store.list_objects("one/config/")) == [("one", "config/n.txt", 4)]
+    for no_folder in ("one/conf", "one/.h", "unknown", "one/../two", ".."):
+        assert store.list_objects(no_folder).isEmpty()
+
+
 def test_a_listing_that_fans_out_misses_nothing(store, monkeypatch):
     monkeypatch.setattr(object_store, "REQUESTS_PER_WALK", 1)
     assert [row[:2] for row in tuples(store.list_objects())] == [row[:2] for row in CONTENT]

@@ -113,6 +113,15 @@ def test_upserts_insert_replace_and_delete_through_any_number_of_change_sets(
     assert "Join" not in plan_of(table.read())
 
 
+def test_endless_upserts_do_not_fill_the_disk(spark, folder, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_SETS", 2)
+    table = StoredTable(spark, folder)
+    for value in range(6):
+        table.upsert(frame(spark, [("a", value)], ROWS), ["key"])
+        assert len(table.superseded()) <= 2
+    assert tuples(table.read()) == [("a", 5)]
+
+
 def test_splits_keep_their_own_schemas_and_replace_an_earlier_save(spark, folder):
     saved = SplitsFolder(spark, f"{folder}/not/there/yet")
     splits = Splits(frame(spark, [("a", 1)], ROWS), frame(spark, [], ROWS), spark.range(2))
