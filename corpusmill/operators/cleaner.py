@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as text_functions
-from corpusmill.functions.markup import strip_html
+from corpusmill.functions.markup import strip_html, strip_html_repeatedly, visible_text
+from corpusmill.functions.stemming import stem
 from corpusmill.functions.text import BOS, EOS, cut_words, join_words, mark_ends, split_words
 from corpusmill.functions.unicode import fold_accents, nfkc
 from corpusmill.operators.labels import LabelEncoder, OneHotEncoder, number_classes
@@ -21,6 +22,12 @@ from corpusmill.workspace import materialize
 
 _TEXT, _WORDS = "_text", "_words"
 
+_HTML_METHODS = {
+    "once": strip_html,
+    "repeatedly": lambda text: strip_html_repeatedly(text)["text"],
+    "visible": visible_text,
+}
+
 
 @dataclass(frozen=True)
 class WordTables:
@@ -170,7 +177,7 @@ class Cleaner:
         steps, lang, lowered = self.steps, self.columns.lang, self.steps.lower_case
         rows = rows.withColumnRenamed(self.columns.text, _TEXT)
         if steps.strip_html:
-            rows = rows.withColumn(_TEXT, strip_html(_TEXT))
+            rows = rows.withColumn(_TEXT, _HTML_METHODS[steps.html_method](_TEXT))
         rows = _normalize_letters(rows, _TEXT, steps).withColumn(_WORDS, _words_of(_TEXT, steps))
         if not self._keeps_spacing():
             rows = rows.drop(_TEXT)
@@ -181,8 +188,10 @@ class Cleaner:
         if self.stop_words:
             rows = self.stop_words.remove(rows, _WORDS, lang, lowered)
         if self.word_forms:
-            rows = self.word_forms.replace(rows, _WORDS, lang, _WORDS, lowered)
+            rows = self.word_forms.replace(rows, _WORDS, lang, _WORDS, lowered, steps.stem_words)
             rows = rows.withColumn(_WORDS, split_words(join_words(_WORDS)))
+        elif steps.stem_words:
+            rows = rows.withColumn(_WORDS, F.transform(_WORDS, lambda word: stem(word, lang)))
         return rows
 
     def _finish(self, rows: DataFrame) -> DataFrame:
@@ -206,7 +215,8 @@ class Cleaner:
 
     def _keeps_spacing(self) -> bool:
         steps = self.steps
-        return not (steps.normalize_whitespace or steps.word_tables() or steps.frequent_words)
+        changes_words = steps.word_tables() or steps.stem_words or steps.frequent_words
+        return not (steps.normalize_whitespace or changes_words)
 
     def _state(self) -> dict[str, DataFrame]:
         state = {}

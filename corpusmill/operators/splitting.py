@@ -34,13 +34,17 @@ def stack(**splits: DataFrame) -> DataFrame:
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
 
+def required_key(key: Column | str) -> Column:
+    """The key itself, except that a null one fails the job."""
+    return F.coalesce(as_column(key), F.raise_error("Cannot split rows on a null key."))
+
+
 def split_of(key: Column | str, settings: SplitSettings = SplitSettings()) -> Column:
     """The name of a key's split. It depends on the key alone, and a null key fails the job.
 
     Rows that must stay together, such as those of one thread, only need to share the key.
     """
-    present = F.coalesce(as_column(key), F.raise_error("Cannot split rows on a null key."))
-    position = portable_hash(settings.seed, "split", present)
+    position = portable_hash(settings.seed, "split", required_key(key))
     test_share = _exact(settings.test_ratio)
     held_out_share = test_share + (1 - test_share) * _exact(settings.val_ratio)
     return (
@@ -61,7 +65,7 @@ def with_stratified_split(
 ) -> DataFrame:
     """Add a ``split`` that gives every label exactly its share; train takes what is left over.
 
-    ``key`` must be unique. Unlike with ``split_of``, adding rows can move others.
+    ``key`` must be unique and not null. Unlike with ``split_of``, adding rows can move others.
     """
     ranked = number_at_random(rows, [key], "_rank", settings.seed, "stratify", [label], "_n")
     n_test = _share(F.col("_n"), settings.test_ratio)

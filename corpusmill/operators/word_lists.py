@@ -105,25 +105,24 @@ class WordForms:
         return cls(usable.groupBy("lang", "word").agg(F.min(replacement).alias("replacement")))
 
     def replace(
-        self, rows: DataFrame, words: str, lang: str, into: str, lowered: bool = False
+        self,
+        rows: DataFrame,
+        words: str,
+        lang: str,
+        into: str,
+        lowered: bool = False,
+        stem_others: bool = False,
     ) -> DataFrame:
-        """Add the words with each listed one replaced, once. The array keeps its length."""
-        return self._replacements.attach_each(
-            rows,
-            words,
-            lambda word: [_match_case(word, lowered), lang],
-            into,
-            lambda word, replacement: F.coalesce(replacement, word),
-        )
+        """Add the words with each listed one replaced, once, and if asked the others stemmed.
+
+        The array keeps its length.
+        """
+
+        def form(word: Column, replacement: Column) -> Column:
+            return F.coalesce(replacement, stem(word, lang) if stem_others else word)
 
-    def replace_or_stem(self, rows: DataFrame, words: str, lang: str, into: str) -> DataFrame:
-        """Like ``replace`` on lower-case words, but cut each unlisted word down to its stem."""
         return self._replacements.attach_each(
-            rows,
-            words,
-            lambda word: [word, lang],
-            into,
-            lambda word, replacement: F.coalesce(replacement, stem(word, lang)),
+            rows, words, lambda word: [_match_case(word, lowered), lang], into, form
         )
 
     def resolve_chains(self) -> DataFrame:

@@ -8,12 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from corpusmill import schemas
 from corpusmill.operators.balancing import rebalance
 from corpusmill.operators.cleaner import Cleaner, WordTables
-from corpusmill.operators.splitting import Splits, split_rows
+from corpusmill.operators.splitting import (
+    SPLIT_NAMES,
+    Splits,
+    required_key,
+    split_rows,
+    with_stratified_split,
+)
 from corpusmill.operators.word_lists import built_in_stop_list
 from corpusmill.settings import Settings
 from corpusmill.sources.corpus import read_corpus
 from corpusmill.sources.splits import SplitsFolder
-from corpusmill.workspace import tidying_up
+from corpusmill.workspace import materialize, tidying_up
 
 _log = logging.getLogger(__name__)
 
@@ -42,11 +48,11 @@ def prepare(corpus: DataFrame, settings: Settings) -> Splits:
     lets a finished model be scored together with its cleaning. Returns the splits as saved.
     """
     spark, columns, steps = corpus.sparkSession, settings.columns, settings.cleaning
-    if steps.rebalance and not settings.raw_data.drop_repeats:
-        raise ValueError("Rebalancing needs unique keys; switch drop_repeats on.")
-    raw, tables = split_raw_data(corpus, settings), read_word_tables(spark, settings)
+    tables = read_word_tables(spark, settings)
     saved = SplitsFolder(spark, settings.folders.clean_data)
     with tidying_up(spark):
+        raw = split_raw_data(corpus, settings)
+
         _log.info("Fitting the cleaner on train")
         cleaner, train = Cleaner.fit_transform(raw.train, tables, steps, columns)
         if steps.rebalance:
@@ -67,6 +73,8 @@ def read_raw_data(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def split_raw_data(corpus: DataFrame, settings: Settings) -> Splits:
     """Split a raw corpus. Repeats are dropped afterwards, so each split shuffles only its own."""
+    if settings.split.stratify:
+        return _stratified_splits(corpus, settings)
     splits = split_rows(corpus, settings.columns.split_key, settings.split)
     if not settings.raw_data.drop_repeats:
         return splits
@@ -88,3 +96,14 @@ def recipe(settings: Settings) -> dict:
     """The settings that decide what the splits hold."""
     sections = ("raw_data", "word_tables", "columns", "split", "cleaning")
     return {name: asdict(getattr(settings, name)) for name in sections}
+
+
+def _stratified_splits(corpus: DataFrame, settings: Settings) -> Splits:
+    """Draw the splits from the keys and labels alone, and then fetch each one's rows."""
+    key, label = settings.columns.key, settings.columns.label
+    labels = corpus.select(required_key(key).alias(key), label)
+    labels = materialize(labels.dropDuplicates([key]), "labels")
+    drawn = materialize(with_stratified_split(labels, key, label, settings.split), "splits")
+    texts = corpus.dropDuplicates([key])
+    keys = (drawn.where(drawn["split"] == name) for name in SPLIT_NAMES)
+    return Splits(*(texts.join(own, key, "left_semi").select(corpus.columns) for own in keys))

@@ -58,8 +58,8 @@ def merge_into_splits(updates: DataFrame, settings: Settings) -> SplitsFolder:
     save_id = saved.save_id()
     if not saved.holds(recipe(settings)):
         raise ValueError(f"The splits in {saved.folder} were prepared with other settings.")
-    if settings.cleaning.rebalance:
-        raise ValueError("Edits would unbalance a rebalanced train set; prepare it anew instead.")
+    if settings.cleaning.rebalance or settings.split.stratify:
+        raise ValueError("Edits would upset the labels' exact shares; prepare the splits anew.")
     if settings.columns.group:
         raise ValueError("An edit could move a text to another group; prepare the splits anew.")
     cleaner = Cleaner.load(spark, settings.folders)

@@ -112,8 +112,9 @@ def normalize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stem_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's plain words in their listed form or else stemmed, and how many changed."""
-    stemmed = _word_forms(spark, data_dir).replace_or_stem(
-        _with_plain_words(spark, data_dir), "words", "lang", "normal"
+    texts = _with_plain_words(spark, data_dir)
+    stemmed = _word_forms(spark, data_dir).replace(
+        texts, "words", "lang", "normal", lowered=True, stem_others=True
     )
     return _with_changes(stemmed, "n_changed")
 

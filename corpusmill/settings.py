@@ -95,11 +95,16 @@ class Folders:
 
 @dataclass(frozen=True)
 class SplitSettings:
-    """Test takes ``test_ratio`` of the corpus, and val takes ``val_ratio`` of the rest."""
+    """Test takes ``test_ratio`` of the corpus, and val takes ``val_ratio`` of the rest.
+
+    A row's split follows from its key alone. With ``stratify`` every label gets exactly its
+    shares instead, at the price that adding rows can move others.
+    """
 
     test_ratio: float = 0.2
     val_ratio: float = 0.2
     seed: int = DEFAULT_SEED
+    stratify: bool = False
 
     def __post_init__(self) -> None:
         _require_range("test_ratio", self.test_ratio, 0, 1)
@@ -113,9 +118,13 @@ class CleaningSteps:
     ``keep_tags`` is off when empty, ``frequent_words`` at 0 and ``rebalance`` at None. Steps that
     drop or replace words rejoin the rest with single spaces, so the original spacing survives
     ``normalize_whitespace=False`` only if those are off too.
+
+    ``html_method`` strips markup ``"once"``, ``"repeatedly"`` for markup that was escaped, or keeps
+    what is ``"visible"`` in a browser. ``stem_words`` spares the words that were replaced.
     """
 
     strip_html: bool = True
+    html_method: str = "once"
     nfkc: bool = False
     lower_case: bool = True
     fold_accents: bool = False
@@ -125,6 +134,7 @@ class CleaningSteps:
     keep_tags: tuple[str, ...] = ()
     remove_stop_words: bool = True
     replace_words: bool = False
+    stem_words: bool = False
     frequent_words: int = 10
     add_special_tokens: bool = True
     encode_labels: bool = True
@@ -133,6 +143,7 @@ class CleaningSteps:
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "keep_tags", tuple(self.keep_tags))
+        _require_choice("html_method", self.html_method, ("once", "repeatedly", "visible"))
         _require_choice("numbers", self.numbers, ("remove", "mask", "keep"))
         _require_choice("rebalance", self.rebalance, (None, "under", "over", "weights"))
         _require_range("frequent_words", self.frequent_words, 0, MAX_VOCAB_SIZE)
@@ -203,6 +214,12 @@ class Settings:
     tokenizer: TokenizerSettings = TokenizerSettings()
     batching: BatchSettings = BatchSettings()
 
+    def __post_init__(self) -> None:
+        if (self.cleaning.rebalance or self.split.stratify) and not self.raw_data.drop_repeats:
+            raise ValueError("Rebalancing and stratifying need unique keys; set drop_repeats.")
+        if self.split.stratify and self.columns.group:
+            raise ValueError("A split cannot both keep groups whole and give labels exact shares.")
+
     @property
     def train_key(self) -> list[str]:
         """The columns that tell the rows of prepared train apart, copies from oversampling too."""

@@ -58,6 +58,7 @@ def tables(spark):
         ("keep_tags", ["NOUN", "ADJ"], "ﬁne mice"),
         ("remove_stop_words", True, "<b>The</b> ﬁne Café, mice 1,5 <eos> a a"),
         ("replace_words", True, "<b>The</b> the ﬁne Café, one mouse 1,5 <eos> a a"),
+        ("stem_words", True, "<b>The</b> the ﬁne Café, mic 1,5 <eos> a a"),
         ("frequent_words", 1, "<b>The</b> the ﬁne Café, mice 1,5 <eos>"),
         ("add_special_tokens", True, "<bos> <b>The</b>  the ﬁne Café, mice 1,5  a a <eos>"),
     ],
@@ -68,6 +69,27 @@ def test_each_step_works_alone(train, tables, step, value, expected):
     assert ("label_id" in cleaned.columns) == (step == "encode_labels")
 
 
+@pytest.mark.parametrize(
+    ("method", "expected"),
+    [
+        ("once", "tab un broken <i>x"),
+        ("repeatedly", "tab un broken x"),
+        ("visible", "unbroken <i>x"),
+    ],
+)
+def test_the_way_to_remove_markup_is_a_setting(spark, tables, method, expected):
+    page = frame(spark, [(1, "en", None, "<title>tab</title>un<b>broken</b> &lt;i&gt;x")], CORPUS)
+    steps = replace(ALL_OFF, strip_html=True, html_method=method, normalize_whitespace=True)
+    assert Cleaner.fit_transform(page, tables, steps, COLUMNS)[1].first().clean_text == expected
+
+
+def test_replaced_words_are_not_stemmed(spark, tables):
+    texts = frame(spark, [(1, "en", None, "running mice")], CORPUS)
+    steps = replace(ALL_OFF, replace_words=True, stem_words=True)
+    _, cleaned = Cleaner.fit_transform(texts, tables, steps, COLUMNS)
+    assert cleaned.first().clean_text == "run one mouse"
+
+
 @pytest.mark.parametrize(
     ("steps", "expected"),
     [(ALL_ON, ("<bos> cafe one mouse <eos>", 3, -1, [0])), (ALL_OFF, (f"I'll {TEXT}", 10))],

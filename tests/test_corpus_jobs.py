@@ -78,9 +78,19 @@ def test_without_a_stop_list_each_language_gets_the_one_that_comes_with_spark(sp
     ]
 
 
-def test_a_null_key_fails_the_job(spark, settings):
+@pytest.mark.parametrize("stratify", [False, True], ids=["by key", "stratified"])
+def test_a_null_key_fails_the_job(spark, settings, stratify):
+    chosen = replace(settings, split=SplitSettings(stratify=stratify))
     with pytest.raises(SparkRuntimeException, match="null key"):
-        prepare(frame(spark, [(None, *TEXTS[0][1:])], "raw_texts"), settings)
+        prepare(frame(spark, [(None, *TEXTS[0][1:])], "raw_texts"), chosen)
+
+
+def test_stratified_splits_have_exact_shares_and_take_no_edits(spark, settings):
+    chosen = replace(settings, split=SplitSettings(stratify=True))
+    sizes = [tuples(rows.groupBy("class_label").count()) for rows in prepare_splits(spark, chosen)]
+    assert sizes == [[("a", 39), ("b", 20)], [("a", 9), ("b", 4)], [("a", 12), ("b", 6)]]
+    with pytest.raises(ValueError, match="exact shares"):
+        updates.merge_into_splits(frame(spark, [edit(1, 0, None)], "text_updates"), chosen)
 
 
 def test_rows_of_a_group_share_their_split(spark, settings):

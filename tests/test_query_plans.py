@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from corpusmill.operators import ordering
 from corpusmill.queries import cleaning, matching, monitoring, reports, sampling, tagging, tokens
 from tests.support import plan_of
 
@@ -48,7 +49,9 @@ def test_scans_read_only_the_columns_needed(spark, awkward_dir, query, needed):
     assert {name for scan in scans for name in re.findall(r"(\w+)#", scan)} == needed
 
 
-def test_failed_polls_are_filtered_in_the_scan(spark, awkward_dir):
+def test_failed_polls_are_filtered_in_the_scan(spark, awkward_dir, monkeypatch):
+    # Without the intermediate table, the plan reaches back to the polls.
+    monkeypatch.setattr(ordering, "materialize", lambda rows, purpose: rows)
     plan = plan_of(monitoring.counter_increase(spark, awkward_dir))
     assert re.search(r"PushedFilters: \[[^\]]*http_status,200", plan)
 
