@@ -2,7 +2,8 @@
 
 A manifest has a ``bucket_name``, an ``object_name`` and a ``file_path`` relative to the folder.
 It may repeat a row, but must not send two different sources to one target. The bytes flow inside
-the tasks, a chunk at a time, so only names are shuffled and a file may have any size.
+the tasks, a chunk at a time, so only names are shuffled and a file may have any size. A file is
+put together in the folder ``_drafts`` of its target, and gets its name only once it is whole.
 
 The result is a written table of the distinct manifest rows, with ``n_bytes`` and an ``action``:
 ``added``, ``updated``, ``unchanged`` if the target had the same bytes, ``missing`` if there is no
