@@ -8,7 +8,6 @@ from corpusmill.operators.joins import salted_join
 from corpusmill.operators.object_log import is_valid_upload, latest_uploads, reconcile
 from corpusmill.session import together
 from corpusmill.sources.object_store import ObjectStore
-from corpusmill.sources.object_tasks import REFUSED
 from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.transfers import upload_files
@@ -31,7 +30,7 @@ def upload_statuses(uploads: DataFrame, written: DataFrame) -> DataFrame:
     """Given what ``fill`` returned, each upload's ``status``: stored, replaced or rejected."""
     judged = uploads.select("upload_id", is_valid_upload().alias("is_valid")).distinct()
     status = (
-        F.when(~F.col("is_valid") | (F.col("action") == REFUSED), "rejected")
+        F.when(~F.col("is_valid"), "rejected")
         .when(F.col("action").isNull(), "replaced")
         .otherwise("stored")
     )
@@ -97,10 +96,19 @@ def plan_purge(store: ObjectStore, calls: DataFrame) -> DataFrame:
 
 
 def purge(store: ScratchStore, calls: DataFrame, statuses: StoredTable) -> DataFrame:
-    """Delete the named objects. The statuses are saved first, so a retry cannot falsify them."""
-    statuses.replace(plan_purge(store, calls))
-    saved = statuses.read()
-    store.delete(saved.where(F.col("status") == "deleted"))
+    """Delete the named objects, and give their statuses.
+
+    The statuses are saved first, as a load named after the calls. Given the same calls again, a
+    stopped purge goes on by that plan, and a finished one only repeats its report.
+    """
+    digest = F.format_string("purge-%d-%x", F.count("*"), F.bit_xor(F.xxhash64("*")))
+    (purge_id,) = _distinct_calls(calls).select(digest).first()
+    if purge_id not in statuses.loads():
+        statuses.append(plan_purge(store, calls), purge_id)
+    saved = statuses.read_loads(purge_id)
+    if purge_id not in statuses.notes():
+        store.delete(saved.where(F.col("status") == "deleted"))
+        statuses.note({purge_id: "finished"})
     return saved
 
 
@@ -117,21 +125,16 @@ def run_lifecycle(
     store.create_buckets(uploads.where(is_valid_upload()))
     written = fill(store, uploads)
     upload_report = StoredTable(spark, folder, "uploads")
-    accepted = written.where(F.col("action") != REFUSED)
-    unconfirmed = accepted.join(store.stat(accepted), list(OBJECT_KEY), "left_anti")
-    downloaded, stored, *_ = together(
+    downloaded, stored, _ = together(
         spark,
-        lambda: _verify_bytes(store, accepted),
-        store.list_objects,
-        lambda: _require_none(unconfirmed, "was not stored"),
+        lambda: _verify_bytes(store, written),
+        lambda: _verify_listing(store, written, "left_anti", "was not stored"),
         lambda: upload_report.replace(upload_statuses(uploads, written)),
     )
 
     purged = purge(store, delete_calls, StoredTable(spark, folder, "deletes"))
     deleted = purged.where(F.col("status") == "deleted")
-    left, _ = together(
-        spark, store.list_objects, lambda: _require_none(store.stat(deleted), "was not deleted")
-    )
+    left = _verify_listing(store, deleted, "left_semi", "was not deleted")
     buckets = store.remove_empty_buckets()
 
     tallies = {
@@ -157,6 +160,13 @@ def _verify_bytes(store: ObjectStore, written: DataFrame) -> DataFrame:
     return downloaded
 
 
+def _verify_listing(store: ObjectStore, objects: DataFrame, how: str, fault: str) -> DataFrame:
+    """List the store, and check that joining ``objects`` to the listing leaves none of them."""
+    listed = store.list_objects()
+    _require_none(objects.join(listed, list(OBJECT_KEY), how), fault)
+    return listed
+
+
 def _require_none(objects: DataFrame, fault: str) -> None:
     example = objects.select(F.min(object_path())).first()[0]
     if example is not None:

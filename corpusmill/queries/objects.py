@@ -10,7 +10,6 @@ from corpusmill.operators import object_log
 from corpusmill.operators.object_log import latest_uploads
 from corpusmill.plans import storage
 from corpusmill.queries.inputs import filled_store
-from corpusmill.sources.object_tasks import REFUSED
 from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.tables import read_table
@@ -67,8 +66,7 @@ def objects_sync(spark: SparkSession, data_dir: str, last_sync: datetime = LAST_
     """Bring a store that stands at ``last_sync`` up to date, and tell what each object needed."""
     store, uploads = ScratchStore(spark), read_table(spark, data_dir, "uploads")
     storage.fill(store, uploads.where(F.col("uploaded_at") < last_sync))
-    synced = store.sync(latest_uploads(uploads, "payload")).where(F.col("action") != REFUSED)
-    return synced.select(
+    return store.sync(latest_uploads(uploads, "payload")).select(
         "bucket_name", "object_name", F.col("action").alias("sync_action"), "n_bytes"
     )
 

@@ -63,6 +63,27 @@ def discard(spark: SparkSession, folder: str) -> None:
         _own_folders.discard(folder)
 
 
+def is_replaceable(spark: SparkSession, folder: str) -> bool:
+    """Whether ``publish`` may use this name: nothing has it, or this process put it there."""
+    return folder in _own_folders or not exists(spark, folder)
+
+
+def publish(spark: SparkSession, draft: str, folder: str) -> None:
+    """Give a folder from ``new_folder`` its final name, in place of one published so before."""
+    discard(spark, folder)
+    system, source = _open(spark, draft)
+    if exists(spark, folder) or not system.rename(source, _open(spark, folder)[1]):
+        raise FileExistsError(f"{draft} could not be renamed to {folder}.")
+    _own_folders.remove(draft)
+    _own_folders.add(folder)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    system, target = _open(spark, path)
+    system.mkdirs(target)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a folder that goes away with the application. An existing folder is left alone."""
     system, target = _open(spark, path)

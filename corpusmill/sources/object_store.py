@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from functools import partial, reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,10 +18,11 @@ from corpusmill.functions.object_names import (
 )
 from corpusmill.session import parallelism
 from corpusmill.sources import files
-from corpusmill.sources.object_tasks import REFUSED, Action, StoreConnection
+from corpusmill.sources.object_tasks import Action, StoreConnection
 from corpusmill.workspace import materialize, materialize_and_count
 
 REQUESTS_PER_WALK = 2048
+BYTES_PER_RANGE = 8 * 2**20
 OBJECT_COLUMNS = "bucket_name string, object_name string, n_bytes bigint"
 
 _OUTCOME = "n_bytes bigint, action string"
@@ -47,8 +49,8 @@ class ObjectStore:
     def upload(self, objects: DataFrame) -> DataFrame:
         """Store each row's ``payload``, whole or not at all. Names must not repeat.
 
-        The payload gives way to ``n_bytes`` and the ``action`` taken: ``stored``, or ``refused``
-        for a name that the file system cannot hold, such as that of another object's folder.
+        Every valid name can be stored, even one that is also another object's folder. The payload
+        gives way to ``n_bytes`` and the ``action`` taken, which is ``stored``.
         """
         return self._send(objects, StoreConnection.put, _OUTCOME)
 
@@ -60,9 +62,8 @@ class ObjectStore:
         """
         planned = self._send(objects, StoreConnection.compare, f"{_OUTCOME}, payload binary")
         written = self.upload(planned.withColumnRenamed("action", "_planned"))
-        action = F.when(F.col("action") == REFUSED, REFUSED).otherwise(F.col("_planned"))
-        unchanged = planned.where(F.col("action") == "unchanged").drop("payload")
-        return unchanged.unionByName(written.withColumn("action", action).drop("_planned"))
+        written = written.withColumn("action", F.col("_planned")).drop("_planned")
+        return planned.where(F.col("action") == "unchanged").drop("payload").unionByName(written)
 
     def stat(self, names: DataFrame) -> DataFrame:
         """``n_bytes`` of each distinct named object that exists. No content is read."""
@@ -73,6 +74,20 @@ class ObjectStore:
         schema = f"{OBJECT_COLUMNS}, payload binary"
         return self._each(self._requests(names), StoreConnection.get, schema)
 
+    def download_lines(self, listed: DataFrame) -> DataFrame:
+        """The objects of a listing in pieces, each ``payload`` being a run of whole lines.
+
+        The pieces of a large object go to different tasks, so it may have any size.
+        """
+        starts = F.sequence(F.lit(0), "n_bytes", F.lit(BYTES_PER_RANGE))
+        ranges = (
+            listed.where(is_valid_object())
+            .select(*OBJECT_KEY, F.explode(starts).alias("start"))
+            .withColumn("stop", F.col("start") + BYTES_PER_RANGE)
+        )
+        schema = f"{OBJECT_COLUMNS}, payload binary"
+        return self._each(spread_requests(ranges), StoreConnection.get_lines, schema)
+
     def list_buckets(self) -> DataFrame:
         """The ``bucket_name`` of every bucket."""
         once = self.spark.range(1, numPartitions=1)
@@ -92,10 +107,14 @@ class ObjectStore:
         of a large bucket fans out over the cluster.
         """
         walk = partial(StoreConnection.walk, max_requests=REQUESTS_PER_WALK)
+
+        def start(store: StoreConnection, /, **folder: str) -> Iterator[dict]:
+            return chain(walk(store, **folder), store.set_aside(**folder))
+
         is_pending = F.col("n_bytes").isNull()
         pending, found = self._folders(under), []
         while True:
-            walked = self._each(spread_requests(pending), walk, OBJECT_COLUMNS)
+            walked = self._each(spread_requests(pending), walk if found else start, OBJECT_COLUMNS)
             entries, n_pending = materialize_and_count(walked, is_pending, "listing")
             found.append(entries.where(~is_pending))
             if not n_pending:
@@ -118,6 +137,8 @@ class ObjectStore:
             (result,) = action(store, row["bucket_name"], row["object_name"], payload)
             return [row | result]
 
+        if self._is_mounted():
+            files.make_folder(self.spark, self.root)
         valid = objects.where(is_valid_object() & F.col("payload").isNotNull())
         kept = valid.drop("payload", "n_bytes", "action").schema.toDDL()
         return materialize(self._each(valid, send, f"{kept}, {outcome}"), "writes")
@@ -126,7 +147,12 @@ class ObjectStore:
         return spread_requests(names.select(*OBJECT_KEY).where(is_valid_object()).distinct())
 
     def _each(self, rows: DataFrame, action: Action, schema: str) -> DataFrame:
-        return make_requests(rows, partial(StoreConnection, self.root), action, schema)
+        """Run an action on every row. A mounted root that exists here must exist for all tasks."""
+        must_exist = self._is_mounted() and files.exists(self.spark, self.root)
+        return make_requests(rows, partial(StoreConnection, self.root, must_exist), action, schema)
+
+    def _is_mounted(self) -> bool:
+        return self.root.startswith("file:")
 
 
 def spread_requests(rows: DataFrame) -> DataFrame:

@@ -1,4 +1,9 @@
-"""What a task does to a single object or folder of a store. ``object_store`` spreads the work."""
+"""What a task does to a single object or folder of a store. ``object_store`` spreads the work.
+
+An object is the file ``<bucket>/<name>`` under the root. A file system cannot hold every valid
+name: it may be too long, contain NUL, or be both a file and a folder. Such an object is kept as
+``_aside/<bucket>/<digest>``, with its true name in ``<digest>.name`` beside it.
+"""
 
 import errno
 import os
@@ -7,8 +12,10 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import suppress
+from contextlib import contextmanager, suppress
+from hashlib import sha256
 from itertools import batched, chain
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
@@ -17,11 +24,14 @@ from corpusmill.functions.object_names import BUCKET_NAME
 
 Action = Callable[..., Iterable[dict]]
 
-REFUSED = "refused"
 BYTES_PER_CHUNK = 8 * 2**20
 
-# Not a valid bucket name, so that no listing or request ever reaches a half-written file.
-_DRAFTS = "_drafts"
+# Neither is a valid bucket name, so that no object's name leads into these folders.
+_DRAFTS, _ASIDE = "_drafts", "_aside"
+_TRUE_NAME = ".name"
+# The longest key that the cloud stores accept.
+_MAX_KEY_BYTES = 1024
+_BYTES_PER_PEEK = 2**16
 _REMOTE_REQUESTS_IN_FLIGHT = 16
 _BYTES_PER_BATCH = 32 * 2**20
 _ROWS_PER_BATCH = 10_000
@@ -36,7 +46,7 @@ class StoreConnection:
     action is safe for Spark to repeat.
     """
 
-    def __init__(self, root: str) -> None:
+    def __init__(self, root: str, must_exist: bool = False) -> None:
         self.is_mounted = root.startswith("file:")
         if self.is_mounted:
             self.system, self.root = LocalFileSystem(), re.sub("^file:/*", "/", root)
@@ -44,6 +54,8 @@ class StoreConnection:
             self.system, self.root = FileSystem.from_uri(re.sub("^s3a:", "s3:", root))
         self.has_folders = self.system.type_name in ("local", "hdfs")
         self._known_folders = set()
+        if must_exist and self._plain_info("").type != FileType.Directory:
+            raise FileNotFoundError(f"{root} is not shared: this executor cannot see it.")
 
     def run(
         self, action: Action, batches: Iterator[pa.RecordBatch], schema: pa.Schema
@@ -78,11 +90,22 @@ class StoreConnection:
         found = self.stat(bucket_name, object_name)
         return [{**row, "payload": self._read(bucket_name, object_name)} for row in found]
 
+    def get_lines(self, bucket_name: str, object_name: str, start: int, stop: int) -> list[dict]:
+        """The whole lines of an object that begin in a range of its bytes."""
+        info = self.info(bucket_name, object_name)
+        if not info.is_file:
+            return []
+        with self.system.open_input_file(info.path) as file:
+            first = _line_start(file, start, stop)
+            if first >= min(stop, info.size):
+                return []
+            lines = file.read_at(_line_start(file, stop, info.size) - first, first)
+        return [{**_row(bucket_name, object_name, len(lines)), "payload": lines}]
+
     def put(self, bucket_name: str, object_name: str, payload: bytes) -> list[dict]:
         """Store an object, whatever was there before. Its bucket is created if it is missing."""
-        if self.write(f"{bucket_name}/{object_name}", [payload], len(payload)):
-            return [{**_row(bucket_name, object_name, len(payload)), "action": "stored"}]
-        return [{**_row(bucket_name, object_name, None), "action": REFUSED}]
+        self.write(f"{bucket_name}/{object_name}", [payload], len(payload))
+        return [{**_row(bucket_name, object_name, len(payload)), "action": "stored"}]
 
     def compare(self, bucket_name: str, object_name: str, payload: bytes) -> list[dict]:
         """What storing the payload would change; the payload is handed on only if it is needed."""
@@ -100,7 +123,22 @@ class StoreConnection:
 
     def top_level(self, bucket_name: str) -> Iterator[dict]:
         """A bucket's outermost objects and folders, as yet unchecked and perhaps without sizes."""
-        return (_row(bucket_name, name, size) for name, size in self._entries(bucket_name))
+        aside = {"".join(name.partition("/")[:2]) for name in self._names_aside(bucket_name)}
+        for name, size in self._entries(bucket_name):
+            aside.discard(name)
+            yield _row(bucket_name, name, size)
+        yield from (_row(bucket_name, name, None) for name in aside)
+
+    def files_in(self, bucket_name: str, object_name: str) -> Iterator[dict]:
+        """The objects directly in a folder that are not kept aside, perhaps without sizes."""
+        for entry, size in self._entries(bucket_name, object_name):
+            if not entry.endswith("/"):
+                yield _row(bucket_name, object_name + entry, size)
+
+    def set_aside(self, bucket_name: str, object_name: str = "") -> Iterator[dict]:
+        """The objects under a folder that are kept aside, without sizes."""
+        names = self._names_aside(bucket_name)
+        return (_row(bucket_name, name, None) for name in names if name.startswith(object_name))
 
     def confirm(self, bucket_name: str, object_name: str, n_bytes: int | None) -> list[dict]:
         """A listed object with its size, or a listed folder if there is an object under it."""
@@ -110,7 +148,7 @@ class StoreConnection:
         return self.stat(bucket_name, object_name) if n_bytes is None else listed
 
     def walk(self, bucket_name: str, object_name: str, max_requests: int) -> Iterator[dict]:
-        """The objects at or under a name. What would take more requests comes back without size."""
+        """The object of a name, or the files under it. What takes more requests has no size."""
         pending, n_requests = deque([object_name]), 1
         while pending:
             name = pending.popleft()
@@ -124,52 +162,41 @@ class StoreConnection:
                 else:
                     yield _row(bucket_name, name + entry, size)
 
-    def holds_object(self, bucket_name: str, folder: str = "") -> bool:
+    def holds_object(self, bucket_name: str, under: str = "") -> bool:
         """Whether there is an object anywhere under a folder."""
-        unopened = [folder]
+        unopened = [under]
         while unopened:
             folder = unopened.pop()
             for entry, _ in self._entries(bucket_name, folder):
                 if not entry.endswith("/"):
                     return True
                 unopened.append(folder + entry)
-        return False
+        return any(self.set_aside(bucket_name, under))
 
     def read(self, name: str) -> Iterator[bytes]:
         """The bytes of a file under the root, in chunks of a fixed size."""
-        with self.system.open_input_file(self.path(name)) as file:
+        with self.system.open_input_file(self.info(name).path) as file:
             size = file.size()
             for start in range(0, size, BYTES_PER_CHUNK):
                 yield file.read_at(min(BYTES_PER_CHUNK, size - start), start)
 
-    def write(self, name: str, chunks: Iterable[bytes], n_bytes: int) -> bool:
-        """Write a file under the root, whole or not at all. False if it cannot have that name.
+    def write(self, name: str, chunks: Iterable[bytes], n_bytes: int) -> None:
+        """Write a file under the root, whole or not at all.
 
         A store without folders shows a file only once it is closed, and moves it by copying. A
         small file needs no draft there, provided that all its bytes are at hand beforehand.
         """
-        path, folder = self.path(name), name.rpartition("/")[0]
-        try:
-            self._ensure_folder(folder if self.has_folders else folder.partition("/")[0])
-            if self.has_folders or n_bytes > BYTES_PER_CHUNK:
-                self._create_through_draft(path, chunks)
-            else:
-                self._create(path, list(chunks))
-        except (OSError, pa.ArrowInvalid) as error:
-            if not _is_impossible_name(path, error):
-                raise
-            return False
-        return True
+        if self.has_folders or n_bytes > BYTES_PER_CHUNK:
+            self._create_through_draft(name, chunks)
+        else:
+            at_hand = list(chunks)
+            self._place(name, lambda path: self._create(path, at_hand))
 
     def info(self, *names: str) -> FileInfo:
-        """What the file system knows about a bucket or an object."""
-        path = self.path(*names)
-        try:
-            return self.system.get_file_info(path)
-        except (OSError, pa.ArrowInvalid) as error:
-            if not _is_impossible_name(path, error):
-                raise
-            return FileInfo(path, FileType.NotFound)
+        """What the file system knows about a bucket or an object, wherever that is kept."""
+        name = "/".join(names)
+        plain = self._plain_info(name)
+        return plain if plain.is_file else self._info_aside(name) or plain
 
     def path(self, *names: str) -> str:
         """Where a bucket, folder or object lies in the file system."""
@@ -180,12 +207,50 @@ class StoreConnection:
             self.system.create_dir(self.path(folder))
             self._known_folders.add(folder)
 
-    def _create_through_draft(self, path: str, chunks: Iterable[bytes]) -> None:
+    def _may_hold(self, name: str) -> bool:
+        is_short = self.has_folders or len(self.path(name).encode()) <= _MAX_KEY_BYTES
+        return is_short and "\0" not in name
+
+    def _plain_info(self, name: str) -> FileInfo:
+        if self._may_hold(name):
+            with _unless_impossible():
+                return self.system.get_file_info(self.path(name))
+        return FileInfo(self.path(name), FileType.NotFound)
+
+    def _info_aside(self, name: str) -> FileInfo | None:
+        if not self.has_folders and self._may_hold(name):
+            return None
+        info = self._plain_info(_aside(name))
+        return info if info.is_file else None
+
+    def _names_aside(self, bucket_name: str) -> Iterator[str]:
+        for entry, _ in self._entries(_ASIDE, bucket_name):
+            if not entry.endswith(_TRUE_NAME):
+                true_name = self._read(_ASIDE, f"{bucket_name}/{entry}{_TRUE_NAME}")
+                yield true_name.decode().partition("/")[2]
+
+    def _place(self, name: str, put_at: Callable[[str], None]) -> None:
+        """Put a file under its own name if that can be. One that is kept aside stays there."""
+        folder = name.rpartition("/")[0]
+        if self._may_hold(name) and not self._info_aside(name):
+            with _unless_impossible():
+                self._ensure_folder(folder if self.has_folders else folder.partition("/")[0])
+                put_at(self.path(name))
+                return
+        if re.fullmatch(BUCKET_NAME, bucket := folder.partition("/")[0]):
+            with _unless_impossible():
+                self._ensure_folder(bucket)
+        self._ensure_folder(_aside(name).rpartition("/")[0])
+        if not self._info_aside(name):
+            self._create(self.path(_aside(name) + _TRUE_NAME), [name.encode()])
+        put_at(self.path(_aside(name)))
+
+    def _create_through_draft(self, name: str, chunks: Iterable[bytes]) -> None:
         draft = self.path(_DRAFTS, uuid.uuid4().hex)
         self._ensure_folder(_DRAFTS)
         try:
             self._create(draft, chunks)
-            self.system.move(draft, path)
+            self._place(name, lambda path: self.system.move(draft, path))
         except (OSError, pa.ArrowInvalid):
             with suppress(OSError):
                 self.system.delete_file(draft)
@@ -215,5 +280,26 @@ def _row(bucket_name: str, object_name: str, n_bytes: int | None) -> dict:
     return {"bucket_name": bucket_name, "object_name": object_name, "n_bytes": n_bytes}
 
 
-def _is_impossible_name(path: str, error: Exception) -> bool:
-    return "\0" in path or getattr(error, "errno", None) in _IMPOSSIBLE_NAME
+def _aside(name: str) -> str:
+    bucket = quote(name.partition("/")[0])[:63]
+    return f"{_ASIDE}/{bucket}/{sha256(name.encode()).hexdigest()}"
+
+
+@contextmanager
+def _unless_impossible() -> Iterator[None]:
+    """Leave the block quietly if the file system cannot hold a name."""
+    try:
+        yield
+    except OSError as error:
+        if error.errno not in _IMPOSSIBLE_NAME:
+            raise
+
+
+def _line_start(file: pa.NativeFile, place: int, limit: int) -> int:
+    """Where the first line from ``place`` on begins. The search ends at about ``limit``."""
+    if place == 0:
+        return 0
+    for start in range(place - 1, min(limit, file.size()), _BYTES_PER_PEEK):
+        if (line_end := file.read_at(_BYTES_PER_PEEK, start).find(b"\n")) >= 0:
+            return start + line_end + 1
+    return file.size()

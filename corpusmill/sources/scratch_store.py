@@ -1,9 +1,12 @@
 """An object store that this application creates, and may therefore delete from."""
 
+from collections.abc import Iterator
+
 from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from corpusmill.functions.object_names import OBJECT_KEY
+from corpusmill.functions.object_names import OBJECT_KEY, is_valid_object
 from corpusmill.sources.object_store import OBJECT_COLUMNS, ObjectStore, spread_requests
 from corpusmill.sources.object_tasks import StoreConnection
 from corpusmill.workspace import materialize, work_folder
@@ -21,8 +24,12 @@ class ScratchStore(ObjectStore):
         super().__init__(spark, work_folder(spark, "store"))
 
     def delete(self, names: DataFrame) -> None:
-        """Remove those of the listed objects that ``names`` selects."""
-        listed = self.list_objects().select(*OBJECT_KEY)
+        """Remove the objects that ``names`` selects. Only the folders that it names are listed."""
+        names = names.select(*OBJECT_KEY).where(is_valid_object())
+        folders = names.withColumn("object_name", F.regexp_extract("object_name", "(?s)^.*/", 0))
+        buckets = names.select("bucket_name", F.lit(None))
+        places = spread_requests(folders.union(buckets).distinct())
+        listed = self._each(places, _list_place, OBJECT_COLUMNS).select(*OBJECT_KEY)
         selected = listed.join(names, list(OBJECT_KEY), "left_semi")
         self._each(spread_requests(selected), _remove_object, OBJECT_COLUMNS).count()
 
@@ -33,9 +40,19 @@ class ScratchStore(ObjectStore):
         return materialize(self._each(buckets, _remove_bucket_if_empty, schema), "buckets")
 
 
+def _list_place(
+    store: StoreConnection, bucket_name: str, object_name: str | None
+) -> Iterator[dict]:
+    """The files of a folder, or without one the objects that a bucket keeps aside."""
+    if object_name is None:
+        return store.set_aside(bucket_name)
+    return store.files_in(bucket_name, object_name)
+
+
 def _remove_object(store: StoreConnection, bucket_name: str, object_name: str) -> list[dict]:
-    if store.stat(bucket_name, object_name):
-        store.system.delete_file(store.path(bucket_name, object_name))
+    info = store.info(bucket_name, object_name)
+    if info.is_file:
+        store.system.delete_file(info.path)
     return []
 
 

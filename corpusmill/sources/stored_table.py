@@ -78,12 +78,19 @@ class StoredTable:
         name = self._write(rows)
         self._commit(_Manifest(rows.schema.jsonValue(), {name: name}, notes=dict(notes or {})))
 
-    def append(self, rows: DataFrame, load: str) -> None:
+    def note(self, notes: Mapping) -> None:
+        """Add to the notes of an existing table."""
+        manifest = self._manifest()
+        manifest.notes.update(notes)
+        self._commit(manifest)
+
+    def append(self, rows: DataFrame, load: str, notes: Mapping | None = None) -> None:
         """Add a load of rows. A load of the same name is replaced, so a retry doubles nothing."""
         manifest = self._manifest_for(rows)
         if manifest.change_sets:
             raise ValueError(f"Compact the table in {self.folder} before appending to it.")
         manifest.loads[load] = self._write(rows)
+        manifest.notes.update(notes or {})
         self._commit(manifest)
 
     def upsert(self, changes: DataFrame, key: Sequence[str], notes: Mapping | None = None) -> None:
@@ -106,13 +113,20 @@ class StoredTable:
         manifest.change_sets.append(self._write(changes))
         self._commit(manifest)
 
-    def compact(self) -> None:
+    def compact(self, keep_loads: int | None = None) -> None:
         """Fold the upserts into the rows, so that reading the table is a plain scan again.
 
-        A table without any is left alone, so that its loads keep the names that retries go by.
+        In a table without any, all but the newest ``keep_loads`` loads are folded into one. They
+        lose the names that retries go by, so by default all are kept. A stream needs its last one.
         """
-        if self._manifest().change_sets:
-            self.replace(self.read(), self.notes())
+        manifest = self._manifest()
+        if manifest.change_sets:
+            self.replace(self.read(), manifest.notes)
+        elif keep_loads is not None and len(manifest.loads) > keep_loads + 1:
+            old = list(manifest.loads)[: len(manifest.loads) - keep_loads]
+            name = self._write(self.read_loads(*old))
+            manifest.loads = {name: name, **dict(list(manifest.loads.items())[len(old) :])}
+            self._commit(manifest)
 
     def superseded(self) -> list[str]:
         """The data folders that the current version does not use. Ask between writes."""

@@ -7,7 +7,8 @@ put together in the folder ``_drafts`` of its target, and gets its name only onc
 
 The result is a written table of the distinct manifest rows, with ``n_bytes`` and an ``action``:
 ``added``, ``updated``, ``unchanged`` if the target had the same bytes, ``missing`` if there is no
-such source, or ``refused`` for a name that is invalid or that the target cannot hold.
+such source, or ``refused`` for an invalid name. A valid name that the target's file system cannot
+hold is kept in its folder ``_aside``, as ``object_tasks`` describes.
 """
 
 from collections.abc import Iterator
@@ -26,7 +27,7 @@ from corpusmill.functions.object_names import (
 )
 from corpusmill.sources import files
 from corpusmill.sources.object_store import ObjectStore, make_requests, spread_requests
-from corpusmill.sources.object_tasks import REFUSED, Action, StoreConnection
+from corpusmill.sources.object_tasks import Action, StoreConnection
 from corpusmill.workspace import materialize
 
 _TRANSFER = (
@@ -86,7 +87,7 @@ class _Route:
     def compare(self, source: str | None, target: str | None) -> dict:
         """What copying would change. Contents are read only where the sizes are equal."""
         if source is None:
-            return {"action": REFUSED}
+            return {"action": "refused"}
         found, present = self._from.info(source), self._to.info(target)
         if not found.is_file:
             return {"action": "missing"}
@@ -102,6 +103,5 @@ class _Route:
         n_bytes = self._from.info(source).size
         if n_bytes is None:
             return {"n_bytes": None, "action": "missing"}
-        if not self._to.write(target, self._from.read(source), n_bytes):
-            return {"n_bytes": None, "action": REFUSED}
+        self._to.write(target, self._from.read(source), n_bytes)
         return {"n_bytes": n_bytes}

@@ -12,7 +12,7 @@ from corpusmill.sources.object_store import ObjectStore
 from corpusmill.sources.object_tasks import StoreConnection
 from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
-from tests.support import arrow_table, at, frame, tuples
+from tests.support import Stop, arrow_table, at, frame, stop_at, tuples
 
 OBJECTS = "bucket_name string, object_name string, payload binary"
 NAMES = "bucket_name string, object_name string"
@@ -67,13 +67,40 @@ def test_no_name_leads_outside_the_root(spark, tmp_path):
     assert (tmp_path / "outside").read_bytes() == b"untouched"
 
 
-def test_a_name_that_the_file_system_cannot_hold_does_not_stop_the_rest(spark, store):
-    names = ["config", ".h/below", "a\0b", "fine"]
-    uploads = [(n, "one", name, None, b"x", at(0)) for n, name in enumerate(names)]
-    uploads = frame(spark, uploads, "uploads")
-    statuses = storage.upload_statuses(uploads, storage.fill(store, uploads))
-    assert tuples(statuses) == [*[(n, "rejected", None) for n in range(3)], (3, "stored", 1)]
-    assert store.list_objects().count() == len(on_disk(store)) == len(CONTENT) + 1
+@pytest.mark.parametrize("step", [1, -1], ids=["file first", "folder first"])
+def test_names_that_the_file_system_cannot_hold_work_like_any_other(spark, step):
+    names = ["a", "a\0b", "a/b", "a/c.jsonl", "/".join(["y" * 250] * 20)]
+    objects = [("one", name, name.encode()) for name in names]
+    store, sizes = ScratchStore(spark), [("one", name, len(name)) for name in names]
+    store.upload(frame(spark, objects[::step], OBJECTS).coalesce(1))
+    listed = store.list_objects()
+    assert tuples(listed) == tuples(store.stat(listed)) == sizes
+    assert tuples(store.download(listed).drop("n_bytes")) == objects
+    assert tuples(store.list_objects("one/a")) == sizes[2:4]
+    assert [row[1][:3] for row in tuples(store.list_top_level())] == ["a", "a\0b", "a/", "yyy"]
+
+    store.delete(frame(spark, [("one", "a")], NAMES))
+    synced = store.sync(frame(spark, [("one", name, b"new") for name in names], OBJECTS))
+    assert [row[-1] for row in tuples(synced)] == ["added", *["updated"] * 4]
+    assert tuples(store.list_objects()) == [("one", name, 3) for name in names]
+    store.delete(listed)
+    assert store.list_objects().isEmpty() and store.list_top_level().isEmpty()
+    assert tuples(store.remove_empty_buckets()) == [("one", True)]
+
+
+def test_an_object_is_cut_into_whole_lines_for_many_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(object_store, "BYTES_PER_RANGE", 16)
+    lines = [b"%d%s\r\n" % (n, b"x" * (n % 50)) for n in range(200)] + [b"\n", b"unended"]
+    store.upload(frame(spark, [("big", "_*.jsonl", b"".join(lines)), ("big", "e", b"")], OBJECTS))
+    pieces = store.download_lines(store.list_objects("big"))
+    pieces = tuples(pieces.select(F.spark_partition_id(), "payload"))
+    assert sorted(line for _, piece in pieces for line in piece.splitlines(True)) == sorted(lines)
+    assert len({task for task, _ in pieces}) > 4
+
+
+def test_a_task_that_cannot_see_a_mounted_root_fails(tmp_path):
+    with pytest.raises(FileNotFoundError, match="not shared"):
+        StoreConnection((tmp_path / "elsewhere").as_uri(), must_exist=True)
 
 
 def test_creating_an_existing_bucket_is_no_error(spark, store):
@@ -140,16 +167,24 @@ def test_a_store_that_is_not_a_mounted_folder_is_reached_through_its_uri():
 
 def test_a_purge_takes_names_literally_and_can_be_repeated(spark, store, folder):
     calls = delete_calls(spark, ("one", "*"), ("one", ".h"), ("one", "config"), ("one", "x/../_u"))
-    statuses = storage.purge(store, calls, StoredTable(spark, folder))
+    with stop_at(ScratchStore, "delete", afterwards=True), pytest.raises(Stop):
+        storage.purge(store, calls, StoredTable(spark, folder))
+    statuses = tuples(storage.purge(store, calls, StoredTable(spark, folder)))
     assert sorted(on_disk(store)) == [row[:2] for row in CONTENT[1:]]
-    again = storage.purge(store, calls, StoredTable(spark, folder))
-    assert [row[3] for row in tuples(again)] == ["absent", "absent", "absent", "rejected"]
+    expected = [("absent", 0), ("deleted", 6), ("absent", 0), ("rejected", 0)]
+    assert [row[3:] for row in statuses] == expected
 
     store.upload(frame(spark, CONTENT[:1], OBJECTS))
-    assert [row[3] for row in tuples(statuses)] == ["absent", "deleted", "absent", "rejected"]
+    assert tuples(storage.purge(store, calls, StoredTable(spark, folder))) == statuses
     assert len(on_disk(store)) == len(CONTENT)
 
 
+def test_deleting_does_not_list_the_whole_store(spark, store):
+    with stop_at(ObjectStore, "list_objects"), stop_at(ObjectStore, "list_buckets"):
+        store.delete(frame(spark, [("two", "a/b/c/d")], NAMES))
+    assert len(on_disk(store)) == len(CONTENT) - 1
+
+
 def test_only_emptied_buckets_and_folders_disappear(spark, store):
     store.delete(frame(spark, [("two", "a/b/c/d"), ("one", "config/n.txt")], NAMES))
     assert [row[1] for row in tuples(store.list_top_level())] == [".h", "_u", "sp ace/"]

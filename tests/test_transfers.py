@@ -50,12 +50,12 @@ def test_bad_rows_are_reported_and_lead_outside_neither_root(spark, store, outbo
         ("one", "escape", "../outside"): "refused",
         ("one", "absolute", str(tmp_path / "outside")): "refused",
         ("one", "../../outside", "_empty"): "refused",
-        ("one", "a\0b", "_empty"): "refused",
+        ("one", "a\0b", "_empty"): "added",
         (None, None, None): "refused",
     }
     uploaded = upload_files(store, manifest(spark, *expected), str(outbox))
     assert {row[:3]: row[4] for row in tuples(uploaded)} == expected
-    assert tuples(store.list_objects()) == [("one", "fine", 0)]
+    assert tuples(store.list_objects()) == [("one", "a\0b", 0), ("one", "fine", 0)]
 
     escape = ("one", "fine", "../outside")
     downloaded = download_files(store, manifest(spark, escape), str(outbox))
