@@ -117,9 +117,12 @@ def slice_by_range(
     """Cut rows of any distribution into slices of about equal size, in the column ``_range``.
 
     Spark picks the cuts from a sample, so the rows are written before anything relies on them.
+    There are several slices for each task, since later steps deal them out again by hash.
     """
-    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), *by, *order)
-    stored = materialize(ranged.withColumn("_range", F.spark_partition_id()), "ranges")
+    n_tasks = parallelism(rows.sparkSession)
+    ranged = rows.repartitionByRange(_SLICES_PER_TASK * n_tasks, *by, *order)
+    numbered = ranged.withColumn("_range", F.spark_partition_id())
+    stored = materialize(numbered.coalesce(n_tasks), "ranges")
     return stored, SlicedOrder(by, order, F.col("_range"))
 
 

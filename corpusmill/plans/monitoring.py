@@ -1,50 +1,43 @@
 """Incremental loads of the request log and of the metrics polls."""
 
 import logging
-from datetime import UTC, date, datetime, time
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.operators.requests import hourly_counts
+from corpusmill.operators.running_totals import LOAD, SeenIds, Totals
 from corpusmill.operators.scrapes import malformed_lines, outcome, samples
 from corpusmill.session import together
+from corpusmill.sources import files
+from corpusmill.sources.day_folders import DayFolders, day_no
 from corpusmill.sources.stored_table import StoredTable
-from corpusmill.workspace import materialize
+from corpusmill.workspace import materialize, materialize_and_count, tidying_up
 
 SAMPLES = "samples"
 
-_HOURLY_KEY = ("hour_start", "url_path")
-_SECONDS_PER_DAY = 86_400
-
 _log = logging.getLogger(__name__)
 
 
 def load_request_log(log: DataFrame, folder: str) -> StoredTable:
     """Merge each UTC day of ``logged_at``, oldest first, into the table ``hourly_counts``.
 
-    The table notes how far each day is loaded, in the same step as its counts. So a stopped job
-    resumes without counting anything twice, and a day that was still going on is completed by the
-    next run. Requests without a time are quarantined in the table ``untimed_requests``.
+    Only requests that no finished load has brought are added. So ``log`` may be the whole log
+    again or just its new files, a file may come for a day that is long loaded, and a stopped job
+    resumes without counting anything twice. The log is read once. Requests without a time are
+    quarantined in the table ``untimed_requests``.
     """
-    spark = log.sparkSession
-    counts = StoredTable(spark, folder, "hourly_counts")
-    untimed = StoredTable(spark, folder, "untimed_requests")
-    logged_at, loaded = F.col("logged_at"), counts.notes().get("loaded_until", {})
-    for day, last in _last_arrival_per_day(log):
-        before_midnight = int(datetime.combine(day, time(), UTC).timestamp()) * 10**6 - 1
-        done = loaded.get(day.isoformat(), before_midnight)
-        if last <= done:
-            continue
-        _log.info("Loading the requests logged on %s", day)
-        after, until = (F.timestamp_micros(F.lit(micros)) for micros in (done, last))
-        load = log.where((logged_at > after) & (logged_at <= until))
-        untimed.append(load.where(F.col("requested_at").isNull()).distinct(), f"{day}-after-{done}")
-        loaded[day.isoformat()] = last
-        counts.upsert(_added_to(counts, hourly_counts(load)), _HOURLY_KEY, {"loaded_until": loaded})
-    if not counts.exists():
-        counts.upsert(hourly_counts(log), _HOURLY_KEY)
-    return counts
+    table = StoredTable(log.sparkSession, folder, "hourly_counts")
+    combine = {"n_requests": F.sum, "last_logged_at": F.max}
+    counts = Totals(table, ("hour_start", "url_path"), combine)
+    with tidying_up(log.sparkSession):
+        by_day = materialize(log.select("*", day_no("logged_at")), "log", by="day_no")
+        for day in sorted(by_day.select(F.collect_set("day_no")).first()[0]):
+            _load_day(by_day.where(F.col("day_no") == day).drop("day_no"), day, counts, folder)
+    if not table.exists():
+        counts.add(hourly_counts(log), {})
+    return table
 
 
 def ingest_scrapes(scrapes: DataFrame, folder: str) -> StoredTable:
@@ -56,7 +49,8 @@ def ingest_scrapes(scrapes: DataFrame, folder: str) -> StoredTable:
     spark = scrapes.sparkSession
     seen = StoredTable(spark, folder, "scrapes")
     sample_table = StoredTable(spark, folder, SAMPLES)
-    load = f"load-{len(seen.loads())}"
+    n_loads = seen.notes().get("n_loads", len(seen.loads()))
+    load = f"load-{n_loads}"
     new = scrapes.dropDuplicates(["scrape_id"])
     if seen.exists():
         first, last = scrapes.select(F.min("scrape_id"), F.max("scrape_id")).first()
@@ -68,26 +62,25 @@ def ingest_scrapes(scrapes: DataFrame, folder: str) -> StoredTable:
         lambda: sample_table.append(samples(new), load),
         lambda: StoredTable(spark, folder, "quarantine").append(malformed_lines(new), load),
     )
-    seen.append(new.withColumn("outcome", outcome()).drop("scrape_body"), load)
+    outcomes = new.withColumn("outcome", outcome()).drop("scrape_body")
+    seen.append(outcomes, load, {"n_loads": n_loads + 1})
     return sample_table
 
 
-def _last_arrival_per_day(log: DataFrame) -> list[tuple[date, int]]:
-    """Each UTC day of the log with its last ``logged_at`` in epoch microseconds, oldest first."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("logged_at") / _SECONDS_PER_DAY))
-    return sorted(log.groupBy(day).agg(F.unix_micros(F.max("logged_at"))).collect())
-
-
-def _added_to(counts: StoredTable, new: DataFrame) -> DataFrame:
-    """Copies of a request share their ``logged_at``, so no request is counted in two loads."""
-    if not counts.exists():
-        return new
-    key = F.struct(*_HOURLY_KEY)
-    earlier = counts.read().select(
-        key.alias("_key"), F.struct("n_requests", "last_logged_at").alias("earlier")
-    )
-    return new.join(earlier, key == F.col("_key"), "left").select(
-        *_HOURLY_KEY,
-        (F.col("n_requests") + F.coalesce("earlier.n_requests", F.lit(0))).alias("n_requests"),
-        F.greatest("last_logged_at", "earlier.last_logged_at").alias("last_logged_at"),
+def _load_day(requests: DataFrame, day: int, counts: Totals, folder: str) -> None:
+    """A load is finished once the counts list it, which happens in the same step as adding it."""
+    spark, load, day_name = requests.sparkSession, uuid.uuid4().hex, f"day-{day}"
+    seen = SeenIds(DayFolders(files.join(folder, "seen_requests"), "logged_at"), "request_id")
+    finished = counts.table.notes().get(day_name, [])
+    unseen = seen.unseen(requests, load, F.col(LOAD).isin(finished))
+    new, n_new = materialize_and_count(unseen, F.lit(True), "new-requests")
+    if not n_new:
+        return
+    _log.info("Loading %d requests logged on day %d since 1970", n_new, day)
+    untimed, name = new.where(F.col("requested_at").isNull()), f"{day_name}-{len(finished)}"
+    together(
+        spark,
+        lambda: seen.record(new, load),
+        lambda: StoredTable(spark, folder, "untimed_requests").append(untimed, name),
     )
+    counts.add(hourly_counts(new), {day_name: [*finished, load]})

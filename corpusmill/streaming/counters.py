@@ -1,80 +1,73 @@
 """Each server's request total across its restarts, from polls that arrive in any order.
 
 A late reading may fall between any two others and change what both of them gained. So all
-readings are kept, in a table rather than in executor state, and summed up in short time slices.
-A batch recomputes only the slices that it touches, and then chains their servers' summaries.
+readings are kept, on disk by day rather than in executor state. A batch sums up anew only the days
+that it touches, and then chains its servers' summaries, of which there is one for each day.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusmill.operators.counters import gain, is_reset
+from corpusmill.operators.ordering import slice_by_range
 from corpusmill.operators.scrapes import POLL_ORDER, readings
+from corpusmill.sources import files
+from corpusmill.sources.day_folders import DayFolders, day_no
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.streaming.runner import StreamOutput
+from corpusmill.workspace import materialize
 
-_SLICE = ["server_name", "slice_no"]
-_SLICE_SECONDS = 600
+_SERVER_DAY = ["server_name", "day_no"]
 
 
 def keep_counter_totals(scrapes: DataFrame, output: StreamOutput) -> StoredTable:
     """Keep ``n_readings``, ``n_resets``, ``total_increase`` and ``last_reading`` per server."""
-    history = output.table("readings")
-    summaries = output.table("slice_summaries")
+    history = DayFolders(files.join(output.folder, "readings"), "scraped_at")
+    summaries = output.table("day_summaries")
     totals = output.table("counter_totals")
 
-    def absorb(batch: DataFrame, batch_no: int) -> None:
-        load = f"batch-{batch_no}"
-        history.append(batch.withColumn("load", F.lit(load)), load)
-        touched = history.read_loads(load).select(_SLICE).distinct()
-        nearby = history.read_loads(*{load, *_loads_holding(touched, summaries)})
-        summaries.upsert(_summarize(nearby.join(touched, _SLICE, "left_semi")), _SLICE)
-        servers = touched.select("server_name").distinct()
-        of_touched_servers = summaries.read().join(servers, "server_name", "left_semi")
-        totals.upsert(_chain(of_touched_servers), ["server_name"])
+    def absorb(batch: DataFrame, _: int) -> None:
+        batch = materialize(batch, "readings")
+        history.append(batch)
+        touched = batch.select("server_name", day_no("scraped_at")).distinct()
+        stored = history.of_the_same_days(batch).select("*", day_no("scraped_at"))
+        summaries.upsert(_summarize(stored.join(touched, _SERVER_DAY, "left_semi")), _SERVER_DAY)
+        days = summaries.read().join(touched, "server_name", "left_semi")
+        chained = _chain(days, ["server_name"], "day_no")
+        totals.upsert(chained.drop("first_reading"), ["server_name"])
 
-    slice_no = F.floor(F.unix_seconds("scraped_at") / _SLICE_SECONDS)
-    output.start("counter_totals", readings(scrapes).withColumn("slice_no", slice_no), absorb)
+    output.start("counter_totals", readings(scrapes), absorb)
     return totals
 
 
-def _loads_holding(slices: DataFrame, summaries: StoredTable) -> list[str]:
-    if not summaries.exists():
-        return []
-    known = summaries.read().join(slices, _SLICE, "left_semi")
-    return known.select(F.explode("loads").alias("load")).select(F.collect_set("load")).first()[0]
-
-
 def _summarize(stored: DataFrame) -> DataFrame:
-    """What happened within each slice, the values at its two ends and where its readings lie."""
-    value, before = F.col("value"), F.col("before")
-    return (
-        stored.groupBy(*_SLICE, *POLL_ORDER, value)
-        .agg(F.min("load").alias("load"))
-        .withColumn("before", F.lag(value).over(Window.partitionBy(_SLICE).orderBy(*POLL_ORDER)))
-        .groupBy(_SLICE)
-        .agg(
-            F.count("*").alias("n_readings"),
-            F.count_if(is_reset(value, before)).alias("n_resets"),
-            F.sum(gain(value, before)).alias("increase"),
-            F.min_by(value, F.struct(*POLL_ORDER)).alias("first"),
-            F.max_by(value, F.struct(*POLL_ORDER)).alias("last"),
-            F.collect_set("load").alias("loads"),
-        )
+    """One summary for each server and day, chained from slices of about equal size."""
+    sliced, _ = slice_by_range(stored.distinct(), _SERVER_DAY, POLL_ORDER)
+    single = sliced.withColumns(
+        {
+            "place": F.struct(*POLL_ORDER),
+            "n_readings": F.lit(1),
+            "n_resets": F.lit(0),
+            "total_increase": F.lit(0.0),
+            "first_reading": F.col("value"),
+            "last_reading": F.col("value"),
+        }
     )
+    return _chain(_chain(single, ["_range", *_SERVER_DAY], "place"), _SERVER_DAY, "_range")
 
 
-def _chain(summaries: DataFrame) -> DataFrame:
-    """Add up each server's slices, together with what happened from one slice to the next."""
-    first, before = F.col("first"), F.col("before")
-    in_order = Window.partitionBy("server_name").orderBy("slice_no")
+def _chain(summaries: DataFrame, by: list[str], order: str) -> DataFrame:
+    """Add up consecutive summaries, together with what happened from one to the next."""
+    first, before = F.col("first_reading"), F.col("before")
+    in_order = Window.partitionBy(by).orderBy(order)
     return (
-        summaries.withColumn("before", F.lag("last").over(in_order))
-        .groupBy("server_name")
+        summaries.withColumn("before", F.lag("last_reading").over(in_order))
+        .groupBy(by)
         .agg(
             F.sum("n_readings").alias("n_readings"),
             (F.sum("n_resets") + F.count_if(is_reset(first, before))).alias("n_resets"),
-            F.sum(F.col("increase") + gain(first, before)).alias("total_increase"),
-            F.max_by("last", "slice_no").alias("last_reading"),
+            F.sum(F.col("total_increase") + gain(first, before)).alias("total_increase"),
+            F.min_by(first, order).alias("first_reading"),
+            F.max_by("last_reading", order).alias("last_reading"),
         )
     )

@@ -4,60 +4,66 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.operators.requests import SAMPLE_SECONDS, is_counted
+from corpusmill.operators.running_totals import Totals
 from corpusmill.sources.stored_table import StoredTable
-from corpusmill.streaming.runner import Horizon, StreamOutput, first_deliveries
+from corpusmill.streaming.runner import StreamOutput, adding_to, appending_to
 
 LATE_AFTER_SECONDS = 30
 RATE_SECONDS = 300
 RATE_REFRESH_SECONDS = 60
 
+_DELIVERY = ("request_id", "logged_at")
 
-def keep_totals(
-    log: DataFrame, output: StreamOutput, horizon: Horizon | None = None
-) -> StoredTable:
+
+def keep_totals(log: DataFrame, output: StreamOutput) -> StoredTable:
     """Keep every server's ``n_requests`` in the table ``request_totals``."""
-    flagged = log.withColumn("counts", is_counted())
-    totals = (
-        first_deliveries(flagged, "request_id", ["server_name", "counts"], horizon)
-        .groupBy("server_name")
-        .agg(F.count_if("counts").alias("n_requests"))
-    )
-    return output.upsert("request_totals", totals, ["server_name"])
+
+    def count(requests: DataFrame) -> DataFrame:
+        return requests.groupBy("server_name").agg(F.count_if("counts").alias("n_requests"))
+
+    totals = Totals(output.table("request_totals"), ["server_name"], {"n_requests": F.sum})
+    flagged = log.select(*_DELIVERY, "server_name", is_counted().alias("counts"))
+    output.start_without_copies("request_totals", flagged, *_DELIVERY, adding_to(totals, count))
+    return totals.table
 
 
-def keep_rates(log: DataFrame, output: StreamOutput, horizon: Horizon | None = None) -> StoredTable:
+def keep_rates(log: DataFrame, output: StreamOutput) -> StoredTable:
     """Keep every server's five-minute rate, for each minute, in the table ``request_rates``."""
     window = F.window("requested_at", f"{RATE_SECONDS} seconds", f"{RATE_REFRESH_SECONDS} seconds")
-    counted = log.where(is_counted())
-    rates = (
-        first_deliveries(counted, "request_id", ["server_name", "requested_at"], horizon)
-        .groupBy("server_name", window["start"].alias("window_start"))
-        .agg(F.count("*").alias("n_requests"))
-        .withColumn("per_second", F.col("n_requests") / RATE_SECONDS)
-    )
-    return output.upsert("request_rates", rates, ["server_name", "window_start"])
-
-
-def keep_windows(
-    log: DataFrame, output: StreamOutput, horizon: Horizon | None = None
-) -> StoredTable:
+
+    def count(requests: DataFrame) -> DataFrame:
+        return requests.groupBy("server_name", window["start"].alias("window_start")).agg(
+            F.count("*").alias("n_requests"), (F.count("*") / RATE_SECONDS).alias("per_second")
+        )
+
+    combine = {"n_requests": F.sum, "per_second": lambda _: F.sum("n_requests") / RATE_SECONDS}
+    rates = Totals(output.table("request_rates"), ["window_start", "server_name"], combine)
+    counted = log.where(is_counted()).select(*_DELIVERY, "server_name", "requested_at")
+    output.start_without_copies("request_rates", counted, *_DELIVERY, adding_to(rates, count))
+    return rates.table
+
+
+def keep_windows(log: DataFrame, output: StreamOutput) -> StoredTable:
     """Keep ``n_on_time`` and ``n_late`` per server and 15 seconds in ``request_windows``.
 
     A request is late if it was logged over 30 seconds after it happened. Late requests, and those
     without a time, are also listed in the table ``stragglers``.
     """
-    counted = log.where(is_counted())
-    stragglers = counted.where(F.col("requested_at").isNull() | _is_late())
-    output.append("stragglers", first_deliveries(stragglers, "request_id", log.columns, horizon))
-
     window = F.window("requested_at", f"{SAMPLE_SECONDS} seconds")
-    flagged = counted.withColumn("late", _is_late())
-    counts = (
-        first_deliveries(flagged, "request_id", ["server_name", "requested_at", "late"], horizon)
-        .groupBy("server_name", window["end"].alias("window_end"))
-        .agg(F.count_if(~F.col("late")).alias("n_on_time"), F.count_if("late").alias("n_late"))
-    )
-    return output.upsert("request_windows", counts, ["server_name", "window_end"])
+
+    def count(requests: DataFrame) -> DataFrame:
+        return requests.groupBy("server_name", window["end"].alias("window_end")).agg(
+            F.count_if(~_is_late()).alias("n_on_time"), F.count_if(_is_late()).alias("n_late")
+        )
+
+    def stragglers(requests: DataFrame) -> DataFrame:
+        return requests.where(F.col("requested_at").isNull() | _is_late())
+
+    combine = {"n_on_time": F.sum, "n_late": F.sum}
+    windows = Totals(output.table("request_windows"), ["window_end", "server_name"], combine)
+    writes = adding_to(windows, count), appending_to(output.table("stragglers"), stragglers)
+    output.start_without_copies("request_windows", log.where(is_counted()), *_DELIVERY, *writes)
+    return windows.table
 
 
 def _is_late() -> Column:

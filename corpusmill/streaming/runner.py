@@ -2,18 +2,22 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from functools import partial
 from threading import Lock
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from corpusmill.session import parallelism
+from corpusmill.operators.running_totals import LOAD, SeenIds, Totals
+from corpusmill.session import parallelism, together
 from corpusmill.sources import files
+from corpusmill.sources.day_folders import DayFolders
 from corpusmill.sources.stored_table import StoredTable
-from corpusmill.workspace import tidying_up
+from corpusmill.workspace import materialize, tidying_up
+
+Transform = Callable[[DataFrame], DataFrame]
+Write = Callable[[DataFrame, int], None]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -38,30 +42,28 @@ class StreamOutput:
         """One of the job's tables. Others can read it while the job runs."""
         return StoredTable(self.spark, self.folder, name)
 
-    def append(
-        self,
-        name: str,
-        rows: DataFrame,
-        transform: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> StoredTable:
-        """Start appending each transformed batch to a table. A replayed batch replaces itself."""
-        table = self.table(name)
-        self.start(name, rows, lambda batch, no: table.append(transform(batch), f"batch-{no}"))
-        return table
-
     def upsert(self, name: str, totals: DataFrame, key: Sequence[str]) -> StoredTable:
         """Start keeping a streaming aggregation in a table. Only changed groups are written."""
         table = self.table(name)
         self.start(name, totals, lambda changed, _: table.upsert(changed, key), "update")
         return table
 
-    def start(
-        self,
-        name: str,
-        rows: DataFrame,
-        write: Callable[[DataFrame, int], None],
-        mode: str = "append",
+    def start_without_copies(
+        self, name: str, rows: DataFrame, key: str, time: str, *writes: Write
     ) -> None:
+        """Like ``start``, but hand over only the first row of each ``key``, however late a copy is.
+
+        Copies must share the column ``time``, by whose day the keys are filed.
+        """
+        seen = SeenIds(DayFolders(files.join(self.folder, "seen", name), time), key)
+
+        def write_new_rows(batch: DataFrame, batch_no: int) -> None:
+            new = materialize(seen.unseen(batch, batch_no, F.col(LOAD) < batch_no), "new-rows")
+            together(self.spark, *(partial(do, new, batch_no) for do in (seen.record, *writes)))
+
+        self.start(name, rows, write_new_rows)
+
+    def start(self, name: str, rows: DataFrame, write: Write, mode: str = "append") -> None:
         """Start handing numbered batches to ``write``, which must be safe to repeat."""
 
         def write_and_tidy_up(batch: DataFrame, batch_no: int) -> None:
@@ -91,36 +93,19 @@ class StreamOutput:
             self.queries.pop().stop()
 
 
-@dataclass(frozen=True)
-class Horizon:
-    """A promise that a row's copies arrive within ``delay`` of it, going by the ``time`` column."""
-
-    time: str
-    delay: str
+def appending_to(table: StoredTable, transform: Transform) -> Write:
+    """Append each transformed batch to a table. A replayed batch replaces itself."""
+    return lambda batch, batch_no: table.append(transform(batch), f"batch-{batch_no}")
 
 
-def first_deliveries(
-    rows: DataFrame, key: str, columns: Sequence[str], horizon: Horizon | None = None
-) -> DataFrame:
-    """The key and the given columns of each id's first row, in a stream that may repeat rows.
-
-    Without a horizon every id is remembered, on disk, and the result is exact however late a row
-    or its copy comes. With one the state stays bounded, and rows later than it are dropped.
-
-    On a stream Spark drops no copy before the shuffle, so a flood of copies of one row would all
-    go to one task. Each task therefore thins out its own rows first.
-    """
+def adding_to(totals: Totals, count: Transform) -> Write:
+    """Add each batch's counts to stored totals. A replayed batch that is in them is skipped."""
 
-    def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+    def add(batch: DataFrame, batch_no: int) -> None:
+        if totals.table.notes().get("batch_no") != batch_no:
+            totals.add(count(batch), {"batch_no": batch_no})
 
-    needed = dict.fromkeys([key, *columns, *([horizon.time] if horizon else [])])
-    narrow = rows.select(*needed)
-    thinned = narrow.mapInArrow(without_copies, narrow.schema)
-    if horizon is None:
-        return thinned.dropDuplicates([key])
-    return thinned.withWatermark(horizon.time, horizon.delay).dropDuplicatesWithinWatermark([key])
+    return add
 
 
 @contextmanager

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from corpusmill.functions.text import plain_words
 from corpusmill.operators.cleaner import Cleaner
 from corpusmill.operators.edits import is_put
+from corpusmill.operators.running_totals import Totals
 from corpusmill.operators.tokenizer import Tokenizer
 from corpusmill.sources.stored_table import StoredTable
-from corpusmill.streaming.runner import Horizon, StreamOutput, first_deliveries
+from corpusmill.streaming.runner import StreamOutput, adding_to, appending_to
 
+_DELIVERY = ("update_id", "received_at")
 
-def clean_updates(
-    updates: DataFrame, output: StreamOutput, cleaner: Cleaner, horizon: Horizon | None = None
-) -> StoredTable:
+
+def clean_updates(updates: DataFrame, output: StreamOutput, cleaner: Cleaner) -> StoredTable:
     """Append each put once to ``clean_texts``, cleaned and label-encoded exactly as val was."""
-    puts = first_deliveries(updates.where(is_put()), "update_id", updates.columns, horizon)
-    return output.append("clean_texts", puts, cleaner.transform)
+    cleaned, puts = output.table("clean_texts"), updates.where(is_put())
+    write = appending_to(cleaned, cleaner.transform)
+    output.start_without_copies("clean_texts", puts, *_DELIVERY, write)
+    return cleaned
 
 
 def encode_updates(updates: DataFrame, output: StreamOutput, tokenizer: Tokenizer) -> StoredTable:
@@ -25,19 +28,24 @@ def encode_updates(updates: DataFrame, output: StreamOutput, tokenizer: Tokenize
     def encode(puts: DataFrame) -> DataFrame:
         return tokenizer.encode_input(puts, "raw_text").select("update_id", "input_ids", "was_cut")
 
+    encoded = output.table("encoded_texts")
     puts = updates.where(is_put()).select("update_id", "raw_text")
-    return output.append("encoded_texts", puts, encode)
+    output.start("encoded_texts", puts, appending_to(encoded, encode))
+    return encoded
 
 
-def keep_word_counts(
-    updates: DataFrame, output: StreamOutput, horizon: Horizon | None = None
-) -> StoredTable:
+def keep_word_counts(updates: DataFrame, output: StreamOutput) -> StoredTable:
     """Keep ``n_occurrences`` and ``first_seen_at`` per language and word in ``word_counts``."""
-    puts = updates.where(is_put())
-    counts = (
-        first_deliveries(puts, "update_id", ["lang", "changed_at", "raw_text"], horizon)
-        .select("lang", "changed_at", F.explode(plain_words("raw_text")).alias("word"))
-        .groupBy("lang", "word")
-        .agg(F.count("*").alias("n_occurrences"), F.min("changed_at").alias("first_seen_at"))
-    )
-    return output.upsert("word_counts", counts, ["lang", "word"])
+
+    def count(puts: DataFrame) -> DataFrame:
+        return (
+            puts.select("lang", "changed_at", F.explode(plain_words("raw_text")).alias("word"))
+            .groupBy("lang", "word")
+            .agg(F.count("*").alias("n_occurrences"), F.min("changed_at").alias("first_seen_at"))
+        )
+
+    combine = {"n_occurrences": F.sum, "first_seen_at": F.min}
+    counts = Totals(output.table("word_counts"), ["lang", "word"], combine)
+    puts = updates.where(is_put()).select(*_DELIVERY, "lang", "changed_at", "raw_text")
+    output.start_without_copies("word_counts", puts, *_DELIVERY, adding_to(counts, count))
+    return counts.table

@@ -16,6 +16,7 @@ from corpusmill.sources import files
 SMALL_TABLE_ROWS = 500_000
 SMALL_TABLE_BYTES = 32 * 2**20
 
+_SHORT_ROW_BYTES = 512
 _RUN_NAME = f"corpusmill-{uuid.uuid4().hex}"
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 
@@ -44,11 +45,14 @@ def tidying_up(spark: SparkSession) -> Iterator[None]:
         files.discard(spark, folder)
 
 
-def materialize(rows: DataFrame, purpose: str = "table") -> DataFrame:
-    """Compute ``rows`` once, write them to a work folder and return a scan of the result."""
+def materialize(rows: DataFrame, purpose: str = "table", by: str | None = None) -> DataFrame:
+    """Compute ``rows`` once, write them to a work folder and return a scan of the result.
+
+    Each value of the column ``by`` gets its own files, so a filter on it reads no others.
+    """
     spark = rows.sparkSession
     folder = work_folder(spark, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=by)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -62,10 +66,20 @@ def materialize_and_count(
 
 
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
-    """Fetch a table that is within the small-table bounds; give None for a larger one."""
-    head = rows.limit(SMALL_TABLE_ROWS + 1).toArrow()
-    is_small = head.num_rows <= SMALL_TABLE_ROWS and head.nbytes <= SMALL_TABLE_BYTES
-    return head if is_small else None
+    """Fetch a table that is within the small-table bounds; give None for a larger one.
+
+    A first look takes only as many short rows as the bounds allow, and none of the long ones. If
+    that is not the whole table, the executors measure it before any more of it is fetched.
+    """
+    n_bytes = F.octet_length(F.concat_ws("", *(rows[name].cast("string") for name in rows.columns)))
+    n_short = min(SMALL_TABLE_ROWS, SMALL_TABLE_BYTES // _SHORT_ROW_BYTES)
+    short = rows.select(F.when(n_bytes <= _SHORT_ROW_BYTES, F.struct("*")))
+    (head,) = short.limit(n_short + 1).toArrow().columns
+    if len(head) <= n_short and not head.null_count:
+        return pa.table(head.flatten(), rows.columns)
+    sizes = rows.select(n_bytes.alias("n_bytes")).limit(SMALL_TABLE_ROWS + 1)
+    n_rows, total = sizes.agg(F.count("*"), F.sum("n_bytes")).first()
+    return rows.toArrow() if n_rows <= SMALL_TABLE_ROWS and total <= SMALL_TABLE_BYTES else None
 
 
 def small_frame(spark: SparkSession, table: pa.Table) -> DataFrame:

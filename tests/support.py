@@ -9,6 +9,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -101,6 +102,18 @@ def failing(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1).where(F.assert_true(F.spark_partition_id() < 0).isNull())
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same table, and a count of the rows that any task has read from it."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def pass_on(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(pass_on, rows.schema), n_read
+
+
 def file_states(folder: str) -> dict[Path, int]:
     """Every file under a folder, with the time at which it was last written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
@@ -115,8 +128,8 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the standard tables of a folder."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in schemas.TABLES:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 

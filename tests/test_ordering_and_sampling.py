@@ -132,3 +132,9 @@ def test_batches_are_consecutive_and_only_the_last_is_short(spark):
     assert sizes(BatchSettings()) == [(0, 32, True), (1, 32, True), (2, 6, False)]
     assert sizes(BatchSettings(30, drop_remainder=True)) == [(0, 30, True), (1, 30, True)]
     assert tuples(unbatch(batch(rows)).select(rows.columns)) == tuples(rows)
+
+
+def test_range_slices_leave_no_task_idle_or_overloaded(spark):
+    sliced, _ = slice_by_range(spark.range(32_000), [], ["id"])
+    loads = tuples(sliced.groupBy(F.pmod(F.hash("_range"), F.lit(8))).count())
+    assert len(loads) == 8 and max(count for _, count in loads) < 2 * 4_000

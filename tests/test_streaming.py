@@ -12,7 +12,7 @@ from corpusmill.queries import monitoring_sql, streams_sql
 from corpusmill.queries.inputs import saved_cleaner, saved_tokenizer
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.streaming import counters, inventory, loads, requests, texts
-from corpusmill.streaming.runner import Horizon, StreamOutput
+from corpusmill.streaming.runner import StreamOutput
 from tests.support import arrow_table, assert_matches_sql, at, stop_at, tuples
 
 JOBS = [
@@ -90,18 +90,20 @@ def test_late_and_untimed_requests_are_listed_once(spark, folder):
     assert tuples(output.table("request_windows").read()) == [("a", at(15), 1, 1)]
 
 
-def test_a_running_job_with_a_horizon_forgets_old_ids_but_not_their_counts(spark, folder):
-    output = StreamOutput(spark, folder, every="0 seconds")
-    log = deliver(spark, folder, "http_requests", request_log((1, 1, 1), (2, 1, 2)))
-    totals = requests.keep_totals(log, output, Horizon("logged_at", "1 minute"))
+def test_a_running_job_counts_very_late_rows_once_and_reads_only_their_days(spark, folder):
+    output, month = StreamOutput(spark, folder, every="0 seconds"), 30 * 86_400
+    log = deliver(spark, folder, "http_requests", request_log((1, 1, 1), (2, 1, month)))
+    totals = requests.keep_totals(log, output)
     try:
         (query,) = output.queries
         query.processAllAvailable()
         assert tuples(totals.read()) == [("a", 2)]
-        deliver(spark, folder, "http_requests", request_log((2, 1, 2), (3, 1, 9000)))
+        untouched_day = max(Path(folder, "seen", "request_totals").glob("day_no=*"))
+        (untouched_day / "trap.parquet").write_bytes(b"Reading this would fail the job.")
+        deliver(spark, folder, "http_requests", request_log((1, 1, 1), (3, 1, 2), (4, 1, -month)))
         query.processAllAvailable()
-        assert tuples(totals.read()) == [("a", 3)]
-        assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+        assert tuples(totals.read()) == [("a", 4)]
+        assert query.lastProgress.stateOperators == []
     finally:
         output.stop()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
