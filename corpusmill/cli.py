@@ -12,9 +12,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill import schemas
+from corpusmill.operators.tokenizer import Tokenizer
 from corpusmill.plans import datasets, monitoring, storage, training
 from corpusmill.plans import ingest as ingesting
-from corpusmill.plans.prepare import get_or_prepare, read_raw_data
+from corpusmill.plans import refit as refitting
+from corpusmill.plans.export import export_datasets
+from corpusmill.plans.prepare import SPLIT, get_or_prepare, read_raw_data, with_splits
 from corpusmill.plans.updates import merge_into_splits
 from corpusmill.session import build_session
 from corpusmill.settings import Settings
@@ -22,6 +25,7 @@ from corpusmill.sources.corpus import RECORD_FORMATS, read_corpus
 from corpusmill.sources.object_store import ObjectStore
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.transfers import download_files, upload_files
+from corpusmill.sources.vocabulary_files import load_vocabulary
 from corpusmill.streaming.jobs import JOBS, start_job
 from corpusmill.streaming.runner import StreamOutput
 
@@ -44,7 +48,8 @@ _ARGUMENTS = {
     "file_format": {"choices": RECORD_FORMATS, "help": "the file format of the input"},
     "schema": {"help": "the columns of the input, as Spark DDL"},
     "under": {"help": "only this bucket, or this bucket/folder"},
-    "horizon": {"help": "forget row ids, and drop rows, that lag this far, such as '6 hours'"},
+    "keep_loads": {"type": int, "help": "also fold appended loads, all but this many newest"},
+    "vocabulary": {"help": "the folder that holds vocab.txt"},
     "every": {"help": "keep running at this interval, such as '1 minute'; else catch up and end"},
 }
 
@@ -72,9 +77,32 @@ def batch_corpus(spark: SparkSession, settings: Settings, force: bool = False) -
     datasets.corpus_to_batches(spark, settings, force)
 
 
-def batch_pairs(spark: SparkSession, settings: Settings) -> None:
-    """Split pairs of texts and write batches for a sequence model."""
-    datasets.pairs_to_batches(read_raw_data(spark, settings), settings)
+def batch_pairs(spark: SparkSession, settings: Settings, force: bool = False) -> None:
+    """Split and clean pairs of texts, then write batches for a sequence model."""
+    datasets.pairs_to_batches(spark, settings, force)
+
+
+def tokenize_pairs(spark: SparkSession, settings: Settings) -> None:
+    """Split pairs of texts and write them as batches, without any cleaning."""
+    datasets.tokenize_pairs(read_raw_data(spark, settings), settings)
+
+
+def encode_pairs(spark: SparkSession, settings: Settings, vocabulary: str, out: str) -> None:
+    """Encode and pad pairs of texts with a delivered vocab.txt, fitting nothing."""
+    tokenizer = Tokenizer.from_vocabulary(load_vocabulary(spark, vocabulary), settings.tokenizer)
+    texts = settings.columns.text, settings.columns.target
+    pairs = with_splits(read_raw_data(spark, settings), settings).withColumnRenamed(SPLIT, "split")
+    _save(tokenizer.encode_pairs(pairs, *texts).drop(*texts), out)
+
+
+def refit(spark: SparkSession, settings: Settings) -> None:
+    """Rebuild splits and batches from the current corpus, and map the old ids to the new ones."""
+    refitting.refit(spark, settings)
+
+
+def export(spark: SparkSession, settings: Settings, out: str) -> None:
+    """Write the saved splits and batches as plain Parquet folders, with vocab.txt beside them."""
+    export_datasets(spark, settings.folders, out)
 
 
 def shuffle(spark: SparkSession, settings: Settings, out: str, epochs: int = 1) -> None:
@@ -155,7 +183,7 @@ def ingest(
 
 
 def load_requests(spark: SparkSession, source: str, out: str, file_format: str = "parquet") -> None:
-    """Merge the days of a request log that are not loaded yet into the hourly counts."""
+    """Merge the requests of a log that are not loaded yet into the hourly counts."""
     log = read_corpus(spark, source, file_format, schemas.TABLES["http_requests"])
     monitoring.load_request_log(log, out)
 
@@ -173,11 +201,10 @@ def stream(
     out: str,
     every: str | None = None,
     settings: Settings | None = None,
-    horizon: str | None = None,
 ) -> None:
     """Run a streaming job on the files that arrive in its tables, from where it last stopped."""
     output = StreamOutput(spark, out, every)
-    start_job(job, data_dir, output, settings, horizon)
+    start_job(job, data_dir, output, settings)
     output.wait()
 
 
@@ -188,10 +215,10 @@ def query(spark: SparkSession, name: str, data_dir: str, out: str) -> None:
     _save(run(spark, data_dir), out)
 
 
-def compact(spark: SparkSession, table: str) -> None:
+def compact(spark: SparkSession, table: str, keep_loads: int | None = None) -> None:
     """Rewrite a stored table after many merges, and print the folders that it no longer needs."""
     stored = StoredTable(spark, table)
-    stored.compact()
+    stored.compact(keep_loads)
     print(*stored.superseded(), sep="\n")
 
 
@@ -200,6 +227,10 @@ COMMANDS = (
     update,
     batch_corpus,
     batch_pairs,
+    tokenize_pairs,
+    encode_pairs,
+    refit,
+    export,
     shuffle,
     train_classifier,
     score_classifier,

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.columns import as_column, once
 from corpusmill.functions.text import WHITE_SPACE
-from corpusmill.functions.unicode import decode_entities
 
 # The entities that strip_html decodes. The ampersand is last, so that none is decoded twice.
 COMMON_ENTITIES = {
@@ -20,16 +19,6 @@ COMMON_ENTITIES = {
     "&amp;": "&",
 }
 
-# Elements whose content a browser does not show.
-_HIDDEN_ELEMENTS = "iframe noembed noframes noscript script style template title".split()
-# Elements that a browser sets on lines of their own, and those that it sets apart within a line.
-_BLOCK_ELEMENTS = """
-    address article aside blockquote body br caption dd details div dl dt fieldset figcaption
-    figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol option p pre section summary
-    table tr ul
-""".split()
-_CELL_ELEMENTS = "button img input td th".split()
-
 _NAME_END = f"(?=[{WHITE_SPACE}/>])"
 _CLOSE = f"[{WHITE_SPACE}]*+>"
 _MARKUP = rf"(?is)<(?:!--.*?-->|(script|style){_NAME_END}.*?</\1{_CLOSE}|[a-z/!?][^>]*+>)"
@@ -42,15 +31,6 @@ _UNCLOSED = (
 )
 _LONG_TEXT_BYTES = 16_384
 
-# A tag's attributes and its end. A ">" inside a quoted value does not end the tag.
-_TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+>?"""
-_BROWSER_MARKUP = (
-    r"(?is)<(?:!--(?:-?>|.*?(?:--!?>|\z))"
-    rf"|({'|'.join(_HIDDEN_ELEMENTS)})(?=[\s/>]){_TAG_REST}.*?(?:</\1(?=[\s/>]){_TAG_REST}|\z)"
-    rf"|/?([a-z][a-z0-9-]*+){_TAG_REST}"
-    r"|[/!?][^>]*+>?)"
-)
-
 
 def strip_html(text: Column | str) -> Column:
     """Replace each comment, script, style and tag with a space, then decode the common entities.
@@ -94,24 +74,6 @@ def strip_html_repeatedly(text: Column | str) -> Column:
     return F.aggregate(F.sequence(F.lit(0), semicolons), start, one_pass)
 
 
-def visible_text(html: Column | str) -> Column:
-    """The text that a browser would show, one line per block, without styling taken into account.
-
-    Unlike ``strip_html`` it reads broken markup as browsers do: a quoted ``>`` stays inside its
-    tag, an unclosed comment or script hides the rest of the page, an inline tag does not split a
-    word, the title is not part of the page, and all entities are decoded.
-    """
-    # One left-to-right pass shrinks every piece of markup to "<!name>". It consumes each "<!" of
-    # the source too, so the later passes cannot mistake text for markup.
-    text = F.regexp_replace(html, _BROWSER_MARKUP, "<!$2>")
-    text = F.replace(text, F.lit("\n"), F.lit(" "))
-    text = F.regexp_replace(text, f"(?i)<!(?:{'|'.join(_BLOCK_ELEMENTS)})>", "\n")
-    text = F.regexp_replace(text, f"(?i)<!(?:{'|'.join(_CELL_ELEMENTS)})>", " ")
-    text = decode_entities(F.regexp_replace(text, "<![^>]*+>", ""))
-    text = F.regexp_replace(text, r"[\t\x0B-\r\x{85}\p{Z}]+", " ")
-    return F.btrim(F.regexp_replace(text, " ?\n[ \n]*", "\n"), F.lit(" \n"))
-
-
 def _remove_markup_in_linear_time(text: Column) -> Column:
     """Same result as the plain pattern, which searches to the text's end for each unclosed opening.
 

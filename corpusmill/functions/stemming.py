@@ -1,7 +1,9 @@
 """Light stemming: removing endings by each language's own rules, without a dictionary.
 
 The approach is that of Savoy, "Light stemming approaches for the French, Portuguese, German and
-Hungarian languages" (SAC 2006): take off an inflection, then a common derivational suffix.
+Hungarian languages" (SAC 2006): take off an inflection, then a common derivational suffix. What is
+left must be long enough by the measure of Porter, "An algorithm for suffix stripping" (1980), which
+counts how often a consonant follows a vowel. That keeps "mother" from becoming "moth".
 """
 
 from pyspark.sql import Column
@@ -10,57 +12,77 @@ from pyspark.sql import functions as F
 from corpusmill.functions.columns import as_column
 
 MIN_STEM_LENGTH = 3
+VOWELS = "aeiouyàâäáéèêëíîïóôöúùûüаеёиоуыэюя"
 
-# Per language, the endings that each successive step may remove. A step takes the longest entry
-# that fits and leaves a stem of the minimum length. Letters before a "|" must be there but stay.
+# Per language, each successive step's least measure and its endings. A step takes the longest entry
+# that fits and leaves a stem with that measure, a vowel and the minimum length. Letters before a
+# "|" must be there but stay.
 ENDINGS = {
     "en": (
-        "ies ied ings ing ed ss|es s ss| us| is|",
-        "ably ally fully ously ly able ible ful ous ward ness ment ation tion ize iz ity er",
-        "e y i b|b d|d g|g m|m n|n p|p t|t",
+        (0, "ies ied ings ing ed ss|es s ss| us| is| gg|er mm|er nn|er pp|er"),
+        (1, "fully ously ful ness"),
+        (2, "ably ally ly able ible ous ward ment ation tion ize iz ity er"),
+        (1, "ee e y i b|b d|d g|g m|m n|n p|p t|t"),
     ),
     "fr": (
-        "ions ons s x eux|",
-        "amment ement ment ation tion euse eux eur ible able age ité aient ait ant ent ez er ir",
-        "ée é e",
+        (0, "ions ons s x eux|"),
+        (
+            0,
+            "amment ement ment ation tion euse eux eur ible able age ité aient ait ant ent"
+            " ez er ir",
+        ),
+        (1, "ée é e"),
     ),
     "de": (
-        "weise wärts ieren iert test ern ten ft|en it|en em en er es te e",
-        "schaft heit keit lich isch ung bar ig",
+        (0, "weise wärts ieren iert test ern ten ft|en it|en em en er es te e"),
+        (1, "schaft heit keit lich isch ung bar ig"),
     ),
     "es": (
-        "amos emos imos es s",
-        "amente mente ación ción acion cion idad dad ando iendo aron ente ero oso osa ado ada"
-        " ido ida ar er ir",
-        "a e o",
+        (0, "amos emos imos es s"),
+        (
+            0,
+            "amente mente ación ción acion cion idad dad ando iendo aron ente ero oso osa ado ada"
+            " ido ida ar er ir",
+        ),
+        (1, "a e o"),
     ),
     "ru": (
-        "ость ости ение ения ник ски ный ная ное ные ать ять ить ает ают ала али ами ями ого ому"
-        " ый ий ая ое ые ов ев ам ах ой ом ем а я о е ы и у ю ь",
+        (
+            0,
+            "ость ости ение ения ник ски ный ная ное ные ать ять ить ает ают ала али ами ями ого"
+            " ому ый ий ая ое ые ов ев ам ах ой ом ем а я о е ы и у ю ь",
+        ),
     ),
 }
 
+# An English verb of three letters loses its "e" to the ending: "used" and "using" are "use".
+_SHORT_VERB = r"\A([aeiou][^aeiouy])(?:ed|ing)\z"
+
 
 def stem(word: Column | str, lang: Column | str) -> Column:
     """The stem of a lower-case word. A word of a language without rules stays as it is."""
-    stems = [
-        F.when(as_column(lang) == code, F.regexp_extract(F.reverse(word), _backwards(steps), 1))
-        for code, steps in ENDINGS.items()
-    ]
+
+    def backwards_stem(code: str) -> Column:
+        whole = F.regexp_replace(word, _SHORT_VERB, "$1e") if code == "en" else word
+        return F.regexp_extract(F.reverse(whole), _backwards(ENDINGS[code]), 1)
+
+    stems = [F.when(as_column(lang) == code, backwards_stem(code)) for code in ENDINGS]
     return F.coalesce(F.reverse(F.coalesce(*stems)), word)
 
 
-def _backwards(steps: tuple[str, ...]) -> str:
+def _backwards(steps: tuple[tuple[int, str], ...]) -> str:
     """A pattern that runs all steps in one sweep over the reversed word and captures the rest."""
 
     def alternative(entry: str) -> str:
         ending, _, context = entry[::-1].partition("|")
         return f"{ending}(?={context})" if context else ending
 
-    def step(entries: str) -> str:
+    def step(measure: int, entries: str) -> str:
         longest_first = sorted(entries.split(), key=lambda entry: -len(entry.replace("|", "")))
         last_letters = "".join(sorted({entry.rstrip("|")[-1] for entry in longest_first}))
         choices = "|".join(map(alternative, longest_first))
-        return f"(?:(?=[{last_letters}])(?:{choices})(?=.{{{MIN_STEM_LENGTH}}}))?+"
+        syllables = f"[{VOWELS}]*+(?:[^{VOWELS}]++[{VOWELS}]++){{{measure}}}"
+        enough = syllables if measure else f"[^{VOWELS}]*+[{VOWELS}]"
+        return f"(?:(?=[{last_letters}])(?:{choices})(?=.{{{MIN_STEM_LENGTH}}})(?={enough}))?+"
 
-    return rf"(?s)\A{''.join(map(step, steps))}(.*)"
+    return rf"(?s)\A{''.join(step(*one) for one in steps)}(.*)"

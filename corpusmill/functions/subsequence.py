@@ -39,14 +39,15 @@ def contained_needles(text: Column | str, needles: Sequence[str]) -> Column:
 
     @F.arrow_udf("array<int>")
     def positions(texts: pa.Array) -> pa.Array:
-        hits = np.column_stack([_holds(texts, needle) for needle in needles])
+        hits = np.column_stack([texts_holding(texts, needle) for needle in needles])
         offsets = np.concatenate([[0], hits.sum(axis=1).cumsum()]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, hits.nonzero()[1].astype(np.int32))
 
     return positions(text)
 
 
-def _holds(texts: pa.Array, needle: str) -> np.ndarray:
+def texts_holding(texts: pa.Array, needle: str) -> np.ndarray:
+    """For each text of an Arrow column, whether the needle is a subsequence of it."""
     if len(needle) > _MAX_COMPILED_LENGTH:
         return np.array([text is not None and _walk(text, needle) for text in texts.to_pylist()])
     pattern = "(?s)" + ".*".join(rf"\x{{{ord(character):x}}}" for character in needle)

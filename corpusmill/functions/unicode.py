@@ -4,16 +4,15 @@ These are the only cleaning steps that run Python, and none of them is on by def
 in Arrow batches, and null text stays null.
 """
 
-import html
 import re
 import unicodedata
 from collections.abc import Callable
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_ENTITY = re.compile(r"&(?:#0*([0-9]+)|#[xX]0*([0-9a-fA-F]+)|[A-Za-z][A-Za-z0-9]*);?")
 _NON_ASCII = re.compile(r"[^\x00-\x7f]")
 
 
@@ -27,15 +26,14 @@ def fold_accents(text: Column | str) -> Column:
     return _rewrite(text, _fold_accents)
 
 
-def decode_entities(text: Column | str) -> Column:
-    """Decode every named, decimal and hexadecimal entity once, as HTML5 does in running text."""
-    return _rewrite(text, _decode_entities)
-
-
 def _rewrite(text: Column | str, change: Callable[[str], str]) -> Column:
+    """Apply a change that leaves ASCII alone, so only the other texts become Python strings."""
+
     @F.arrow_udf("string")
     def rewrite(texts: pa.Array) -> pa.Array:
-        return pa.array([value and change(value) for value in texts.to_pylist()], texts.type)
+        is_due = pc.invert(pc.string_is_ascii(texts)).fill_null(False)
+        changed = pa.array(map(change, texts.filter(is_due).to_pylist()), texts.type)
+        return pc.replace_with_mask(texts, is_due, changed)
 
     return rewrite(text)
 
@@ -45,26 +43,8 @@ def _nfkc(text: str) -> str:
 
 
 def _fold_accents(text: str) -> str:
-    if text.isascii():
-        return text
     text = unicodedata.normalize("NFD", text)
     for character in set(_NON_ASCII.findall(text)):
         if unicodedata.category(character) == "Mn":
             text = text.replace(character, "")
     return unicodedata.normalize("NFC", text)
-
-
-def _decode_entities(text: str) -> str:
-    return _ENTITY.sub(_decode_entity, text)
-
-
-def _decode_entity(entity: re.Match) -> str:
-    decimal, hexadecimal = entity.groups()
-    digits = decimal or hexadecimal
-    if digits is None:
-        return html.unescape(entity.group())
-    if len(digits) > 7:
-        return "\N{REPLACEMENT CHARACTER}"
-    number = int(digits, 10 if decimal else 16)
-    # Python drops control characters and noncharacters, which HTML5 keeps.
-    return html.unescape(f"&#{number};") or chr(number)

@@ -14,8 +14,11 @@ _BATCH_COLUMNS = ("batch_id", "n_rows", "is_full")
 
 
 def in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add a ``row_no`` that counts from 0 in ascending order of the unique ``key``."""
-    return rows.join(number_in_order(rows.select(*key), key, "row_no"), list(key))
+    """Add a ``row_no`` that counts from 0 in ascending order of the unique ``key``.
+
+    Only the keys are sorted. Should two rows share one after all, they share its number too.
+    """
+    return rows.join(number_in_order(rows.select(*key).distinct(), key, "row_no"), list(key))
 
 
 def in_shuffled_order(

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions import text as text_functions
-from corpusmill.functions.markup import strip_html, strip_html_repeatedly, visible_text
+from corpusmill.functions.markup import strip_html, strip_html_repeatedly
+from corpusmill.functions.rendering import visible_text
 from corpusmill.functions.stemming import stem
 from corpusmill.functions.text import BOS, EOS, cut_words, join_words, mark_ends, split_words
 from corpusmill.functions.unicode import fold_accents, nfkc
 from corpusmill.operators.labels import LabelEncoder, OneHotEncoder, number_classes
+from corpusmill.operators.splitting import SPLIT_NAMES, TEST, Splits
 from corpusmill.operators.tagging import Tagger, keep_tagged
 from corpusmill.operators.word_lists import FrequentWords, StopWords, WordForms
 from corpusmill.session import together
@@ -20,6 +22,8 @@ from corpusmill.settings import CleaningSteps, Columns, Folders
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.workspace import materialize
 
+CLEAN_PAIR = ("clean_input", "clean_target")
+
 _TEXT, _WORDS = "_text", "_words"
 
 _HTML_METHODS = {
@@ -51,7 +55,8 @@ class Cleaner:
     """The cleaning steps together with what they learned. A part is None if its step is off.
 
     Cleaning replaces the text column with ``clean_text`` and ``n_words``, adds ``label_id`` and
-    ``one_hot``, and keeps every row and all other columns.
+    ``one_hot``, and keeps every row and all other columns. A ``paired`` cleaner treats the text
+    and the target alike, and replaces them with the two columns of ``CLEAN_PAIR``.
     """
 
     steps: CleaningSteps
@@ -62,6 +67,7 @@ class Cleaner:
     frequent_words: FrequentWords | None = None
     label_encoder: LabelEncoder | None = None
     one_hot_encoder: OneHotEncoder | None = None
+    paired: bool = False
 
     @classmethod
     def fit(
@@ -87,10 +93,38 @@ class Cleaner:
         unfitted = cls._from_tables(tables, steps, columns)
         words = unfitted._to_words(train)
         if steps.frequent_words:
-            words = _materialize_words(words)
+            words = unfitted._staged(words)
         cleaner = unfitted._fitted_on(words)
         return cleaner, cleaner._finish(words)
 
+    @classmethod
+    def fit_splits(
+        cls,
+        rows: DataFrame,
+        split: str,
+        tables: WordTables,
+        steps: CleaningSteps = CleaningSteps(),
+        columns: Columns = Columns(),
+        paired: bool = False,
+    ) -> tuple["Cleaner", Splits]:
+        """Fit on train, clean train and val, and leave test raw, reading ``rows`` only once.
+
+        The column ``split`` names each row's split, and is not part of the result.
+        """
+        unfitted = replace(cls._from_tables(tables, steps, columns), paired=paired)
+        is_test, texts = F.col(split) == TEST, unfitted._texts()
+        raw = {text: f"_raw_{clean}" for text, clean in texts.items()}
+        parted = rows.withColumns(
+            {raw[text]: F.when(is_test, F.col(text)) for text in texts}
+            | {text: F.when(~is_test, F.col(text)) for text in texts}
+        )
+        staged = unfitted._staged(unfitted._to_words(parted), by=split)
+        train, val, test = (staged.where(F.col(split) == name).drop(split) for name in SPLIT_NAMES)
+        cleaner = unfitted._fitted_on(train)
+        cleaned = (cleaner._finish(words.drop(*raw.values())) for words in (train, val))
+        restored = (F.col(raw.get(name, name)).alias(name) for name in rows.drop(split).columns)
+        return cleaner, Splits(*cleaned, test.select(*restored))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Clean rows as train was cleaned. They never affect what was learned."""
         return self._finish(self._to_words(rows))
@@ -100,19 +134,23 @@ class Cleaner:
         return replace(self, label_encoder=None, one_hot_encoder=None)
 
     def save(self, spark: SparkSession, folders: Folders) -> None:
-        """Save the state, one table per part, so that later data can be cleaned without train."""
+        """Save the state, one table per part, so that later data can be cleaned without train.
+
+        The files of an earlier save by this run are then removed.
+        """
         notes = {
             "fit_id": uuid.uuid4().hex,
             "steps": asdict(self.steps),
             "columns": asdict(self.columns),
+            "paired": self.paired,
         }
         state = self._state()
         nothing = spark.range(0).limit(0)
-        writes = [
-            partial(table.replace, state.get(name, nothing), notes)
-            for name, table in _state_tables(spark, folders, self.steps).items()
-        ]
+        tables = _state_tables(spark, folders, self.steps)
+        writes = (partial(tables[name].replace, state.get(name, nothing), notes) for name in tables)
         together(spark, *writes)
+        for table in tables.values():
+            table.discard_superseded()
 
     @classmethod
     def load(cls, spark: SparkSession, folders: Folders) -> "Cleaner":
@@ -133,6 +171,7 @@ class Cleaner:
             FrequentWords(state["frequent_words"]) if steps.frequent_words else None,
             LabelEncoder(state["label_encoder"]) if steps.encode_labels else None,
             OneHotEncoder(state["one_hot_encoder"]) if steps.one_hot else None,
+            notes.get("paired", False),
         )
 
     @staticmethod
@@ -142,13 +181,21 @@ class Cleaner:
 
     @classmethod
     def _from_tables(cls, tables: WordTables, steps: CleaningSteps, columns: Columns) -> "Cleaner":
+        def spelt_like_texts(name: str, *words: str) -> DataFrame:
+            table = tables.require(name)
+            for column in words if steps.fold_accents else ():
+                table = _normalize_letters(table, column, steps)
+            return table
+
         parts = {}
         if steps.keep_tags:
-            parts["tagger"] = Tagger(tables.require("lexicon"), tables.require("suffix_rules"))
+            lexicon = spelt_like_texts("lexicon", "word")
+            parts["tagger"] = Tagger(lexicon, spelt_like_texts("suffix_rules", "suffix"))
         if steps.remove_stop_words:
             parts["stop_words"] = stop_words_for(tables.require("stop_words"), steps)
         if steps.replace_words:
-            parts["word_forms"] = WordForms.from_table(tables.require("word_forms"))
+            forms = spelt_like_texts("word_forms", "word", "replacement")
+            parts["word_forms"] = WordForms.from_table(forms)
         return cls(steps, columns, **parts)
 
     def _fitted_on(self, train: DataFrame) -> "Cleaner":
@@ -157,7 +204,8 @@ class Cleaner:
         def fit_frequent_words() -> FrequentWords | None:
             if not steps.frequent_words:
                 return None
-            return FrequentWords.fit(train, _WORDS, steps.frequent_words, steps.lower_case)
+            each_text = train.select(F.explode(F.array(*self._word_columns())).alias(_WORDS))
+            return FrequentWords.fit(each_text, _WORDS, steps.frequent_words, steps.lower_case)
 
         def fit_classes() -> DataFrame | None:
             if not (steps.encode_labels or steps.one_hot):
@@ -172,10 +220,30 @@ class Cleaner:
             one_hot_encoder=OneHotEncoder(classes) if steps.one_hot else None,
         )
 
+    def _texts(self) -> dict[str, str]:
+        """The name of each raw text column, and of the cleaned one that replaces it."""
+        if self.paired:
+            return dict(zip((self.columns.text, self.columns.target), CLEAN_PAIR))
+        return {self.columns.text: "clean_text"}
+
+    def _word_columns(self) -> list[str]:
+        return [_parked(clean)[_WORDS] for clean in self._texts().values()]
+
+    def _staged(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Write each text's words as one string, which Parquet handles faster than an array."""
+        names = self._word_columns()
+        joined = rows.withColumns({name: join_words(name) for name in names})
+        written = materialize(joined, "words", by)
+        return written.withColumns({name: text_functions.unjoin_words(name) for name in names})
+
     def _to_words(self, rows: DataFrame) -> DataFrame:
         """Run the steps that need nothing from train."""
+        for text, clean in self._texts().items():
+            rows = self._cut(rows.withColumnRenamed(text, _TEXT)).withColumnsRenamed(_parked(clean))
+        return rows
+
+    def _cut(self, rows: DataFrame) -> DataFrame:
         steps, lang, lowered = self.steps, self.columns.lang, self.steps.lower_case
-        rows = rows.withColumnRenamed(self.columns.text, _TEXT)
         if steps.strip_html:
             rows = rows.withColumn(_TEXT, _HTML_METHODS[steps.html_method](_TEXT))
         rows = _normalize_letters(rows, _TEXT, steps).withColumn(_WORDS, _words_of(_TEXT, steps))
@@ -196,10 +264,12 @@ class Cleaner:
 
     def _finish(self, rows: DataFrame) -> DataFrame:
         """Run the steps that apply what was learned from train."""
-        if self.frequent_words:
-            rows = self.frequent_words.remove(rows, _WORDS, self.steps.lower_case)
-        cleaned = {"clean_text": self._final_text(), "n_words": F.array_size(_WORDS)}
-        rows = rows.withColumns(cleaned).drop(_TEXT, _WORDS)
+        for clean in self._texts().values():
+            rows = rows.withColumnsRenamed({own: name for name, own in _parked(clean).items()})
+            if self.frequent_words:
+                rows = self.frequent_words.remove(rows, _WORDS, self.steps.lower_case)
+            counted = {} if self.paired else {"n_words": F.array_size(_WORDS)}
+            rows = rows.withColumns({clean: self._final_text(), **counted}).drop(_TEXT, _WORDS)
         if self.label_encoder:
             rows = self.label_encoder.encode(rows, self.columns.label)
         if self.one_hot_encoder:
@@ -242,10 +312,9 @@ def stop_words_for(stop_list: DataFrame, steps: CleaningSteps = CleaningSteps())
     return StopWords.from_list(pieces)
 
 
-def _materialize_words(rows: DataFrame) -> DataFrame:
-    """Write each text's words as one string, which Parquet handles much faster than an array."""
-    written = materialize(rows.withColumn(_WORDS, join_words(_WORDS)), "train-words")
-    return written.withColumn(_WORDS, text_functions.unjoin_words(_WORDS))
+def _parked(clean: str) -> dict[str, str]:
+    """Where a text's working columns wait between the steps before and after the fit."""
+    return {name: f"{name}_{clean}" for name in (_TEXT, _WORDS)}
 
 
 def _normalize_letters(rows: DataFrame, text: str, steps: CleaningSteps) -> DataFrame:

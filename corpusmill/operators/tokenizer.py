@@ -6,12 +6,14 @@ from dataclasses import asdict
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from corpusmill.functions.sequences import (
     BOS_ID,
     EOS_ID,
     PAD_ID,
     UNK_ID,
+    count_unknown,
     frame,
     pad,
     sparse_counts,
@@ -32,7 +34,10 @@ from corpusmill.workspace import small_frame
 
 
 class Tokenizer:
-    """Words to ids and back, by a ``vocabulary`` table of ``token_id`` and ``token``."""
+    """Words to ids and back, by a ``vocabulary`` table of ``token_id`` and ``token``.
+
+    Wherever a table's text column is named, an array of words that are cut already will do too.
+    """
 
     def __init__(
         self, vocabulary: DataFrame, settings: TokenizerSettings = TokenizerSettings()
@@ -51,7 +56,19 @@ class Tokenizer:
     ) -> "Tokenizer":
         """Fit one vocabulary on all the given text columns of train."""
         stacked = train.select(F.explode(F.array(*texts)).alias("text"))
-        return cls.from_counts(count_occurrences(stacked, _words("text", settings)), settings)
+        counts = count_occurrences(stacked, _words_in(stacked, "text", settings))
+        return cls.from_counts(counts, settings)
+
+    @classmethod
+    def from_vocabulary(
+        cls, vocabulary: DataFrame, settings: TokenizerSettings = TokenizerSettings()
+    ) -> "Tokenizer":
+        """Take a vocabulary that was made elsewhere. Its first ids must be the reserved tokens."""
+        entries = vocabulary.select("token_id", "token")
+        first = entries.orderBy("token_id").take(len(RESERVED_TOKENS))
+        if list(map(tuple, first)) != list(enumerate(RESERVED_TOKENS)):
+            raise ValueError(f"A vocabulary must start with {RESERVED_TOKENS}, from id 0.")
+        return cls(entries, settings)
 
     @classmethod
     def from_counts(
@@ -92,31 +109,40 @@ class Tokenizer:
 
     def words(self, text: Column | str) -> Column:
         """A text's words, as this tokenizer cuts them."""
-        return _words(text, self.settings)
+        return words_of(text, self.settings)
 
     def encode(self, rows: DataFrame, text: str, into: str) -> DataFrame:
         """Add the id of every word of the text, in order and without markers. Null stays null."""
-        return self._encode_words(rows, self.words(text), into)
+        return self._encode_words(rows, _words_in(rows, text, self.settings), into)
 
     def encode_framed(self, rows: DataFrame, text: str, into: str, length: int) -> DataFrame:
         """Add the start marker, as many word ids as fit in ``length``, and the end marker.
 
         A null text has no words. Padding is left for later, so that shuffles don't carry it.
         """
-        encoded = self._encode_words(rows, F.slice(self.words(text), 1, length - 2), into)
-        return encoded.withColumn(into, frame(into, length))
+        words = F.slice(_words_in(rows, text, self.settings), 1, length - 2)
+        return self._encode_words(rows, words, into).withColumn(into, frame(into, length))
 
     def encode_input(self, rows: DataFrame, text: str) -> DataFrame:
         """Add ``input_ids``, framed and padded to the input length, and whether it ``was_cut``."""
         length = self.settings.input_length
-        encoded = self._encode_words(rows, F.slice(self.words(text), 1, length - 1), "input_ids")
-        return encoded.withColumns(
+        words = F.slice(_words_in(rows, text, self.settings), 1, length - 1)
+        return self._encode_words(rows, words, "input_ids").withColumns(
             {
                 "input_ids": pad(frame("input_ids", length), length),
                 "was_cut": count_words("input_ids") > length - 2,
             }
         )
 
+    def encode_pairs(self, rows: DataFrame, input_text: str, target_text: str) -> DataFrame:
+        """Add padded ``input_ids`` and ``target_ids``, and ``n_unknown`` of the whole texts."""
+        rows = self.encode(self.encode(rows, input_text, "input_ids"), target_text, "target_ids")
+        sizes = self.settings
+        lengths = {"input_ids": sizes.input_length, "target_ids": sizes.target_length}
+        n_unknown = sum(F.coalesce(count_unknown(ids), F.lit(0)) for ids in lengths)
+        padded = {ids: pad(frame(ids, length), length) for ids, length in lengths.items()}
+        return rows.withColumns({**padded, "n_unknown": n_unknown})
+
     def vectorize(self, rows: DataFrame, text: str) -> DataFrame:
         """Add the whole text's sparse counts: ascending ``token_ids`` and ``token_counts``."""
         encoded = self.encode(rows, text, "_vector")
@@ -144,5 +170,10 @@ class Tokenizer:
         )
 
 
-def _words(text: Column | str, settings: TokenizerSettings) -> Column:
+def words_of(text: Column | str, settings: TokenizerSettings) -> Column:
     return plain_words(text) if settings.plain_words else split_words(text)
+
+
+def _words_in(rows: DataFrame, text: str, settings: TokenizerSettings) -> Column:
+    is_cut = isinstance(rows.schema[text].dataType, ArrayType)
+    return F.col(text) if is_cut else words_of(text, settings)

@@ -9,13 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions.sequences import pad
-from corpusmill.functions.text import remove_special_tokens
+from corpusmill.functions.text import join_words, remove_special_tokens, unjoin_words
 from corpusmill.operators.balancing import with_class_weights
 from corpusmill.operators.batching import batch, in_key_order, in_shuffled_order, unbatch
+from corpusmill.operators.cleaner import CLEAN_PAIR
 from corpusmill.operators.shuffling import shuffle_into_shards
-from corpusmill.operators.splitting import TRAIN, VAL, stack
-from corpusmill.operators.tokenizer import Tokenizer
-from corpusmill.plans.prepare import get_or_prepare, split_raw_data
+from corpusmill.operators.splitting import TEST, TRAIN, VAL, Splits, stack
+from corpusmill.operators.tokenizer import Tokenizer, words_of
+from corpusmill.plans.prepare import SPLIT, get_or_prepare, with_splits
 from corpusmill.session import together
 from corpusmill.settings import DEFAULT_SEED, BatchSettings, Folders, Settings, TokenizerSettings
 from corpusmill.sources.stored_table import StoredTable
@@ -50,7 +51,8 @@ def tokenize_splits(
     """Fit a tokenizer on train, then save it, ``vocab.txt`` and both splits as padded batches.
 
     The texts become ``input_ids`` and ``target_ids``, and all other columns ride along. Train is
-    shuffled, and val is in the order of ``key``, which must be unique.
+    shuffled, and val is in the order of ``key``, which must be unique. Train's texts are read
+    twice, to fit and to encode, so pass a table that is stored.
     """
     spark = train.sparkSession
     sides = [(input_text, "input_ids", tokenizing.input_length)]
@@ -64,7 +66,6 @@ def tokenize_splits(
     def write_batches(split: str, rows: DataFrame) -> DataFrame:
         for text, ids, length in sides:
             rows = tokenizer.encode_framed(rows, text, ids, length).drop(text)
-        rows = materialize(rows, "token-ids")
         rows = in_shuffled_order(rows, key, batching) if split == TRAIN else in_key_order(rows, key)
         batches = batch(rows, batching)
         for _, ids, length in sides:
@@ -95,20 +96,34 @@ def load_datasets(spark: SparkSession, folders: Folders) -> Datasets:
     return saved
 
 
-def pairs_to_batches(pairs: DataFrame, settings: Settings) -> Datasets:
-    """Split pairs of input and target texts, and ``tokenize_splits``. Test is never tokenized."""
+def tokenize_pairs(pairs: DataFrame, settings: Settings) -> Datasets:
+    """Split pairs of input and target texts, and ``tokenize_splits`` without any cleaning.
+
+    The pairs are read, freed of repeats and cut into words only once. Test is never tokenized.
+    """
     columns = settings.columns
-    needed = (columns.key, columns.text, columns.target)
-    splits = split_raw_data(pairs, settings)
+    texts = (columns.text, columns.target)
+    words = (join_words(words_of(text, settings.tokenizer)).alias(text) for text in texts)
+    with tidying_up(pairs.sparkSession):
+        rows = with_splits(pairs, settings).where(F.col(SPLIT) != TEST)
+        staged = materialize(rows.select(columns.key, *words, SPLIT), "words", by=SPLIT)
+        staged = staged.withColumns({text: unjoin_words(text) for text in texts})
+        train, val = (staged.where(F.col(SPLIT) == name).drop(SPLIT) for name in (TRAIN, VAL))
+        sizes = settings.tokenizer, settings.batching
+        return tokenize_splits(train, val, settings.folders, [columns.key], *texts, *sizes)
+
+
+def pairs_to_batches(spark: SparkSession, settings: Settings, force: bool = False) -> Datasets:
+    """Clean and tokenize pairs of input and target texts into batches for a sequence model.
+
+    Both texts get the same cleaning, and share one list of frequent words and one vocabulary.
+    A run that finds the splits saved goes straight to tokenizing, unless ``force`` is set.
+    """
+    train, val = _keyed_alike(get_or_prepare(spark, settings, force, paired=True), settings)
+    key, sizes = settings.train_key, (settings.tokenizer, settings.batching)
+    examples = [*key, *(remove_special_tokens(text).alias(text) for text in CLEAN_PAIR)]
     return tokenize_splits(
-        splits.train.select(*needed),
-        splits.val.select(*needed),
-        settings.folders,
-        [columns.key],
-        input_text=columns.text,
-        target_text=columns.target,
-        tokenizing=settings.tokenizer,
-        batching=settings.batching,
+        train.select(examples), val.select(examples), settings.folders, key, *CLEAN_PAIR, *sizes
     )
 
 
@@ -120,17 +135,15 @@ def corpus_to_batches(spark: SparkSession, settings: Settings, force: bool = Fal
     """
     if not settings.cleaning.encode_labels:
         raise ValueError("Batches for a classifier need the cleaning step encode_labels.")
-    splits = get_or_prepare(spark, settings, force)
-    key, val = settings.train_key, splits.val
-    if "copy_no" in key:
-        val = val.withColumn("copy_no", F.lit(0).cast("bigint"))
+    train, val = _keyed_alike(get_or_prepare(spark, settings, force), settings)
+    key = settings.train_key
 
     def examples(rows: DataFrame) -> DataFrame:
         usable = rows.where(F.col("clean_text").isNotNull() & (F.col("label_id") >= 0))
         return usable.select(*key, remove_special_tokens("clean_text").alias("text"), "label_id")
 
     return tokenize_splits(
-        with_class_weights(examples(splits.train), "label_id"),
+        with_class_weights(examples(train), "label_id"),
         examples(val),
         settings.folders,
         key,
@@ -169,5 +182,12 @@ def write_shuffled_epochs(
     return rows.sparkSession.read.schema(placed.schema).parquet(folder)
 
 
+def _keyed_alike(splits: Splits, settings: Settings) -> tuple[DataFrame, DataFrame]:
+    """Train and val, both with the ``copy_no`` that oversampling gives to train alone."""
+    if "copy_no" in settings.train_key:
+        return splits.train, splits.val.withColumn("copy_no", F.lit(0).cast("bigint"))
+    return splits.train, splits.val
+
+
 def _pad_each(sequences: str, length: int) -> Column:
     return F.transform(sequences, lambda ids: pad(ids, length))

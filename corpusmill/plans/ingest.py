@@ -1,10 +1,13 @@
 """Taking in delivered files: what is sound goes to a table, and the rest to a quarantine."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from corpusmill import schemas
+from corpusmill.functions.text import RESERVED_TOKENS
 from corpusmill.operators.splitting import Splits
 from corpusmill.plans.prepare import prepare
 from corpusmill.session import together
@@ -40,15 +43,17 @@ def parse_objects(
     """Parse a store's ``.jsonl`` or ``.csv`` objects as records, or its ``.txt`` as documents.
 
     Looks only ``under`` a bucket or folder if one is given. Returns the rows for ``ingest``, and
-    the name of their evidence column.
+    the name of their evidence column. JSON lines are read in ranges, by many tasks at once. A CSV
+    file is read whole, since a line break in it may lie inside a field.
     """
     name = F.col("object_name")
     wanted = store.list_objects(under).where(name.endswith(ending) & ~name.endswith(FILE_NAME))
+    if ending == ".jsonl":
+        return parse_json_lines(store.download_lines(wanted).drop("n_bytes"), schema), "record"
     delivered = store.download(wanted).drop("n_bytes")
-    if ending == ".txt":
-        return parse_documents(delivered), "payload"
-    parse = {".jsonl": parse_json_lines, ".csv": parse_csv}[ending]
-    return parse(delivered, schema), "record"
+    if ending == ".csv":
+        return parse_csv(delivered, schema), "record"
+    return parse_documents(delivered), "payload"
 
 
 def ingest_vocabularies(delivered: DataFrame, folder: str, load: str) -> DataFrame:
@@ -59,6 +64,19 @@ def ingest_vocabularies(delivered: DataFrame, folder: str, load: str) -> DataFra
     return vocabulary_entries(checked)
 
 
+def latest_usable_vocabulary(delivered: DataFrame, order: Sequence[str], folder: str) -> DataFrame:
+    """The entries of the last file in ``order`` that is sound and starts with the reserved tokens.
+
+    There are none if no file is. The unusable files are listed in ``quarantine`` with the reason.
+    """
+    checked = materialize(check_vocabularies(delivered, RESERVED_TOKENS), "vocabularies")
+    is_usable = F.col("reason").isNull()
+    rejected = checked.where(~is_usable).drop("tokens")
+    StoredTable(delivered.sparkSession, folder, QUARANTINE).replace(rejected)
+    latest = checked.where(is_usable).select(F.max(F.struct(*order))).scalar()
+    return materialize(vocabulary_entries(checked.where(F.struct(*order) == latest)), "vocabulary")
+
+
 def prepare_from_store(store: ObjectStore, settings: Settings) -> Splits:
     """Prepare splits from all JSON-lines objects of a store, in the declared raw schema.
 
@@ -67,11 +85,13 @@ def prepare_from_store(store: ObjectStore, settings: Settings) -> Splits:
     """
     schema = settings.raw_data.schema
     _, sound, damaged = _sort_out(*parse_objects(store, ".jsonl", schema))
+    quarantine = StoredTable(store.spark, settings.folders.root, QUARANTINE)
     splits, _ = together(
         store.spark,
         lambda: prepare(sound.select(StructType.fromDDL(schema).names), settings),
-        lambda: StoredTable(store.spark, settings.folders.root, QUARANTINE).replace(damaged),
+        lambda: quarantine.replace(damaged),
     )
+    quarantine.discard_superseded()
     return splits
 
 

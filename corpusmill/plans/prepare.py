@@ -1,37 +1,35 @@
 """From a raw corpus to saved train, val and test sets."""
 
 import logging
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from corpusmill import schemas
 from corpusmill.operators.balancing import rebalance
 from corpusmill.operators.cleaner import Cleaner, WordTables
-from corpusmill.operators.splitting import (
-    SPLIT_NAMES,
-    Splits,
-    required_key,
-    split_rows,
-    with_stratified_split,
-)
+from corpusmill.operators.splitting import Splits, required_key, split_of, with_stratified_split
 from corpusmill.operators.word_lists import built_in_stop_list
 from corpusmill.settings import Settings
 from corpusmill.sources.corpus import read_corpus
 from corpusmill.sources.splits import SplitsFolder
 from corpusmill.workspace import materialize, tidying_up
 
+SPLIT = "_split"
+
 _log = logging.getLogger(__name__)
 
 
-def get_or_prepare(spark: SparkSession, settings: Settings, force: bool = False) -> Splits:
+def get_or_prepare(
+    spark: SparkSession, settings: Settings, force: bool = False, paired: bool = False
+) -> Splits:
     """The saved splits if they are complete and made with these settings; else prepare them.
 
     The raw data is not looked at for this decision. After it has changed, pass ``force``.
     """
     saved = SplitsFolder(spark, settings.folders.clean_data)
-    if force or not saved.holds(recipe(settings)):
-        return prepare_splits(spark, settings)
+    if force or not saved.holds(recipe(settings, paired)):
+        return prepare(read_raw_data(spark, settings), settings, paired)
     _log.info("Reusing the splits in %s", saved.folder)
     return saved.load()
 
@@ -41,27 +39,29 @@ def prepare_splits(spark: SparkSession, settings: Settings) -> Splits:
     return prepare(read_raw_data(spark, settings), settings)
 
 
-def prepare(corpus: DataFrame, settings: Settings) -> Splits:
+def prepare(corpus: DataFrame, settings: Settings, paired: bool = False) -> Splits:
     """Split, fit the cleaner on train, clean train and val, and save the splits and the cleaner.
 
     Splitting comes first so that nothing is learned from val or test. Test is saved raw, which
-    lets a finished model be scored together with its cleaning. Returns the splits as saved.
+    lets a finished model be scored together with its cleaning. The texts are read once. Rows that
+    are ``paired`` have their target cleaned too, and need no label. Returns the splits as saved.
     """
     spark, columns, steps = corpus.sparkSession, settings.columns, settings.cleaning
+    if paired and columns.label not in corpus.columns:
+        steps = replace(steps, encode_labels=False, one_hot=False)
     tables = read_word_tables(spark, settings)
     saved = SplitsFolder(spark, settings.folders.clean_data)
     with tidying_up(spark):
-        raw = split_raw_data(corpus, settings)
-
         _log.info("Fitting the cleaner on train")
-        cleaner, train = Cleaner.fit_transform(raw.train, tables, steps, columns)
+        rows = with_splits(corpus, settings)
+        cleaner, splits = Cleaner.fit_splits(rows, SPLIT, tables, steps, columns, paired)
         if steps.rebalance:
             seed = settings.split.seed
-            train = rebalance(train, columns.key, columns.label, steps.rebalance, seed)
-        splits = Splits(train, cleaner.transform(raw.val), raw.test)
+            train = rebalance(splits.train, columns.key, columns.label, steps.rebalance, seed)
+            splits = splits._replace(train=train)
 
         _log.info("Saving the splits in %s", saved.folder)
-        saved.save(splits, recipe(settings), lambda: cleaner.save(spark, settings.folders))
+        saved.save(splits, recipe(settings, paired), lambda: cleaner.save(spark, settings.folders))
     return saved.load()
 
 
@@ -71,14 +71,17 @@ def read_raw_data(spark: SparkSession, settings: Settings) -> DataFrame:
     return read_corpus(spark, raw.path, raw.file_format, raw.schema, settings.columns)
 
 
-def split_raw_data(corpus: DataFrame, settings: Settings) -> Splits:
-    """Split a raw corpus. Repeats are dropped afterwards, so each split shuffles only its own."""
+def with_splits(corpus: DataFrame, settings: Settings) -> DataFrame:
+    """The raw corpus, without repeats if the settings say so, and each row's split in ``SPLIT``."""
+    columns, raw = settings.columns, settings.raw_data
+    # The key of a plain line is a hash, which two different lines may share.
+    identity = [columns.key, *([columns.text] if raw.file_format == "text" else [])]
     if settings.split.stratify:
-        return _stratified_splits(corpus, settings)
-    splits = split_rows(corpus, settings.columns.split_key, settings.split)
-    if not settings.raw_data.drop_repeats:
-        return splits
-    return Splits(*(rows.dropDuplicates([settings.columns.key]) for rows in splits))
+        drawn = corpus.dropDuplicates(identity).join(_draw_by_label(corpus, settings), columns.key)
+        return drawn.select(*corpus.columns, SPLIT)
+    rows = corpus.withColumn(SPLIT, split_of(columns.split_key, settings.split))
+    # With the split among the keys, a filter on it takes effect before the shuffle.
+    return rows.dropDuplicates([*identity, SPLIT]) if raw.drop_repeats else rows
 
 
 def read_word_tables(spark: SparkSession, settings: Settings) -> WordTables:
@@ -92,18 +95,17 @@ def read_word_tables(spark: SparkSession, settings: Settings) -> WordTables:
     return WordTables(**tables)
 
 
-def recipe(settings: Settings) -> dict:
+def recipe(settings: Settings, paired: bool = False) -> dict:
     """The settings that decide what the splits hold."""
     sections = ("raw_data", "word_tables", "columns", "split", "cleaning")
-    return {name: asdict(getattr(settings, name)) for name in sections}
+    chosen = {name: asdict(getattr(settings, name)) for name in sections}
+    return chosen | {"paired": True} if paired else chosen
 
 
-def _stratified_splits(corpus: DataFrame, settings: Settings) -> Splits:
-    """Draw the splits from the keys and labels alone, and then fetch each one's rows."""
+def _draw_by_label(corpus: DataFrame, settings: Settings) -> DataFrame:
+    """Each key's split, drawn from the keys and labels alone."""
     key, label = settings.columns.key, settings.columns.label
     labels = corpus.select(required_key(key).alias(key), label)
     labels = materialize(labels.dropDuplicates([key]), "labels")
-    drawn = materialize(with_stratified_split(labels, key, label, settings.split), "splits")
-    texts = corpus.dropDuplicates([key])
-    keys = (drawn.where(drawn["split"] == name) for name in SPLIT_NAMES)
-    return Splits(*(texts.join(own, key, "left_semi").select(corpus.columns) for own in keys))
+    drawn = with_stratified_split(labels, key, label, settings.split)
+    return materialize(drawn.select(key, drawn["split"].alias(SPLIT)), "splits")

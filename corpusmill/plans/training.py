@@ -72,11 +72,13 @@ def train_sequence_model(spark: SparkSession, folders: Folders, epochs: int = 2)
     """Train on the saved train batches up to ``epochs``, and predict each pair of the val batches.
 
     A run that was stopped, or that trained fewer epochs, is taken up after its last full epoch.
-    The predictions are saved as the report ``val_predictions``.
+    The predictions are saved as the report ``val_predictions``, and the model's notes hold the
+    ``val_loss`` of every epoch.
     """
     tokenizer, train, val = load_datasets(spark, folders)
     model = StoredTable(spark, folders.models, SEQUENCE_MODEL)
-    sequence_model.train(train, tokenizer, model, epochs)
+    sequence_model.train(train, tokenizer, model, epochs, val=val)
+    _log.info("The val loss by epoch is %s", model.notes()["val_loss"])
     report = StoredTable(spark, folders.reports, "val_predictions")
     report.replace(sequence_model.predict(val, tokenizer, model).drop("input_ids", "target_ids"))
     return report.read()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corpusmill.functions import markup, text, unicode
+from corpusmill.functions import entities, markup, rendering, text, unicode
 from corpusmill.functions.text import join_words, plain_words, split_words
 from corpusmill.operators.cleaner import Cleaner, WordTables
 from corpusmill.operators.splitting import TEST, split_of, stack
@@ -26,7 +26,7 @@ def strip_html_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text with every HTML entity decoded once. Tags stay."""
-    return _per_text(spark, data_dir, clean_text=unicode.decode_entities("raw_text"))
+    return _per_text(spark, data_dir, clean_text=entities.decode_entities("raw_text"))
 
 
 def clean_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def html_visible_text(spark: SparkSession, data_dir: str) -> DataFrame:
         return read_spread(spark, data_dir, table).select(
             F.lit(table).alias("source"),
             F.col(key).alias("source_id"),
-            markup.visible_text(html).alias("visible_text"),
+            rendering.visible_text(html).alias("visible_text"),
         )
 
     return shown("pages", "page_id", "html").union(shown("raw_texts", "text_id", "raw_text"))
@@ -111,8 +111,8 @@ def normalize_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stem_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's plain words in their listed form or else stemmed, and how many changed."""
-    texts = _with_plain_words(spark, data_dir)
+    """Each distinct text's plain words in their listed form or else stemmed; how many changed."""
+    texts = read_distinct(spark, data_dir, "raw_texts").withColumn("words", plain_words("raw_text"))
     stemmed = _word_forms(spark, data_dir).replace(
         texts, "words", "lang", "normal", lowered=True, stem_others=True
     )

@@ -5,10 +5,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusmill.operators.batching import unbatch
 from corpusmill.operators.splitting import Splits, stack
-from corpusmill.plans import datasets, prepare, training, updates
+from corpusmill.plans import datasets, export, prepare, refit, training, updates
 from corpusmill.queries.inputs import corpus_settings, saved_cleaner
-from corpusmill.settings import CleaningSteps, Settings
+from corpusmill.settings import CleaningSteps, RawData, Settings
 from corpusmill.sources import files
 from corpusmill.sources.tables import read_table
 from corpusmill.workspace import work_folder
@@ -58,6 +59,33 @@ def corpus_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dataset_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export splits and batches twice to one place, and give every text as the files hold it."""
+    settings, folder = corpus_settings(spark, data_dir), work_folder(spark, "export")
+    datasets.corpus_to_batches(spark, settings)
+    export.export_datasets(spark, settings.folders, folder)
+    paths = export.export_datasets(spark, settings.folders, folder)
+    read = {name: spark.read.parquet(path) for name, path in paths.items()}
+    unpacked = {name: unbatch(rows) for name, rows in read.items() if "batch_id" in rows.columns}
+    return stack(**read | unpacked).select(
+        F.col("split").alias("dataset"),
+        "text_id",
+        F.coalesce("clean_text", "raw_text").alias("saved_text"),
+        *("label_id", "one_hot", "input_ids", "class_weight", "batch_id"),
+    )
+
+
+def corpus_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batch the corpus, merge the updates into it and refit; give each entry's old and new id."""
+    folder = work_folder(spark, "raw-corpus")
+    corpus = updates.store_corpus(read_table(spark, data_dir, "raw_texts"), folder)
+    stored = RawData(corpus.folder, drop_repeats=False)
+    settings = replace(corpus_settings(spark, data_dir), raw_data=stored)
+    datasets.corpus_to_batches(spark, settings)
+    updates.merge_into_corpus(read_table(spark, data_dir, "text_updates"), folder)
+    return refit.refit(spark, settings)
+
+
 def cleaner_state_io(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every entry of the cleaner's word lists and encoders, as loaded after saving them."""
     cleaner = saved_cleaner(spark, data_dir)

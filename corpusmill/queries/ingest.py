@@ -1,22 +1,33 @@
 """Turning uploaded files into corpus records, vocabularies and splits."""
 
-import uuid
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from corpusmill import schemas
-from corpusmill.plans.ingest import ingest, ingest_vocabularies, prepare_from_store
+from corpusmill.operators.tokenizer import Tokenizer
+from corpusmill.plans.ingest import (
+    ingest,
+    ingest_vocabularies,
+    latest_usable_vocabulary,
+    prepare_from_store,
+)
 from corpusmill.queries.corpus import saved_texts
-from corpusmill.queries.inputs import filled_store
-from corpusmill.settings import Folders, RawData, Settings, WordTablePaths
+from corpusmill.queries.inputs import filled_store, save
+from corpusmill.settings import Folders, RawData, Settings, TokenizerSettings, WordTablePaths
 from corpusmill.sources import files, vocabulary_files
+from corpusmill.sources.corpus import conform
 from corpusmill.sources.deliveries import parse_csv, parse_documents, parse_json_lines
-from corpusmill.sources.tables import read_table, table_path
+from corpusmill.sources.tables import read_distinct, read_table, table_path
 from corpusmill.workspace import work_folder
 
 _LOAD = "uploads"
 _RECORD_COLUMNS = ("upload_id", "status", "text_id", "lang", "class_label", "raw_text")
+_ENCODED_PAIRS = (
+    "pair_id bigint, upload_id bigint, input_ids array<int>, target_ids array<int>, n_unknown int"
+)
 
 
 def raw_ingest_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +57,33 @@ def vocab_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_vocabularies(delivered, work_folder(spark, "vocabularies"), _LOAD)
 
 
+def tokenize_with_vocab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair as padded ids of the latest usable uploaded ``vocab.txt``, with nothing fitted.
+
+    ``n_unknown`` counts the words of both whole texts that the file lacks. Without a usable file
+    there are no rows.
+    """
+    is_vocabulary = _ends_in(vocabulary_files.FILE_NAME) & F.col("payload").isNotNull()
+    delivered = _uploaded(spark, data_dir, is_vocabulary, "uploaded_at")
+    folder = work_folder(spark, "vocabularies")
+    entries = latest_usable_vocabulary(delivered, ["uploaded_at", "upload_id"], folder)
+    pairs, chosen = read_distinct(spark, data_dir, "text_pairs"), entries.first()
+    if chosen is None:
+        return save(conform(pairs.limit(0), StructType.fromDDL(_ENCODED_PAIRS)), "encoded-pairs")
+    tokenizer = Tokenizer.from_vocabulary(entries, TokenizerSettings(plain_words=True))
+    encoded = tokenizer.encode_pairs(pairs, "input_text", "target_text")
+    encoded = encoded.withColumn("upload_id", F.lit(chosen["upload_id"]))
+    return save(conform(encoded, StructType.fromDDL(_ENCODED_PAIRS)), "encoded-pairs")
+
+
 def bucket_to_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare splits from a store's JSON-lines objects, publish them there and read them back."""
-    store = filled_store(spark, data_dir)
+    store, uploads = filled_store(spark, data_dir), read_table(spark, data_dir, "uploads")
+    names = (f"published-splits-{number}" for number in count())
+    bucket = next(name for name in names if uploads.where(F.col("bucket_name") == name).isEmpty())
     settings = Settings(
         raw_data=RawData(store.root, "jsonl", schemas.CORPUS_RECORD, drop_repeats=False),
-        folders=Folders(files.join(store.root, f"splits-{uuid.uuid4().hex}")),
+        folders=Folders(files.join(store.root, bucket)),
         word_tables=WordTablePaths(stop_words=table_path(data_dir, "stop_words")),
     )
     return saved_texts(prepare_from_store(store, settings)).select("text_id", "split", "saved_text")
@@ -61,6 +93,6 @@ def _ends_in(ending: str) -> Column:
     return F.col("object_name").endswith(ending)
 
 
-def _uploaded(spark: SparkSession, data_dir: str, is_wanted: Column) -> DataFrame:
+def _uploaded(spark: SparkSession, data_dir: str, is_wanted: Column, *more: str) -> DataFrame:
     uploads = read_table(spark, data_dir, "uploads").where(is_wanted)
-    return uploads.select("upload_id", "payload").dropDuplicates(["upload_id"])
+    return uploads.select("upload_id", *more, "payload").dropDuplicates(["upload_id"])

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from corpusmill import schemas
 from corpusmill.operators.cleaner import Cleaner, WordTables
 from corpusmill.operators.splitting import Splits, split_rows
 from corpusmill.operators.tokenizer import Tokenizer
 from corpusmill.plans.storage import fill
-from corpusmill.settings import Folders, RawData, Settings, WordTablePaths
+from corpusmill.settings import Columns, Folders, RawData, Settings, WordTablePaths
 from corpusmill.sources.scratch_store import ScratchStore
 from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.tables import read_distinct, read_table, table_path
@@ -24,6 +25,16 @@ def corpus_settings(spark: SparkSession, data_dir: str) -> Settings:
     )
 
 
+def pair_settings(spark: SparkSession, data_dir: str, table: str = "text_pairs") -> Settings:
+    """Default settings for preparing a table of pairs, split by thread, into a new work folder."""
+    return Settings(
+        raw_data=RawData(table_path(data_dir, table), schema=schemas.TABLES[table]),
+        folders=Folders(work_folder(spark, "pairs")),
+        word_tables=WordTablePaths(stop_words=table_path(data_dir, "stop_words")),
+        columns=Columns(key="pair_id", text="input_text", group="thread_id"),
+    )
+
+
 def raw_splits(spark: SparkSession, data_dir: str) -> Splits:
     """The distinct raw texts, split by their id."""
     return split_rows(read_distinct(spark, data_dir, "raw_texts"), "text_id")

@@ -70,11 +70,22 @@ def pos_tag_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plain words of each distinct text's prose, with classes decided by their neighbours."""
     words = plain_words(strip_html("raw_text"))
     texts = read_distinct(spark, data_dir, "raw_texts").withColumn("words", words)
-    texts = with_word_classes(texts, "words", "lang", *_tag_tables(spark, data_dir))
-    texts = materialize(texts.select("text_id", "lang", "words", "classes"), "word-classes")
+    return _tagged_in_context(texts, "text_id", data_dir)
+
+
+def pos_tag_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for each distinct sentence, whose word order follows a grammar."""
+    sentences = read_distinct(spark, data_dir, "sentences")
+    sentences = sentences.withColumn("words", plain_words("sentence_text"))
+    return _tagged_in_context(sentences, "sentence_id", data_dir)
+
+
+def _tagged_in_context(texts: DataFrame, key: str, data_dir: str) -> DataFrame:
+    texts = with_word_classes(texts, "words", "lang", *_tag_tables(texts.sparkSession, data_dir))
+    texts = materialize(texts.select(key, "lang", "words", "classes"), "word-classes")
     tagged = ContextTagger.fit(texts, "lang").tag(texts, "lang", "tags")
     return tagged.select(
-        "text_id", join_words(attach_tags("words", "tags")).alias("tagged_text"), "n_ambiguous"
+        key, join_words(attach_tags("words", "tags")).alias("tagged_text"), "n_ambiguous"
     )
 
 

@@ -1,16 +1,18 @@
 """Vocabularies, token ids and padded datasets."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from corpusmill import schemas
 from corpusmill.functions.sequences import count_unknown, pad, padding_mask
+from corpusmill.operators.cleaner import CLEAN_PAIR
 from corpusmill.operators.conversations import reply_pairs
 from corpusmill.operators.splitting import TEST, split_of, split_rows
 from corpusmill.plans import datasets, training
-from corpusmill.plans.prepare import read_raw_data
-from corpusmill.queries.inputs import PAIR_TEXTS, pair_tokenizer, saved_tokenizer
-from corpusmill.settings import Columns, Folders, RawData, Settings, TokenizerSettings
-from corpusmill.sources.tables import read_distinct, read_spread, read_table, table_path
+from corpusmill.plans.prepare import get_or_prepare, read_raw_data
+from corpusmill.queries.inputs import PAIR_TEXTS, pair_settings, pair_tokenizer, saved_tokenizer
+from corpusmill.settings import Folders, Settings, TokenizerSettings
+from corpusmill.sources.tables import read_distinct, read_spread, read_table
 from corpusmill.sources.vocabulary_files import load_vocabulary, save_vocabulary
 from corpusmill.workspace import materialize, work_folder
 
@@ -73,10 +75,20 @@ def tokenizer_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save padded train and val batches of the pairs, split by thread; give each pair as saved."""
-    saved = _thread_datasets(spark, data_dir, Folders(work_folder(spark, "pairs")))
+    saved = _thread_datasets(spark, pair_settings(spark, data_dir))
     return saved.rows().select("pair_id", *_EXAMPLE_COLUMNS)
 
 
+def pairs_to_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, tokenize and batch the pairs; give each train and val pair's saved texts and ids."""
+    settings = pair_settings(spark, data_dir)
+    examples = datasets.pairs_to_batches(spark, settings).rows()
+    train, val, _ = get_or_prepare(spark, settings, paired=True)
+    return examples.join(train.unionByName(val), "pair_id").select(
+        "pair_id", "split", *CLEAN_PAIR, *_EXAMPLE_COLUMNS[1:]
+    )
+
+
 def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save padded train and val batches of user turns and their replies; give each as saved."""
     turns = read_table(spark, data_dir, "conversations").where(split_of("conv_id") != TEST)
@@ -88,16 +100,20 @@ def build_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train a sequence model on the train batches; give its text and loss for each val pair."""
-    folders = Folders(work_folder(spark, "pairs"))
-    _thread_datasets(spark, data_dir, folders)
-    return training.train_sequence_model(spark, folders).select("pair_id", "predicted_text", "loss")
+    return _trained_on(spark, pair_settings(spark, data_dir))
 
 
-def _thread_datasets(spark: SparkSession, data_dir: str, folders: Folders) -> datasets.Datasets:
-    settings = Settings(
-        raw_data=RawData(table_path(data_dir, "text_pairs"), schema=schemas.TABLES["text_pairs"]),
-        folders=folders,
-        columns=Columns(key="pair_id", text="input_text", group="thread_id"),
-        tokenizer=_PLAIN_WORDS,
-    )
-    return datasets.pairs_to_batches(read_raw_data(spark, settings), settings)
+def reply_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train that model to answer help desk requests; give its reply and loss for each val pair."""
+    return _trained_on(spark, pair_settings(spark, data_dir, "reply_pairs"))
+
+
+def _thread_datasets(spark: SparkSession, settings: Settings) -> datasets.Datasets:
+    plain = replace(settings, tokenizer=_PLAIN_WORDS)
+    return datasets.tokenize_pairs(read_raw_data(spark, plain), plain)
+
+
+def _trained_on(spark: SparkSession, settings: Settings) -> DataFrame:
+    _thread_datasets(spark, settings)
+    predictions = training.train_sequence_model(spark, settings.folders)
+    return predictions.select("pair_id", "predicted_text", "loss")

@@ -17,6 +17,10 @@ TABLES = {
         "pair_id bigint, thread_id bigint, lang string, input_text string, target_text string,"
         " model_output array<int>"
     ),
+    "reply_pairs": (
+        "pair_id bigint, thread_id bigint, lang string, input_text string, target_text string"
+    ),
+    "sentences": "sentence_id bigint, lang string, sentence_text string",
     "stop_words": "word string, lang string",
     "lexicon": "word string, lang string, tag string",
     "suffix_rules": "suffix string, lang string, tag string",

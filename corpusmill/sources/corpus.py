@@ -26,6 +26,9 @@ def read_corpus(
 ) -> DataFrame:
     """Load a corpus under a declared schema. A record that does not fit it fails the job.
 
+    So does a CSV header that differs from the schema, and a Parquet table without the schema's
+    key or text columns. Other columns that such a table lacks are null.
+
     The format ``"parquet"`` also takes a stored table, so one job's output can feed the next. In
     CSV an empty field is null and a quoted empty field is the empty string. With the format
     ``"text"`` each line is a text, its key is a hash of the line and all other columns are null.
@@ -36,16 +39,14 @@ def read_corpus(
     if file_format == "text":
         lines = spark.read.text(path).select(F.xxhash64("value"), "value")
         return conform(lines.toDF(columns.key, columns.text), StructType.fromDDL(schema))
-    if file_format == "parquet" and StoredTable(spark, path).exists():
-        return conform(StoredTable(spark, path).read(), StructType.fromDDL(schema))
-    reader = spark.read.schema(schema)
     if file_format == "parquet":
-        return reader.parquet(path)
+        return _read_parquet(spark, path, StructType.fromDDL(schema), columns)
+    reader = spark.read.schema(schema)
     if file_format == "jsonl":
         return reader.json(path, mode="FAILFAST")
     # Spark reads as null every field that equals the null marker, so no field may equal it.
-    null_marker = uuid.uuid4().hex
-    return reader.csv(path, multiLine=True, nullValue=null_marker, mode="FAILFAST", **_CSV_DIALECT)
+    strict = {"nullValue": uuid.uuid4().hex, "mode": "FAILFAST", "enforceSchema": False}
+    return reader.csv(path, multiLine=True, **strict, **_CSV_DIALECT)
 
 
 def write_corpus(rows: DataFrame, path: str, file_format: str = "parquet") -> None:
@@ -74,6 +75,16 @@ def conform(rows: DataFrame, schema: StructType, *extra: Column) -> DataFrame:
     return rows.select(*[value(c.name).cast(c.dataType).alias(c.name) for c in schema], *extra)
 
 
+def _read_parquet(
+    spark: SparkSession, path: str, schema: StructType, columns: Columns
+) -> DataFrame:
+    stored = StoredTable(spark, path).read() if StoredTable(spark, path).exists() else None
+    if needed := {columns.key, columns.text, columns.target} & set(schema.names):
+        if missing := needed - set((stored or spark.read.parquet(path)).columns):
+            raise ValueError(f"The table at {path} lacks the columns {sorted(missing)}.")
+    return conform(stored, schema) if stored else spark.read.schema(schema).parquet(path)
+
+
 def _require_format(file_format: str, known: tuple[str, ...]) -> None:
     if file_format not in known:
         raise ValueError(f"Unknown corpus format {file_format!r}. Choose from {list(known)}.")

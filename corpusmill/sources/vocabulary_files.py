@@ -1,5 +1,7 @@
 """``vocab.txt``: one token per line, where the line's number from 0 is the token's id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +38,11 @@ def load_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary_entries(checked)
 
 
-def check_vocabularies(delivered: DataFrame) -> DataFrame:
-    """Replace each file's ``payload`` with its ``tokens``, or with the ``reason`` to reject it."""
+def check_vocabularies(delivered: DataFrame, reserved: Sequence[str] = ()) -> DataFrame:
+    """Replace each file's ``payload`` with its ``tokens``, or with the ``reason`` to reject it.
+
+    A file must start with the ``reserved`` tokens, if any are given.
+    """
     text = F.replace(decoded(), F.lit("\r\n"), F.lit("\n"))
     tokens = F.col("tokens")
     reason = (
@@ -45,6 +50,7 @@ def check_vocabularies(delivered: DataFrame) -> DataFrame:
         .when(~is_utf8(), "not UTF-8")
         .when(F.array_contains(tokens, ""), "empty line")
         .when(F.size(F.array_distinct(tokens)) < F.size(tokens), "repeated token")
+        .when(F.slice(tokens, 1, len(reserved)) != F.lit(list(reserved)), "wrong reserved tokens")
     )
     return (
         delivered.withColumn("tokens", F.split(F.regexp_replace(text, r"\n\z", ""), "\n"))

@@ -34,6 +34,8 @@ BUCKETS = ["main", "main", "main", "a.b-c", "tiny", "ab", "Bad", "..", "main\n",
 NAMES = [
     *"x.bin X.bin d/x.bin d/e/f/y.bin _u .h t/12:30 p/100%25+ w/*?[a]{b} ü/é.gz".split(),
     *"../x /x d//x d/ . d/..".split(),
+    # Valid names that a file system cannot hold, alone or together.
+    *("a", "a/b", "nul\0/x", "/".join(["y" * 250] * 20)),
     "sp ace/ x ",
     "line\nbreak",
     "é" * 127 + "x",
@@ -153,6 +155,8 @@ def _text_tables(random: Random) -> dict[str, list[tuple]]:
         "pages": [(n, None, text()) for n in range(60)],
         "labels": [(n, pick([0, 1, 1, 7, None]), 0) for n in range(20, 100)],
         "conversations": [(pick(range(25)), pick(turns), pick(roles), prose()) for _ in range(400)],
+        "reply_pairs": [pair(n)[:-1] for n in range(60)],
+        "sentences": [(n, pick(LANGS), prose()) for n in range(60)],
     }
 
 
@@ -191,6 +195,8 @@ def _store_tables(random: Random) -> dict[str, list[tuple]]:
         *[("main", f"{n}.txt", payload) for n, payload in enumerate(documents)],
         *[("main", f"v{n}/vocab.txt", data) for n, data in enumerate(vocabularies + documents)],
         *[("main", f"none.{kind}", data) for kind in ("csv", "jsonl") for data in (b"", None)],
+        *[("main", name, json_file()) for name in ("a/c.jsonl", "_\0*.jsonl")],
+        ("main", "vocab.txt", b"<pad>\n<unk>\n<bos>\n<eos>\nthe\n"),
         ("emptied", "only/one", b"1"),
     ]
     kinds = ["exists", "exists", "download", "download", "delete"]

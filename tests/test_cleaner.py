@@ -123,3 +123,15 @@ def test_default_cleaning_needs_no_shuffle_and_no_python(train, tables):
     plan = plan_of(Cleaner.fit(train, tables, columns=COLUMNS).transform(train.coalesce(1)))
     assert "regexp_extract_all" in plan
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_accented_table_entries_match_folded_texts(spark):
+    tables = WordTables(
+        lexicon=frame(spark, [("Été", "fr", "NOUN"), ("étés", "fr", "NOUN")], "lexicon"),
+        suffix_rules=frame(spark, [("ité", "fr", "NOUN")], "suffix_rules"),
+        word_forms=frame(spark, [("étés", "fr", "été")], "word_forms"),
+    )
+    steps = replace(ALL_ON, keep_tags=("NOUN",), remove_stop_words=False, frequent_words=0)
+    rows = frame(spark, [(1, "fr", None, "étés été déjà unité")], CORPUS)
+    cleaned = Cleaner.fit(rows, tables, steps, COLUMNS).transform(rows)
+    assert cleaned.first()["clean_text"] == "<bos> ete ete unite <eos>"

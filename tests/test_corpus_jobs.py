@@ -12,7 +12,9 @@ from corpusmill import cli, schemas
 from corpusmill.operators.cleaner import Cleaner
 from corpusmill.operators.tokenizer import Tokenizer
 from corpusmill.plans import datasets, updates
+from corpusmill.plans.export import export_datasets
 from corpusmill.plans.prepare import get_or_prepare, prepare, prepare_splits
+from corpusmill.plans.refit import refit
 from corpusmill.settings import (
     BatchSettings,
     CleaningSteps,
@@ -24,7 +26,7 @@ from corpusmill.settings import (
 )
 from corpusmill.sources.stored_table import StoredTable
 from tests.brute_force import split_of
-from tests.support import Stop, arrow_table, at, file_states, frame, stop_at, tuples
+from tests.support import Stop, arrow_table, at, counting_reads, file_states, frame, stop_at, tuples
 
 TEXTS = [(n, f"s{n % 7}", "en", "aab"[n % 3], f"<p>Often {split_of(n)}", at(n)) for n in range(90)]
 VAL_ID, TEST_ID, TRAIN_ID = 0, 1, 2
@@ -54,6 +56,61 @@ def test_train_and_val_are_cleaned_and_test_stays_raw(spark, settings):
     assert train.count() + val.count() + test.count() == len(TEXTS)
 
 
+def test_the_input_is_read_once(spark, settings):
+    corpus, n_read = counting_reads(frame(spark, TEXTS, "raw_texts"))
+    prepare(corpus, settings)
+    assert n_read.value == len(TEXTS)
+    datasets.tokenize_pairs(corpus, replace(settings, columns=Columns(target="site")))
+    assert n_read.value == 2 * len(TEXTS)
+
+
+def test_different_lines_with_one_hash_both_stay(spark, settings):
+    lines = [(VAL_ID, None, None, None, text, None) for text in ("one", "one", "other")]
+    chosen = replace(settings, raw_data=replace(settings.raw_data, file_format="text"))
+    assert prepare(frame(spark, lines, "raw_texts"), chosen).val.count() == 2
+
+
+def test_an_export_opens_without_spark_and_replaces_only_its_own(spark, settings, tmp_path):
+    target = tmp_path / "export"
+    for ratio in (0.2, 0):
+        datasets.corpus_to_batches(spark, replace(settings, split=SplitSettings(val_ratio=ratio)))
+        export_datasets(spark, settings.folders, str(target))
+    read = {path.name: pq.read_table(path) for path in target.iterdir() if path.is_dir()}
+    n_train = sum(split_of(row[0]) != "test" for row in TEXTS)
+    assert {name: len(table) for name, table in read.items()} == {
+        "train": n_train,
+        "val": 0,
+        "test": len(TEXTS) - n_train,
+        "train_batches": -(-n_train // 32),
+        "val_batches": 0,
+    }
+    assert tuples(read["test"]) == [row for row in TEXTS if split_of(row[0]) == "test"]
+    assert sum(sorted(read["train_batches"]["row_no"].to_pylist()), []) == list(range(n_train))
+    assert (target / "vocab.txt").read_text().startswith("<pad>\n")
+
+    (tmp_path / "theirs" / "val").mkdir(parents=True)
+    with pytest.raises(FileExistsError, match="did not make"):
+        export_datasets(spark, settings.folders, str(tmp_path / "theirs"))
+    assert [path.name for path in (tmp_path / "theirs").iterdir()] == ["val"]
+
+
+def test_a_stopped_refit_still_maps_from_the_old_ids(spark, settings):
+    datasets.corpus_to_batches(spark, settings)
+    edited = [(*row[:3], "bc"[row[0] % 2], "new new new fresh fresh train", None) for row in TEXTS]
+    pq.write_table(arrow_table(edited, "raw_texts"), settings.raw_data.path)
+    with stop_at(Tokenizer, "fit"), pytest.raises(Stop):
+        refit(spark, settings)
+    assert [row for row in tuples(refit(spark, settings)) if row[4] != "same"] == [
+        ("frequent", "new", None, 0, "added"),
+        ("frequent", "often", 0, None, "removed"),
+        ("label", "a", 0, None, "removed"),
+        ("label", "b", 1, 0, "moved"),
+        ("label", "c", None, 1, "added"),
+        ("token", "fresh", None, 4, "added"),
+        ("token", "train", 4, 5, "moved"),
+    ]
+
+
 def test_nothing_is_learned_from_val_or_test(spark, settings):
     loud = [r if split_of(r[0]) == "train" else (*r[:3], "leak", "leak " * 99, None) for r in TEXTS]
     prepare(frame(spark, loud, "raw_texts"), settings)

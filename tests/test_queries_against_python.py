@@ -1,14 +1,15 @@
 """Queries with an exact result that SQL cannot state, held against plain Python."""
 
 import html
+from collections import Counter
 
 import pytest
 
-from corpusmill.queries import cleaning, ingest
+from corpusmill.queries import cleaning, corpus, corpus_sql, ingest, tokens
 from corpusmill.queries.inputs_sql import STORE
 from tests import brute_force
 from tests.brute_force import first_values, nfkc, plain_words, split_of, strip_html
-from tests.support import distinct_records, ordered, records, run_sql, tuples
+from tests.support import assert_matches_sql, distinct_records, ordered, records, run_sql, tuples
 
 
 @pytest.mark.usefixtures("side_by_side")
@@ -120,3 +121,85 @@ def _parsed_uploads(data_dir, ending, parse):
         if upload["payload"] is not None and (upload["object_name"] or "").endswith(ending)
         for record in parse(upload["payload"])
     )
+
+
+def cleaned_by_default(data_dir, texts: list[tuple]) -> list[list[str] | None]:
+    """For ``(lang, text)`` pairs, the words that are left before the frequent ones are dropped."""
+    listed = records(data_dir, "stop_words")
+    stops = {(row["lang"], word) for row in listed for word in plain_words(row["word"])}
+
+    def words(lang, text):
+        return [word for word in plain_words(strip_html(text)) if (lang, word) not in stops]
+
+    return [None if text is None else words(lang, text) for lang, text in texts]
+
+
+def by_frequency(words) -> list[str]:
+    counts = Counter(words)
+    return sorted(counts, key=lambda word: (-counts[word], word))
+
+
+def numbered(entries) -> dict:
+    return {entry: number for number, entry in enumerate(entries)}
+
+
+def token_ids(words) -> dict:
+    return numbered(["<pad>", "<unk>", "<bos>", "<eos>", *by_frequency(words)[:19_996]])
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_pairs_are_cleaned_and_batched(spark, data_dir):
+    pairs = distinct_records(data_dir, "text_pairs")
+    pairs = [pair for pair in pairs if split_of(pair["thread_id"]) != "test"]
+    sides = [(pair, pair[side]) for pair in pairs for side in ("input_text", "target_text")]
+    words = cleaned_by_default(data_dir, [(pair["lang"], text) for pair, text in sides])
+    threads = [pair["thread_id"] for pair, _ in sides]
+    texts = brute_force.drop_frequent_and_mark(list(zip(threads, words)))
+    kept = [(text or "").split(" ")[1:-1] for text in texts]
+    ids = token_ids(w for key, own in zip(threads, kept) if split_of(key) == "train" for w in own)
+
+    def padded(own, length):
+        return [2, *(ids.get(word, 1) for word in own[: length - 2]), 3, *[0] * length][:length]
+
+    result = tuples(tokens.pairs_to_batches(spark, data_dir))
+    assert [row[:6] for row in result] == ordered(
+        (pair["pair_id"], split_of(pair["thread_id"]), *texts[2 * n : 2 * n + 2])
+        + (padded(kept[2 * n], 150), padded(kept[2 * n + 1], 50))
+        for n, pair in enumerate(pairs)
+    )
+    train, val = ([row[6:] for row in result if row[1] == split] for split in ("train", "val"))
+    assert val == [(n, n // 32) for n in range(len(val))]
+    assert train != sorted(train) == [(n, n // 32) for n in range(len(train))]
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_a_refit_maps_every_entry(spark, data_dir):
+    def fitted(texts):
+        train = [text for text in texts if split_of(text["text_id"]) == "train"]
+        words = cleaned_by_default(data_dir, [(text["lang"], text["raw_text"]) for text in train])
+        labels = [text["class_label"] for text in train]
+        frequent = numbered(by_frequency(word for own in words for word in own or [])[:10])
+        labelled = (w for own, label in zip(words, labels) if label is not None for w in own or [])
+        ids = {
+            "frequent": frequent,
+            "label": numbered(sorted(set(labels) - {None})),
+            "token": token_ids(word for word in labelled if word not in frequent),
+        }
+        return {(kind, entry): ids[kind][entry] for kind in ids for entry in ids[kind]}
+
+    old = fitted(distinct_records(data_dir, "raw_texts"))
+    new = fitted(run_sql(corpus_sql.UPDATED_CORPUS, data_dir).to_pylist())
+    expected = [(*entry, old.get(entry), new.get(entry)) for entry in old | new]
+    assert tuples(corpus.corpus_refit(spark, data_dir).drop("status")) == ordered(expected)
+
+
+@pytest.mark.usefixtures("side_by_side")
+def test_the_export_holds_the_splits_and_the_batches(spark, data_dir):
+    exported = corpus.dataset_export(spark, data_dir)
+    exported = exported.selectExpr("*", "replace(dataset, '_batches') AS split")
+    splits = exported.where("batch_id IS NULL")
+    splits = splits.select("text_id", "split", "saved_text", "label_id", "one_hot")
+    assert_matches_sql(splits, corpus_sql.PREPARED_SPLITS, data_dir)
+    batched = exported.where("batch_id IS NOT NULL")
+    batched = batched.select("text_id", "split", "input_ids", "label_id", "class_weight")
+    assert_matches_sql(batched, corpus_sql.WEIGHTED_EXAMPLES, data_dir)

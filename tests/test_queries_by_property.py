@@ -1,11 +1,15 @@
 """Queries that sample, estimate or learn, held to the properties that make them useful."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from corpusmill.plans.datasets import tokenize_pairs
+from corpusmill.plans.prepare import read_raw_data
+from corpusmill.plans.training import train_sequence_model
 from corpusmill.queries import (
     cleaning,
     corpus,
@@ -16,6 +20,8 @@ from corpusmill.queries import (
     tokens,
     tokens_sql,
 )
+from corpusmill.queries.inputs import pair_settings
+from corpusmill.settings import TokenizerSettings
 from tests.brute_force import first_values, plain_words, split_of, strip_html
 from tests.support import assert_matches_sql, distinct_records, ordered, records, tuples
 
@@ -179,19 +185,27 @@ def test_learned_tagger_covers_unlisted_words_and_holds_up_on_held_out_entries(s
         assert np.mean([held_out[row[:2]] == row[3] for row in result if row[2]]) >= baseline
 
 
-def test_context_tagger_keeps_the_words_and_respects_the_lexicon(spark, data_dir):
+@pytest.mark.parametrize("table", ["raw_texts", "sentences"])
+def test_context_tagger_keeps_the_words_and_respects_the_lexicon(spark, data_dir, table):
     allowed = {}
     for entry in records(data_dir, "lexicon"):
         if entry["tag"]:
             tag = "X" if entry["tag"] == "other" else entry["tag"]
             allowed.setdefault((entry["lang"], entry["word"].lower()), set()).add(tag)
-    texts = sorted(distinct_records(data_dir, "raw_texts"), key=lambda text: text["text_id"])
-    result = tuples(tagging.pos_tag_in_context(spark, data_dir))
-    for text, (key, tagged_text, _) in zip(texts, result, strict=True):
-        assert (key, tagged_text is None) == (text["text_id"], text["raw_text"] is None)
+    rows = distinct_records(data_dir, table)
+    if table == "sentences":
+        texts = [(row["sentence_id"], row["lang"], row["sentence_text"]) for row in rows]
+        result = tagging.pos_tag_sentences(spark, data_dir)
+    else:
+        prose = (row["raw_text"] and strip_html(row["raw_text"]) for row in rows)
+        texts = [(row["text_id"], row["lang"], text) for row, text in zip(rows, prose)]
+        result = tagging.pos_tag_in_context(spark, data_dir)
+    both = zip(ordered(texts), tuples(result), strict=True)
+    for (own_key, lang, text), (key, tagged_text, _) in both:
+        assert (key, tagged_text is None) == (own_key, text is None)
         tagged = [piece.split("/") for piece in (tagged_text or "").split(" ") if piece]
-        assert [word for word, _ in tagged] == plain_words(strip_html(text["raw_text"] or ""))
-        assert all(tag in allowed.get((text["lang"], word), {tag}) for word, tag in tagged)
+        assert [word for word, _ in tagged] == plain_words(text)
+        assert all(tag in allowed.get((lang, word), {tag}) for word, tag in tagged)
 
 
 def test_unlisted_words_are_cut_to_stems_and_listed_ones_replaced(spark, data_dir):
@@ -200,8 +214,8 @@ def test_unlisted_words_are_cut_to_stems_and_listed_ones_replaced(spark, data_di
         for row in records(data_dir, "word_forms")
         if row["replacement"] and row["replacement"].lower() != row["word"].lower()
     )
-    texts = sorted(records(data_dir, "raw_texts"), key=lambda text: text["text_id"])
-    result = tuples(cleaning.stem_words(spark, data_dir))
+    texts = sorted(distinct_records(data_dir, "raw_texts"), key=lambda text: text["text_id"])
+    result, stems = tuples(cleaning.stem_words(spark, data_dir)), defaultdict(dict)
     for text, (_, stemmed, n_changed) in zip(texts, result, strict=True):
         assert (stemmed is None) == (text["raw_text"] is None)
         rest, changes = f"{stemmed} ", 0
@@ -209,14 +223,33 @@ def test_unlisted_words_are_cut_to_stems_and_listed_ones_replaced(spark, data_di
             listed = forms.get((text["lang"], word))
             found = listed or rest.split(" ")[0]
             assert rest.startswith(f"{found} ")
-            assert listed or (word.startswith(found) and len(found) >= min(len(word), 3))
+            if not listed:
+                assert word.startswith(found) or found == f"{word[:2]}e"
+                assert len(found) >= min(len(word), 3)
+                assert stems[text["lang"]].setdefault(word, found) == found
             rest, changes = rest[len(found) + 1 :], changes + (found != word)
         assert (n_changed or 0) == changes
 
-
-def test_sequence_model_scores_every_val_pair_better_than_chance(spark, data_dir):
-    pairs = distinct_records(data_dir, "text_pairs")
-    result = tuples(tokens.sequence_model_train(spark, data_dir))
+    endings = {"en": "ed ing", "fr": "er ez", "de": "te test", "es": "ar ando", "ru": "ый ая"}
+    for lang, both in endings.items():
+        own, (first, second) = stems[lang], both.split()
+        roots = {
+            end: {word.removesuffix(end) for word in own if word[4:].endswith(end)}
+            for end in (first, second)
+        }
+        laws = (
+            [own[root + end] != root + end for end in roots for root in roots[end]],
+            [own[root + first] == own[root + second] for root in roots[first] & roots[second]],
+            [own[word] == word for word in own if lang == "en" and word.endswith("m")],
+        )
+        assert all(np.mean(cases) >= 0.9 for cases in laws if len(cases) >= 20)
+
+
+@pytest.mark.parametrize("table", ["text_pairs", "reply_pairs"])
+def test_sequence_model_scores_the_val_pairs_better_than_before_training(spark, data_dir, table):
+    pairs, settings = distinct_records(data_dir, table), pair_settings(spark, data_dir, table)
+    query = tokens.sequence_model_train if table == "text_pairs" else tokens.reply_model_train
+    result = tuples(query(spark, data_dir))
     val_ids = sorted(pair["pair_id"] for pair in pairs if split_of(pair["thread_id"]) == "val")
     assert [row[0] for row in result] == val_ids
     known = {
@@ -228,6 +261,12 @@ def test_sequence_model_scores_every_val_pair_better_than_chance(spark, data_dir
     assert {word for _, text, _ in result for word in text.split(" ")} <= known | {""}
     assert np.mean([loss for _, _, loss in result]) < math.log(len(known) + 4)
 
+    if len(pairs) >= 500:
+        settings = replace(settings, tokenizer=TokenizerSettings(plain_words=True))
+        tokenize_pairs(read_raw_data(spark, settings), settings)
+        untrained = tuples(train_sequence_model(spark, settings.folders, epochs=0).select("loss"))
+        assert np.mean([loss for _, _, loss in result]) < np.mean(untrained) - 0.1
+
 
 def _labelled_train(data_dir):
     return ordered(

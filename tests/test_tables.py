@@ -151,3 +151,23 @@ def test_incomplete_splits_are_never_served(spark, folder):
         saved.save(Splits(spark.range(3), failing(rows), rows))
     with pytest.raises(FileNotFoundError, match="did not finish"):
         saved.load()
+
+
+def test_a_reordered_header_and_a_missing_text_column_fail(spark, tmp_path):
+    schema = "text_id bigint, lang string, raw_text string"
+    (tmp_path / "a.csv").write_text("text_id,raw_text,lang\n1,hello world,en\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        read_corpus(spark, str(tmp_path / "a.csv"), "csv", schema).collect()
+    frame(spark, [(1, "en")], "text_id bigint, lang string").write.parquet(str(tmp_path / "b"))
+    with pytest.raises(ValueError, match="raw_text"):
+        read_corpus(spark, str(tmp_path / "b"), schema=schema)
+
+
+def test_old_loads_can_be_folded_while_the_newest_stay_replaceable(spark, folder):
+    table = StoredTable(spark, folder)
+    for number in range(4):
+        table.append(frame(spark, [("a", number)], ROWS), f"load-{number}")
+    table.compact(keep_loads=1)
+    table.append(frame(spark, [("b", 3)], ROWS), "load-3")
+    assert len(table.loads()) == 2
+    assert tuples(table.read()) == [("a", 0), ("a", 1), ("a", 2), ("b", 3)]

@@ -8,7 +8,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from corpusmill.functions import markup, sequences, subsequence, text, unicode
+from corpusmill.functions import entities, markup, rendering, sequences, subsequence, text, unicode
 from corpusmill.functions.stemming import stem
 from tests import brute_force
 from tests.support import evaluate, frame, tuples
@@ -33,7 +33,7 @@ EXAMPLES = {
         "1 < 2 and 3 > 2 <a": "1 < 2 and 3 > 2 <a",
         "&amp;lt; &lt;b&gt; &eacute; &AMP;": "&lt; <b> &eacute; &AMP;",
     },
-    markup.visible_text: {
+    rendering.visible_text: {
         '<a title="x>y" alt=\'>\'>z</a>': "z",
         "<p>un<b>broken</b>\n word</p><p>next<br>line": "unbroken word\nnext\nline",
         "<title>tab</title><td>a</td><td>b</td>": "a b",
@@ -41,13 +41,22 @@ EXAMPLES = {
         "a<!-->b<!-- <p> --!>c<!-- never closed > d": "abc",
         "1 < 2 <> 3 &lt;p&gt; &eacute;&nbsp;&#x20AC; <a href=": "1 < 2 <> 3 <p> é €",
         "<p class=it's>a</p>": "a",
+        '<p hidden>no<p title="is hidden here">a<div HIDDEN=""><div>no</div>no</div>b': "ab",
+        "<ul><li hidden>no<ul><li>no</ul>no<li>a<li hidden>no</ul>b<input hidden>c": "a\nb c",
+        "<dialog>no</dialog><dialog open>a</dialog>": "a",
+        "<template><template>no</template>no</template>a": "a",
+        "<textarea><b>1</b> &lt;\n2</textarea>": "<b>1</b> <\n2",
+        "a\nb<pre>1\n<i>2\n3</i></pre>c\nd": "a b\n1\n2\n3\nc d",
+        "&l<b></b>t;": "&lt;",
+        "": "",
     },
     unicode.nfkc: {"E\N{COMBINING ACUTE ACCENT} ﬁ ｘ²": "É fi x2", "": ""},
     unicode.fold_accents: {"Éñß й 한": "Enß и 한", "\N{COMBINING ACUTE ACCENT}": ""},
-    unicode.decode_entities: {
+    entities.decode_entities: {
         "&eacute;&Eacute;&#x20AC;&#128578;&amp;lt;&zzq;&<b>": "éÉ€🙂&lt;&zzq;&<b>",
         "&copy 5 &notit; &#65": "© 5 ¬it; A",
         "&#0;&#1;&#128;&#xD800;&#x110000;&#0000000065;": "�\x01€��A",
+        "&#xFEFF;&#x81;&#;&#x;&#xg&NotEqualTilde;&amp": "\ufeff\x81&#;&#x;&#xg\u2242\u0338&",
         f"&#{'9' * 5000};": "�",
     },
 }
@@ -90,7 +99,7 @@ def test_very_long_texts_are_handled_whole(spark):
     body = "x " * 300_000
     assert evaluate(spark, text.count_numbers, ["1," * 300_000 + " 2"]) == [2]
     assert evaluate(spark, markup.strip_html, [f"<style>{body}</style>a<p {body}>"]) == [" a "]
-    assert evaluate(spark, markup.visible_text, [f"<p {'a=b ' * 300_000}>end"]) == ["end"]
+    assert evaluate(spark, rendering.visible_text, [f"<p {'a=b ' * 300_000}>end"]) == ["end"]
 
 
 def test_many_unclosed_openings_do_not_take_quadratic_time(spark):
@@ -124,6 +133,13 @@ def test_related_forms_share_a_stem(spark):
         ("en", "class"): "class classes",
         ("en", "stud"): "study studies studied",
         ("en", "is"): "is",
+        ("en", "use"): "use uses used using",
+        ("en", "agr"): "agree agreed agreeing",
+        ("en", "mother"): "mother mothers",
+        ("en", "moth"): "moth moths",
+        ("en", "corner"): "corner cornered",
+        ("en", "earl"): "early",
+        ("en", "string"): "string strings",
         ("fr", "chant"): "chanter chantons chantaient chanteuses chantées",
         ("de", "freund"): "freund freunde freundlichen freundschaften",
         ("es", "habl"): "hablar hablamos hablaron hablando hablo",
