@@ -2,77 +2,70 @@
 
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusmill.operators.labels import LabelEncoder
+from corpusmill.operators.word_counts import count_occurrences, most_frequent
 from corpusmill.settings import TokenizerSettings
-from corpusmill.sources import files
 from corpusmill.sources.stored_table import StoredTable
+from corpusmill.workspace import materialize
 
-# The model has a weight for every class and word, and every executor gets a copy.
-MAX_WEIGHTS = 50_000_000
+# Weights are whole numbers in this unit, so that sums, and thus ties, do not depend on their order.
+_UNIT = 2.0**-32
 
 
 class TextClassifier:
     """Complement naive Bayes (Rennie et al., ICML 2003) over the words present in ``clean_text``.
 
     It trains in a single pass, and uneven classes bias it less than plain naive Bayes.
+
+    A class scores its ``base`` for each known word of a text, and a ``gain`` for each of them that
+    it had in train. Only those pairs of class and word are kept, and texts are scored by a join,
+    so there may be any number of classes.
     """
 
-    def __init__(self, model: PipelineModel | None, labels: LabelEncoder) -> None:
-        self._model = model
-        self._labels = labels
+    def __init__(self, classes: DataFrame, gains: DataFrame) -> None:
+        self._classes = classes
+        self._gains = gains
 
     @classmethod
     def fit(
         cls, train: DataFrame, labels: LabelEncoder, vocab_size: int = TokenizerSettings.vocab_size
     ) -> "TextClassifier":
         """Learn from the cleaned train rows that ``labels`` was fitted on and has encoded."""
-        n_classes = labels.n_classes
-        if not n_classes:
-            return cls(None, labels)
-        if n_classes * vocab_size > MAX_WEIGHTS:
-            raise ValueError(f"{n_classes} classes need a vocabulary of under {vocab_size} words.")
-        stages = [
-            CountVectorizer(
-                inputCol="_words", outputCol="_features", vocabSize=vocab_size, binary=True
-            ),
-            NaiveBayes(
-                modelType="complement",
-                featuresCol="_features",
-                labelCol="label_id",
-                predictionCol="_prediction",
-                probabilityCol="",
-                rawPredictionCol="",
-            ),
-        ]
-        labelled = _with_words(train.where(F.col("label_id") >= 0))
-        return cls(Pipeline(stages=stages).fit(labelled), labels)
+        labelled, n = train.where(F.col("label_id") >= 0), F.col("n_occurrences")
+        counts = materialize(count_occurrences(labelled, _words(), ["label_id"]), "class-words")
+        totals = counts.groupBy("word").agg(F.sum(n).alias("n_occurrences"))
+        known = most_frequent(totals, vocab_size).select("word", (n + 1).alias("n_smoothed"))
+        known = materialize(known, "known-words")
+        pairs = counts.join(known, "word")
+
+        n_all = F.coalesce(known.select(F.sum("n_smoothed")).scalar(), F.lit(1))
+        sizes = pairs.groupBy("label_id").agg(F.sum(n).alias("n_own"))
+        base = _weight(n_all - F.coalesce("n_own", F.lit(0))).alias("base")
+        classes = labels.classes.join(sizes, "label_id", "left").select("label", "label_id", base)
+        gain = _weight(F.col("n_smoothed") / (F.col("n_smoothed") - n)).alias("gain")
+        gains = pairs.select("word", "label_id", gain)
+        return cls(materialize(classes, "classes"), materialize(gains, "gains"))
 
     def predict(self, rows: DataFrame, into: str = "predicted_label") -> DataFrame:
         """Add a train label for each cleaned row; null only if train had no labels."""
-        if self._model is None:
-            scored = rows.withColumn("_prediction", F.lit(None))
-        else:
-            scored = self._model.transform(_with_words(rows)).drop("_words", "_features")
-        scored = scored.withColumn("_prediction", F.col("_prediction").cast("int"))
-        return self._labels.decode(scored, "_prediction", into).drop("_prediction")
+        digest = F.unhex(F.md5(F.coalesce("clean_text", F.lit(""))))
+        rows = materialize(rows.withColumn("_text", digest), "texts")
+        chosen = materialize(self._best_classes(rows.select("_text", "clean_text").distinct()))
+        scored = rows.join(chosen, "_text", "left").fillna({"_prediction": 0})
+        decoded = LabelEncoder(self._classes).decode(scored, "_prediction", into)
+        return decoded.drop("_text", "_prediction")
 
     def save(self, folder: str, cleaner_id: str | None = None) -> None:
-        """Save the vectorizer, the weights and the classes, in place of an earlier model.
+        """Save the weights and the classes, in place of an earlier model.
 
         ``cleaner_id`` names the fit of the cleaner whose output the model was trained on.
         """
-        name = None
-        if self._model is not None:
-            name = f"model-{uuid.uuid4().hex}"
-            self._model.save(files.join(folder, name))
-        classes, notes = self._labels.classes, {"model": name, "cleaner_id": cleaner_id}
-        StoredTable(classes.sparkSession, folder).replace(classes, notes)
+        spark, name = self._classes.sparkSession, f"gains-{uuid.uuid4().hex}"
+        StoredTable(spark, folder, name).replace(self._gains)
+        StoredTable(spark, folder).replace(self._classes, {"gains": name, "cleaner_id": cleaner_id})
 
     @classmethod
     def load(
@@ -80,12 +73,40 @@ class TextClassifier:
     ) -> "TextClassifier":
         """Restore a saved classifier. Given a ``cleaner_id``, it must be the one saved with it."""
         saved = StoredTable(spark, folder)
-        labels, notes = LabelEncoder(saved.read()), saved.notes()
+        classes, notes = saved.read(), saved.notes()
         if cleaner_id and cleaner_id != notes["cleaner_id"]:
             raise ValueError(f"The classifier in {folder} is older than the cleaner; retrain it.")
-        name = notes["model"]
-        return cls(PipelineModel.load(files.join(folder, name)) if name else None, labels)
+        return cls(classes, StoredTable(spark, folder, notes["gains"]).read())
+
+    def _best_classes(self, texts: DataFrame) -> DataFrame:
+        """The ``_prediction`` of each text with a known word; of equal scores, the lowest id.
+
+        Of the classes that share no word with a text, only the one with the highest base can win.
+        Every known word therefore also votes for that one, with no gain, and counts itself.
+        """
+        fallback = self._classes.select(_best(F.col("base"))).scalar()
+        counting = self._gains.select("word").distinct()
+        counting = counting.select("word", fallback.alias("label_id"), F.lit(0), F.lit(1))
+        votes = materialize(self._gains.withColumn("n_known", F.lit(0)).union(counting), "votes")
+        sums = (
+            texts.select("_text", F.explode(_words()).alias("word"))
+            .join(votes, "word")
+            .groupBy("_text", "label_id")
+            .agg(F.sum("gain").alias("gain"), F.sum("n_known").alias("n_known"))
+            .join(self._classes.drop("label"), "label_id")
+            .withColumn("n_known", F.max("n_known").over(Window.partitionBy("_text")))
+        )
+        score = F.col("gain") + F.col("n_known") * F.col("base")
+        return sums.groupBy("_text").agg(_best(score).alias("_prediction"))
+
+
+def _words() -> Column:
+    return F.array_distinct(F.split(F.coalesce("clean_text", F.lit("")), " "))
+
+
+def _weight(odds: Column) -> Column:
+    return (F.log(odds) / _UNIT).cast("bigint")
 
 
-def _with_words(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_words", F.split(F.coalesce("clean_text", F.lit("")), " "))
+def _best(score: Column) -> Column:
+    return F.max_by("label_id", F.struct(score, -F.col("label_id")))

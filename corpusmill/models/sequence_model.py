@@ -1,7 +1,8 @@
 """Training a small sequence-to-sequence model on the cluster from saved batches.
 
 Training is by iterative parameter mixing (McDonald, Hall and Mann, NAACL 2010). In each epoch
-every shard of batches trains a copy of the model, and Spark averages the copies token by token.
+every shard of batches trains a copy of the weights that it needs, which it gets by a join, and
+Spark averages the copies token by token.
 """
 
 import logging
@@ -16,7 +17,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.hashing import draw
+from corpusmill.functions.columns import div
+from corpusmill.functions.hashing import draw, draw_below
 from corpusmill.functions.sequences import BOS_ID, PAD_ID
 from corpusmill.models.sequence_network import generate, losses, n_weights, train_step
 from corpusmill.operators.batching import unbatch
@@ -25,12 +27,16 @@ from corpusmill.session import parallelism
 from corpusmill.settings import DEFAULT_SEED
 from corpusmill.sources.stored_table import StoredTable
 
-# Every executor gets a copy of the weights, at four bytes each.
-MAX_WEIGHTS = 64 * 2**20
+# Scoring needs all the weights, so every executor gets a copy, at four bytes each. The bound admits
+# the largest vocabulary at the default width. They are fetched and sent a block at a time.
+MAX_WEIGHTS = 200 * 2**20
+WEIGHTS_PER_BLOCK = 16 * 2**20
 
 _INITIAL_RANGE = 0.17
 _MIN_SHARDS = 4
-_PAIRS_PER_CALL = 128
+# Shards are dealt by hash, so spare tasks make it rare that two of them share one.
+_TASKS_PER_SHARD = 4
+_SCORES_PER_CALL = 2**22
 
 _log = logging.getLogger(__name__)
 
@@ -42,6 +48,7 @@ class TrainingSettings:
     width: int = 32
     learning_rate: float = 0.3
     n_rivals: int = 512
+    rivals_per_shard: int = 2**15
     batches_per_shard: int = 2048
     seed: int = DEFAULT_SEED
 
@@ -52,15 +59,15 @@ def train(
     model: StoredTable,
     epochs: int = 2,
     settings: TrainingSettings = TrainingSettings(),
+    val: DataFrame | None = None,
 ) -> None:
     """Train until ``model`` has seen ``epochs`` epochs, saving it after each.
 
     A saved model that was trained on the same batches with the same settings is taken up where
-    it stopped. Any other is replaced.
+    it stopped. Any other is replaced. Given ``val`` batches, the model's notes get their mean
+    ``val_loss`` by epoch, from the untrained epoch 0 on.
     """
     n_tokens = tokenizer.vocabulary.count()
-    if n_tokens * n_weights(settings.width) > MAX_WEIGHTS:
-        raise ValueError("The model is too large to broadcast; lower its width or vocabulary size.")
     checksum = F.bit_xor(F.xxhash64("batch_id", "input_ids", "target_ids"))
     n_batches, fingerprint = batches.select(F.count("*"), checksum).first()
     run = {"batches": fingerprint, "n_tokens": n_tokens, **asdict(settings)}
@@ -68,34 +75,46 @@ def train(
         model.replace(_untrained(batches, n_tokens, settings), {"run": run, "epoch": 0})
 
     n_shards = max(_MIN_SHARDS, math.ceil(n_batches / settings.batches_per_shard))
+    _note_val_loss(model, val)
     for epoch in range(model.notes()["epoch"] + 1, epochs + 1):
         _log.info("Training epoch %d on %d shards", epoch, n_shards)
-        weights = _broadcast(model)
-        mixed = _train_epoch(batches, n_shards, weights, epoch, settings)
+        mixed = _train_epoch(batches, n_shards, model.read(), n_tokens, epoch, settings)
         kept = model.read().join(mixed.toDF("token_id", "trained"), "token_id", "left")
         updated = kept.select("token_id", F.coalesce("trained", "weights").alias("weights"))
-        model.replace(updated, {"run": run, "epoch": epoch})
-        weights.destroy()
+        model.replace(updated, model.notes() | {"epoch": epoch})
+        _note_val_loss(model, val)
 
 
 def predict(batches: DataFrame, tokenizer: Tokenizer, model: StoredTable) -> DataFrame:
     """Each pair of the batches with its ``predicted_ids``, ``predicted_text`` and ``loss``."""
-    weights, length = _broadcast(model), tokenizer.settings.target_length
+    scored = _scored(batches, _broadcast(model), tokenizer.settings.target_length)
+    return tokenizer.decode(scored, "predicted_ids", "predicted_text")
 
+
+def _note_val_loss(model: StoredTable, val: DataFrame | None) -> None:
+    epoch, known = str(model.notes()["epoch"]), model.notes().get("val_loss", {})
+    if val is not None and epoch not in known:
+        blocks = _broadcast(model)
+        (loss,) = _scored(val, blocks, length=1).select(F.avg("loss")).first()
+        model.note({"val_loss": known | {epoch: loss}})
+        for block in blocks:
+            block.destroy()
+
+
+def _scored(batches: DataFrame, blocks: list[Broadcast], length: int) -> DataFrame:
     @F.arrow_udf("predicted_ids array<int>, loss double")
     def score(inputs: pa.Array, targets: pa.Array) -> pa.Array:
-        predicted, loss = [], []
-        for start in range(0, len(inputs), _PAIRS_PER_CALL):
-            x, y = (_matrix(ids.slice(start, _PAIRS_PER_CALL)) for ids in (inputs, targets))
-            predicted.extend(generate(weights.value, x, length))
-            loss.extend(losses(weights.value, x, y))
+        weights, predicted, loss = np.concatenate([block.value for block in blocks]), [], []
+        n_pairs = math.ceil(_SCORES_PER_CALL / max(len(weights), 2**15))
+        for start in range(0, len(inputs), n_pairs):
+            x, y = (_matrix(ids.slice(start, n_pairs)) for ids in (inputs, targets))
+            predicted.extend(generate(weights, x, length))
+            loss.extend(losses(weights, x, y))
         return pa.StructArray.from_arrays([predicted, loss], ["predicted_ids", "loss"])
 
     pairs = unbatch(batches.repartition(parallelism(batches.sparkSession), "batch_id"))
     scored = pairs.withColumn("_scores", score("input_ids", "target_ids"))
-    return tokenizer.decode(
-        scored.select(*pairs.columns, "_scores.*"), "predicted_ids", "predicted_text"
-    )
+    return scored.select(*pairs.columns, "_scores.*")
 
 
 def _untrained(batches: DataFrame, n_tokens: int, settings: TrainingSettings) -> DataFrame:
@@ -112,35 +131,70 @@ def _untrained(batches: DataFrame, n_tokens: int, settings: TrainingSettings) ->
 
 
 def _train_epoch(
-    batches: DataFrame, n_shards: int, start: Broadcast, epoch: int, settings: TrainingSettings
+    batches: DataFrame,
+    n_shards: int,
+    start: DataFrame,
+    n_tokens: int,
+    epoch: int,
+    settings: TrainingSettings,
 ) -> DataFrame:
     """Each token's weights, averaged over the shards that changed them."""
 
-    def train_shard(shard: pa.Table) -> pa.Table:
-        weights, squares = start.value.copy(), np.zeros_like(start.value)
-        for batch_id, inputs, targets in zip(*shard.sort_by("batch_id").columns[:3]):
+    def train_shard(shard: pa.Table, needed: pa.Table) -> pa.Table:
+        needed = needed.sort_by("token_id")
+        tokens, pool = needed["token_id"].to_numpy(), np.flatnonzero(needed["is_rival"].to_numpy())
+        weights = _matrix(needed["weights"].combine_chunks()).copy()
+        squares = np.zeros_like(weights)
+        for batch_id, *sides in zip(*shard.sort_by("batch_id").columns[:3]):
             random = np.random.default_rng([settings.seed, epoch, batch_id.as_py()])
-            rivals = random.integers(len(weights), size=settings.n_rivals)
-            x, y = _matrix(inputs.values), _matrix(targets.values)
-            train_step(weights, squares, x, y, rivals, settings.learning_rate)
-        changed = np.flatnonzero(squares.any(axis=1)).astype(np.int32)
+            rivals = random.choice(pool, settings.n_rivals)
+            x, y = (np.searchsorted(tokens, _matrix(side.values)) for side in sides)
+            train_step(weights, squares, x, y, rivals, settings.learning_rate, n_tokens)
+        changed = np.flatnonzero(squares.any(axis=1))
         rows = pa.FixedSizeListArray.from_arrays(weights[changed].ravel(), weights.shape[1])
-        return pa.table({"token_id": changed, "weights": rows.cast(pa.list_(pa.float32()))})
+        return pa.table({"token_id": tokens[changed], "weights": rows.cast(pa.list_(pa.float32()))})
 
+    shard = F.pmod("batch_id", F.lit(n_shards)).alias("shard")
+    shards = batches.select("batch_id", "input_ids", "target_ids", shard)
+    needed = _needed_tokens(shards, n_shards, n_tokens, epoch, settings).join(start, "token_id")
     copies = (
-        batches.select("batch_id", "input_ids", "target_ids")
-        .withColumn("shard", F.pmod("batch_id", F.lit(n_shards)).cast("int"))
-        .repartitionById(n_shards, "shard")
+        shards.repartition(_TASKS_PER_SHARD * n_shards, "shard")
         .groupBy("shard")
+        .cogroup(needed.repartition(_TASKS_PER_SHARD * n_shards, "for_shard").groupBy("for_shard"))
         .applyInArrow(train_shard, "token_id int, weights array<float>")
     )
     mean = Summarizer.mean(array_to_vector(F.col("weights")))
     return copies.groupBy("token_id").agg(vector_to_array(mean, "float32").alias("weights"))
 
 
-def _broadcast(model: StoredTable) -> Broadcast:
-    rows = model.read().toArrow().sort_by("token_id")["weights"].combine_chunks()
-    return model.spark.sparkContext.broadcast(_matrix(rows))
+def _needed_tokens(
+    shards: DataFrame, n_shards: int, n_tokens: int, epoch: int, settings: TrainingSettings
+) -> DataFrame:
+    """Each shard's own tokens and padding, and the pool from which it draws its rivals."""
+    ids = F.concat(F.array(F.lit(PAD_ID)), F.flatten("input_ids"), F.flatten("target_ids"))
+    own = shards.select("shard", F.explode(F.array_distinct(ids)), F.lit(False))
+    pool_size = min(n_tokens, settings.rivals_per_shard)
+    drawn = draw_below(n_tokens, settings.seed, f"rivals of epoch {epoch}", "id")
+    rival = drawn if pool_size < n_tokens else (F.col("id") % n_tokens).cast("int")
+    places = shards.sparkSession.range(n_shards * pool_size)
+    pools = places.select(div(F.col("id"), pool_size), rival, F.lit(True))
+    needed = pools.union(own).toDF("for_shard", "token_id", "is_rival")
+    return needed.groupBy("for_shard", "token_id").agg(F.max("is_rival").alias("is_rival"))
+
+
+def _broadcast(model: StoredTable) -> list[Broadcast]:
+    run = model.notes()["run"]
+    n_tokens, width = run["n_tokens"], n_weights(run["width"])
+    if n_tokens * width > MAX_WEIGHTS:
+        raise ValueError("The model is too large to score with; lower its width.")
+    size = WEIGHTS_PER_BLOCK // width
+
+    def block(first: int) -> Broadcast:
+        rows = model.read().where(F.col("token_id").between(first, first + size - 1)).toArrow()
+        weights = rows.sort_by("token_id")["weights"].combine_chunks()
+        return model.spark.sparkContext.broadcast(_matrix(weights))
+
+    return [block(first) for first in range(0, n_tokens, size)]
 
 
 def _matrix(rows: pa.Array) -> np.ndarray:

@@ -25,8 +25,12 @@ def train_step(
     targets: np.ndarray,
     rivals: np.ndarray,
     learning_rate: float,
+    n_tokens: int | None = None,
 ) -> None:
-    """One Adagrad step, in place, on a softmax over the batch's tokens and uniform ``rivals``."""
+    """One Adagrad step, in place, on a softmax over the batch's tokens and uniform ``rivals``.
+
+    ``n_tokens`` is the size of the vocabulary, if ``weights`` holds only some of its rows.
+    """
     source, previous, output = _parts(weights)
     rows, steps = np.nonzero(targets[:, 1:] != PAD_ID)
     before, wanted = targets[rows, steps], targets[rows, steps + 1]
@@ -37,7 +41,8 @@ def train_step(
     candidates = np.concatenate([present, rivals])
     scores = hidden @ output[candidates].T
     if len(rivals):
-        scores[:, len(present) :] += np.log((len(weights) - len(present)) / len(rivals))
+        n_absent = (n_tokens or len(weights)) - len(present)
+        scores[:, len(present) :] += np.log(n_absent / len(rivals))
     error = np.exp(scores - _log_sum_exp(scores)[:, None])
     error[np.arange(len(truth)), truth] -= 1
 

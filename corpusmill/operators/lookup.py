@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.columns import as_column, json_constant
 from corpusmill.operators.joins import salted_join
-from corpusmill.workspace import collect_if_small, materialize
+from corpusmill.workspace import collect_if_small, materialize, small_frame
 
 Key = Sequence[Column | str]
 Attempts = Callable[[Column], Sequence[tuple["Lookup", Key]]]
@@ -25,6 +25,8 @@ Result = Callable[[Column, Column], Column]
 
 # Spark's JSON reader, which builds the constant, refuses longer member names.
 _MAX_KEY_BYTES = 50_000
+# With one key in each row, a broadcast join of more entries is faster than building the constant.
+_MAX_INLINED_FOR_ONE_KEY = 2_000
 
 
 def _the_value(item: Column, value: Column) -> Column:
@@ -68,12 +70,16 @@ class Lookup:
 
     def attach(self, rows: DataFrame, key: Key, into: str) -> DataFrame:
         """Add each row's value as the column ``into``; null where the key has none."""
-        if self.is_inline():
+        few, names = self.small_entries, self.entries.columns[:-1]
+        if few is None:
+            keyed = _with_row_ids(rows).select("*", *_named(key))
+            joined = salted_join(keyed, self.entries, names, ["_row"])
+        elif len(few) > _MAX_INLINED_FOR_ONE_KEY or not self.is_inline():
+            entries = F.broadcast(small_frame(rows.sparkSession, few.drop_columns("_hash")))
+            joined = rows.select("*", *_named(key)).join(entries, names, "left")
+        else:
             with self.inlined(rows.sparkSession) as get:
                 return rows.withColumn(into, get(key))
-        names = self.entries.columns[:-1]
-        keyed = _with_row_ids(rows).select("*", *_named(key))
-        joined = salted_join(keyed, self.entries, names, ["_row"])
         return joined.withColumn(into, F.col("_value")).drop("_row", "_value", *names)
 
     def attach_each(

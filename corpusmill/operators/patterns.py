@@ -1,16 +1,17 @@
 """Matching a table of search strings against a corpus as subsequences."""
 
-from collections.abc import Sequence
-from itertools import batched
+import math
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.functions.subsequence import contained_needles
-from corpusmill.sources.stored_table import StoredTable
-from corpusmill.workspace import work_folder
+from corpusmill.functions.subsequence import contained_needles, texts_holding
+from corpusmill.workspace import collect_if_small, materialize
 
-NEEDLES_PER_SCAN = 256
+NEEDLES_PER_BLOCK = 2048
+TEXT_BYTES_PER_BLOCK = 32 * 2**20
 
 
 def count_subsequence_matches(
@@ -18,29 +19,56 @@ def count_subsequence_matches(
 ) -> DataFrame:
     """Add to each pattern ``n_texts``, its distinct matching keys, and ``first_key``, the least.
 
-    Patterns are never paired with texts. A bounded set of needles is compiled into one scan of
-    the corpus, which shuffles only the keys of the hits, and more needles take more scans. Rows
-    that share a key must share their text. A null needle or text matches nothing.
+    The corpus is read once, and no row pairs a pattern with a text. One block of needles travels
+    with the scan, which shuffles only the keys of the hits. More needles stay on the executors,
+    where each block of them meets each block of texts. Rows that share a key must share their
+    text. A null needle or text matches nothing.
     """
-    spark = patterns.sparkSession
-    counts = StoredTable(spark, work_folder(spark, "pattern-hits"))
-    distinct = patterns.select(needle).dropna().distinct()
-    needles = (row[needle] for row in distinct.toLocalIterator())
-    for scan_no, some in enumerate(batched(needles, NEEDLES_PER_SCAN)):
-        counts.append(_count_hits(texts, key, text, some, needle), f"scan-{scan_no}")
-    if not counts.exists():
-        counts.replace(_count_hits(texts.limit(0), key, text, [""], needle))
-    return patterns.join(counts.read(), needle, "left").fillna({"n_texts": 0})
-
-
-def _count_hits(
-    texts: DataFrame, key: str, text: str, needles: Sequence[str], into: str
-) -> DataFrame:
+    needles = patterns.select(needle).dropna().distinct()
+    few = collect_if_small(needles.limit(NEEDLES_PER_BLOCK + 1))
+    if few is not None and len(few) <= NEEDLES_PER_BLOCK:
+        counts = _count_in_scan(texts, key, text, few[needle].to_pylist() or [""])
+    else:
+        counts = _count_in_blocks(texts.select(key, text).toDF("key", "text"), needles.toDF("text"))
+    counts = counts.toDF(needle, "n_texts", "first_key")
+    return patterns.join(counts, needle, "left").fillna({"n_texts": 0})
+
+
+def _count_in_scan(texts: DataFrame, key: str, text: str, needles: list[str]) -> DataFrame:
     return (
         texts.select(key, contained_needles(text, needles).alias("_hits"))
         .distinct()
         .select(key, F.explode_outer("_hits").alias("_needle_no"))
         .groupBy("_needle_no")
         .agg(F.count("*").alias("n_texts"), F.min(key).alias("first_key"))
-        .select(F.get(F.lit(list(needles)), "_needle_no").alias(into), "n_texts", "first_key")
+        .select(F.get(F.lit(needles), "_needle_no"), "n_texts", "first_key")
     )
+
+
+def _count_in_blocks(texts: DataFrame, needles: DataFrame) -> DataFrame:
+    texts = materialize(texts.dropDuplicates(["key"]), "texts")
+    n_bytes = texts.select(F.sum(F.octet_length("text") + 16)).first()[0] or 1
+    n_rows = math.ceil(n_bytes / TEXT_BYTES_PER_BLOCK)
+    n_columns = math.ceil(max(needles.count(), 1) / NEEDLES_PER_BLOCK)
+
+    def one(of: int, by: str) -> Column:
+        return F.pmod(F.xxhash64(by), F.lit(of))
+
+    def every(of: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(of - 1).cast("bigint")))
+
+    texts = texts.withColumn("row", one(n_rows, "key")).withColumn("column", every(n_columns))
+    needles = needles.withColumn("row", every(n_rows)).withColumn("column", one(n_columns, "text"))
+    blocks = texts.groupBy("row", "column").cogroup(needles.groupBy("row", "column"))
+    hits = blocks.applyInArrow(_count_block, f"needle string, n bigint, key {texts.dtypes[0][1]}")
+    return hits.groupBy("needle").agg(F.sum("n"), F.min("key"))
+
+
+def _count_block(texts: pa.Table, needles: pa.Table) -> pa.Table:
+    counts, firsts = [], []
+    for needle in needles["text"].to_pylist():
+        keys = texts["key"].filter(pa.array(texts_holding(texts["text"], needle), pa.bool_()))
+        counts.append(len(keys))
+        firsts.append(pc.min(keys).as_py())
+    columns = [needles["text"], pa.array(counts, pa.int64()), pa.array(firsts, texts["key"].type)]
+    return pa.table(columns, ["needle", "n", "key"])

@@ -11,7 +11,7 @@ from corpusmill.operators.lookup import Lookup
 from corpusmill.operators.tagging import Tagger, fit_suffix_rules
 from corpusmill.operators.word_lists import FrequentWords, StopWords, WordForms
 from corpusmill.sources.stored_table import StoredTable
-from tests.support import frame, plan_of, tuples
+from tests.support import counting_reads, frame, plan_of, tuples
 
 WORD_LISTS = "lang string, words array<string>"
 
@@ -120,7 +120,7 @@ def test_saved_suffix_rules_can_be_given_to_a_tagger(spark, folder):
 
 
 def test_more_needles_than_fit_in_a_scan_are_all_matched(spark, monkeypatch):
-    monkeypatch.setattr(patterns, "NEEDLES_PER_SCAN", 2)
+    monkeypatch.setattr(patterns, "NEEDLES_PER_BLOCK", 2)
     needles = frame(spark, [(n,) for n in ["abc", "axc", "", "d", "d", "q", None]], "needle string")
     texts = frame(spark, [(2, "ahbgdc"), (2, "ahbgdc"), (1, "d"), (0, None)], "id int, text string")
     assert tuples(patterns.count_subsequence_matches(needles, "needle", texts, "id", "text")) == [
@@ -132,3 +132,39 @@ def test_more_needles_than_fit_in_a_scan_are_all_matched(spark, monkeypatch):
         ("d", 2, 1),
         ("q", 0, None),
     ]
+
+
+def test_a_table_of_few_but_long_rows_is_joined_without_being_fetched(spark, monkeypatch):
+    table = spark.range(50).select("id", F.repeat(F.lit("x"), 4_000).alias("value"))
+    fetched, to_arrow = [], type(table).toArrow
+
+    def recording(rows):
+        fetched.append(to_arrow(rows))
+        return fetched[-1]
+
+    monkeypatch.setattr(workspace, "SMALL_TABLE_BYTES", 100_000)
+    monkeypatch.setattr(type(table), "toArrow", recording)
+    found = Lookup(table, ["id"], "value").attach(spark.range(49, 51), ["id"], "value")
+    assert sum(part.nbytes for part in fetched) < 4_000
+    assert tuples(found) == [(49, "x" * 4_000), (50, None)]
+    assert len(workspace.collect_if_small(table.where("id < 20"))) == 20
+
+
+def test_single_keys_meet_a_middling_table_by_broadcast(spark):
+    squares = Lookup(spark.range(5_000), ["id"], F.col("id") * F.col("id"))
+    found = squares.attach(spark.range(4_999, 5_001), ["id"], "square")
+    assert "BroadcastHashJoin" in plan_of(found)
+    assert tuples(found) == [(4_999, 4_999**2), (5_000, None)]
+
+
+@pytest.mark.parametrize("block", [2048, 300], ids=["one block", "several"])
+def test_a_thousand_needles_take_one_scan(spark, monkeypatch, block):
+    monkeypatch.setattr(patterns, "NEEDLES_PER_BLOCK", block)
+    monkeypatch.setattr(patterns, "TEXT_BYTES_PER_BLOCK", 30)
+    rows = [(1, "1-2-3-4"), (1, "1-2-3-4"), (2, "123"), (3, None)]
+    texts, n_read = counting_reads(frame(spark, rows, "id int, text string"))
+    needles = frame(spark, [(f"{n:03}",) for n in range(1000)], "needle string")
+    counts = tuples(patterns.count_subsequence_matches(needles, "needle", texts, "id", "text"))
+    assert len(counts) == 1000 and n_read.value == len(rows)
+    hits = [row for row in counts if row[1]]
+    assert hits == [("123", 2, 1), ("124", 1, 1), ("134", 1, 1), ("234", 1, 1)]

@@ -45,6 +45,25 @@ def test_a_classifier_copes_with_fewer_than_two_classes(spark, label):
     assert tuples(fit_classifier(rows).predict(rows).select("predicted_label")) == [(label,)] * 2
 
 
+def test_a_classifier_tells_thousands_of_classes_apart(spark):
+    rows = frame(spark, [(f"label{n}", f"word{n} shared{n % 50}") for n in range(3000)], LABELLED)
+    predicted = tuples(fit_classifier(rows).predict(rows).select("label", "predicted_label"))
+    assert len(predicted) == 3000 and all(label == guess for label, guess in predicted)
+
+
+def test_sparse_scores_equal_those_of_the_dense_model(spark):
+    random, words = Random(5), [f"w{n}" for n in range(40)]
+    texts = [(random.randrange(25), random.sample(words, 1 + n % 4)) for n in range(150)]
+    present = np.array([[word in own for word in words] for _, own in texts])
+    labels = np.array([label for label, _ in texts])
+    others = np.array([present[labels != label].sum(axis=0) + 1 for label in range(25)])
+    scores = present @ -np.log(others / others.sum(axis=1, keepdims=True)).T
+    rows = [(n, label, " ".join(own)) for n, (label, own) in enumerate(texts)]
+    rows = frame(spark, rows, "id int, label int, clean_text string")
+    for row, guess in tuples(fit_classifier(rows).predict(rows).select("id", "predicted_label")):
+        assert scores[row, guess] == pytest.approx(scores[row].max())
+
+
 def test_a_saved_ending_tagger_backs_off_to_what_it_has_evidence_for(spark, folder):
     groups = [("ment", "NOUN", 30), ("ient", "ADJ", 12), ("rent", "VERB", 2), ("ly", "ADV", 1)]
     entries = [(f"{n}{ending}", "en", tag) for ending, tag, size in groups for n in range(size)]
@@ -132,6 +151,20 @@ def test_the_sequence_model_learns_replies_and_resumes_where_it_stopped(spark, f
     assert file_states(resumed.folder) == finished
 
 
+def test_training_needs_no_copy_of_all_weights(spark, folder, monkeypatch):
+    rows = [(n, f"in{n % 90}", f"out{n % 90}") for n in range(600)]
+    rows = frame(spark, rows, "id int, input_text string, target_text string")
+    tokenizer, train, val = tokenize_splits(rows, rows.where("id < 30"), Folders(folder), ["id"])
+    model = StoredTable(spark, folder, "model")
+    few = sequence_model.TrainingSettings(rivals_per_shard=40)
+    with monkeypatch.context() as patch:
+        patch.setattr(sequence_model, "MAX_WEIGHTS", 0)
+        sequence_model.train(train, tokenizer, model, 1, few)
+    monkeypatch.setattr(sequence_model, "WEIGHTS_PER_BLOCK", 9_000)
+    sequence_model.train(train, tokenizer, model, 2, few, val)
+    assert model.notes()["val_loss"]["2"] < model.notes()["val_loss"]["1"]
+
+
 @pytest.mark.parametrize("adaptive", ["true", "false"])
 def test_sketches_keep_their_bounds_when_the_words_far_outnumber_their_slots(spark, adaptive):
     size, number = 1_000_000, F.col("id") % 10_000
