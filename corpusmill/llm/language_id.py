@@ -64,7 +64,7 @@ class LanguageIdentifier:
         most = MAX_WEIGHTS // trie.n_pieces
         sizes = dict(labels.distinct().groupBy("label").count().orderBy("label").take(most + 1))
         if len(sizes) > most:
-            raise ValueError(f"This vocabulary leaves room for {most} languages, but there are more.")
+            raise ValueError(f"This vocabulary leaves room for only {most} languages.")
 
         languages = list(sizes)
         words = (

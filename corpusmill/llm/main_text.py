@@ -22,22 +22,29 @@ from corpusmill.llm.word_arrays import parts_of
 # The share of a paragraph's points for each container around it, from the nearest outwards.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 _ARTICLE_BONUS = 25
+# A paragraph earns a point for every so many characters, and from this length on for its commas.
+_CHARS_PER_POINT = 100
+_SENTENCE_CHARS = 25
+# A sibling of another kind needs this many points, and this share of the best container's.
+_SIBLING_POINTS, _SIBLING_SHARE = 10, 0.2
+_LOOSE_PARAGRAPH_CHARS = 80
 _COMMAS = ",،、，"
 
 # The tags, ARIA roles and words of a class or id that mark furniture.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
+    " search".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment"
-    " commentlist comments consent cookie cookies disqus foot footer gdpr header masthead menu modal"
-    " nav navbar navigation newsletter notice pager pagination popup promo related replies reply"
-    " respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar"
-    " widget widgets".split()
+    " commentlist comments consent cookie cookies copyright disclaimer foot footer gdpr header"
+    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
+    " related replies reply respond responses share sharing side sidebar signup social sponsor"
+    " sponsored submenu subscribe toolbar topbar widget widgets".split()
 )
-# Classes such as "has-sidebar" and "tag-cookies" do not say what the element itself is.
-_DESCRIPTIVE_WORDS = frozenset("category has no tag with without".split())
+# Classes such as "has-sidebar", "tag-cookies" and "header-anchor" do not mark furniture.
+_DESCRIPTIVE_WORDS = frozenset("anchor category has no tag with without".split())
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -85,7 +92,7 @@ class _Tally:
 
 def main_blocks(html: str) -> tuple[list[str], float]:
     """The paragraphs of one page's article, and the score of its container."""
-    page = PageTree(html)
+    page = PageTree(html, _names_furniture)
     tallies = _tally(page, _furniture(page))
 
     def score(block: Block) -> float:
@@ -114,7 +121,9 @@ def _tally(page: PageTree, furniture: set[Block]) -> dict[Block, _Tally]:
         if block in furniture:
             continue
         _add(tallies[block], _Tally(len(text), link_chars, n_links))
-        points = len(text) / 100 + (len(text) >= 25) * (1 + sum(map(text.count, _COMMAS)))
+        points = len(text) / _CHARS_PER_POINT
+        if len(text) >= _SENTENCE_CHARS:
+            points += 1 + sum(map(text.count, _COMMAS))
         ancestor = container[block]
         tallies[ancestor].own_points += points
         for share in _SHARES:
@@ -135,7 +144,7 @@ def _add(total: _Tally, part: _Tally) -> None:
 
 def _with_siblings(best: Block, tallies: dict[Block, _Tally]) -> set[Block]:
     """The article element around the best container, or else that container and its like."""
-    enough = max(10, tallies[best].points / 5)
+    enough = max(_SIBLING_POINTS, _SIBLING_SHARE * tallies[best].points)
     article = best
     while article and article.tag != "article":
         article = article.parent
@@ -143,13 +152,21 @@ def _with_siblings(best: Block, tallies: dict[Block, _Tally]) -> set[Block]:
     while not article and best.parent and tallies[best.parent].chars == tallies[best].chars:
         best = best.parent
 
+    parents = {block.parent for block in tallies}
+
+    def is_same_kind(sibling: Block) -> bool:
+        """Without a class, only sections and boxes of bare text count as parts of one text."""
+        name = best.attributes.get("class")
+        is_part = name or best.tag == "section" or parents.isdisjoint((best, sibling))
+        return is_part and (sibling.tag, sibling.attributes.get("class")) == (best.tag, name)
+
     def belongs(sibling: Block, tally: _Tally) -> bool:
         if tally.link_density >= 0.25 or (_is_article(best) and sibling.tag != best.tag):
             return False
-        if sibling.tag not in CONTAINERS:
-            return sibling.tag in HEADINGS or tally.chars > 80 or best.parent.parent is not None
-        same_class = sibling.attributes.get("class", "") == best.attributes.get("class")
-        return same_class or tally.own_points >= enough
+        if sibling.tag in CONTAINERS:
+            return is_same_kind(sibling) or tally.own_points >= enough
+        is_in_a_box = best.parent.parent is not None
+        return sibling.tag in HEADINGS or tally.chars > _LOOSE_PARAGRAPH_CHARS or is_in_a_box
 
     siblings = (block for block in tallies if block.parent is best.parent and block is not best)
     return {best, *(block for block in siblings if belongs(block, tallies[block]))}
@@ -196,12 +213,15 @@ def _ancestors(blocks: list[Block]) -> set[Block]:
 
 
 def _is_marked(block: Block) -> bool:
-    attribute = block.attributes.get
-    if block.tag in _FURNITURE_TAGS or attribute("role") in _FURNITURE_ROLES:
-        return True
-    names = f"{attribute('class', '')} {attribute('id', '')}".split()
+    if block.tag in HEADINGS:
+        return False
+    return block.tag in _FURNITURE_TAGS or _names_furniture(block.attributes)
+
+
+def _names_furniture(attributes: dict[str, str]) -> bool:
+    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
     worded = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
-    return block.tag not in HEADINGS and any(
+    return attributes.get("role") in _FURNITURE_ROLES or any(
         words & _FURNITURE_WORDS and not words & _DESCRIPTIVE_WORDS for words in worded
     )
 

@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -58,10 +59,14 @@ class _Open(NamedTuple):
 
 
 class PageTree(HTMLParser):
-    """``blocks`` in page order, the first being the page itself, and its visible ``paragraphs``."""
+    """``blocks`` in page order, the first being the page itself, and its visible ``paragraphs``.
 
-    def __init__(self, html: str) -> None:
+    Outside code listings, inline elements whose attributes are ``unwanted`` are left out.
+    """
+
+    def __init__(self, html: str, unwanted: Callable[[dict[str, str]], bool]) -> None:
         super().__init__()
+        self._unwanted = unwanted
         self.blocks = [Block("body", {}, None, 0)]
         self.paragraphs: list[Paragraph] = []
         self._open = [_Open("body", self.blocks[0], False, False)]
@@ -86,6 +91,8 @@ class PageTree(HTMLParser):
         if tag in _BLOCKS:
             block = Block(tag, attributes, block, len(self._open))
             self.blocks.append(block)
+        elif attributes and not (self._n_open["pre"] or self._n_open["code"]):
+            is_silent = is_silent or self._unwanted(attributes)
         is_silent = is_silent or tag in _SILENT or _is_hidden(attributes)
         is_link = is_link or (tag == "a" and "href" in attributes)
         self._open.append(_Open(tag, block, is_silent, is_link))

@@ -9,7 +9,6 @@ carry over to words that training never saw. A feature's value is its share of t
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -133,7 +132,8 @@ class QualityClassifier:
         repeated rows count once. With nothing to learn from, every text scores 0.5. One task
         trains on about ``shard_bytes`` of text.
         """
-        sample = training_sample(docs, labels.where(F.col("label").isin(0, 1)), docs_per_label, seed)
+        binary = labels.where(F.col("label").isin(0, 1))
+        sample = training_sample(docs, binary, docs_per_label, seed)
         sample, n_rows = materialize_and_count(sample, F.lit(True), "labelled")
         n_bytes = sample.agg(F.sum(F.octet_length("text"))).first()[0] or 1
 

@@ -72,7 +72,8 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is benchmark text, with a digest of the items that it quotes."""
-    report = contamination(read_spread(spark, data_dir, "documents"), read_benchmark(spark, data_dir))
+    docs = read_spread(spark, data_dir, "documents")
+    report = contamination(docs, read_benchmark(spark, data_dir))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return report.select(
         "doc_id",

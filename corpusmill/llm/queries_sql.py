@@ -41,13 +41,16 @@ shingles AS (
     )) AS shingle
     FROM docs WHERE len(words) > 0
 ),
-sizes AS (SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+sizes AS (
+    SELECT doc_id, count(shingle) AS n FROM docs LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+),
 shared AS (
     SELECT ours.doc_id AS a, theirs.doc_id AS b, count(*) AS n
     FROM shingles ours JOIN shingles theirs USING (shingle) GROUP BY ALL
 ),
 links AS (
-    SELECT a, b FROM shared JOIN sizes ours ON a = ours.doc_id JOIN sizes theirs ON b = theirs.doc_id
+    SELECT a, b
+    FROM shared JOIN sizes ours ON a = ours.doc_id JOIN sizes theirs ON b = theirs.doc_id
     WHERE 100 * shared.n >= 85 * (ours.n + theirs.n - shared.n)
 ),
 reached(doc_id, other) AS (

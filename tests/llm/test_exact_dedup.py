@@ -43,7 +43,7 @@ def test_any_number_of_counters_gives_the_same_groups(spark, counters):
 
 
 def test_a_frequent_digest_is_found_and_counted_exactly(spark):
-    digests = documents(spark, ROWS[:300]).select("doc_id", F.encode("text", "utf-8").alias("digest"))
+    digests = documents(spark, ROWS[:300]).withColumn("digest", F.encode("text", "utf-8"))
     winners = tuples(frequent_winners(digests, counters=3))
     assert (b"hot", 99, 100) in winners and len(winners) <= 3
 
@@ -58,7 +58,8 @@ def test_frequent_copies_go_before_the_shuffle(spark):
 def test_the_summary_is_small_and_close(batches, counters):
     summary, exact = misra_gries(batches, counters), Counter(sum(batches, []))
     assert len(summary) <= counters
-    assert all(0 <= n - summary[item] <= exact.total() / (counters + 1) for item, n in exact.items())
+    slack = exact.total() / (counters + 1)
+    assert all(0 <= n - summary[item] <= slack for item, n in exact.items())
 
 
 def test_an_empty_table(spark):

@@ -65,8 +65,8 @@ def test_empty_tables(spark):
 
 
 def test_a_tie_goes_to_the_first_language(spark):
-    train = documents(spark, [(1, None), (2, "")]).withColumn("lang", F.col("doc_id").cast("string"))
-    model = LanguageIdentifier.fit(train)
+    train = documents(spark, [(1, None), (2, "")])
+    model = LanguageIdentifier.fit(train.withColumn("lang", F.col("doc_id").cast("string")))
     assert tuples(model.predict(documents(spark, [(5, "words"), (6, "")]))) == [
         (5, "1", 0.5),
         (6, "und", 0),

@@ -12,7 +12,7 @@ from tests.support import ordered, plan_of
 
 
 def spans_by_row(report) -> list[tuple]:
-    return ordered((row.doc_id, row.n_words, list(map(tuple, row.spans))) for row in report.collect())
+    return ordered((key, size, list(map(tuple, spans))) for key, size, spans in report.collect())
 
 
 @pytest.mark.parametrize("broadcast_chars", [0, 2**21])

@@ -42,6 +42,18 @@ PAGES = {
         f"</section><section><h2>End</h2><p>Short.</p></section><ul>{LINKS}</ul></article>{POSTS}",
         ["Title", *[A, B, C] * 9, "End", "Short."],
     ),
+    "plain sections": (
+        f"<main><h1>Title</h1><section>{STORY * 9}</section><section><p>End.</p></section></main>",
+        ["Title", *[A, B, C] * 9, "End."],
+    ),
+    "boxes as paragraphs": (
+        f"<div><div>{A} {B} {C}</div><div>End.</div></div><div><ul>{LINKS}</ul></div>",
+        [f"{A} {B} {C}", "End."],
+    ),
+    "inline furniture": (
+        f'<article><p>{A} <span class="ad">Buy!</span><pre><i class="comment"># why</i></pre>',
+        [A, "# why"],
+    ),
     "a table layout with line breaks": (
         f"<table><tr><td><ul>{LINKS}</ul><td>{A}<br><br>{B}<tr><td>Copyright</table>",
         [f"{A} {B}"],
@@ -75,15 +87,14 @@ def test_layouts(name):
     assert main_blocks(html)[0] == expected
 
 
+TAGS = """
+    <p> </p> <div> </div> <li> <td> <tr> <nav> <h1> <main> <article> <form> <b> </b> <a_href=x>
+    <svg> </svg> <header> </header> <!-- &# < <div/> <script>
+""".split()
+
+
 @settings(max_examples=500, deadline=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            [A, *"<p> </p> <div> </div> <li> <td> <tr> <nav> <h1> <main> <article> <form>".split()]
-            + "</b> <b> <a_href=x> <svg> </svg> <header> </header> <!-- &# < <div/> <script>".split()
-        )
-    )
-)
+@given(st.lists(st.sampled_from([A, *TAGS])))
 def test_any_soup_of_tags_gives_trimmed_blocks(pieces):
     blocks, score = main_blocks("".join(pieces).replace("_", " "))
     assert all(block and block == " ".join(block.split()) for block in blocks) and score >= 0

@@ -49,7 +49,8 @@ def brute_force(rows: list[tuple], similarity: Similarity):
     size, sets = similarity.shingle_words, []
     for _, text in rows:
         words = plain_words(text, r"[^\x20\x09-\x0D]+")
-        sets.append({tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, 1))} - {()})
+        starts = range(max(len(words) - size + 1, bool(words)))
+        sets.append({tuple(words[start : start + size]) for start in starts})
 
     def alike(ours: set, theirs: set) -> bool:
         n_shared = len(ours & theirs)

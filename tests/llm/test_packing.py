@@ -25,7 +25,9 @@ def pieces():
 @pytest.fixture(scope="module")
 def plain(pieces):
     ranks = {piece: rank for rank, piece in enumerate(pieces)}
-    return tiktoken.Encoding("t", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "plain", pat_str=PUBLISHED_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 @pytest.fixture(scope="module")

@@ -66,7 +66,8 @@ def test_quality_of_held_out_documents_is_learned_without_their_labels(spark, sa
         assert sum(right) >= 0.9 * len(right) > 0
 
     shutil.copy(Path(sample_dir, "documents.parquet"), tmp_path)
-    flipped = [(one["doc_id"], one["quality"] ^ scored[one["doc_id"]].held_out, 0) for one in labels]
+    truth = {one["doc_id"]: one["quality"] for one in labels}
+    flipped = [(key, quality ^ scored[key].held_out, 0) for key, quality in truth.items()]
     frame(spark, flipped, "labels").write.parquet(str(tmp_path / "labels.parquet"))
     for row in queries.quality_scores(spark, str(tmp_path)).collect():
         assert row.score == pytest.approx(scored[row.doc_id].score)

@@ -30,14 +30,15 @@ def formatted(spark, turns: list[tuple]) -> list[tuple]:
 def test_a_whole_chat_as_canonical_json(spark):
     loose = '{ "z": 1.50, "a": {"y": [2.0, null], "b": "\\u00e9\\n"} }'
     turns = [
-        (1, 0, "user", " Quoting <tool_call> is no call. "),
+        (1, 0, "user", " My <tool_call> is no call. "),
         (1, 1, "assistant", f"Let me see.\n{call('b', 'a')}\n{call('a', arguments=loose)}"),
         (1, 2, "tool", result("b") + result("a", {"n": 1, "k": True})),
     ]
-    first = '"arguments":{"a":{"b":"é\\n","y":[2,null]},"z":1.5},"depends_on":[],"id":"a","name":"f"'
+    first = '"arguments":{"a":{"b":"é\\n","y":[2,null]},"z":1.5},'
+    first += '"depends_on":[],"id":"a","name":"f"'
     second = '"arguments":{},"depends_on":["a"],"id":"b","name":"f"'
     assert [row[1:] for row in formatted(spark, turns)] == [
-        (0, 0, "message", None, [], '{"content":" Quoting <tool_call> is no call. ","role":"user"}'),
+        (0, 0, "message", None, [], '{"content":" My <tool_call> is no call. ","role":"user"}'),
         (1, 0, "message", None, [], '{"content":"Let me see.","role":"assistant"}'),
         (1, 1, "call", "a", [], f'{{{first},"result":{{"k":true,"n":1}},"role":"assistant"}}'),
         (1, 2, "call", "b", [], f'{{{second},"result":"ok","role":"assistant"}}'),
@@ -111,7 +112,7 @@ def test_nulls_repeats_and_empty_tables(spark):
 def test_schema_rules(spark):
     nested = {"properties": {"a": {"items": {"properties": {"b": {"type": "integer"}}}}}}
     cases = [
-        ({"a": [{"b": 1}, {"b": 2.0}, {"b": 2.5}, {"b": "3"}]}, nested, "$.a[2].b $.a[3].b", "type"),
+        ({"a": [{"b": b} for b in (1, 2.0, 2.5, "3")]}, nested, "$.a[2].b $.a[3].b", "type"),
         ({"a": 1, "b": 2}, {**nested, "additionalProperties": False}, "$.b", "not allowed"),
         ({"a": None}, {"required": ["a", "b"]}, "$.b", "required"),
         ([None, "s", True], {"items": {"type": ["null", "string"]}}, "$[2]", "type"),

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from corpusmill.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from tests.support import at, frame, ordered, tuples
 
-ENTRIES = "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+ENTRIES = (
+    "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
+)
 CAPTURES = "page_id bigint, url string, fetched_at timestamp"
 
 
@@ -36,7 +38,10 @@ def test_entries_become_intervals(spark):
 
 
 def test_forms_of_urls_and_edges_of_intervals(spark):
-    entries = [("l", "bad.example", "block", at(0), at(9)), ("l", "bad.example/ok", "allow", at(0), None)]
+    entries = [
+        ("l", "bad.example", "block", at(0), at(9)),
+        ("l", "bad.example/ok", "allow", at(0), None),
+    ]
     cases = [
         ("https://user:pw@WWW.Bad.Example.:8080/x?y#z", at(0), "block"),
         ("bad.example", at(8.999), "block"),
@@ -55,7 +60,7 @@ def test_forms_of_urls_and_edges_of_intervals(spark):
         ("bad.example", None, "invalid"),
     ]
     captures = frame(spark, [(None, url, time) for url, time, _ in cases * 2], CAPTURES)
-    captures = captures.withColumns({name: F.lit(0) for name in ("verdict", "pattern", "at", "entry")})
+    captures = captures.withColumns(dict.fromkeys(("verdict", "pattern", "at", "entry"), F.lit(0)))
     judged = judge_captures(captures, frame(spark, entries, ENTRIES))
     assert tuples(judged.select("url", "fetched_at", "verdict")) == ordered(cases * 2)
     assert {"page_id", "at", "entry"} < set(judged.columns)
