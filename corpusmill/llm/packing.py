@@ -104,9 +104,10 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int
 def _cut(
     pieces: Broadcast, longest: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end_of_text = BytePairEncoder(pieces.value), len(pieces.value)
+    encoder, end_of_text, seen = BytePairEncoder(pieces.value), len(pieces.value), Counter()
     for batch in batches:
-        keys = batch.select(["doc_id", "lot"]).append_column("copy", _copy_numbers(batch["lot"]))
+        copies = _copy_numbers(batch["lot"], seen)
+        keys = batch.select(["doc_id", "lot"]).append_column("copy", copies)
         for part in parts_of(batch["text"], 2**23):
             ids, offsets = encoder.encode(batch["text"][part])
             ids, n_tokens = np.insert(ids, offsets[1:], end_of_text), np.diff(offsets) + 1
@@ -119,9 +120,13 @@ def _cut(
             yield pa.record_batch(columns, [*keys.schema.names, "start", "size", "ids"])
 
 
-def _copy_numbers(lots: pa.Array) -> pa.Array:
-    """Number the repeats of a row, so that a flood of them is spread over the shards."""
-    seen, numbers = Counter(), []
+def _copy_numbers(lots: pa.Array, seen: Counter) -> pa.Array:
+    """Number the repeats of a row, so that a flood of them is spread over the shards.
+
+    The count runs through the whole partition. A retried task thus deals out the same pieces,
+    in whatever order it gets its rows.
+    """
+    numbers = []
     for lot in lots.to_pylist():
         numbers.append(seen[lot])
         seen[lot] += 1
