@@ -8,7 +8,8 @@ results::
 
 Ids count within a conversation. A call can wait only for calls of its own or an earlier turn. The
 turns are thus in topological order already, and what is left is to sort the calls inside each
-turn, which happens inside the row. No conversation is ever gathered in one place.
+turn, which happens inside the row. No conversation is ever gathered in one place, and neither are
+the calls that reuse one id.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -52,14 +53,14 @@ def format_chats(turns: DataFrame, tools: DataFrame) -> DataFrame:
     calls = materialize(_calls(turns), "calls")
     results = _results(turns)
     issued = materialize(_first_of_each_id(calls, "call"), "call-ids")
-    answered = _first_of_each_id(results, "result", "content")
+    sole = issued.where("NOT many_calls").selectExpr("link", "first_call.origin", "true AS sole")
+    answered = _first_of_each_id(results, "result", "content").hint("shuffle_hash")
     linked = (
         _validated(calls, tools)
         .join(_unmet(calls, issued), ["link", "origin"], "left")
-        .join(issued.hint("shuffle_hash"), "link", "left")
-        .join(answered.hint("shuffle_hash"), "link", "left")
+        .join(sole.join(answered, "link", "left"), ["link", "origin"], "left")
     )
-    strays = results.join(issued.where("NOT many_calls"), "link", "left_anti")
+    strays = results.join(sole, "link", "left_anti")
     return _messages(turns).unionByName(_call_records(linked)).unionByName(_stray_records(strays))
 
 
@@ -203,14 +204,14 @@ def _messages(turns: DataFrame) -> DataFrame:
 
 
 def _call_records(linked: DataFrame) -> DataFrame:
-    result = F.when(~F.col("many_calls"), F.col("first_result"))
+    result, is_sole = F.col("first_result"), F.col("sole").isNotNull()
     faults = {
         "cycle": F.col("in_cycle"),
         "unmet_dependency": F.col("is_unmet"),
-        "duplicate_id": F.col("many_calls"),
-        "missing_result": F.col("first_result").isNull(),
+        "duplicate_id": ~is_sole,
+        "missing_result": is_sole & result.isNull(),
         "early_result": result["origin"]["turn"] <= F.col("origin.turn"),
-        "several_results": F.col("many_results") & ~F.col("many_calls"),
+        "several_results": F.col("many_results"),
     }
     named = F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
     record = _record(
