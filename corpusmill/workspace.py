@@ -73,10 +73,12 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """
     n_bytes = F.octet_length(F.concat_ws("", *(rows[name].cast("string") for name in rows.columns)))
     n_short = min(SMALL_TABLE_ROWS, SMALL_TABLE_BYTES // _SHORT_ROW_BYTES)
-    short = rows.select(F.when(n_bytes <= _SHORT_ROW_BYTES, F.struct("*")))
-    (head,) = short.limit(n_short + 1).toArrow().columns
-    if len(head) <= n_short and not head.null_count:
-        return pa.table(head.flatten(), rows.columns)
+    is_short = n_bytes <= _SHORT_ROW_BYTES
+    blanked = (F.when(is_short, rows[name]).alias(name) for name in rows.columns)
+    short = rows.select(*blanked, F.when(is_short, True).alias("_short"))
+    head = short.limit(n_short + 1).toArrow()
+    if len(head) <= n_short and not head["_short"].null_count:
+        return head.drop_columns("_short")
     sizes = rows.select(n_bytes.alias("n_bytes")).limit(SMALL_TABLE_ROWS + 1)
     n_rows, total = sizes.agg(F.count("*"), F.sum("n_bytes")).first()
     return rows.toArrow() if n_rows <= SMALL_TABLE_ROWS and total <= SMALL_TABLE_BYTES else None

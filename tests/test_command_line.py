@@ -43,7 +43,8 @@ def test_from_delivered_files_to_a_classifier_for_new_texts(spark, tmp_path):
         for n, (label, text) in enumerate(list(WORDING.items()) * 20)
     ]
     (tmp_path / "day.jsonl").write_text("\n".join([*map(json.dumps, records), "{damaged"]))
-    (tmp_path / "files.csv").write_text("bucket,object,file\ninbox,2025/day.jsonl,day.jsonl\n")
+    manifest = "bucket_name,object_name,file_path\ninbox,2025/day.jsonl,day.jsonl\n"
+    (tmp_path / "files.csv").write_text(manifest)
     store, report = tmp_path / "store", tmp_path / "report"
     run("upload", store, tmp_path / "files.csv", tmp_path, report, "--file-format", "csv")
     run("ingest", store, ".jsonl", "monday", tmp_path / "ingested")

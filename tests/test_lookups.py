@@ -82,10 +82,13 @@ def test_only_tables_within_the_bounds_are_inlined(spark):
 
 
 def test_an_inlined_lookup_gives_a_short_plan_without_shuffle_or_python(spark):
-    lookup = Lookup(spark.range(10_000), ["id"], F.col("id") + 1)
-    plan = plan_of(lookup.attach(spark.range(5), ["id"], "next"))
-    assert "Exchange" not in plan and "Python" not in plan
-    assert len(plan) < 1000
+    few, many = (Lookup(spark.range(n), ["id"], F.col("id") + 1) for n in (2_000, 10_000))
+    rows = spark.range(5)
+    single = few.attach(rows, ["id"], "next")
+    each = many.attach_each(rows, F.array("id"), lambda item: [item], "next")
+    for plan in map(plan_of, (single, each)):
+        assert "Exchange" not in plan and "Python" not in plan
+        assert len(plan) < 1000
 
 
 def test_salted_joins_keep_every_row_of_a_hot_key(spark):
