@@ -2,14 +2,17 @@
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusmill.functions.hashing import draw
+from corpusmill.operators.ordering import SlicedOrder
 from corpusmill.workspace import materialize
 
 ROW_KEY = "row_key struct<doc_id: bigint, text_hash: bigint>"
 
+_SAMPLE_SLICES = 256
+
 
 def doc_id() -> Column:
     """The id as a 64-bit integer."""
@@ -52,15 +55,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, per_label: int, seed: in
     labelled = labels.select(doc_id(), "label").dropna().distinct()
     sizes = labelled.groupBy("label").count()
     lot = draw(seed, "training", "doc_id")
-    # Thinning to twice the wanted number first keeps a large label from being sorted in one task.
-    in_reach = lot / 2.0**64 + 0.5 <= (2 * per_label + 20) / F.col("count")
-    place = F.row_number().over(Window.partitionBy("label").orderBy(lot, "doc_id"))
-    chosen = (
-        labelled.join(F.broadcast(sizes), "label")
-        .where(in_reach)
-        .select("doc_id", "label", place.alias("place"))
-        .where(F.col("place") <= per_label)
-    )
+    # About twice the wanted number of each label fall below 1. Only they are ranked, in slices.
+    reach = F.least((2 * per_label + 20) / F.col("count"), F.lit(1.0))
+    position = (lot / 2.0**64 + 0.5) / reach
+    order = SlicedOrder(["label"], [lot, "doc_id"], F.floor(position * _SAMPLE_SLICES))
+    in_reach = labelled.join(F.broadcast(sizes), "label").where(position <= 1)
+    chosen = order.number(in_reach, "place").where(F.col("place") < per_label)
     return (
         docs.select(doc_id(), whole_text())
         .join(F.broadcast(chosen), "doc_id")
