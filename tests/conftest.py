@@ -59,14 +59,17 @@ def either_lookup(request, monkeypatch):
 def side_by_side(request):
     """Runs the module's tests that use this fixture in threads, as each mostly waits for Spark.
 
-    Such a test may take its parameters, ``data_dir`` and fixtures of the session, and must change
-    nothing that other tests share. It is still reported on its own.
+    Such a test may take its parameters, ``data_dir``, ``tmp_path``, ``folder`` and fixtures of the
+    session, and must change nothing that other tests share. It is still reported on its own.
     """
 
     def argument(test, name):
         parameters = test.callspec.params if hasattr(test, "callspec") else {}
         if name == "data_dir":
             return request.getfixturevalue(f"{parameters[name]}_dir")
+        if name in ("tmp_path", "folder"):
+            own = request.getfixturevalue("tmp_path_factory").mktemp("test")
+            return own if name == "tmp_path" else str(own / "out")
         return parameters[name] if name in parameters else request.getfixturevalue(name)
 
     arguments = {
