@@ -3,12 +3,15 @@
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.llm.json_schema import violations
 from corpusmill.llm.tool_calls import format_chats
 from tests.support import frame, tuples
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 TOOLS = [("f", '{"type": "object"}'), ("g", '{"required": ["x"]}'), ("g", None), (None, "{}")]
 
 

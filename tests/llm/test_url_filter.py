@@ -2,11 +2,14 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from corpusmill.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 from tests.support import at, frame, ordered, tuples
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 ENTRIES = (
     "list_name string, pattern string, action string, listed_at timestamp, expires_at timestamp"
 )
