@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.columns import once
 
-# The first character of a JSON value tells its type. Any other begins a number.
-_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+# How Spark's names for the types of JSON values begin. Any other is that of a number.
+_TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
 
 
 def field(value: Column, name: str, kind: str = "variant") -> Column:
@@ -17,7 +17,7 @@ def field(value: Column, name: str, kind: str = "variant") -> Column:
 def json_type(value: Column) -> Column:
     """The name that JSON Schema has for a value's type, whole numbers being ``number`` too."""
     names = F.create_map(*(F.lit(text) for pair in _TYPES.items() for text in pair))
-    named = F.try_element_at(names, F.left(F.to_json(value), F.lit(1)))
+    named = F.try_element_at(names, F.left(F.schema_of_variant(value), F.lit(2)))
     return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
 
 
@@ -91,7 +91,7 @@ def _broken_rules(node: Column) -> Column:
 
     one_type = F.array(field(schema, "type", "string"))
     holds = {
-        "not allowed": F.to_json(schema) != "false",
+        "not allowed": _cast(schema, "boolean"),
         "type": F.exists(F.coalesce(field(schema, "type", "array<string>"), one_type), has_type),
         "enum": F.exists(field(schema, "enum", "array<variant>"), equals),
         "const": equals(field(schema, "const")),
