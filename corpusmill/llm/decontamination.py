@@ -67,6 +67,9 @@ def contamination(
     ``benchmark`` holds ``item_id`` and ``text``. ``spans`` are the runs of hit words, each from
     ``start`` up to ``stop``, counted from 0. Items without words hit nothing and repeated items
     count once. An item without an id hits like any other, but is not listed.
+
+    A null or empty text has no words and is clean, as all texts are with an empty benchmark. Texts
+    are read whole, repeated rows get the same answer, and other columns are ignored.
     """
     report = _report(docs, benchmark, rule)
     return report.select("row_key.doc_id", *report.columns[1:])

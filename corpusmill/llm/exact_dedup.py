@@ -31,7 +31,8 @@ def exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataFrame:
     """For every row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     ``kept`` says that the row has its group's ``keep_id``, as all repeats of the winning row do.
-    Repeats count towards ``group_size``. The texts are read once and never shuffled.
+    Repeats count towards ``group_size``. The texts are read once, whole, and never shuffled. Other
+    columns are ignored, and an empty table gives no rows.
     """
     digests = _digests(docs)
     winners = F.broadcast(frequent_winners(digests, counters))

@@ -16,14 +16,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.llm.documents import doc_id, training_sample, whole_text
 from corpusmill.llm.lattice import Lattice, PieceTrie
 from corpusmill.llm.vocabulary import read_pieces
 from corpusmill.llm.word_arrays import Words, binary_column, byte_classes, parts_of
-from corpusmill.workspace import materialize
+from corpusmill.sources.stored_table import StoredTable
+from corpusmill.workspace import materialize, small_frame
 
 UNDETERMINED = "und"
 # The model is broadcast and has one weight for each language and piece: 128 MB at the most.
@@ -59,7 +60,7 @@ class LanguageIdentifier:
         ``vocabulary`` is a rank file. ``smoothing`` is the share of probability that is spread
         evenly over all pieces.
         """
-        trie = PieceTrie.of(read_pieces(vocabulary, "byte_bpe_multi_50k.tiktoken"))
+        trie = _read_trie(vocabulary)
         labels = docs.select("doc_id", F.col("lang").alias("label")).dropna()
         most = MAX_WEIGHTS // trie.n_pieces
         sizes = dict(labels.distinct().groupBy("label").count().orderBy("label").take(most + 1))
@@ -83,11 +84,34 @@ class LanguageIdentifier:
         log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
         return cls(languages, log_priors, log_probs, trie)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save one row for each language, in place of an earlier model, but not the vocabulary."""
+        columns = {
+            "lang": pa.array(self.languages, pa.string()),
+            "log_prior": self.log_priors,
+            "log_probs": pa.array(list(self.log_probs.T), pa.list_(pa.float32())),
+        }
+        table = small_frame(spark, pa.table(columns))
+        StoredTable(spark, folder).replace(table, {"vocabulary": self.trie.digest()})
+
+    @classmethod
+    def load(
+        cls, spark: SparkSession, folder: str, vocabulary: str | None = None
+    ) -> "LanguageIdentifier":
+        """Restore a saved model. ``vocabulary`` must be the one that it was fitted with."""
+        saved, trie = StoredTable(spark, folder), _read_trie(vocabulary)
+        languages, log_priors, log_probs = saved.read().toArrow().sort_by("lang").columns
+        if saved.notes()["vocabulary"] != trie.digest():
+            raise ValueError(f"The model in {folder} was fitted with another vocabulary.")
+        by_piece = pc.list_flatten(log_probs).to_numpy().reshape(-1, trie.n_pieces).T.copy()
+        return cls(languages.to_pylist(), log_priors.to_numpy(), by_piece, trie)
+
     def predict(self, docs: DataFrame) -> DataFrame:
         """For every row: ``doc_id``, ``lang_pred`` and ``score``, that language's probability.
 
         A text that is null or has no letter gets ``und`` and 0, as every text does from a model
         that has seen no language. Of languages that tie, the first in code point order wins.
+        Texts are read whole, repeated rows get the same answer, and other columns are ignored.
         """
         log_probs = docs.sparkSession.sparkContext.broadcast(self.log_probs)
         text = F.make_valid_utf8(whole_text())
@@ -96,6 +120,10 @@ class LanguageIdentifier:
         return texts.mapInArrow(predict, "doc_id bigint, lang_pred string, score double")
 
 
+def _read_trie(vocabulary: str | None) -> PieceTrie:
+    return PieceTrie.of(read_pieces(vocabulary, "byte_bpe_multi_50k.tiktoken"))
+
+
 def _expected_counts(words: DataFrame, trie: PieceTrie, log_probs: np.ndarray) -> np.ndarray:
     shared = words.sparkSession.sparkContext.broadcast(log_probs)
     used = (

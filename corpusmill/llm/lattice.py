@@ -1,6 +1,7 @@
 """All the ways to spell words from a vocabulary's pieces, and sums over those ways."""
 
 from dataclasses import dataclass
+from hashlib import sha256
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,10 @@ class PieceTrie:
         piece_at[[nodes[piece] for piece in pieces]] = np.arange(len(pieces))
         return cls(arcs.astype(np.int32), piece_at, len(pieces))
 
+    def digest(self) -> str:
+        """A name that only this vocabulary has."""
+        return sha256(self.arcs.tobytes() + self.piece_at.tobytes()).hexdigest()
+
 
 class Lattice:
     """Every occurrence of a piece in some words, as an arc between two places in one of them.

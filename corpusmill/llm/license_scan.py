@@ -38,6 +38,9 @@ def scan_licenses(
     Spans of different templates may overlap. Templates shorter than two grams are matched by word
     pairs. Diagonals at most ``max_drift`` apart are neighbours, as far as a template's
     ``min_score`` leaves room for that many words.
+
+    A null or empty text has no words and no spans. Spans at one place are ordered by template.
+    Texts are read whole, repeated rows get the same answer, and other columns are ignored.
     """
     sizes = [len(re.findall(_WORD, template.text)) for template in templates]
     if not sizes or not all(sizes) or gram_words < 1:

@@ -33,8 +33,9 @@ def near_duplicates(
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
     ``component_id`` is the smallest id that links lead to, the row's own included, and ``kept``
-    says that the row has that id. A row without words is a class of its own. A row without an id
-    links like any other, and is kept only if its class has no id at all.
+    says that the row has that id. A null text, or any without words, is a class of its own. A row
+    without an id links like any other, and is kept only if its class has no id at all. Texts are
+    read whole, repeated rows get the same answer, and other columns are ignored.
     """
     return _classes(docs, similarity, forest).drop("row_key")
 

@@ -3,7 +3,9 @@
 A region is open while its members lie in several components. It is filed under its largest
 component, the anchor, so that one group of near copies is settled once and not once for each tree.
 Members of the anchor are never compared with each other. The others are compared with everyone,
-in tiles of bounded size, and a tile gives only the links that join two components.
+in tiles of bounded size, and a tile gives only the links that join two components. That work
+grows with the product of the two numbers, so it is small unless a huge group has many members just
+short of the threshold.
 """
 
 from collections.abc import Iterator

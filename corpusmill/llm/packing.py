@@ -49,7 +49,8 @@ def pack_sequences(
 
     ``costs`` maps each permitted length to its cost, and ``vocabulary`` is a rank file. Each text
     ends in the id after the vocabulary's last, so a null or empty one is that single token. A
-    repeated row is packed as often as it comes, and a null id is listed as null.
+    repeated row is packed as often as it comes, and a null id is listed as null. Pieces of equal
+    length are taken in the order of a hash. Other columns are ignored; no rows give no sequences.
 
     ``token_ids`` has ``n_tokens`` ids, which a loader pads to ``capacity``. Its i-th stretch is
     ``doc_lengths[i]`` tokens of ``doc_ids[i]``, from that document's token ``doc_starts[i]`` on.

@@ -9,17 +9,18 @@ carry over to words that training never saw. A feature's value is its share of t
 """
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusmill.functions.hashing import draw, draw_below
 from corpusmill.llm.documents import doc_id, training_sample
 from corpusmill.llm.word_arrays import Words, byte_classes, mix, parts_of
-from corpusmill.workspace import materialize_and_count
+from corpusmill.sources.stored_table import StoredTable
+from corpusmill.workspace import materialize_and_count, small_frame
 
 # The weights are broadcast: 64 MB at the most.
 MAX_BITS = 24
@@ -152,18 +153,37 @@ class QualityClassifier:
             .agg(F.sum("weight").alias("weight"))
             .toArrow()
         )
-        weights = np.zeros(features.size, np.float32)
-        weights[learned["feature"].to_numpy()] = learned["weight"].to_numpy()
-        return cls(features, weights)
+        return cls._from_sparse(features, learned)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Save the weights that are not zero, in place of an earlier model."""
+        used = np.flatnonzero(self.weights)
+        table = small_frame(spark, pa.table({"feature": used, "weight": self.weights[used]}))
+        StoredTable(spark, folder).replace(table, asdict(self.features))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityClassifier":
+        """Restore a saved classifier."""
+        saved = StoredTable(spark, folder)
+        return cls._from_sparse(HashedNgrams(**saved.notes()), saved.read().toArrow())
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` for every row. A null or empty text scores by the bias alone."""
+        """``doc_id`` and ``score`` for every row, from its whole text and nothing else.
+
+        A null or empty text scores by the bias alone, and equal texts score alike.
+        """
         return docs.select(doc_id(), self._scores(docs).alias("score"))
 
     def keep_good(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
-        """The rows that score ``min_score`` or more."""
+        """The rows that score ``min_score`` or more, with all their columns."""
         return docs.where(self._scores(docs) >= min_score)
 
+    @classmethod
+    def _from_sparse(cls, features: HashedNgrams, learned: pa.Table) -> "QualityClassifier":
+        weights = np.zeros(features.size, np.float32)
+        weights[learned["feature"].to_numpy()] = learned["weight"].to_numpy()
+        return cls(features, weights)
+
     def _scores(self, docs: DataFrame) -> Column:
         features, weights = self.features, docs.sparkSession.sparkContext.broadcast(self.weights)
 

@@ -40,12 +40,13 @@ def test_the_lattice_equals_listing_all_segmentations():
 
 
 @pytest.mark.usefixtures("side_by_side")
-def test_unseen_texts_get_their_language_and_odd_ones_a_defined_answer(spark):
+def test_unseen_texts_get_their_language_and_odd_ones_a_defined_answer(spark, folder):
     names = list(LETTERS)
     rows = [(number, prose(number, 25, LETTERS[names[number % 3]])) for number in range(240)]
     lang = F.when(F.col("doc_id") < 150, F.lit(names)[(F.col("doc_id") % 3).cast("int")])
     train = documents(spark, [*rows[:150], (3, None), rows[0], *ODD_ROWS]).withColumn("lang", lang)
-    model = LanguageIdentifier.fit(train, docs_per_language=30)
+    LanguageIdentifier.fit(train, docs_per_language=30).save(spark, folder)
+    model = LanguageIdentifier.load(spark, folder)
     assert model.languages == sorted(names)
     assert np.exp(model.log_probs).sum(axis=0) == pytest.approx(1, abs=1e-2)
 

@@ -47,12 +47,15 @@ def test_single_rows_follow_the_textbook_update():
 
 
 @pytest.mark.usefixtures("side_by_side")
-def test_held_out_junk_goes_and_prose_stays(spark):
+def test_held_out_junk_goes_and_prose_stays(spark, folder):
     rows = [(number, made_up_text(number)) for number in range(400)]
     labels = [(number, number % 2) for number in range(200)]
     labels += [labels[0], (None, 1), (201, None), (203, 7), (9001, 0), (9007, 1), (77_777, 1)]
     docs = documents(spark, [*rows, *ODD_ROWS])
-    model = QualityClassifier.fit(docs, frame(spark, labels, LABELS), shard_bytes=300_000)
+    fitted = QualityClassifier.fit(docs, frame(spark, labels, LABELS), shard_bytes=300_000)
+    fitted.save(spark, folder)
+    model = QualityClassifier.load(spark, folder)
+    assert np.array_equal(model.weights, fitted.weights)
     assert ordered(survivors(model.keep_good(documents(spark, rows[200:])))) == rows[201::2]
 
     scores = tuples(model.score(documents(spark, ODD_ROWS)))
