@@ -1,8 +1,9 @@
 """Looking up words, labels and ids in tables of any size.
 
 A table within the small-table bounds becomes a constant of the plan, and lookups happen inside
-the row, with no shuffle and no Python. A larger table is joined instead, salted against frequent
-keys. Both ways give the same result.
+the row, with no shuffle and no Python. For a single key in each row, all but the smallest are
+broadcast instead. A larger table is joined, salted against frequent keys. All ways give the same
+result.
 """
 
 import json
