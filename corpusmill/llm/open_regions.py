@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from corpusmill.llm.shingles import Similarity
 from corpusmill.llm.word_arrays import parts_of, ranges
+from corpusmill.session import parallelism
 from corpusmill.workspace import materialize, materialize_and_count
 
-# About how many shingles lie on each side of a tile. A member counts as 64 more than it has.
+# About how many shingles lie on a side of a tile, at the most and at the least. A member counts as
+# 64 more than it has.
 TILE_SHINGLES = 2**20
+_MIN_TILE_SHINGLES = 2**14
 _MEMBER_OVERHEAD = 64
 
 
@@ -33,7 +36,7 @@ def remaining_links(
     ``texts`` holds ``node``, ``n_shingles`` and ``text`` for every node of ``neighbours``.
     """
     members = materialize(_open_members(neighbours, components).join(texts, "node"), "open")
-    is_crowded = F.col("n_columns") > 1
+    is_crowded = F.col("load") > TILE_SHINGLES
     grids, n_crowded = materialize_and_count(_grids(members), is_crowded, "grids")
     if n_crowded:
         members = _without_loners(members, grids.where(is_crowded), similarity)
@@ -67,11 +70,22 @@ def _is_outsider() -> Column:
 
 
 def _grids(members: DataFrame) -> DataFrame:
-    """How many rows of tiles each anchor's outsiders need, and how many columns all its members."""
-    load = (F.col("n_shingles") + _MEMBER_OVERHEAD) / TILE_SHINGLES
-    n_rows = F.ceil(F.sum(F.when(_is_outsider(), load))).alias("n_rows")
-    n_columns = F.ceil(F.sum(load)).alias("n_columns")
-    return members.groupBy("anchor").agg(n_rows, n_columns).where(F.col("n_rows") > 0)
+    """How many rows of tiles each anchor's outsiders need, and how many columns all its members.
+
+    Tiles shrink until each is one task's share of all the work, so the largest group is spread
+    over the whole cluster even if it would fit into one of them.
+    """
+    load = (F.col("n_shingles") + _MEMBER_OVERHEAD).cast("double")
+    loads = (
+        members.groupBy("anchor")
+        .agg(F.sum(F.when(_is_outsider(), load)).alias("outside"), F.sum(load).alias("load"))
+        .where(F.col("outside") > 0)
+    )
+    work = loads.select(F.sum(F.col("outside") * F.col("load"))).scalar()
+    even_side = F.sqrt(work / parallelism(members.sparkSession))
+    side = F.least(F.greatest(even_side, F.lit(_MIN_TILE_SHINGLES)), F.lit(TILE_SHINGLES))
+    n_rows, n_columns = (F.ceil(F.col(total) / side) for total in ("outside", "load"))
+    return loads.select("anchor", "load", n_rows.alias("n_rows"), n_columns.alias("n_columns"))
 
 
 def _without_loners(members: DataFrame, crowded: DataFrame, similarity: Similarity) -> DataFrame:
