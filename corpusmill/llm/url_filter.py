@@ -103,7 +103,7 @@ def _probes(fetches: DataFrame, intervals: DataFrame) -> DataFrame:
         .withColumn("n_labels", F.explode(n_labels))
         .withColumn("n_segments", F.explode(n_segments))
         .select("url", "at", _pattern(ending, beginning).alias("pattern"))
-        .join(materialize(intervals.select(*_ENTRY).distinct(), "patterns"), "pattern")
+        .join(intervals.select(*_ENTRY).distinct(), "pattern")
     )
 
 
