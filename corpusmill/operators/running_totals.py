@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corpusmill.sources.day_folders import DayFolders
+from corpusmill.sources.day_folders import DayFolders, is_within
 from corpusmill.sources.stored_table import StoredTable
 
 LOAD = "load"
@@ -16,7 +16,7 @@ LOAD = "load"
 class SeenIds:
     """The ids that earlier loads brought, each with its ``LOAD``.
 
-    Copies of a row share its time, so a load has to look only at the days that it touches. That is
+    Copies of a row share its time, so a load has to look only at the time that it spans. That is
     exact however late a row or its copy comes, and leaves no state on the executors.
     """
 
@@ -25,7 +25,7 @@ class SeenIds:
 
     def unseen(self, rows: DataFrame, load: int | str, is_finished: Column) -> DataFrame:
         """One row for each id that no load has brought for which ``is_finished`` holds."""
-        seen = self.days.of_the_same_days(self._ids(rows, load)).where(is_finished)
+        seen = self.days.during(self._ids(rows, load)).where(is_finished)
         new = rows.dropDuplicates([self.key]).join(seen, self.key, "left_anti")
         return new.select(rows.columns)
 
@@ -59,6 +59,5 @@ class Totals:
         stored, first, key = self.table.read(), self.key[0], F.struct(*self.key)
         if dict(new.dtypes)[first] == "timestamp":
             span = new.select(F.unix_micros(F.min(first)), F.unix_micros(F.max(first))).first()
-            start, end = (F.timestamp_micros(F.lit(micros or 0)) for micros in span)
-            stored = stored.where(F.col(first).between(start, end) | F.col(first).isNull())
+            stored = stored.where(is_within(first, *span))
         return stored.join(new.select(key.alias("_key")), key == F.col("_key"), "left_semi")

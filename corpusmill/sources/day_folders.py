@@ -18,6 +18,12 @@ def day_no(time: str) -> Column:
     return F.coalesce(F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY), F.lit(_NO_DAY)).alias(_DAY)
 
 
+def is_within(time: str, first_micros: int | None, last_micros: int | None) -> Column:
+    """Whether an instant is null or lies between two others, in a form that scans can skip by."""
+    first, last = (F.timestamp_micros(F.lit(end or 0)) for end in (first_micros, last_micros))
+    return F.col(time).between(first, last) | F.col(time).isNull()
+
+
 @dataclass(frozen=True)
 class DayFolders:
     """Append-only Parquet, with one folder for each day of the column ``time``.
@@ -32,12 +38,17 @@ class DayFolders:
         """Add the rows."""
         rows.select("*", day_no(self.time)).write.parquet(self.folder, "append", _DAY)
 
-    def of_the_same_days(self, rows: DataFrame) -> DataFrame:
-        """All stored rows of the days that ``rows`` touch, under the schema of ``rows``."""
-        spark = rows.sparkSession
+    def during(self, rows: DataFrame, whole_days: bool = False) -> DataFrame:
+        """The stored rows of the days that ``rows`` touch, under the schema of ``rows``.
+
+        Unless ``whole_days`` are asked for, those before the first or after the last are skipped.
+        """
+        spark, micros = rows.sparkSession, F.unix_micros(self.time)
         if not files.exists(spark, self.folder):
             return rows.limit(0)
-        (days,) = rows.select(F.collect_set(day_no(self.time))).first()
+        extent = rows.select(F.collect_set(day_no(self.time)), F.min(micros), F.max(micros))
+        days, first, last = extent.first()
         folders = (files.join(self.folder, f"{_DAY}={day}") for day in days)
-        stored = [folder for folder in folders if files.exists(spark, folder)]
-        return spark.read.schema(rows.schema).parquet(*stored) if stored else rows.limit(0)
+        present = [folder for folder in folders if files.exists(spark, folder)]
+        stored = spark.read.schema(rows.schema).parquet(*present) if present else rows.limit(0)
+        return stored if whole_days else stored.where(is_within(self.time, first, last))

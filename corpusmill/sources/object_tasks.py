@@ -28,7 +28,7 @@ BYTES_PER_CHUNK = 8 * 2**20
 
 # Neither is a valid bucket name, so that no object's name leads into these folders.
 _DRAFTS, _ASIDE = "_drafts", "_aside"
-_TRUE_NAME = ".name"
+TRUE_NAME = ".name"
 # The longest key that the cloud stores accept.
 _MAX_KEY_BYTES = 1024
 _BYTES_PER_PEEK = 2**16
@@ -225,8 +225,8 @@ class StoreConnection:
 
     def _names_aside(self, bucket_name: str) -> Iterator[str]:
         for entry, _ in self._entries(_ASIDE, bucket_name):
-            if not entry.endswith(_TRUE_NAME):
-                true_name = self._read(_ASIDE, f"{bucket_name}/{entry}{_TRUE_NAME}")
+            if not entry.endswith(TRUE_NAME):
+                true_name = self._read(_ASIDE, f"{bucket_name}/{entry}{TRUE_NAME}")
                 yield true_name.decode().partition("/")[2]
 
     def _place(self, name: str, put_at: Callable[[str], None]) -> None:
@@ -242,7 +242,7 @@ class StoreConnection:
                 self._ensure_folder(bucket)
         self._ensure_folder(_aside(name).rpartition("/")[0])
         if not self._info_aside(name):
-            self._create(self.path(_aside(name) + _TRUE_NAME), [name.encode()])
+            self._create(self.path(_aside(name) + TRUE_NAME), [name.encode()])
         put_at(self.path(_aside(name)))
 
     def _create_through_draft(self, name: str, chunks: Iterable[bytes]) -> None:

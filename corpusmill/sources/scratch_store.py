@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.object_names import OBJECT_KEY, is_valid_object
 from corpusmill.sources.object_store import OBJECT_COLUMNS, ObjectStore, spread_requests
-from corpusmill.sources.object_tasks import StoreConnection
+from corpusmill.sources.object_tasks import TRUE_NAME, StoreConnection
 from corpusmill.workspace import materialize, work_folder
 
 
@@ -53,6 +53,8 @@ def _remove_object(store: StoreConnection, bucket_name: str, object_name: str) -
     info = store.info(bucket_name, object_name)
     if info.is_file:
         store.system.delete_file(info.path)
+        if info.path != store.path(bucket_name, object_name):
+            store.system.delete_file(info.path + TRUE_NAME)
     return []
 
 

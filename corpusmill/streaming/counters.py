@@ -30,7 +30,7 @@ def keep_counter_totals(scrapes: DataFrame, output: StreamOutput) -> StoredTable
         batch = materialize(batch, "readings")
         history.append(batch)
         touched = batch.select("server_name", day_no("scraped_at")).distinct()
-        stored = history.of_the_same_days(batch).select("*", day_no("scraped_at"))
+        stored = history.during(batch, whole_days=True).select("*", day_no("scraped_at"))
         summaries.upsert(_summarize(stored.join(touched, _SERVER_DAY, "left_semi")), _SERVER_DAY)
         days = summaries.read().join(touched, "server_name", "left_semi")
         chained = _chain(days, ["server_name"], "day_no")
