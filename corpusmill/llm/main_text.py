@@ -9,7 +9,7 @@ adverts, forms and reader comments, as told by their tag, role, class or id.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -21,13 +21,16 @@ from corpusmill.llm.word_arrays import parts_of
 
 # The share of a paragraph's points for each container around it, from the nearest outwards.
 _SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_ARTICLE_BONUS = 25
+# For an element that the page marks as its content, and further for an article with the headline.
+_CONTENT_BONUS, _STORY_BONUS = 25, 75
 # A paragraph earns a point for every so many characters, and from this length on for its commas.
 _CHARS_PER_POINT = 100
 _SENTENCE_CHARS = 25
 # A sibling of another kind needs this many points, and this share of the best container's.
 _SIBLING_POINTS, _SIBLING_SHARE = 10, 0.2
 _LOOSE_PARAGRAPH_CHARS = 80
+_LOOSE_PARAGRAPHS = HEADINGS | {"blockquote", "p", "pre"}
+_WRAPPER_CHARS = 200
 _COMMAS = ",،、，"
 
 # The tags, ARIA roles and words of a class or id that mark furniture.
@@ -93,11 +96,13 @@ class _Tally:
 def main_blocks(html: str) -> tuple[list[str], float]:
     """The paragraphs of one page's article, and the score of its container."""
     page = PageTree(html, _names_furniture)
-    tallies = _tally(page, _furniture(page))
+    around_headline = _ancestors([block for block in page.blocks if block.tag == "h1"])
+    stories = {block for block in around_headline if block.tag == "article"}
+    tallies = _tally(page, _furniture(page, around_headline, stories))
 
     def score(block: Block) -> float:
-        tally = tallies[block]
-        return (tally.points + _ARTICLE_BONUS * _is_article(block)) * (1 - tally.link_density)
+        bonus = _CONTENT_BONUS * _is_article(block) + _STORY_BONUS * (block in stories)
+        return (tallies[block].points + bonus) * (1 - tallies[block].link_density)
 
     scored = [block for block, tally in tallies.items() if tally.points and not _is_menu(tally)]
     if not scored:
@@ -166,44 +171,44 @@ def _with_siblings(best: Block, tallies: dict[Block, _Tally]) -> set[Block]:
         if sibling.tag in CONTAINERS:
             return is_same_kind(sibling) or tally.own_points >= enough
         is_in_a_box = best.parent.parent is not None
-        return sibling.tag in HEADINGS or tally.chars > _LOOSE_PARAGRAPH_CHARS or is_in_a_box
+        is_weighty = sibling.tag in HEADINGS or tally.chars > _LOOSE_PARAGRAPH_CHARS
+        return sibling.tag in _LOOSE_PARAGRAPHS and (is_weighty or is_in_a_box)
 
     siblings = (block for block in tallies if block.parent is best.parent and block is not best)
     return {best, *(block for block in siblings if belongs(block, tallies[block]))}
 
 
-def _furniture(page: PageTree) -> set[Block]:
-    """The blocks that are marked as furniture, and all inside them.
+def _furniture(page: PageTree, around_headline: set[Block], stories: set[Block]) -> set[Block]:
+    """The blocks that are marked as furniture and are no mere wrappers, and all inside them.
 
-    Two kinds are spared: a wrapper around the page's main element, or around its headline and most
-    of its text; and the headline in an article's own header.
+    Of an article's own header, the headline is spared.
     """
     marked = {block for block in page.blocks if _is_marked(block)}
-    around_main = _ancestors([block for block in page.blocks if block.tag == "main"])
-    around_headline = _ancestors([block for block in page.blocks if block.tag == "h1"])
-    sizes = _tally(page, set()) if marked & around_headline else {}
+    marked -= _ancestors([block for block in page.blocks if block.tag == "main"])
+    marked -= _wrappers(page, marked & around_headline, stories)
     furniture, in_article, headers = set(), set(), set()
     for block in page.blocks[1:]:
         if _is_article(block) or block.parent in in_article:
             in_article.add(block)
         if block.parent in furniture:
             furniture.add(block)
-        elif (block in marked and block not in around_main) or block.parent in headers:
-            if block not in around_headline:
-                furniture.add(block)
-            elif block in in_article and not _wraps_page(block, sizes, page):
-                headers.add(block)
-            elif not _wraps_page(block, sizes, page):
-                furniture.add(block)
+        elif block in marked or block.parent in headers:
+            (headers if block in around_headline and block in in_article else furniture).add(block)
     return furniture
 
 
-def _wraps_page(block: Block, sizes: dict[Block, _Tally], page: PageTree) -> bool:
-    is_large = 2 * sizes[block].chars > max(sizes[page.blocks[0]].chars, 400)
-    return is_large and (block.tag == "form" or block.tag not in _FURNITURE_TAGS)
+def _wrappers(page: PageTree, suspects: set[Block], stories: set[Block]) -> set[Block]:
+    """The forms and plain boxes among these that hold a story, or most of the page's text."""
+    boxes = {block for block in suspects if block.tag == "form" or block.tag not in _FURNITURE_TAGS}
+    if not boxes:
+        return boxes
+    sizes = _tally(page, set())
+    most = max(sizes[page.blocks[0]].chars / 2, _WRAPPER_CHARS)
+    return {block for block in boxes if sizes[block].chars > most} | boxes & _ancestors(stories)
 
 
-def _ancestors(blocks: list[Block]) -> set[Block]:
+def _ancestors(blocks: Iterable[Block]) -> set[Block]:
+    """These blocks and all that they lie in."""
     found = set()
     for block in blocks:
         while block and block not in found:

@@ -42,6 +42,15 @@ PAGES = {
         f"</section><section><h2>End</h2><p>Short.</p></section><ul>{LINKS}</ul></article>{POSTS}",
         ["Title", *[A, B, C] * 9, "End", "Short."],
     ),
+    "a short story under a long thread": (
+        '<div class="content-sidebar"><article class="comments-open"><h1>Title</h1><p>Hi.</p>'
+        f"</article><div>{POSTS * 9}</div></div>",
+        ["Title", "Hi."],
+    ),
+    "a list of posts beside the story": (
+        f"<div><div>{STORY * 3}</div><p>{D}</p><ol>{f'<li>{OTHER}' * 2}</ol></div>",
+        [*[A, B, C] * 3, D],
+    ),
     "plain sections": (
         f"<main><h1>Title</h1><section>{STORY * 9}</section><section><p>End.</p></section></main>",
         ["Title", *[A, B, C] * 9, "End."],

@@ -100,6 +100,13 @@ def test_random_graphs_and_a_long_chain_come_out_in_topological_order(spark):
     assert all(place[before] < place[one] for one in awaited for before in awaited[one])
 
 
+def test_an_id_that_every_turn_reuses_multiplies_no_rows(spark):
+    exchange = [("assistant", call("a")), ("tool", result("a"))]
+    turns = [(1, number, *turn) for number, turn in enumerate(exchange * 300)]
+    problems = [row[5] for row in formatted(spark, turns)]
+    assert problems == [["duplicate_id"], ["no_call"]] * 300
+
+
 def test_nulls_repeats_and_empty_tables(spark):
     turns = [(None, 1, "assistant", call("a")), (None, None, "tool", result("a", "x" * 10**6))] * 2
     rows = formatted(spark, [*turns, (3, None, None, None)])
