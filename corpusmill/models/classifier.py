@@ -53,7 +53,9 @@ class TextClassifier:
         """Add a train label for each cleaned row; null only if train had no labels."""
         digest = F.unhex(F.md5(F.coalesce("clean_text", F.lit(""))))
         rows = materialize(rows.withColumn("_text", digest), "texts")
-        chosen = materialize(self._best_classes(rows.select("_text", "clean_text").distinct()))
+        # Dealt out by digest alone, a text's votes can be summed up where the text lies.
+        texts = rows.select("_text", "clean_text").dropDuplicates(["_text"])
+        chosen = materialize(self._best_classes(texts), "predictions")
         scored = rows.join(chosen, "_text", "left").fillna({"_prediction": 0})
         decoded = LabelEncoder(self._classes).decode(scored, "_prediction", into)
         return decoded.drop("_text", "_prediction")

@@ -283,8 +283,13 @@ def test_the_command_line_prepares_updates_and_batches_a_corpus(spark, settings,
     train_ids = [row[0] for row in TEXTS if split_of(row[0]) == "train" and row[0] != TRAIN_ID]
     assert sorted(key for (keys,) in tuples(batches) for key in keys) == train_ids
 
+    cli.main(["refit", settings_file])
+    cli.main(["export", settings_file, str(tmp_path / "export")])
+    assert len(pq.read_table(tmp_path / "export" / "train")) == len(train_ids) + 1
 
-def test_the_command_line_batches_pairs(spark, awkward_dir, tmp_path, folder):
+
+@pytest.mark.parametrize("job", ["batch-pairs", "tokenize-pairs"])
+def test_the_command_line_batches_pairs(spark, awkward_dir, tmp_path, folder, job):
     pairs = {"path": f"{awkward_dir}/text_pairs.parquet", "schema": schemas.TABLES["text_pairs"]}
     sections = {
         "raw_data": pairs,
@@ -294,7 +299,11 @@ def test_the_command_line_batches_pairs(spark, awkward_dir, tmp_path, folder):
         "batching": {"batch_size": 4, "drop_remainder": True},
     }
     (tmp_path / "pairs.json").write_text(json.dumps(sections))
-    cli.main(["batch-pairs", str(tmp_path / "pairs.json")])
+    cli.main([job, str(tmp_path / "pairs.json")])
     batches = StoredTable(spark, folder, "datasets", "train").read()
     shapes = {(len(x), len(x[0]), len(y[0])) for x, y in tuples(batches["input_ids", "target_ids"])}
     assert shapes == {(4, 7, 3)}
+
+    cli.main(["encode-pairs", str(tmp_path / "pairs.json"), f"{folder}/vocabulary", f"{folder}/x"])
+    encoded = tuples(StoredTable(spark, folder, "x").read()["input_ids", "target_ids"])
+    assert {(len(x), len(y)) for x, y in encoded} == {(7, 3)}
