@@ -30,6 +30,8 @@ _ENDS = {
     "tr": {"p", "td", "th", "tr"},
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read thousands of digits, and eight are beyond the last code point already.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False, slots=True)
@@ -73,7 +75,7 @@ class PageTree(HTMLParser):
         self._n_open = Counter()
         self._run, self._link_chars, self._n_links = [], 0, 0
         # To a browser a marked section is a comment, while some versions of the parser reject it.
-        self.feed(html.replace("<![", "<! ["))
+        self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
         self.close()
         self._end_paragraph()
 

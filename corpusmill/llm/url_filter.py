@@ -16,7 +16,7 @@ from corpusmill.workspace import materialize
 ACTIONS = ("remove", "allow", "block")
 
 _HOST_AND_PATH = (
-    r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/?#]*@)?"
+    r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?+(?:[^/?#]*@)?+"
     r"(\[[0-9A-Fa-f:.]+\]|[^/?#:\s]++)(?::\d*+)?+(?=[/?#]|\s*$)([^?#\s]*)"
 )
 _ENTRY = ["list_name", "pattern"]

@@ -83,6 +83,7 @@ PAGES = {
         ["Unclosed", "&lt; éA 1 < 2", "yes"],
     ),
     "an article of one word": (f"<div>{OTHER}</div><article><p>Hi.</p></article>", ["Hi."]),
+    "endless references": (f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000};", ["A \ufffd"]),
     "plain text": ("just  text", ["just text"]),
     "only furniture": (f"<div><ul>{LINKS}</ul></div><footer>{A}</footer>", []),
     "very deep": ("<div>" * 20_000 + STORY, [A, B, C]),

@@ -1,4 +1,4 @@
-"""Captures are judged by the lists of their own time. All sites and lists are made up."""
+"""Captures are judged by the lists of their own time. All sites, logins and lists are made up."""
 
 import random
 
@@ -57,6 +57,7 @@ def test_forms_of_urls_and_edges_of_intervals(spark):
         ("http://" + "a." * 5_000 + "bad.example" + "/b" * 5_000, at(1), "block"),
         ("http://[::1]:80/", at(1), "unlisted"),
         ("http:///path", at(1), "invalid"),
+        ("a@" * 200_000 + "b c", at(1), "invalid"),
         ("not a url", at(1), "invalid"),
         ("", at(1), "invalid"),
         (None, at(1), "invalid"),
