@@ -22,7 +22,7 @@ from corpusmill.llm.documents import doc_id, unused_name, whole_text
 from corpusmill.session import parallelism
 from corpusmill.workspace import materialize
 
-# The broadcast holds one digest, id and count for each counter: 6 MB at the most.
+# A broadcast holds at most two digests for each counter, so no more than about 10 MB.
 MAX_COUNTERS = 2**17
 _MIN_COUNTERS = 2**10
 
@@ -67,26 +67,27 @@ def drop_exact_duplicates(docs: DataFrame, counters: int | None = None) -> DataF
 def frequent_winners(digests: DataFrame, counters: int | None = None) -> DataFrame:
     """``digest``, ``keep_id`` and exact ``group_size`` of at most ``counters`` repeated digests.
 
-    Every repeated digest that holds more than one row in ``counters + 1`` is among them. The
-    default is four counters for each shuffle partition.
+    They are exactly those that hold more than one row in ``counters + 1``. The summaries have
+    twice as many counters, so such a digest keeps over half that share in them, which few others
+    can. The default is four counters for each shuffle partition.
     """
     if counters is None:
         counters = min(max(4 * parallelism(digests.sparkSession), _MIN_COUNTERS), MAX_COUNTERS)
     if not 1 <= counters <= MAX_COUNTERS:
         raise ValueError(f"counters must be between 1 and {MAX_COUNTERS}.")
+    share = digests.count() / (counters + 1)
     nominees = (
         digests.select("digest")
-        .mapInArrow(partial(_summarize, counters), "digest binary, n bigint")
+        .mapInArrow(partial(_summarize, 2 * counters + 1), "digest binary, n bigint")
         .groupBy("digest")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "digest")
-        .limit(counters)
+        .where(F.col("n") > share / 2)
     )
     verified = (
         digests.join(F.broadcast(nominees), "digest", "left_semi")
         .groupBy("digest")
         .agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .where(F.col("group_size") > 1)
+        .where(F.col("group_size") > max(share, 1))
     )
     return materialize(verified, "winners")
 
