@@ -1,4 +1,13 @@
-"""Reading and validating JSON values inside a row, with built-in functions only."""
+"""Reading and validating JSON values inside a row, with built-in functions only.
+
+Expressions cannot recurse, so a value is validated in two sweeps. Going down, a level holds nodes,
+each a part of the value with a schema that applies to it. A node gives findings and the nodes of
+the next level. Every option of a choice, such as ``anyOf``, gets a ``scope`` of its own, which the
+findings below it inherit. Going up, a choice is judged by which of its scopes have findings left.
+"""
+
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,6 +16,9 @@ from corpusmill.functions.columns import once
 
 # How Spark's names for the types of JSON values begin. Any other is that of a number.
 _TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+# Three nested loops of this length give 32,768 levels. Spark parses no JSON deeper than 1,000.
+_LOOP_LENGTH = 32
 
 
 def field(value: Column, name: str, kind: str = "variant") -> Column:
@@ -24,64 +36,190 @@ def json_type(value: Column) -> Column:
 def violations(value: Column, schema: Column) -> Column:
     """The rules of a JSON Schema that a value breaks, each as ``path: keyword``, sorted.
 
-    Both are variants, so every row can have a schema of its own. The value is walked one level at
-    a time, to any depth. Checked are ``type``, ``enum``, ``const``, ``required``, ``properties``,
-    ``additionalProperties``, ``items``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``,
-    ``minItems`` and ``maxItems``. Other keywords, and a null schema, forbid nothing.
+    Both are variants, so every row can have a schema of its own. Checked are:
+
+    - for any value ``type``, ``enum``, ``const``, ``$ref``, ``allOf``, ``anyOf``, ``oneOf``,
+      ``not``, and ``if`` with ``then`` and ``else``;
+    - for numbers ``minimum``, ``maximum``, their exclusive forms and ``multipleOf``;
+    - for strings ``minLength``, ``maxLength`` and ``pattern``, as Java reads it;
+    - for arrays ``items``, ``prefixItems``, ``contains``, ``minItems``, ``maxItems`` and
+      ``uniqueItems``;
+    - for objects ``required``, ``properties``, ``patternProperties``, ``additionalProperties``,
+      ``minProperties`` and ``maxProperties``.
+
+    A ``pattern`` that cannot be run counts as broken, and so does a ``$ref`` that is no pointer
+    into this schema. Other keywords, a reference in a circle and a null schema forbid nothing.
     """
 
     def walk(level: Column, found: Column) -> Column:
         return F.struct(level.alias("level"), found.alias("found"))
 
-    def descend(so_far: Column, _: Column) -> Column:
-        level, found = so_far["level"], so_far["found"]
-        below = F.flatten(F.transform(level, _children))
-        return walk(below, F.concat(found, F.flatten(F.transform(level, _broken_rules))))
+    def descend(so_far: Column) -> Column:
+        below = _flat_map(so_far["level"], lambda node: _children(node, schema))
+        below = F.filter(below, lambda node: node["schema"].isNotNull())
+        findings = _flat_map(so_far["level"], lambda node: _findings(node, schema))
+        return walk(below, F.array_prepend(so_far["found"], findings))
 
-    start = walk(F.array(_node(F.lit("$"), value, schema)), F.array().cast("array<string>"))
-    # No value is deeper than it has opening brackets.
-    levels = F.array_repeat(F.lit(0), F.regexp_count(F.to_json(value), F.lit(r"[\[{]")) + 1)
-    return F.aggregate(levels, start, descend, lambda done: F.sort_array(done["found"]))
+    def ascend(standing: Column, findings: Column) -> Column:
+        def upheld(failed: Column) -> Column:
+            return F.filter(findings, lambda finding: _stands(finding, failed))
 
+        return F.concat(standing, once(standing["scope"], upheld))
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    kind = json_type(value).alias("kind")
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"), kind)
+    def report(done: Column) -> Column:
+        unreached = F.transform(done["level"], lambda node: _finding(node, F.lit("too deep")))
+        standing = F.aggregate(done["found"], unreached, ascend)
+        outermost = F.filter(standing, lambda finding: finding["scope"] == 0)
+        lines = F.transform(outermost, lambda one: F.concat_ws(": ", one["path"], one["keyword"]))
+        return F.sort_array(F.array_distinct(lines))
 
+    root = _node(F.lit("$"), value, schema, F.lit(0).cast("bigint"))
+    finding_type = "struct<scope: bigint, path: string, keyword: string, options: array<bigint>>"
+    start = walk(F.array(root), F.array().cast(f"array<array<{finding_type}>>"))
+    return once(_repeated(_repeated(_repeated(descend)))(start), report)
 
-def _cast(value: Column, kind: str) -> Column:
-    return F.try_variant_get(value, "$", kind)
 
+def _repeated(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """A step of the walk, taken again and again while its level has nodes."""
+
+    def again(so_far: Column, _: Column) -> Column:
+        return F.when(F.size(so_far["level"]) > 0, step(so_far)).otherwise(so_far)
+
+    return lambda start: F.aggregate(F.array_repeat(F.lit(0), _LOOP_LENGTH), start, again)
+
+
+def _node(path: Column, value: Column, schema: Column, scope: Column) -> Column:
+    """``refs`` are the references followed since the walk came to this value."""
+    parts = {"path": path, "value": value, "kind": json_type(value), "schema": schema}
+    parts |= {"scope": scope, "refs": F.array().cast("array<string>")}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _children(node: Column, root: Column) -> Column:
+    """A node's members or elements, and its own value under each further schema that it names."""
+
+    def under(schema: Column) -> Column:
+        return node.withField("schema", schema)
 
-def _children(node: Column) -> Column:
-    """The members or elements of a value for which its schema has a schema."""
-    path, value, schema = node["path"], node["value"], node["schema"]
+    def named(keyword: Column, rule: Column) -> Column:
+        pointer = _cast(rule, "string")
+        target = under(_resolve(root, pointer))
+        target = target.withField("refs", F.array_append(node["refs"], pointer))
 
-    def members(declared: Column) -> Column:
-        def member(entry: Column) -> Column:
-            rule = F.try_element_at(declared, entry["key"])
-            rule = F.coalesce(rule, field(schema, "additionalProperties"))
-            return _node(F.concat_ws(".", path, entry["key"]), entry["value"], rule)
+        def scoped(option: Column, number: Column) -> Column:
+            return option.withField("scope", _scope(node, keyword, number))
 
-        return F.transform(F.map_entries(_cast(value, "map<string, variant>")), member)
+        nodes = {
+            "$ref": F.when(~F.array_contains(node["refs"], pointer), F.array(target)),
+            "allOf": F.transform(_cast(rule, _ARRAY), under),
+        }
+        return _switch(keyword, nodes).otherwise(F.transform(_options(node, keyword, rule), scoped))
 
+    inside = _switch(node["kind"], {"object": _members(node), "array": _elements(node)})
+    return F.concat(inside.otherwise(F.array()), _for_each_member(node["schema"], named))
+
+
+def _members(node: Column) -> Column:
+    def member(declared: Column, name: Column, value: Column) -> Column:
+        def if_matching(pattern: Column, schema: Column) -> Column:
+            return F.when(_matches(name, pattern), F.array(schema))
+
+        def child(schema: Column) -> Column:
+            return _node(F.concat_ws(".", node["path"], name), value, schema, node["scope"])
+
+        def or_additional(schemas: Column) -> Column:
+            additional = F.array(field(node["schema"], "additionalProperties"))
+            return F.when(F.size(schemas) > 0, schemas).otherwise(additional)
+
+        matching = _for_each_member(field(node["schema"], "patternProperties"), if_matching)
+        schemas = F.array_compact(F.array_append(matching, F.try_element_at(declared, name)))
+        return F.transform(once(schemas, or_additional), child)
+
+    declared = field(node["schema"], "properties", _OBJECT)
+    return once(declared, lambda known: _for_each_member(node["value"], partial(member, known)))
+
+
+def _elements(node: Column) -> Column:
     def element(item: Column, place: Column) -> Column:
-        return _node(F.format_string("%s[%d]", path, place), item, field(schema, "items"))
+        own = F.get(field(node["schema"], "prefixItems", _ARRAY), place)
+        path = F.concat(node["path"], F.lit("["), place.cast("string"), F.lit("]"))
+        return _node(path, item, F.coalesce(own, field(node["schema"], "items")), node["scope"])
+
+    return F.transform(_cast(node["value"], _ARRAY), element)
+
+
+def _options(node: Column, keyword: Column, rule: Column) -> Column:
+    """The nodes between which a keyword chooses; null if it is no choice."""
+    branches = F.array(rule, *(field(node["schema"], name) for name in ("then", "else")))
+    listed = _cast(rule, _ARRAY)
+    schemas = {"anyOf": listed, "oneOf": listed, "not": F.array(rule), "if": branches}
+    alternatives = F.transform(_switch(keyword, schemas), lambda one: node.withField("schema", one))
+    items = _cast(node["value"], _ARRAY)
+    candidates = F.transform(items, lambda item: _node(node["path"], item, rule, node["scope"]))
+    return F.when(keyword == "contains", candidates).otherwise(alternatives)
+
+
+def _scope(node: Column, keyword: Column, number: Column) -> Column:
+    return F.xxhash64(node["scope"], node["path"], F.to_json(node["schema"]), keyword, number)
 
-    declared = field(schema, "properties", "map<string, variant>")
-    children = (
-        F.when(node["kind"] == "object", once(declared, members))
-        .when(node["kind"] == "array", F.transform(_cast(value, "array<variant>"), element))
-        .otherwise(F.array())
-    )
-    return F.filter(children, lambda child: child["schema"].isNotNull())
 
+def _resolve(root: Column, pointer: Column) -> Column:
+    """What a pointer such as ``#/$defs/Address`` names, or null."""
 
-def _broken_rules(node: Column) -> Column:
-    path, value, schema, kind = (node[name] for name in ("path", "value", "schema", "kind"))
+    def enter(outer: Column, token: Column) -> Column:
+        name = F.replace(F.replace(token, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        element = F.get(_cast(outer, _ARRAY), token.try_cast("int"))
+        return F.coalesce(F.try_element_at(_cast(outer, _OBJECT), name), element)
+
+    tokens = F.split(F.try_url_decode(F.replace(pointer, F.lit("+"), F.lit("%2B"))), "/")
+    return F.when(tokens[0] == "#", F.aggregate(F.slice(tokens, 2, F.size(tokens)), root, enter))
+
+
+def _finding(node: Column, keyword: Column) -> Column:
+    options = F.lit(None).cast("array<bigint>").alias("options")
+    where = (node[name].alias(name) for name in ("scope", "path"))
+    return F.struct(*where, keyword.alias("keyword"), options)
+
+
+def _findings(node: Column, root: Column) -> Column:
+    """The rules that a node breaks, and its choices, which are judged on the way up."""
+
+    def of_rule(keyword: Column, rule: Column) -> Column:
+        finding = _finding(node, keyword)
+
+        def missing(name: Column) -> Column:
+            return finding.withField("path", F.concat_ws(".", node["path"], name))
+
+        def choice(options: Column) -> Column:
+            scopes = F.transform(options, lambda _, number: _scope(node, keyword, number))
+            return F.when(options.isNotNull(), F.array(finding.withField("options", scopes)))
+
+        present = F.map_keys(_cast(node["value"], _OBJECT))
+        absent = F.array_except(_cast(rule, "array<string>"), present)
+        is_dangling = (keyword == "$ref") & _resolve(root, _cast(rule, "string")).isNull()
+        return (
+            F.when(keyword == "required", F.transform(absent, missing))
+            .when(is_dangling | ~_holds(node, keyword, rule), F.array(finding))
+            .otherwise(once(_options(node, keyword, rule), choice))
+        )
+
+    forbidden = F.array(_finding(node, F.lit("not allowed")))
+    is_forbidden = ~_cast(node["schema"], "boolean")
+    return F.when(is_forbidden, forbidden).otherwise(_for_each_member(node["schema"], of_rule))
+
+
+def _holds(node: Column, keyword: Column, rule: Column) -> Column:
+    """Whether a value meets a rule that needs no further schema; null if it does not apply."""
+    value, kind = node["value"], node["kind"]
     number = F.when(kind == "number", _cast(value, "double"))
-    length = F.when(kind == "string", F.length(_cast(value, "string")))
-    n_items = F.when(kind == "array", F.size(_cast(value, "array<variant>")))
+    text = F.when(kind == "string", _cast(value, "string"))
+    items, bound = _cast(value, _ARRAY), _cast(rule, "double")
+    n_items = F.when(kind == "array", F.size(items))
+    n_members = F.when(kind == "object", F.size(_cast(value, _OBJECT)))
+    n_distinct = F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item))))
+    # Decimals, unlike doubles, see 0.3 as a multiple of 0.1.
+    exact = F.try_mod(*(_cast(one, "decimal(38, 18)") for one in (value, rule)))
+    remainder = F.when(kind == "number", F.coalesce(exact, F.try_mod(number, bound)))
 
     def has_type(name: Column) -> Column:
         return (name == kind) | ((name == "integer") & (kind == "number") & (number % 1 == 0))
@@ -89,25 +227,68 @@ def _broken_rules(node: Column) -> Column:
     def equals(other: Column) -> Column:
         return F.to_json(other) == F.to_json(value)
 
-    one_type = F.array(field(schema, "type", "string"))
-    holds = {
-        "not allowed": _cast(schema, "boolean"),
-        "type": F.exists(F.coalesce(field(schema, "type", "array<string>"), one_type), has_type),
-        "enum": F.exists(field(schema, "enum", "array<variant>"), equals),
-        "const": equals(field(schema, "const")),
-        "minimum": number >= field(schema, "minimum", "double"),
-        "maximum": number <= field(schema, "maximum", "double"),
-        "minLength": length >= field(schema, "minLength", "bigint"),
-        "maxLength": length <= field(schema, "maxLength", "bigint"),
-        "minItems": n_items >= field(schema, "minItems", "bigint"),
-        "maxItems": n_items <= field(schema, "maxItems", "bigint"),
+    def exclusive(plain: str) -> Column:
+        """Older schemas give a flag here, which refers to the plain bound."""
+        flagged = F.when(_cast(rule, "boolean"), field(node["schema"], plain, "double"))
+        return F.when(json_type(rule) == "boolean", flagged).otherwise(bound)
+
+    types = F.coalesce(_cast(rule, "array<string>"), F.array(_cast(rule, "string")))
+    checks = {
+        "type": F.exists(types, has_type),
+        "enum": F.exists(_cast(rule, _ARRAY), equals),
+        "const": equals(rule),
+        "minimum": number >= bound,
+        "maximum": number <= bound,
+        "exclusiveMinimum": number > exclusive("minimum"),
+        "exclusiveMaximum": number < exclusive("maximum"),
+        "multipleOf": remainder == 0,
+        "minLength": F.length(text) >= bound,
+        "maxLength": F.length(text) <= bound,
+        "pattern": F.when(kind == "string", _matches(text, _cast(rule, "string"))),
+        "minItems": n_items >= bound,
+        "maxItems": n_items <= bound,
+        "uniqueItems": F.when(_cast(rule, "boolean"), n_items == n_distinct),
+        "minProperties": n_members >= bound,
+        "maxProperties": n_members <= bound,
     }
+    return _switch(keyword, checks)
+
+
+def _stands(finding: Column, failed: Column) -> Column:
+    """Whether a finding is a fault, given the scopes that have ``failed`` below it."""
+    met = F.transform(finding["options"], lambda scope: ~F.array_contains(failed, scope))
+    n_met = F.size(F.array_remove(met, False))
+    is_broken = {
+        "anyOf": n_met == 0,
+        "contains": n_met == 0,
+        "oneOf": n_met != 1,
+        "not": n_met > 0,
+        "if": ~F.when(met[0], met[1]).otherwise(met[2]),
+    }
+    return _switch(finding["keyword"], is_broken).otherwise(True)
+
+
+def _matches(text: Column, pattern: Column) -> Column:
+    """Like ``regexp_like``, but a pattern that is invalid or overflows the stack fails no job."""
+    anywhere = F.concat(F.lit("(?s:.*?)(?:"), pattern, F.lit(")(?s:.*)"))
+    found = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), anywhere, text)
+    return found.eqNullSafe("true")
+
+
+def _cast(value: Column, kind: str) -> Column:
+    return F.try_variant_get(value, "$", kind)
+
+
+def _switch(key: Column, cases: Mapping[str, Column]) -> Column:
+    return reduce(lambda chain, name: chain.when(key == name, cases[name]), cases, F)
+
+
+def _flat_map(items: Column, each: Callable[[Column], Column]) -> Column:
+    """The arrays that ``each`` gives, one after the other. Null counts as empty throughout."""
+    return F.coalesce(F.flatten(F.array_compact(F.transform(items, each))), F.array())
 
-    def missing(name: Column) -> Column:
-        return F.concat(path, F.lit("."), name, F.lit(": required"))
 
-    present = F.map_keys(_cast(value, "map<string, variant>"))
-    absent = F.array_except(field(schema, "required", "array<string>"), present)
-    broken = [F.when(~held, F.concat(path, F.lit(f": {rule}"))) for rule, held in holds.items()]
-    all_broken = F.concat(F.array(*broken), F.coalesce(F.transform(absent, missing), F.array()))
-    return F.array_compact(all_broken)
+def _for_each_member(value: Column, each: Callable[[Column, Column], Column]) -> Column:
+    """``_flat_map`` over the names and values of a JSON object."""
+    entries = F.map_entries(_cast(value, _OBJECT))
+    return _flat_map(entries, lambda entry: each(entry["key"], entry["value"]))

@@ -174,11 +174,13 @@ def _unmet(calls: DataFrame, issued: DataFrame) -> DataFrame:
 
 
 def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    schemas = tools.groupBy("name").agg(F.coalesce(F.max("parameters"), F.lit("{}")).alias("rules"))
-    found = violations(F.try_parse_json("arguments"), F.try_parse_json("rules"))
-    found = F.when(F.col("rules").isNull(), F.lit(["unknown_tool"])).otherwise(found)
-    with_rules = calls.join(materialize(schemas, "tools"), "name", "left")
-    return with_rules.withColumn("violations", found).drop("rules")
+    """Each call with its ``violations``. A schema is parsed once, before it meets its calls."""
+    schemas = materialize(tools.groupBy("name").agg(F.max("parameters").alias("rules")), "tools")
+    schemas = schemas.withColumns({"rules": F.try_parse_json("rules"), "is_known": F.lit(True)})
+    found = violations(F.try_parse_json("arguments"), F.col("rules"))
+    found = F.when(F.col("is_known"), found).otherwise(F.lit(["unknown_tool"]))
+    with_rules = calls.join(schemas, "name", "left")
+    return with_rules.withColumn("violations", found).drop("rules", "is_known")
 
 
 def _messages(turns: DataFrame) -> DataFrame:
