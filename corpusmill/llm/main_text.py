@@ -4,18 +4,23 @@ Each paragraph earns points for its length and its commas and passes them up to
 around it, the nearest getting most. A container's score is its points less its share of link text.
 The best container is kept, with those of its siblings that read like more of the same.
 
-Page furniture earns nothing and is never kept. That is menus, headers, footers, sidebars, notices,
-adverts, forms and reader comments, as told by their tag, role, class or id.
+Page furniture, as ``page_marks`` finds it, earns nothing and is never kept.
 """
 
-import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from corpusmill.llm.page_marks import (
+    ancestors,
+    find_furniture,
+    is_article,
+    is_story_box,
+    names_furniture,
+)
 from corpusmill.llm.page_tree import CONTAINERS, HEADINGS, Block, PageTree
 from corpusmill.llm.word_arrays import parts_of
 
@@ -30,26 +35,8 @@ _SENTENCE_CHARS = 25
 _SIBLING_POINTS, _SIBLING_SHARE = 10, 0.2
 _LOOSE_PARAGRAPH_CHARS = 80
 _LOOSE_PARAGRAPHS = HEADINGS | {"blockquote", "p", "pre"}
-_WRAPPER_CHARS = 200
 _COMMAS = ",،、，"
 
-# The tags, ARIA roles and words of a class or id that mark furniture.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation"
-    " search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment"
-    " commentlist comments consent cookie cookies copyright disclaimer foot footer gdpr header"
-    " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
-    " related replies reply respond responses share sharing side sidebar signup social sponsor"
-    " sponsored submenu subscribe toolbar topbar widget widgets".split()
-)
-# Classes such as "has-sidebar", "tag-cookies" and "header-anchor" do not mark furniture.
-_DESCRIPTIVE_WORDS = frozenset("anchor category has no tag with without".split())
-_NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
 
 def extract_main_text(pages: DataFrame, keep: tuple[str, ...] = ("page_id", "url")) -> DataFrame:
     """For every row of ``pages``: the ``keep`` columns, ``blocks`` and ``score``.
@@ -95,20 +82,22 @@ class _Tally:
 
 def main_blocks(html: str) -> tuple[list[str], float]:
     """The paragraphs of one page's article, and the score of its container."""
-    page = PageTree(html, _names_furniture)
-    around_headline = _ancestors([block for block in page.blocks if block.tag == "h1"])
-    stories = {block for block in around_headline if block.tag == "article"}
-    tallies = _tally(page, _furniture(page, around_headline, stories))
+    page = PageTree(html, names_furniture)
+    around_headline = ancestors(block for block in page.blocks if block.tag == "h1")
+    tallies = _tally(page, find_furniture(page, around_headline))
+    titled = _titled_boxes(page, tallies)
 
     def score(block: Block) -> float:
-        bonus = _CONTENT_BONUS * _is_article(block) + _STORY_BONUS * (block in stories)
+        is_story = block.tag == "article" or is_story_box(block)
+        bonus = _CONTENT_BONUS * (is_story or is_article(block) or block in titled)
+        bonus += _STORY_BONUS * (is_story and block in around_headline)
         return (tallies[block].points + bonus) * (1 - tallies[block].link_density)
 
     scored = [block for block, tally in tallies.items() if tally.points and not _is_menu(tally)]
     if not scored:
         return [], 0.0
     best = max(scored, key=score)
-    kept = _with_siblings(best, tallies)
+    kept = _with_siblings(best, tallies, around_headline)
     for block, tally in tallies.items():
         if block.parent in kept and (block.tag == "p" or not _is_menu(tally)):
             kept.add(block)
@@ -147,93 +136,60 @@ def _add(total: _Tally, part: _Tally) -> None:
     total.n_links += part.n_links
 
 
-def _with_siblings(best: Block, tallies: dict[Block, _Tally]) -> set[Block]:
-    """The article element around the best container, or else that container and its like."""
-    enough = max(_SIBLING_POINTS, _SIBLING_SHARE * tallies[best].points)
-    article = best
-    while article and article.tag != "article":
-        article = article.parent
-    best = article or best
-    while not article and best.parent and tallies[best.parent].chars == tallies[best].chars:
+def _titled_boxes(page: PageTree, tallies: dict[Block, _Tally]) -> set[Block]:
+    """The boxes in which a heading that makes up most of the page's title stands with more text."""
+    return {
+        block.parent
+        for block, text, *_ in page.paragraphs
+        if block.tag in HEADINGS and block in tallies and block.parent.parent
+        if 2 * len(text) >= len(page.title) and text in page.title
+        if tallies[block.parent].chars > len(text)
+    }
+
+
+def _widened(best: Block, tallies: dict[Block, _Tally]) -> Block:
+    """The article around the best container, or else the outermost box that holds nothing more."""
+    outwards = [best]
+    while outwards[-1].parent:
+        outwards.append(outwards[-1].parent)
+    articles = [block for block in outwards if block.tag == "article"]
+    best = next(iter(articles or filter(is_story_box, outwards)), best)
+    while not articles and best.parent and tallies[best.parent].chars == tallies[best].chars:
         best = best.parent
+    return best
+
 
+def _with_siblings(
+    best: Block, tallies: dict[Block, _Tally], around_headline: set[Block]
+) -> set[Block]:
+    """The best container with its like, its headline, and the lists and tables between them."""
+    enough = max(_SIBLING_POINTS, _SIBLING_SHARE * tallies[best].points)
+    best = _widened(best, tallies)
     parents = {block.parent for block in tallies}
+    headline_chars = {tallies[block].chars for block in tallies if block.tag == "h1"}
 
     def is_same_kind(sibling: Block) -> bool:
         """Without a class, only sections and boxes of bare text count as parts of one text."""
         name = best.attributes.get("class")
-        is_part = name or best.tag == "section" or parents.isdisjoint((best, sibling))
+        is_bare = best.tag != "td" and parents.isdisjoint((best, sibling))
+        is_part = name or best.tag == "section" or is_bare
         return is_part and (sibling.tag, sibling.attributes.get("class")) == (best.tag, name)
 
     def belongs(sibling: Block, tally: _Tally) -> bool:
-        if tally.link_density >= 0.25 or (_is_article(best) and sibling.tag != best.tag):
+        if tally.link_density >= 0.25 or (is_article(best) and sibling.tag != best.tag):
             return False
-        if sibling.tag in CONTAINERS:
-            return is_same_kind(sibling) or tally.own_points >= enough
         is_in_a_box = best.parent.parent is not None
+        if is_in_a_box and sibling in around_headline and tally.chars in headline_chars:
+            return True
+        if sibling.tag in CONTAINERS:
+            return is_same_kind(sibling) or (tally.own_points >= enough and not is_story_box(best))
         is_weighty = sibling.tag in HEADINGS or tally.chars > _LOOSE_PARAGRAPH_CHARS
         return sibling.tag in _LOOSE_PARAGRAPHS and (is_weighty or is_in_a_box)
 
-    siblings = (block for block in tallies if block.parent is best.parent and block is not best)
-    return {best, *(block for block in siblings if belongs(block, tallies[block]))}
-
-
-def _furniture(page: PageTree, around_headline: set[Block], stories: set[Block]) -> set[Block]:
-    """The blocks that are marked as furniture and are no mere wrappers, and all inside them.
-
-    Of an article's own header, the headline is spared.
-    """
-    marked = {block for block in page.blocks if _is_marked(block)}
-    marked -= _ancestors([block for block in page.blocks if block.tag == "main"])
-    marked -= _wrappers(page, marked & around_headline, stories)
-    furniture, in_article, headers = set(), set(), set()
-    for block in page.blocks[1:]:
-        if _is_article(block) or block.parent in in_article:
-            in_article.add(block)
-        if block.parent in furniture:
-            furniture.add(block)
-        elif block in marked or block.parent in headers:
-            (headers if block in around_headline and block in in_article else furniture).add(block)
-    return furniture
-
-
-def _wrappers(page: PageTree, suspects: set[Block], stories: set[Block]) -> set[Block]:
-    """The forms and plain boxes among these that hold a story, or most of the page's text."""
-    boxes = {block for block in suspects if block.tag == "form" or block.tag not in _FURNITURE_TAGS}
-    if not boxes:
-        return boxes
-    sizes = _tally(page, set())
-    most = max(sizes[page.blocks[0]].chars / 2, _WRAPPER_CHARS)
-    return {block for block in boxes if sizes[block].chars > most} | boxes & _ancestors(stories)
-
-
-def _ancestors(blocks: Iterable[Block]) -> set[Block]:
-    """These blocks and all that they lie in."""
-    found = set()
-    for block in blocks:
-        while block and block not in found:
-            found.add(block)
-            block = block.parent
-    return found
-
-
-def _is_marked(block: Block) -> bool:
-    if block.tag in HEADINGS:
-        return False
-    return block.tag in _FURNITURE_TAGS or _names_furniture(block.attributes)
-
-
-def _names_furniture(attributes: dict[str, str]) -> bool:
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".split()
-    worded = ({word.lower() for word in _NAME_WORDS.findall(name)} for name in names)
-    return attributes.get("role") in _FURNITURE_ROLES or any(
-        words & _FURNITURE_WORDS and not words & _DESCRIPTIVE_WORDS for words in worded
-    )
-
-
-def _is_article(block: Block) -> bool:
-    marks = {block.tag, block.attributes.get("role"), block.attributes.get("itemprop")}
-    return not marks.isdisjoint(("article", "main", "articleBody"))
+    row = [block for block in tallies if block.parent is best.parent]
+    places = [n for n, block in enumerate(row) if block is best or belongs(block, tallies[block])]
+    between = (block for block in row[places[0] : places[-1]] if block.tag not in CONTAINERS)
+    return {row[n] for n in places} | {block for block in between if not _is_menu(tallies[block])}
 
 
 def _is_menu(tally: _Tally) -> bool:

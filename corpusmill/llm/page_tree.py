@@ -64,6 +64,7 @@ class PageTree(HTMLParser):
     """``blocks`` in page order, the first being the page itself, and its visible ``paragraphs``.
 
     Outside code listings, inline elements whose attributes are ``unwanted`` are left out.
+    ``title`` is the text of the page's title element.
     """
 
     def __init__(self, html: str, unwanted: Callable[[dict[str, str]], bool]) -> None:
@@ -71,6 +72,7 @@ class PageTree(HTMLParser):
         self._unwanted = unwanted
         self.blocks = [Block("body", {}, None, 0)]
         self.paragraphs: list[Paragraph] = []
+        self.title = ""
         self._open = [_Open("body", self.blocks[0], False, False)]
         self._n_open = Counter()
         self._run, self._link_chars, self._n_links = [], 0, 0
@@ -113,6 +115,8 @@ class PageTree(HTMLParser):
         if not inner.is_silent:
             self._run.append(data)
             self._link_chars += inner.is_link and len(data.strip())
+        elif inner.tag == "title" and not self.title:
+            self.title = " ".join(data.split())
 
     def _in_widget(self) -> bool:
         return self._open[-1].is_silent and any(self._n_open[tag] for tag in _SILENT)

@@ -82,6 +82,57 @@ PAGES = {
         '<span style="display: none">no</span><button>no</button></div></article><![x[ <script>no',
         ["Unclosed", "&lt; éA 1 < 2", "yes"],
     ),
+    "comments under their heading": (
+        f"<div><h1>Title</h1>{STORY}<h2>Comments (4)</h2>{POSTS}<h2>Leave a reply</h2><p>{D}</div>"
+        f"<div><h3>36 responses</h3>{POSTS * 9}</div>",
+        ["Title", A, B, C],
+    ),
+    "sections about comments": (
+        f"<article><h2>Comments</h2><p>{A}<h2>Loops</h2><p>{B}</p>"
+        f'<section id="discussion"><p>{C}</section><div class="commentary">{D}</div></article>',
+        ["Comments", A, "Loops", B, C, D],
+    ),
+    "comments as nested articles": (
+        f"<article><h1>Title</h1>{STORY}<div>{f'<article><p>{D}</article>' * 9}</div></article>",
+        ["Title", A, B, C],
+    ),
+    "labels and microdata": (
+        f'<main><p>{A}</p><section aria-label="Advertisement">{OTHER}</section><p>{B}</p>'
+        f'<div itemprop="comment"><p>{C}</div><div class="discussion"><p>{D}</div></main>',
+        [A, B],
+    ),
+    "names run together": (
+        f'<div class="cookiebar">{D}</div><div><p>{A}</p><div class="adbox">{OTHER}</div>'
+        f'<div class="address">{B}</div></div><div id="usercomments">{STORY * 9}</div>',
+        [A, B],
+    ),
+    "an article without a headline that allows comments": (
+        f'<article class="post comments-open">{STORY}</article>',
+        [A, B, C],
+    ),
+    "wrappers around a lesser heading": (
+        f'<form><div class="content-sidebar-wrap"><div><h2>Title</h2>{STORY}</div>'
+        f'<div class="sidebar"><h2>More</h2>{OTHER}</div></div></form>',
+        ["Title", A, B, C],
+    ),
+    "a headline in a box of its own": (
+        f'<div><div class="x1"><h1>Title</h1></div><div class="x2">{STORY}</div></div>',
+        ["Title", A, B, C],
+    ),
+    "a short story that the title names": (
+        f"<title>Good news | Site</title><div><h1>Good news</h1><p>Hi.</div><div><p>{D}</div>",
+        ["Good news", "Hi."],
+    ),
+    "a box named like an article": (
+        '<div class="entry"><div class="entry-header"><h1>Title</h1><p>By someone</div><p>Hi.</div>'
+        f'<div class="x1">{STORY * 3}</div>',
+        ["Title", "Hi."],
+    ),
+    "a list between the parts": (
+        f'<div class="t">{STORY * 3}</div><ul><li>one<li>two</ul><div class="t"><p>{D}</div>',
+        [*[A, B, C] * 3, "one", "two", D],
+    ),
+    "bare cells side by side": (f"<table><tr><td>{A} {B}<td>Buy now</table>", [f"{A} {B}"]),
     "an article of one word": (f"<div>{OTHER}</div><article><p>Hi.</p></article>", ["Hi."]),
     "endless references": (f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000};", ["A \ufffd"]),
     "plain text": ("just  text", ["just text"]),
