@@ -31,9 +31,17 @@ def build_session(
 
 
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to cut work into: the configured shuffle partitions, else one per core."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    """How many tasks to cut work into: the configured shuffle partitions, else one per core.
+
+    A cluster may yet grow, and a stream keeps its first number for good. So there it is never
+    below Spark's default for a shuffle, however few executors have started.
+    """
+    context, setting = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if configured := spark.conf.get(setting, None):
+        return int(configured)
+    if context.master.startswith("local"):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get(setting)))
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from corpusmill.session import together
+from corpusmill.session import parallelism, together
 from corpusmill.settings import Settings
 from corpusmill.sources import files
 from corpusmill.workspace import materialize, tidying_up, work_folder
@@ -92,3 +92,16 @@ def test_parallel_actions_all_finish_even_if_one_fails(spark):
     with pytest.raises(ZeroDivisionError):
         together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(4).count()))
     assert finished == [4]
+
+
+def test_a_cluster_that_is_still_starting_does_not_narrow_the_work(spark):
+    conf = spark.newSession().conf
+
+    def on(master: str, cores: int) -> int:
+        context = SimpleNamespace(master=master, defaultParallelism=cores)
+        return parallelism(SimpleNamespace(conf=conf, sparkContext=context))
+
+    conf.unset("spark.sql.shuffle.partitions")
+    assert [on("local[2]", 2), on("yarn", 2), on("yarn", 4_000)] == [2, 200, 4_000]
+    conf.set("spark.sql.shuffle.partitions", "7")
+    assert on("yarn", 4_000) == 7
