@@ -43,17 +43,16 @@ def parse_objects(
     """Parse a store's ``.jsonl`` or ``.csv`` objects as records, or its ``.txt`` as documents.
 
     Looks only ``under`` a bucket or folder if one is given. Returns the rows for ``ingest``, and
-    the name of their evidence column. JSON lines are read in ranges, by many tasks at once. A CSV
-    file is read whole, since a line break in it may lie inside a field.
+    the name of their evidence column. Records are read in ranges, by many tasks at once.
     """
     name = F.col("object_name")
     wanted = store.list_objects(under).where(name.endswith(ending) & ~name.endswith(FILE_NAME))
     if ending == ".jsonl":
         return parse_json_lines(store.download_lines(wanted).drop("n_bytes"), schema), "record"
-    delivered = store.download(wanted).drop("n_bytes")
     if ending == ".csv":
-        return parse_csv(delivered, schema), "record"
-    return parse_documents(delivered), "payload"
+        pieces = store.download_csv(wanted).drop("n_bytes").withColumnRenamed("start", "_start")
+        return parse_csv(pieces, schema, F.col("_start") == 0).drop("_start"), "record"
+    return parse_documents(store.download(wanted).drop("n_bytes")), "payload"
 
 
 def ingest_vocabularies(delivered: DataFrame, folder: str, load: str) -> DataFrame:

@@ -63,18 +63,21 @@ def parse_json_lines(files: DataFrame, schema: str = schemas.CORPUS_RECORD) -> D
     return _with_status(parsed, is_ok, {name: record[name] for name in fields.names})
 
 
-def parse_csv(files: DataFrame, schema: str = schemas.CORPUS_RECORD) -> DataFrame:
+def parse_csv(
+    files: DataFrame, schema: str = schemas.CORPUS_RECORD, has_header: Column | bool = True
+) -> DataFrame:
     """One row per record after the header: ``status``, the fields of ``schema`` and the ``record``.
 
     Quoted fields may hold commas, line breaks and doubled quotes, and empty fields are null. A
     record is ok if it has exactly the schema's fields, all of their type, and the first is filled.
+    Of a file that comes in pieces, only the first ``has_header``.
     """
     fields = StructType.fromDDL(schema)
     found = F.posexplode(F.regexp_extract_all(decoded(), F.lit(_RECORD), 0))
     raw_fields = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
     parsed = (
         files.select("*", found.alias("_position", "record"))
-        .where(F.col("_position") > 0)
+        .where((F.col("_position") > 0) | ~F.lit(has_header))
         .drop("payload", "_position")
         .withColumn("_parsed", F.transform(raw_fields, _unquote))
     )

@@ -17,7 +17,7 @@ from corpusmill.functions.object_names import (
     is_valid_path,
 )
 from corpusmill.session import parallelism
-from corpusmill.sources import files
+from corpusmill.sources import csv_ranges, files
 from corpusmill.sources.object_tasks import Action, StoreConnection
 from corpusmill.workspace import materialize, materialize_and_count
 
@@ -79,13 +79,24 @@ class ObjectStore:
 
         The pieces of a large object go to different tasks, so it may have any size.
         """
-        starts = F.sequence(F.lit(0), "n_bytes", F.lit(BYTES_PER_RANGE))
-        ranges = (
-            listed.where(is_valid_object())
-            .select(*OBJECT_KEY, F.explode(starts).alias("start"))
-            .withColumn("stop", F.col("start") + BYTES_PER_RANGE)
-        )
         schema = f"{OBJECT_COLUMNS}, payload binary"
+        return self._each(spread_requests(_even_ranges(listed)), StoreConnection.get_lines, schema)
+
+    def download_csv(self, listed: DataFrame) -> DataFrame:
+        """Like ``download_lines``, but each piece holds whole CSV records from byte ``start`` on.
+
+        An object of several ranges is read twice, first to find where its records begin.
+        """
+
+        def outline(store: StoreConnection, /, **byte_range: object) -> list[dict]:
+            runs = store.get_lines(**byte_range)
+            return [run | csv_ranges.outline(run["start"], run["payload"]) for run in runs]
+
+        is_large = F.col("n_bytes") >= BYTES_PER_RANGE
+        runs = spread_requests(_even_ranges(listed.where(is_large)))
+        outlines = self._each(runs, outline, f"{OBJECT_COLUMNS}, {csv_ranges.OUTLINE}")
+        ranges = csv_ranges.record_ranges(outlines).union(_even_ranges(listed.where(~is_large)))
+        schema = f"{OBJECT_COLUMNS}, start bigint, payload binary"
         return self._each(spread_requests(ranges), StoreConnection.get_lines, schema)
 
     def list_buckets(self) -> DataFrame:
@@ -172,3 +183,12 @@ def make_requests(rows: DataFrame, connect: Callable, action: Action, schema: st
         return connect().run(action, batches, arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def _even_ranges(listed: DataFrame) -> DataFrame:
+    starts = F.sequence(F.lit(0), "n_bytes", F.lit(BYTES_PER_RANGE))
+    return (
+        listed.where(is_valid_object())
+        .select(*OBJECT_KEY, F.explode(starts).alias("start"))
+        .withColumn("stop", F.col("start") + BYTES_PER_RANGE)
+    )

@@ -91,7 +91,7 @@ class StoreConnection:
         return [{**row, "payload": self._read(bucket_name, object_name)} for row in found]
 
     def get_lines(self, bucket_name: str, object_name: str, start: int, stop: int) -> list[dict]:
-        """The whole lines of an object that begin in a range of its bytes."""
+        """The whole lines of an object that begin in a range of its bytes, and their ``start``."""
         info = self.info(bucket_name, object_name)
         if not info.is_file:
             return []
@@ -100,7 +100,7 @@ class StoreConnection:
             if first >= min(stop, info.size):
                 return []
             lines = file.read_at(_line_start(file, stop, info.size) - first, first)
-        return [{**_row(bucket_name, object_name, len(lines)), "payload": lines}]
+        return [{**_row(bucket_name, object_name, len(lines)), "start": first, "payload": lines}]
 
     def put(self, bucket_name: str, object_name: str, payload: bytes) -> list[dict]:
         """Store an object, whatever was there before. Its bucket is created if it is missing."""
