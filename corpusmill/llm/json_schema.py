@@ -16,9 +16,10 @@ from corpusmill.functions.columns import once
 
 # How Spark's names for the types of JSON values begin. Any other is that of a number.
 _TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
+_CHOICES = ("anyOf", "contains", "if", "not", "oneOf")
 _OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
-# Three nested loops of this length give 32,768 levels. Spark parses no JSON deeper than 1,000.
-_LOOP_LENGTH = 32
+# Nested loops soon end for a shallow value, yet reach 32,768 levels. JSON is parsed to 1,000 deep.
+_N_LOOPS, _LOOP_LENGTH = 5, 8
 
 
 def field(value: Column, name: str, kind: str = "variant") -> Column:
@@ -76,16 +77,17 @@ def violations(value: Column, schema: Column) -> Column:
     root = _node(F.lit("$"), value, schema, F.lit(0).cast("bigint"))
     finding_type = "struct<scope: bigint, path: string, keyword: string, options: array<bigint>>"
     start = walk(F.array(root), F.array().cast(f"array<array<{finding_type}>>"))
-    return once(_repeated(_repeated(_repeated(descend)))(start), report)
+    return once(_repeated(descend, start, _N_LOOPS), report)
 
 
-def _repeated(step: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    """A step of the walk, taken again and again while its level has nodes."""
+def _repeated(step: Callable[[Column], Column], start: Column, n_loops: int) -> Column:
+    """The walk after a step was taken again and again, while its level had nodes."""
 
     def again(so_far: Column, _: Column) -> Column:
-        return F.when(F.size(so_far["level"]) > 0, step(so_far)).otherwise(so_far)
+        further = _repeated(step, so_far, n_loops - 1) if n_loops > 1 else step(so_far)
+        return F.when(F.size(so_far["level"]) > 0, further).otherwise(so_far)
 
-    return lambda start: F.aggregate(F.array_repeat(F.lit(0), _LOOP_LENGTH), start, again)
+    return F.aggregate(F.array_repeat(F.lit(0), _LOOP_LENGTH), start, again)
 
 
 def _node(path: Column, value: Column, schema: Column, scope: Column) -> Column:
@@ -190,17 +192,15 @@ def _findings(node: Column, root: Column) -> Column:
         def missing(name: Column) -> Column:
             return finding.withField("path", F.concat_ws(".", node["path"], name))
 
-        def choice(options: Column) -> Column:
-            scopes = F.transform(options, lambda _, number: _scope(node, keyword, number))
-            return F.when(options.isNotNull(), F.array(finding.withField("options", scopes)))
-
+        options = _options(node, keyword, rule)
+        scopes = F.transform(options, lambda _, number: _scope(node, keyword, number))
         present = F.map_keys(_cast(node["value"], _OBJECT))
         absent = F.array_except(_cast(rule, "array<string>"), present)
         is_dangling = (keyword == "$ref") & _resolve(root, _cast(rule, "string")).isNull()
         return (
             F.when(keyword == "required", F.transform(absent, missing))
             .when(is_dangling | ~_holds(node, keyword, rule), F.array(finding))
-            .otherwise(once(_options(node, keyword, rule), choice))
+            .when(keyword.isin(*_CHOICES), F.array(finding.withField("options", scopes)))
         )
 
     forbidden = F.array(_finding(node, F.lit("not allowed")))
@@ -225,7 +225,8 @@ def _holds(node: Column, keyword: Column, rule: Column) -> Column:
         return (name == kind) | ((name == "integer") & (kind == "number") & (number % 1 == 0))
 
     def equals(other: Column) -> Column:
-        return F.to_json(other) == F.to_json(value)
+        same_text = (_cast(other, "string") == text) & (json_type(other) == "string")
+        return F.when(kind == "string", same_text).otherwise(F.to_json(other) == F.to_json(value))
 
     def exclusive(plain: str) -> Column:
         """Older schemas give a flag here, which refers to the plain bound."""
@@ -257,7 +258,7 @@ def _holds(node: Column, keyword: Column, rule: Column) -> Column:
 def _stands(finding: Column, failed: Column) -> Column:
     """Whether a finding is a fault, given the scopes that have ``failed`` below it."""
     met = F.transform(finding["options"], lambda scope: ~F.array_contains(failed, scope))
-    n_met = F.size(F.array_remove(met, False))
+    n_met = F.array_size(F.array_remove(met, False))
     is_broken = {
         "anyOf": n_met == 0,
         "contains": n_met == 0,

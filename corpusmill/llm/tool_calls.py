@@ -50,16 +50,13 @@ def format_chats(turns: DataFrame, tools: DataFrame) -> DataFrame:
     second call or result. Rows that tie on ``turn`` each number their own steps.
     """
     turns = turns.select("conv_id", "turn", "role", whole_text())
-    calls = materialize(_calls(turns), "calls")
+    calls = materialize(_validated(_calls(turns), tools), "calls")
     results = _results(turns)
     issued = materialize(_first_of_each_id(calls, "call"), "call-ids")
     sole = issued.where("NOT many_calls").selectExpr("link", "first_call.origin", "true AS sole")
     answered = _first_of_each_id(results, "result", "content").hint("shuffle_hash")
-    linked = (
-        _validated(calls, tools)
-        .join(_unmet(calls, issued), ["link", "origin"], "left")
-        .join(sole.join(answered, "link", "left"), ["link", "origin"], "left")
-    )
+    checked = calls.join(_unmet(calls, issued), ["link", "origin"], "left")
+    linked = checked.join(sole.join(answered, "link", "left"), ["link", "origin"], "left")
     strays = results.join(sole, "link", "left_anti")
     return _messages(turns).unionByName(_call_records(linked)).unionByName(_stray_records(strays))
 
@@ -101,7 +98,7 @@ def _parsed_call(call: Column, block: Column) -> Column:
     return F.struct(
         call_id.alias("id"),
         name.alias("name"),
-        F.coalesce(F.to_json(F.coalesce(unwrapped, given)), F.lit("{}")).alias("arguments"),
+        F.coalesce(unwrapped, given, F.parse_json(F.lit("{}"))).alias("arguments"),
         F.sort_array(F.array_distinct(awaited)).alias("depends_on"),
         F.when(call_id.isNull() | name.isNull(), block).alias("raw"),
     )
@@ -115,12 +112,16 @@ def _in_dependency_order(calls: Column) -> Column:
         inside = F.array_intersect(call["depends_on"], ids)
         return F.transform(inside, lambda one: F.array_position(ids, one).cast("int") - 1)
 
-    def entry(level: Column, place: Column) -> Column:
-        outside = F.array_except(calls[place]["depends_on"], ids).alias("outside")
-        level = F.coalesce(level, F.lit(_NEVER)).alias("level")
-        return F.struct(level, place.alias("place"), calls[place].alias("call"), outside)
+    def rank(level: Column, place: Column) -> Column:
+        return F.struct(F.coalesce(level, F.lit(_NEVER)).alias("level"), place.alias("place"))
+
+    def entry(ranked: Column) -> Column:
+        call = calls[ranked["place"]]
+        outside = F.array_except(call["depends_on"], ids).alias("outside")
+        return F.struct(ranked["level"].alias("level"), call.alias("call"), outside)
 
-    return F.sort_array(F.transform(once(F.transform(calls, places_awaited), _levels), entry))
+    levels = once(F.transform(calls, places_awaited), _levels)
+    return F.transform(F.sort_array(F.transform(levels, rank)), entry)
 
 
 def _levels(awaited: Column) -> Column:
@@ -146,6 +147,7 @@ def _results(turns: DataFrame) -> DataFrame:
         .withColumn("result", F.try_parse_json("block"))
         .select(
             *_keys(call_id, "place"),
+            "block",
             F.to_json(field(F.col("result"), "content")).alias("content"),
             F.when(call_id.isNull(), F.col("block")).alias("raw"),
         )
@@ -174,13 +176,16 @@ def _unmet(calls: DataFrame, issued: DataFrame) -> DataFrame:
 
 
 def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
-    """Each call with its ``violations``. A schema is parsed once, before it meets its calls."""
+    """Each call with its ``violations``, and its arguments as text. Schemas are parsed once."""
     schemas = materialize(tools.groupBy("name").agg(F.max("parameters").alias("rules")), "tools")
     schemas = schemas.withColumns({"rules": F.try_parse_json("rules"), "is_known": F.lit(True)})
-    found = violations(F.try_parse_json("arguments"), F.col("rules"))
+    found = violations(F.col("arguments"), F.col("rules"))
     found = F.when(F.col("is_known"), found).otherwise(F.lit(["unknown_tool"]))
-    with_rules = calls.join(schemas, "name", "left")
-    return with_rules.withColumn("violations", found).drop("rules", "is_known")
+    return (
+        calls.join(schemas, "name", "left")
+        .withColumns({"violations": found, "arguments": F.to_json("arguments")})
+        .drop("rules", "is_known")
+    )
 
 
 def _messages(turns: DataFrame) -> DataFrame:
@@ -216,19 +221,18 @@ def _call_records(linked: DataFrame) -> DataFrame:
         "several_results": F.col("many_results"),
     }
     named = F.array_compact(F.array(*(F.when(holds, name) for name, holds in faults.items())))
-    record = _record(
-        arguments=F.try_parse_json("arguments"),
-        depends_on=F.col("depends_on"),
-        id=F.col("link.call_id"),
-        name=F.col("name"),
-        result=F.try_parse_json(result["content"]),
-        role=F.lit("assistant"),
+    # Arguments and result are canonical already, and sort before and after the other members.
+    middle = _record(depends_on=F.col("depends_on"), id=F.col("link.call_id"), name=F.col("name"))
+    record = F.concat(
+        *(F.lit('{"arguments":'), "arguments", F.lit(","), F.btrim(middle, F.lit("{}"))),
+        *(F.lit(',"result":'), F.coalesce(result["content"], F.lit("null"))),
+        F.lit(',"role":"assistant"}'),
     )
     return _block_rows(linked, "call", F.concat("violations", named), record)
 
 
 def _stray_records(strays: DataFrame) -> DataFrame:
-    content = F.try_parse_json("content")
+    content = field(F.try_parse_json("block"), "content")
     record = _record(content=content, id=F.col("link.call_id"), role=F.lit("tool"))
     return _block_rows(strays, "result", F.lit(["no_call"]), record)
 
