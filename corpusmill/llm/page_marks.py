@@ -124,12 +124,14 @@ def _announced(page: PageTree) -> set[Block]:
 def _wrappers(page: PageTree, marked: set[Block], around_headline: set[Block]) -> set[Block]:
     """The marked forms and plain boxes that hold a story, or a heading and most of the text."""
     headed = ancestors(block for block in page.blocks if block.tag in HEADINGS)
+    around_article = ancestors(block for block in page.blocks if block.tag == "article")
 
     def may_wrap(block: Block) -> bool:
         if block.tag != "form" and block.tag in _FURNITURE_TAGS:
             return False
         is_layout = block.tag == "form" or bool(_LAYOUT_NAME.search(_names(block)))
-        return block in around_headline if around_headline else is_layout
+        may_hold_story = block in around_article or not around_headline
+        return block in around_headline or (is_layout and may_hold_story)
 
     boxes = set(filter(may_wrap, marked & headed))
     if not boxes:

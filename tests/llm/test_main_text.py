@@ -115,6 +115,15 @@ PAGES = {
         f'<div class="sidebar"><h2>More</h2>{OTHER}</div></div></form>',
         ["Title", A, B, C],
     ),
+    "a wrapper below the name of the site": (
+        '<header><h1>Site</h1></header><div class="content-sidebar-wrap"><article><h2>Title</h2>'
+        f'{STORY}</article><div class="sidebar">{OTHER}</div></div>',
+        ["Title", A, B, C],
+    ),
+    "a long form beside a short story": (
+        f"<article><h1>Title</h1><p>Hi.</p><form><h3>Write to us</h3>{STORY}</form></article>",
+        ["Title", "Hi."],
+    ),
     "a headline in a box of its own": (
         f'<div><div class="x1"><h1>Title</h1></div><div class="x2">{STORY}</div></div>',
         ["Title", A, B, C],
