@@ -17,7 +17,10 @@ from corpusmill.functions.columns import once
 # How Spark's names for the types of JSON values begin. Any other is that of a number.
 _TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
 _CHOICES = ("anyOf", "contains", "if", "not", "oneOf")
-_OBJECT, _ARRAY = "map<string, variant>", "array<variant>"
+_OBJECT, _ARRAY, _DECIMAL = "map<string, variant>", "array<variant>", "decimal(38, 18)"
+# A string, a number, or what lies between them; and what only a double is written with.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-0-9][-+.0-9E]*+|[^-0-9"]++'
+_DOUBLE_MARK = r"\.(?:0\b|[0-9]++E)"
 # Nested loops soon end for a shallow value, yet reach 32,768 levels. JSON is parsed to 1,000 deep.
 _N_LOOPS, _LOOP_LENGTH = 5, 8
 
@@ -34,6 +37,24 @@ def json_type(value: Column) -> Column:
     return F.when(value.isNotNull(), F.coalesce(named, F.lit("number")))
 
 
+def canonical_json(value: Column) -> Column:
+    """A variant or struct as JSON, in which ``1e2``, ``100.0`` and ``100`` are spelled alike.
+
+    A number with an exponent keeps it if it has over 20 digits before the point or 18 after it.
+    """
+
+    def plain(token: Column) -> Column:
+        exact = token.try_cast(_DECIMAL)
+        is_same = exact.cast("double") == token.try_cast("double")
+        return F.when(is_same, F.to_json(exact.cast("variant"))).otherwise(token)
+
+    def respelled(text: Column) -> Column:
+        tokens = F.transform(F.regexp_extract_all(text, F.lit(_TOKEN), 0), plain)
+        return F.when(text.rlike(_DOUBLE_MARK), F.array_join(tokens, "")).otherwise(text)
+
+    return once(F.to_json(value, {"ignoreNullFields": "false"}), respelled)
+
+
 def violations(value: Column, schema: Column) -> Column:
     """The rules of a JSON Schema that a value breaks, each as ``path: keyword``, sorted.
 
@@ -216,9 +237,9 @@ def _holds(node: Column, keyword: Column, rule: Column) -> Column:
     items, bound = _cast(value, _ARRAY), _cast(rule, "double")
     n_items = F.when(kind == "array", F.size(items))
     n_members = F.when(kind == "object", F.size(_cast(value, _OBJECT)))
-    n_distinct = F.size(F.array_distinct(F.transform(items, lambda item: F.to_json(item))))
+    n_distinct = F.size(F.array_distinct(F.transform(items, canonical_json)))
     # Decimals, unlike doubles, see 0.3 as a multiple of 0.1.
-    exact = F.try_mod(*(_cast(one, "decimal(38, 18)") for one in (value, rule)))
+    exact = F.try_mod(*(_cast(one, _DECIMAL) for one in (value, rule)))
     remainder = F.when(kind == "number", F.coalesce(exact, F.try_mod(number, bound)))
 
     def has_type(name: Column) -> Column:
@@ -226,7 +247,8 @@ def _holds(node: Column, keyword: Column, rule: Column) -> Column:
 
     def equals(other: Column) -> Column:
         same_text = (_cast(other, "string") == text) & (json_type(other) == "string")
-        return F.when(kind == "string", same_text).otherwise(F.to_json(other) == F.to_json(value))
+        same_json = canonical_json(other) == canonical_json(value)
+        return F.when(kind == "string", same_text).otherwise(same_json)
 
     def exclusive(plain: str) -> Column:
         """Older schemas give a flag here, which refers to the plain bound."""

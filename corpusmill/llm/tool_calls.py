@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from corpusmill.functions.columns import once
 from corpusmill.llm.documents import whole_text
-from corpusmill.llm.json_schema import field, json_type, violations
+from corpusmill.llm.json_schema import canonical_json, field, json_type, violations
 from corpusmill.workspace import materialize
 
 # A block that is never closed runs to the end of its turn.
@@ -148,7 +148,7 @@ def _results(turns: DataFrame) -> DataFrame:
         .select(
             *_keys(call_id, "place"),
             "block",
-            F.to_json(field(F.col("result"), "content")).alias("content"),
+            canonical_json(field(F.col("result"), "content")).alias("content"),
             F.when(call_id.isNull(), F.col("block")).alias("raw"),
         )
     )
@@ -183,7 +183,7 @@ def _validated(calls: DataFrame, tools: DataFrame) -> DataFrame:
     found = F.when(F.col("is_known"), found).otherwise(F.lit(["unknown_tool"]))
     return (
         calls.join(schemas, "name", "left")
-        .withColumns({"violations": found, "arguments": F.to_json("arguments")})
+        .withColumns({"violations": found, "arguments": canonical_json(F.col("arguments"))})
         .drop("rules", "is_known")
     )
 
@@ -233,7 +233,8 @@ def _call_records(linked: DataFrame) -> DataFrame:
 
 def _stray_records(strays: DataFrame) -> DataFrame:
     content = field(F.try_parse_json("block"), "content")
-    record = _record(content=content, id=F.col("link.call_id"), role=F.lit("tool"))
+    others = F.col("link.call_id").alias("id"), F.lit("tool").alias("role")
+    record = canonical_json(F.struct(content.alias("content"), *others))
     return _block_rows(strays, "result", F.lit(["no_call"]), record)
 
 

@@ -48,6 +48,14 @@ def test_a_whole_chat_as_canonical_json(spark):
     ]
 
 
+def test_equal_numbers_are_spelled_alike(spark):
+    loose = r'[1e2, 100.0, -2.5E-7, 1.2e10, 0e0, 1e-30, 1e30, "\" 1.0E2 1.0", true]'
+    plain = r'[100,100,-0.00000025,12000000000,0,1.0E-30,1.0E30,"\" 1.0E2 1.0",true]'
+    results = (result("a", "?") + result("stray", "?")).replace('"?"', loose)
+    turns = [(1, 0, "assistant", call("a", arguments=loose)), (1, 1, "tool", results)]
+    assert [row[6].count(plain) for row in formatted(spark, turns)] == [2, 1]
+
+
 def test_each_problem_is_named(spark):
     calls = [
         call("ring1", "ring2"),
