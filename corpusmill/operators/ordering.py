@@ -19,6 +19,8 @@ from corpusmill.workspace import materialize
 # The slice comes first because Spark sorts fastest on a leading number.
 _CELL = ["_slice", "_group"]
 _SLICES_PER_TASK = 8
+# One task sorts this many rows with less work than it takes to sample, write and reread slices.
+_MAX_UNSLICED_ROWS = 100_000
 
 
 @dataclass(frozen=True)
@@ -132,8 +134,18 @@ def number_in_order(
     into: str,
     by: Sequence[str] = (),
     size_into: str | None = None,
+    max_rows: int | None = None,
 ) -> DataFrame:
-    """Number each group's rows from 0, without gaps, in ascending ``order``."""
+    """Number each group's rows from 0, without gaps, in ascending ``order``.
+
+    Give ``max_rows`` for a table that cannot grow beyond it: a short one then needs no slices.
+    It only chooses the plan, and every row is numbered either way.
+    """
+    if max_rows is not None and max_rows <= _MAX_UNSLICED_ROWS:
+        group = Window.partitionBy(*by)
+        number = F.row_number().over(group.orderBy(*order)).cast("bigint") - 1
+        size = {size_into: F.count("*").over(group)} if size_into else {}
+        return rows.coalesce(1).withColumns({into: number, **size})
     sliced, ordering = slice_by_range(rows, by, order)
     return ordering.number(sliced, into, size_into).drop("_range")
 

@@ -63,9 +63,12 @@ def tokenize_splits(
     tokenizer = Tokenizer.fit(train, [text for text, _, _ in sides], tokenizing)
     fit_id = uuid.uuid4().hex
 
-    def write_batches(split: str, rows: DataFrame) -> DataFrame:
+    def encode(rows: DataFrame) -> DataFrame:
         for text, ids, length in sides:
             rows = tokenizer.encode_framed(rows, text, ids, length).drop(text)
+        return rows
+
+    def write_batches(split: str, rows: DataFrame) -> DataFrame:
         rows = in_shuffled_order(rows, key, batching) if split == TRAIN else in_key_order(rows, key)
         batches = batch(rows, batching)
         for _, ids, length in sides:
@@ -76,10 +79,12 @@ def tokenize_splits(
 
     _log.info("Saving the batches in %s", folders.datasets)
     with tidying_up(spark):
+        # Side by side, each split would fetch and index the vocabulary for itself.
+        train_ids, val_ids = encode(train), encode(val)
         train_batches, val_batches, *_ = together(
             spark,
-            lambda: write_batches(TRAIN, train),
-            lambda: write_batches(VAL, val),
+            lambda: write_batches(TRAIN, train_ids),
+            lambda: write_batches(VAL, val_ids),
             lambda: tokenizer.save(folders.vectorizer, fit_id=fit_id),
             lambda: save_vocabulary(tokenizer.vocabulary, folders.vocabulary),
         )
@@ -139,7 +144,8 @@ def corpus_to_batches(spark: SparkSession, settings: Settings, force: bool = Fal
     key = settings.train_key
 
     def examples(rows: DataFrame) -> DataFrame:
-        usable = rows.where(F.col("clean_text").isNotNull() & (F.col("label_id") >= 0))
+        # Only a null text has no word count, so passes that just count rows need not read texts.
+        usable = rows.where(F.col("n_words").isNotNull() & (F.col("label_id") >= 0))
         return usable.select(*key, remove_special_tokens("clean_text").alias("text"), "label_id")
 
     return tokenize_splits(

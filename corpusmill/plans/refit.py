@@ -52,5 +52,6 @@ def _saved_ids(spark: SparkSession, folders: Folders, into: str) -> DataFrame:
     if not cleaner.frequent_words:
         return found
     words = cleaner.frequent_words.entries.withColumn("rarity", -F.col("n_occurrences"))
-    ranked = number_in_order(words, ["rarity", "word"], "rank")
+    limit = cleaner.steps.frequent_words
+    ranked = number_in_order(words, ["rarity", "word"], "rank", max_rows=limit)
     return found.union(ids("frequent", ranked, "word", "rank"))

@@ -1,6 +1,7 @@
 """Helpers for building test tables, stopping jobs and comparing results."""
 
 import math
+import re
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -10,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark import Accumulator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -124,6 +125,30 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_scans(spark: SparkSession):
+    """A list with the columns of each Parquet scan behind what a block writes or fetches."""
+    scans, frame_type = [], type(spark.range(0))
+
+    def recording(owner, method):
+        original = getattr(owner, method)
+
+        def record(self, *arguments, **options):
+            plan = plan_of(self._df if owner is DataFrameWriter else self)
+            for columns in re.findall(r"FileScan parquet \[(.*?)\]", plan):
+                scans.append(set(re.findall(r"(\w+)#", columns)))
+            return original(self, *arguments, **options)
+
+        return patch.object(owner, method, record)
+
+    with (
+        recording(DataFrameWriter, "parquet"),
+        recording(frame_type, "toArrow"),
+        recording(frame_type, "collect"),
+    ):
+        yield scans
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a DuckDB statement over the standard tables of a folder."""
     with duckdb.connect() as connection:

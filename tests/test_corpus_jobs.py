@@ -26,7 +26,17 @@ from corpusmill.settings import (
 )
 from corpusmill.sources.stored_table import StoredTable
 from tests.brute_force import split_of
-from tests.support import Stop, arrow_table, at, counting_reads, file_states, frame, stop_at, tuples
+from tests.support import (
+    Stop,
+    arrow_table,
+    at,
+    counting_reads,
+    file_states,
+    frame,
+    recording_scans,
+    stop_at,
+    tuples,
+)
 
 TEXTS = [(n, f"s{n % 7}", "en", "aab"[n % 3], f"<p>Often {split_of(n)}", at(n)) for n in range(90)]
 VAL_ID, TEST_ID, TRAIN_ID = 0, 1, 2
@@ -111,6 +121,31 @@ def test_a_stopped_refit_still_maps_from_the_old_ids(spark, settings):
     ]
 
 
+def test_a_refit_reads_texts_and_frequent_words_only_where_it_needs_them(spark, settings):
+    datasets.corpus_to_batches(spark, settings)
+    with recording_scans(spark) as scans:
+        refit(spark, settings)
+    # Train is read to fit and to encode, val to encode, and each fit's frequent words to rank them.
+    assert [sum(name in scan for scan in scans) for name in ("clean_text", "word")] == [3, 2]
+
+
+@pytest.mark.parametrize(
+    "steps",
+    [{}, {"frequent_words": 0, "normalize_whitespace": False, "add_special_tokens": False}],
+    ids=["rejoined", "spacing kept"],
+)
+def test_batches_keep_empty_texts_and_leave_out_null_texts_and_labels(spark, settings, steps):
+    kinds = [("a", "x x y"), ("a", ""), ("b", " <p> "), ("b", None), ("c", None), (None, "z")]
+    train, val = ([n for n in range(90) if split_of(n) == name] for name in ("train", "val"))
+    rows = [(n, "s", None, *kind, None) for ids in (train, val) for n, kind in zip(ids, kinds)]
+    pq.write_table(arrow_table(rows * 2, "raw_texts"), settings.raw_data.path)
+    chosen = replace(settings, cleaning=replace(settings.cleaning, **steps))
+    examples = datasets.corpus_to_batches(spark, chosen).rows()
+    assert tuples(examples.select("text_id", "class_weight")) == sorted(
+        [*zip(train, (0.75, 0.75, 1.5)), *zip(val, [None] * 3)]
+    )
+
+
 def test_nothing_is_learned_from_val_or_test(spark, settings):
     loud = [r if split_of(r[0]) == "train" else (*r[:3], "leak", "leak " * 99, None) for r in TEXTS]
     prepare(frame(spark, loud, "raw_texts"), settings)

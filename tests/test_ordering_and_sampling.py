@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from corpusmill.functions.hashing import draw_below
 from corpusmill.operators import balancing
 from corpusmill.operators.batching import batch, in_key_order, in_shuffled_order, unbatch
-from corpusmill.operators.ordering import slice_by_range
+from corpusmill.operators.ordering import number_in_order, slice_by_range
 from corpusmill.operators.shuffling import shuffle_into_shards, shuffle_through_buffer
 from corpusmill.operators.splitting import split_of, split_rows, with_stratified_split
 from corpusmill.settings import BatchSettings, SplitSettings
@@ -41,6 +41,14 @@ def test_sliced_windows_equal_plain_windows(spark):
         assert tuples(result) == tuples(sliced.withColumn("r", plain))
 
 
+@pytest.mark.parametrize("by", [[], ["g"]], ids=["whole", "grouped"])
+def test_a_short_table_is_numbered_as_a_long_one_is(spark, by):
+    made = [("a", "x"), ("a", "x"), ("a", ""), (None, "y"), (None, None)]
+    rows = frame(spark, made, "g string, word string").repartition(3)
+    short, long = (number_in_order(rows, ["word"], "r", by, "n", limit) for limit in (5, 10**9))
+    assert (short.dtypes, tuples(short)) == (long.dtypes, tuples(long))
+
+
 def test_a_group_that_holds_all_rows_is_spread_over_all_slices(spark):
     rows = spark.range(40_000).select(F.lit("hot").alias("g"), F.pow("id", 4).alias("uneven"))
     sliced, _ = slice_by_range(rows, ["g"], ["uneven"])
