Export saved tables by copying their Parquet files

Symptom: dataset_export read every split and batch again for each export.
Evidence: Ten scans and 306,974 rows only decoded saved Parquet files to encode the same rows again.
Fix: Executors copy the saved files in chunks. Spark still rewrites a table with merged edits, or one that pyarrow.fs cannot reach.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 326 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.01 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 1190 -> 1007 s, shuffle 5.77 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 20.67 -> 11.97 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 1 GB of input CPU 366 -> 319 s, shuffle 1.02 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 2.01 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -4,11 +4,14 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from corpusmill.operators.splitting import SPLIT_NAMES, TRAIN, VAL
 from corpusmill.plans.datasets import load_datasets
 from corpusmill.session import together
 from corpusmill.settings import Folders
 from corpusmill.sources import files
+from corpusmill.sources.folder_copy import copy_parquet_folder
 from corpusmill.sources.splits import SplitsFolder
+from corpusmill.sources.stored_table import StoredTable
 from corpusmill.sources.vocabulary_files import save_vocabulary
 
 
@@ -19,21 +22,35 @@ def export_datasets(spark: SparkSession, folders: Folders, target: str) -> dict[
     batch is one record, with its texts in order. All five are written before any gets its name.
     They replace an earlier export of this run. Folders that anyone else made are never removed,
     so an export over those fails before it writes.
+
+    The saved files are copied as they are. Spark rewrites only a table that has edits merged in,
+    or one that the executors cannot copy.
     """
-    batches = load_datasets(spark, folders)
-    tables = dict(SplitsFolder(spark, folders.clean_data).load().items())
+    batches, splits = load_datasets(spark, folders), SplitsFolder(spark, folders.clean_data)
+    tables = dict(splits.load().items())
     tables |= {"train_batches": batches.train, "val_batches": batches.val}
+    stored = {name: splits.table(name) for name in SPLIT_NAMES}
+    for name in (TRAIN, VAL):
+        stored[f"{name}_batches"] = StoredTable(spark, folders.datasets, name)
     paths = {name: files.join(target, name) for name in tables}
     if taken := [path for path in paths.values() if not files.is_replaceable(spark, path)]:
         raise FileExistsError(f"This run did not make {taken}. Export to another folder.")
 
-    drafts = {name: files.new_folder(target, f".{name}") for name in tables}
+    scratch = files.new_folder(target, ".export")
+
+    def write_draft(name: str) -> str:
+        source = stored[name].plain_folder()
+        if source and (copied := copy_parquet_folder(spark, source, scratch)):
+            return copied
+        rewritten = files.new_folder(scratch, name)
+        tables[name].write.parquet(rewritten)
+        return rewritten
+
     try:
-        together(spark, *(partial(tables[name].write.parquet, drafts[name]) for name in tables))
-        for name in tables:
-            files.publish(spark, drafts[name], paths[name])
+        drafts = together(spark, *(partial(write_draft, name) for name in tables))
+        for name, draft in zip(tables, drafts):
+            files.publish(spark, draft, paths[name])
     finally:
-        for draft in drafts.values():
-            files.discard(spark, draft)
+        files.discard(spark, scratch)
     save_vocabulary(batches.tokenizer.vocabulary, target)
     return paths

@@ -73,6 +73,13 @@ class StoredTable:
         manifest = self._manifest()
         return self._scan(StructType.fromJson(manifest.schema), *[manifest.loads[n] for n in loads])
 
+    def plain_folder(self) -> str | None:
+        """The one Parquet folder that holds exactly the current rows; None if there is no such."""
+        manifest = self._manifest()
+        if manifest.change_sets or len(manifest.loads) != 1:
+            return None
+        return files.join(self.folder, *manifest.loads.values())
+
     def replace(self, rows: DataFrame, notes: Mapping | None = None) -> None:
         """Make ``rows`` and ``notes`` the table's whole content, creating its folder if needed."""
         name = self._write(rows)

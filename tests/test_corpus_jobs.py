@@ -24,6 +24,7 @@ from corpusmill.settings import (
     Settings,
     SplitSettings,
 )
+from corpusmill.sources.splits import SplitsFolder
 from corpusmill.sources.stored_table import StoredTable
 from tests.brute_force import split_of
 from tests.support import (
@@ -58,6 +59,17 @@ def texts_by_id(rows, column):
     return dict(tuples(rows.select("text_id", column)))
 
 
+def assert_exported_as_saved(spark, folders, target):
+    _, train, val = datasets.load_datasets(spark, folders)
+    saved = dict(SplitsFolder(spark, folders.clean_data).load().items())
+    saved |= {"train_batches": train, "val_batches": val}
+    assert {path.name for path in target.iterdir()} == {*saved, "vocab.txt"}
+    for name, rows in saved.items():
+        exported = pq.read_table(target / name)
+        assert (exported.column_names, tuples(exported)) == (rows.columns, tuples(rows))
+        assert (target / name / "_SUCCESS").exists()
+
+
 def test_train_and_val_are_cleaned_and_test_stays_raw(spark, settings):
     train, val, test = prepare_splits(spark, settings)
     assert set(texts_by_id(train, "clean_text").values()) == {"<bos> train <eos>"}
@@ -104,6 +116,31 @@ def test_an_export_opens_without_spark_and_replaces_only_its_own(spark, settings
     assert [path.name for path in (tmp_path / "theirs").iterdir()] == ["val"]
 
 
+def test_an_export_decodes_only_the_vocabulary_and_edited_splits(spark, settings, tmp_path):
+    odd = [(n, None, None, [None, "a", ""][n % 3], [None, ""][n % 2], None) for n in range(90, 130)]
+    pq.write_table(arrow_table(TEXTS + odd * 2, "raw_texts"), settings.raw_data.path)
+    datasets.corpus_to_batches(spark, settings)
+    target = tmp_path / "100% export"
+
+    def export():
+        with recording_scans(spark) as scans:
+            export_datasets(spark, settings.folders, str(target))
+        assert_exported_as_saved(spark, settings.folders, target)
+        return set().union(*scans)
+
+    assert export() == {"token_id", "token"}
+    test = SplitsFolder(spark, settings.folders.clean_data).table("test")
+    test.upsert(frame(spark, [(TEST_ID, "s", "en", "a", "Edited", None)], "raw_texts"), ["text_id"])
+    assert export() == {"token_id", "token", "_deleted", *test.read().columns}
+
+
+def test_an_export_needs_only_hadoop_to_reach_its_folders(spark, settings, tmp_path, monkeypatch):
+    datasets.corpus_to_batches(spark, settings)
+    monkeypatch.setattr("corpusmill.sources.files.qualified", lambda _, path: f"unknown://{path}")
+    export_datasets(spark, settings.folders, str(tmp_path / "export"))
+    assert_exported_as_saved(spark, settings.folders, tmp_path / "export")
+
+
 def test_a_stopped_refit_still_maps_from_the_old_ids(spark, settings):
     datasets.corpus_to_batches(spark, settings)
     edited = [(*row[:3], "bc"[row[0] % 2], "new new new fresh fresh train", None) for row in TEXTS]
